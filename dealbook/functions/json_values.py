@@ -1,0 +1,65 @@
+"""Custom values arrive as raw JSON text. These expressions classify a value
+by its JSON kind and give its text the way the wide export prints it."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+STRING = "string"
+INTEGER = "integer"
+DECIMAL = "decimal"
+BOOLEAN = "boolean"
+NULL = "null"
+ARRAY = "array"
+OBJECT = "object"
+
+
+def parse(raw: Column) -> Column:
+    return F.try_parse_json(raw)
+
+
+def kind(raw: Column) -> Column:
+    """JSON kind of a raw value. Text that is not valid JSON counts as a string."""
+    t = F.schema_of_variant(parse(raw))
+    return (
+        F.when(raw.isNull(), F.lit(NULL))
+        .when(t.isNull(), F.lit(STRING))
+        .when(t == "STRING", F.lit(STRING))
+        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit(INTEGER))
+        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit(DECIMAL))
+        .when(t == "BOOLEAN", F.lit(BOOLEAN))
+        .when(t == "VOID", F.lit(NULL))
+        .when(t.startswith("ARRAY"), F.lit(ARRAY))
+        .otherwise(F.lit(OBJECT))
+    )
+
+
+def text(raw: Column, k: Column) -> Column:
+    """Printed text: strings unescaped, numbers as written (shortest), booleans
+    as True/False, arrays and objects as their JSON."""
+    v = parse(raw)
+    as_str = F.try_variant_get(v, "$", "string")
+    return (
+        F.when(k == STRING, F.coalesce(as_str, raw))
+        .when(k == BOOLEAN, F.when(as_str == "true", F.lit("True")).otherwise(F.lit("False")))
+        .when(k.isin(INTEGER, DECIMAL), as_str)
+        .otherwise(raw)
+    )
+
+
+def number(raw: Column) -> Column:
+    """JSON number as decimal(38,10); null for other kinds."""
+    return F.try_variant_get(parse(raw), "$", "decimal(38,10)")
+
+
+def is_empty(raw: Column, k: Column) -> Column:
+    """Empty values the export drops: null, "", 0, false, [] and {}.
+    The text "0" is not empty."""
+    trimmed = F.trim(raw)
+    return (
+        (k == NULL)
+        | ((k == STRING) & (text(raw, k) == ""))
+        | (k.isin(INTEGER, DECIMAL) & (F.try_variant_get(parse(raw), "$", "double") == 0))
+        | ((k == BOOLEAN) & (trimmed == "false"))
+        | ((k == ARRAY) & trimmed.rlike(r"^\[\s*\]$"))
+        | ((k == OBJECT) & trimmed.rlike(r"^\{\s*\}$"))
+    )
