@@ -8,7 +8,8 @@ defaults and can be passed as keywords.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealbook.operators import kpi
+from dealbook.operators import history as _history
+from dealbook.operators import kpi, report
 from dealbook.sources.tables import read_export, read_table
 
 BRANCHES = ("east", "west")
@@ -59,3 +60,57 @@ def daily_totals_corrected(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_D
 def month_to_date_totals(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
     """Parity daily totals for every day of the month up to the day."""
     return kpi.month_to_date_totals(_rows(spark, data_dir), read_table(spark, data_dir, "roster"), day)
+
+
+# ---- report from the snapshot history ---------------------------------------
+
+
+
+def _history_and_roster(spark, data_dir):
+    return read_table(spark, data_dir, "snapshot_history"), read_table(spark, data_dir, "roster")
+
+
+def daily_totals(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
+    """Each roster manager's figures per segment for the report day."""
+    return report.daily_totals(*_history_and_roster(spark, data_dir), day)
+
+
+def month_revenue(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
+    """Each roster manager's revenue for the report day's calendar month."""
+    return report.month_revenue(*_history_and_roster(spark, data_dir), day)
+
+
+def roster_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One chat per clinic and one monthly plan per clinic and manager."""
+    return report.resolve_roster(read_table(spark, data_dir, "roster"))
+
+
+def scorecard(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
+    """Each clinic manager's scorecard for the report day."""
+    return report.scorecard(*_history_and_roster(spark, data_dir), day)
+
+
+def render_messages(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
+    """The report messages, one per clinic and manager."""
+    return report.render_messages(report.scorecard(*_history_and_roster(spark, data_dir), day), day)
+
+
+def history_daily_totals_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report's daily figures for every day in the history."""
+    return report.all_daily_totals(*_history_and_roster(spark, data_dir))
+
+
+def history_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month revenue per manager for every month in the history."""
+    return report.monthly_revenue(*_history_and_roster(spark, data_dir))
+
+
+def history_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated indexes and gaps in the history's running index."""
+    return _history.index_audit(read_table(spark, data_dir, "snapshot_history"))
+
+
+def roster_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster lines with unknown names, repeats, no plan or no history."""
+    hist, roster = _history_and_roster(spark, data_dir)
+    return report.roster_check(roster, read_table(spark, data_dir, "crm_users"), hist)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealbook.functions.dates import cell_is_day, iso_date_prefix, to_day
-from dealbook.functions.numbers import MONEY, decimal_or_zero, number_or_zero
+from dealbook.functions.numbers import DECIMAL_TEXT, MONEY, number_or_zero
 from dealbook.operators import exports as X
 from dealbook.session import broadcast_if_small
 
@@ -105,54 +105,68 @@ def _key_columns() -> list:
     ]
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _amount_sql(df: DataFrame, name: str) -> str:
+    """SQL text of an amount cell read as decimal(18,2); blank or non-numeric is 0."""
+    if name not in df.columns:
+        return f"CAST(0 AS {MONEY})"
+    c = f"trim({_q(name)})"
+    return f"coalesce(CASE WHEN {c} RLIKE r'{DECIMAL_TEXT}' THEN try_cast({c} AS {MONEY}) END, CAST(0 AS {MONEY}))"
+
+
 def _slot_cells(df: DataFrame, planned: bool) -> Column:
     """Slots of one kind as array<struct<date string, amount decimal>>."""
-    cols = set(df.columns)
     date_t, amount_t = (X.PLAN_DATE, X.PLAN_AMOUNT) if planned else (X.PAID_DATE, X.PAID_AMOUNT)
-    items = []
-    for n in X.slots(cols, planned):
-        if date_t.format(n) not in cols:
-            continue
-        amount = decimal_or_zero(F.col(amount_t.format(n))) if amount_t.format(n) in cols else F.lit(0).cast(MONEY)
-        items.append(F.struct(F.col(date_t.format(n)).alias("date"), amount.alias("amount")))
+    items = [
+        f"named_struct('date', {_q(date_t.format(n))}, 'amount', {_amount_sql(df, amount_t.format(n))})"
+        for n in X.slots(df.columns, planned)
+        if date_t.format(n) in df.columns
+    ]
     if not items:
-        return F.array().cast("array<struct<date:string,amount:decimal(18,2)>>")
-    return F.array(*items)
+        return F.expr(f"CAST(array() AS array<struct<date:string,amount:{MONEY}>>)")
+    return F.expr("array(" + ", ".join(items) + ")")
 
 
 def _measures(df: DataFrame, day: datetime.date):
     """(paid, planned, non-zero payment count, any payment dated day) for one
-    day, as flat expressions over the slot columns."""
-    cols = set(df.columns)
-    zero = F.lit(0).cast(MONEY)
+    day, as flat SQL expressions over the slot columns; whole-stage codegen
+    compiles them into one loop-free function per row."""
+    d = day.isoformat()
     paid_terms, plan_terms, count_terms, dated_terms = [], [], [], []
-    for n in X.slots(cols, planned=False):
-        if X.PAID_DATE.format(n) not in cols:
+    for n in X.slots(df.columns, planned=False):
+        if X.PAID_DATE.format(n) not in df.columns:
             continue
-        on_day = cell_is_day(F.col(X.PAID_DATE.format(n)), day)
-        amount = decimal_or_zero(F.col(X.PAID_AMOUNT.format(n))) if X.PAID_AMOUNT.format(n) in cols else zero
+        on_day = f"coalesce(startswith({_q(X.PAID_DATE.format(n))}, '{d}'), false)"
+        amount = _amount_sql(df, X.PAID_AMOUNT.format(n))
         dated_terms.append(on_day)
-        paid_terms.append(F.when(on_day, amount).otherwise(zero))
-        count_terms.append(F.when(on_day & (amount != 0), F.lit(1)).otherwise(F.lit(0)))
-    for n in X.slots(cols, planned=True):
-        if X.PLAN_DATE.format(n) not in cols:
+        paid_terms.append(f"IF({on_day}, {amount}, 0)")
+        count_terms.append(f"IF({on_day} AND {amount} <> 0, 1, 0)")
+    for n in X.slots(df.columns, planned=True):
+        if X.PLAN_DATE.format(n) not in df.columns:
             continue
-        on_day = cell_is_day(F.col(X.PLAN_DATE.format(n)), day)
-        amount = decimal_or_zero(F.col(X.PLAN_AMOUNT.format(n))) if X.PLAN_AMOUNT.format(n) in cols else zero
-        plan_terms.append(F.when(on_day, amount).otherwise(zero))
-    paid = reduce(add, paid_terms, zero).cast(MONEY)
-    planned = reduce(add, plan_terms, zero).cast(MONEY)
-    count = reduce(add, count_terms, F.lit(0)).cast("long")
-    any_dated = reduce(lambda a, b: a | b, dated_terms, F.lit(False))
+        on_day = f"coalesce(startswith({_q(X.PLAN_DATE.format(n))}, '{d}'), false)"
+        plan_terms.append(f"IF({on_day}, {_amount_sql(df, X.PLAN_AMOUNT.format(n))}, 0)")
+
+    def total(terms, zero, dtype):
+        return F.expr(f"CAST(({' + '.join(terms) if terms else zero}) AS {dtype})")
+
+    paid = total(paid_terms, "0", MONEY)
+    planned = total(plan_terms, "0", MONEY)
+    count = total(count_terms, "0", "bigint")
+    any_dated = F.expr(" OR ".join(dated_terms) if dated_terms else "false")
     return paid, planned, count, any_dated
 
 
-def cohort_rows(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
-    """Rows a roster manager created on `day` in one of the two segments."""
+def cohort_rows(rows: DataFrame, mgr: DataFrame, day) -> DataFrame:
+    """Rows a roster manager created on `day` in one of the two segments.
+    `mgr` is the output of `managers(roster)`."""
     day = to_day(day)
     created = rows.filter(
         cell_is_day(F.col("created_at"), day) & F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS)
-    ).join(managers(roster), "responsible_user", "left_semi")
+    ).join(mgr, "responsible_user", "left_semi")
     return created.select(*_key_columns(), number_or_zero(F.col("price")).alias("price"), *_attributes(created))
 
 
@@ -178,7 +192,7 @@ def payment_rows(rows: DataFrame, day) -> DataFrame:
 
 
 def daily_cohort(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
-    cohort = cohort_rows(rows, roster, day)
+    cohort = cohort_rows(rows, managers(roster), day)
     # At most two rows per roster manager, so the sizes are small by construction.
     sizes = F.broadcast(cohort_sizes(cohort))
     return cohort.join(sizes, ["responsible_user", "segment"]).select(
@@ -199,10 +213,11 @@ def daily_snapshot(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
     (manager, segment); adaptive execution splits a hot manager's partition.
     """
     day = to_day(day)
-    cohort = cohort_rows(rows, roster, day)
+    mgr = managers(roster)
+    cohort = cohort_rows(rows, mgr, day)
     sizes = F.broadcast(cohort_sizes(cohort))
     created = cohort.join(sizes, ["responsible_user", "segment"]).alias("c")
-    payers = payment_rows(rows, day).join(managers(roster), "responsible_user", "left_semi").alias("p")
+    payers = payment_rows(rows, day).join(mgr, "responsible_user", "left_semi").alias("p")
     pairs = created.join(
         payers,
         (F.col("c.responsible_user") == F.col("p.responsible_user")) & (F.col("c.segment") == F.col("p.segment")),
@@ -245,10 +260,11 @@ def daily_totals_direct(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
     n > 0, sales = largest payment count, revenue = n x sum paid,
     planned = n x sum planned."""
     day = to_day(day)
-    sizes = cohort_sizes(cohort_rows(rows, roster, day))
+    mgr = managers(roster)
+    sizes = cohort_sizes(cohort_rows(rows, mgr, day))
     payer_agg = (
         payment_rows(rows, day)
-        .join(managers(roster), "responsible_user", "left_semi")
+        .join(mgr, "responsible_user", "left_semi")
         .groupBy("responsible_user", "segment")
         .agg(
             F.sum("paid_amount").alias("sum_paid"),
