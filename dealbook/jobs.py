@@ -6,8 +6,14 @@ export_west, snapshot_history). Parameters such as the report day have
 defaults and can be passed as keywords.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dealbook.functions.dates import business_date
+from dealbook.operators import attach, audits, current, lookups
+from dealbook.operators import custom_fields as cf
 from dealbook.operators import history as _history
 from dealbook.operators import kpi, report
 from dealbook.sources.tables import read_export, read_table
@@ -114,3 +120,249 @@ def roster_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster lines with unknown names, repeats, no plan or no history."""
     hist, roster = _history_and_roster(spark, data_dir)
     return report.roster_check(roster, read_table(spark, data_dir, "crm_users"), hist)
+
+
+# ---- landed CRM records -------------------------------------------------------
+
+
+
+def _t(spark, data_dir, name):
+    return read_table(spark, data_dir, name)
+
+
+def _current_leads(spark, data_dir):
+    return current.latest_versions(_t(spark, data_dir, "leads"))
+
+
+def _records(spark, data_dir):
+    """Records whose custom values are read: current leads, distinct contacts
+    and companies."""
+    return {
+        "leads": _current_leads(spark, data_dir),
+        "contacts": _t(spark, data_dir, "contacts").distinct(),
+        "companies": _t(spark, data_dir, "companies").distinct(),
+    }
+
+
+def lead_scope(spark: SparkSession, data_dir: str, cutoff: int = current.DEFAULT_CUTOFF, pipelines=None) -> DataFrame:
+    """Leads the daily extract covers: current version, in the branch's
+    pipelines, created and updated by the run start."""
+    scoped = current.lead_scope(_t(spark, data_dir, "leads"), _t(spark, data_dir, "pipelines"), cutoff, pipelines)
+    return scoped.select("branch", "id", "updated_at", "landed_at", "page", "pipeline_id")
+
+
+def lead_projection(
+    spark: SparkSession, data_dir: str, cutoff: int = current.DEFAULT_CUTOFF, branch_labels: dict | None = None
+) -> DataFrame:
+    """Core fields of each in-scope lead with business dates, tag list and
+    branch label: the first columns of the wide export."""
+    scoped = current.lead_scope(_t(spark, data_dir, "leads"), _t(spark, data_dir, "pipelines"), cutoff)
+    labels = branch_labels or {}
+    label = F.lit(None).cast("string")
+    for b, text in labels.items():
+        label = F.when(F.col("branch") == b, F.lit(text)).otherwise(label)
+    tags = F.transform(F.coalesce(F.col("_embedded.tags"), F.array()), lambda t: t["name"])
+    return scoped.select(
+        "branch",
+        "id",
+        "name",
+        "price",
+        "responsible_user_id",
+        business_date(F.col("created_at")).alias("created_date"),
+        business_date(F.col("updated_at")).alias("updated_date"),
+        business_date(F.col("closed_at")).alias("closed_date"),
+        "pipeline_id",
+        "status_id",
+        F.when(F.size(tags) > 0, F.array_join(tags, ", ", "")).alias("tags"),
+        F.transform(F.coalesce(F.col("_embedded.contacts"), F.array()), lambda c: c["id"]).alias("contact_ids"),
+        F.transform(F.coalesce(F.col("_embedded.companies"), F.array()), lambda c: c["id"]).alias("company_ids"),
+        label.alias("branch_label"),
+    )
+
+
+def user_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner, creator and updater display names of each current lead."""
+    leads = _current_leads(spark, data_dir).select("branch", "id", "responsible_user_id", "created_by", "updated_by")
+    named = lookups.user_names(
+        leads,
+        _t(spark, data_dir, "crm_users"),
+        {"responsible_user_id": "owner_name", "created_by": "creator_name", "updated_by": "updater_name"},
+    )
+    return named.select("branch", "id", "owner_name", "creator_name", "updater_name")
+
+
+def stage_lookup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per pipeline and embedded status."""
+    return lookups.stage_lookup(_t(spark, data_dir, "pipelines"))
+
+
+def stage_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pipeline and deal-stage names of each current lead."""
+    leads = _current_leads(spark, data_dir).select("branch", "id", "pipeline_id", "status_id")
+    return lookups.resolve_stages(leads, _t(spark, data_dir, "pipelines")).select("branch", "id", "pipeline", "stage")
+
+
+def lead_contacts_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current lead's contacts in list order, with placeholders."""
+    return attach.attach_children(
+        _current_leads(spark, data_dir).select("branch", "id", "_embedded"),
+        ["branch", "id"],
+        "_embedded.contacts",
+        _t(spark, data_dir, "contacts").select("branch", "id", "name", "responsible_user_id", "custom_fields_values", "_embedded"),
+        _t(spark, data_dir, "crm_users"),
+        "contact",
+    )
+
+
+def lead_companies_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current lead's own companies in list order, with placeholders."""
+    return attach.attach_children(
+        _current_leads(spark, data_dir).select("branch", "id", "_embedded"),
+        ["branch", "id"],
+        "_embedded.companies",
+        _t(spark, data_dir, "companies"),
+        _t(spark, data_dir, "crm_users"),
+        "company",
+    )
+
+
+def contact_companies_attach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct contact's companies in list order, each position its own."""
+    contacts = _t(spark, data_dir, "contacts").distinct().select(
+        "branch", F.col("id").alias("contact_id"), "_embedded"
+    )
+    return attach.attach_children(
+        contacts,
+        ["branch", "contact_id"],
+        "_embedded.companies",
+        _t(spark, data_dir, "companies"),
+        _t(spark, data_dir, "crm_users"),
+        "company",
+    )
+
+
+def field_catalogue_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue fields with prefixed name, upper-cased type and position."""
+    return cf.catalogue_scan(_t(spark, data_dir, "field_catalogue"))
+
+
+def identifier_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latin column identifier of every catalogue field."""
+    return cf.identifiers(_t(spark, data_dir, "field_catalogue"))
+
+
+def custom_values_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kept custom value of leads, contacts and companies, in source order."""
+    return cf.custom_values_long(_records(spark, data_dir), _t(spark, data_dir, "field_catalogue"))
+
+
+def phone_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone values reduced to their digits."""
+    return cf.phone_digits(_records(spark, data_dir), _t(spark, data_dir, "field_catalogue"))
+
+
+def custom_value_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's text cell of every record and custom field."""
+    return cf.coerced_cells(_records(spark, data_dir), _t(spark, data_dir, "field_catalogue"))
+
+
+def custom_field_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cell per current lead and catalogue field name of its branch."""
+    cells = cf.pivot_cells(
+        _current_leads(spark, data_dir).select("branch", "id", "custom_fields_values"),
+        _t(spark, data_dir, "field_catalogue"),
+        "leads",
+    )
+    return cells.select("branch", "id", "column", "cell")
+
+
+def contact_phone_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contact's phone (digits) and e-mail cells."""
+    contacts = _t(spark, data_dir, "contacts").distinct().select("branch", "id", "name", "custom_fields_values")
+    cells = cf.pivot_cells(contacts, _t(spark, data_dir, "field_catalogue"), "contacts", names=["Телефон", "Email"])
+    pivot = cells.groupBy("branch", "id", "name").agg(
+        F.max(F.when(F.col("field_label") == "Телефон", F.col("cell"))).alias("phone"),
+        F.max(F.when(F.col("field_label") == "Email", F.col("cell"))).alias("email"),
+    )
+    everyone = contacts.select("branch", "id", "name").distinct()
+    return everyone.join(pivot, ["branch", "id", "name"], "left").select("branch", "id", "name", "phone", "email")
+
+
+def _ledger(spark, data_dir):
+    leads = _current_leads(spark, data_dir).select("branch", "id", "responsible_user_id", "custom_fields_values")
+    return cf.payment_ledger(leads, _t(spark, data_dir, "field_catalogue"))
+
+
+def lead_payment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid and planned payment slots of every current lead, from its raw
+    custom values."""
+    return _ledger(spark, data_dir).select("branch", "id", "kind", "slot", "pay_date", "amount")
+
+
+def owner_month_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid and planned amounts per branch, owner and month, each payment once."""
+    led = _ledger(spark, data_dir).filter(F.col("pay_date").isNotNull())
+    paid = F.col("kind") == "paid"
+    return led.groupBy("branch", "responsible_user_id", F.trunc("pay_date", "month").alias("month")).agg(
+        F.coalesce(F.sum(F.when(paid, F.col("amount"))), F.lit(0)).cast("decimal(18,2)").alias("paid"),
+        F.coalesce(F.sum(F.when(~paid, F.col("amount"))), F.lit(0)).cast("decimal(18,2)").alias("planned"),
+        F.countDistinct(F.when(paid & (F.col("amount") > 0), F.col("id"))).cast("long").alias("paying_leads"),
+    )
+
+
+def payment_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of paid amounts per clinic and
+    month (relative rank error at most 1/accuracy)."""
+    leads = _current_leads(spark, data_dir).select("branch", "id", "responsible_user_id", "custom_fields_values")
+    catalogue = _t(spark, data_dir, "field_catalogue")
+    led = cf.payment_ledger(leads, catalogue).filter(
+        (F.col("kind") == "paid") & (F.col("amount") > 0) & F.col("pay_date").isNotNull()
+    )
+    clinic = (
+        cf.pivot_cells(leads.select("branch", "id", "custom_fields_values"), catalogue, "leads", names=["Клиника"])
+        .select("branch", "id", F.col("cell").alias("clinic"))
+    )
+    rows = led.join(clinic, ["branch", "id"], "left")
+    amount = F.col("amount").cast("double")
+    return rows.groupBy("clinic", F.trunc("pay_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("n"),
+        F.percentile_approx(amount, 0.5, accuracy).alias("median_amount"),
+        F.percentile_approx(amount, 0.9, accuracy).alias("p90_amount"),
+    )
+
+
+def approx_distinct_contacts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate distinct contacts reached per branch and owner."""
+    leads = _current_leads(spark, data_dir)
+    ids = leads.select("branch", "responsible_user_id", F.explode_outer(F.col("_embedded.contacts.id")).alias("contact_id"))
+    return ids.groupBy("branch", "responsible_user_id").agg(
+        F.approx_count_distinct("contact_id", rsd).cast("double").alias("contacts_estimate")
+    )
+
+
+def landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leads landed more than once: exact repeats versus changed versions."""
+    return audits.landing_duplicates(_t(spark, data_dir, "leads"))
+
+
+def namesake_managers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display names shared by several users."""
+    return audits.namesake_managers(_t(spark, data_dir, "crm_users"))
+
+
+def source_freshness_audit(
+    spark: SparkSession, data_dir: str, expected=("east", "west"), run_date=datetime.date(2024, 4, 1)
+) -> DataFrame:
+    """Whether each expected branch's extract landed on the run date."""
+    return audits.source_freshness(_t(spark, data_dir, "leads"), expected, run_date)
+
+
+def lead_reference_flags(spark: SparkSession, data_dir: str, cutoff: int = current.DEFAULT_CUTOFF) -> DataFrame:
+    """Current leads with their reference flags (all of them)."""
+    return audits.lead_reference_flags(
+        _t(spark, data_dir, "leads"),
+        _t(spark, data_dir, "crm_users"),
+        _t(spark, data_dir, "pipelines"),
+        _t(spark, data_dir, "contacts"),
+        cutoff,
+    )
