@@ -34,7 +34,7 @@ def landing_duplicates(leads: DataFrame) -> DataFrame:
 
 def namesake_managers(users: DataFrame) -> DataFrame:
     """Display names (trimmed, case kept) shared by several (branch, id)."""
-    u = distinct_users(users).withColumn("trimmed", F.trim("name"))
+    u = distinct_users(users).withColumn("trimmed", F.regexp_replace("name", r"^\s+|\s+$", ""))
     return (
         u.groupBy(F.col("trimmed").alias("name"))
         .agg(

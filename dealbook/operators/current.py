@@ -12,11 +12,7 @@ from pyspark.sql import functions as F
 from dealbook.session import broadcast_if_small
 
 LEAD_KEY = ["branch", "id"]
-VERSION_ORDER = [
-    F.col("updated_at").desc_nulls_last(),
-    F.col("landed_at").desc_nulls_last(),
-    F.col("page").desc_nulls_last(),
-]
+VERSION_COLUMNS = ["updated_at", "landed_at", "page"]
 # Epoch second the landing run started (2024-04-01 00:00 UTC).
 DEFAULT_CUTOFF = 1711929600
 
@@ -27,7 +23,7 @@ def latest_versions(leads: DataFrame) -> DataFrame:
     The row_number = 1 filter lets Spark cut each key to one row on the map
     side before the shuffle, so a lead landed many times costs one row.
     """
-    w = Window.partitionBy(*LEAD_KEY).orderBy(*VERSION_ORDER)
+    w = Window.partitionBy(*LEAD_KEY).orderBy(*[F.col(c).desc_nulls_last() for c in VERSION_COLUMNS])
     return (
         leads.withColumn("_version_rank", F.row_number().over(w))
         .filter(F.col("_version_rank") == 1)

@@ -26,7 +26,7 @@ ENTITY_PREFIX = {"leads": "lead", "contacts": "contact", "companies": "company"}
 
 # Catalogue field names of the payment ledger: date and amount of paid and
 # planned slots N.
-LEDGER_FIELD = r"^lead_(Дата|Сумма)( план)? оплаты (\d+)$"
+LEDGER_FIELD = r"^(Дата|Сумма)( план)? оплаты (\d+)$"
 
 _VALUE_FIELDS = [
     "entry_pos",
@@ -85,7 +85,7 @@ def catalogue_maps(catalogue: DataFrame, entity: str) -> DataFrame:
                 F.struct(
                     F.col("id"),
                     F.struct(
-                        F.concat(F.lit(ENTITY_PREFIX[entity] + "_"), F.col("name")).alias("name"),
+                        F.col("name").alias("name"),
                         F.upper("type").alias("type"),
                         F.col("sort").alias("sort"),
                     ),
@@ -425,7 +425,7 @@ def ledger_sql(values: str = "_values") -> str:
     def first_of(role: str) -> str:
         return (
             f"try_element_at(filter({pv}, v -> {kind_of} = k.kind AND {slot_of} = k.slot "
-            f"AND v.field_name LIKE 'lead_{role}%'), 1)"
+            f"AND v.field_name LIKE '{role}%'), 1)"
         )
 
     amount = (
