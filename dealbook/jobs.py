@@ -15,7 +15,7 @@ from dealbook.functions.dates import business_date
 from dealbook.operators import attach, audits, current, lookups
 from dealbook.operators import custom_fields as cf
 from dealbook.operators import history as _history
-from dealbook.operators import kpi, report
+from dealbook.operators import kpi, ledger, report, schema
 from dealbook.sources.tables import read_export, read_table
 
 BRANCHES = ("east", "west")
@@ -366,3 +366,51 @@ def lead_reference_flags(spark: SparkSession, data_dir: str, cutoff: int = curre
         _t(spark, data_dir, "contacts"),
         cutoff,
     )
+
+
+# ---- wide exports: typing, alignment, normalisation ---------------------------
+
+
+def _export_tables(spark, data_dir):
+    """{table name: wide text table}."""
+    return {f"export_{b}": read_export(spark, data_dir, b) for b in BRANCHES}
+
+
+def column_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export column's type inferred from every cell."""
+    return schema.infer_types(_export_tables(spark, data_dir))
+
+
+def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every export column name and which branch lacks it."""
+    return schema.column_coverage(_exports(spark, data_dir))
+
+
+def combined_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined table's columns: output name, sources and Spark type."""
+    return schema.combined_schema(_export_tables(spark, data_dir))
+
+
+def schema_aligned_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both typed branch tables unioned by column name."""
+    return schema.aligned_union(_export_tables(spark, data_dir))
+
+
+def numeric_column_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns holding only numbers and blanks, with blank counts."""
+    return schema.numeric_column_fill(_export_tables(spark, data_dir))
+
+
+def cell_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export cells that date and number normalisation changes."""
+    return schema.cell_normalization(_export_tables(spark, data_dir))
+
+
+def typed_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells that do not fit their column's inferred type."""
+    return schema.typed_load_rejects(_export_tables(spark, data_dir))
+
+
+def slots_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exports' numbered payment columns as a long ledger."""
+    return ledger.slots_to_ledger(_exports(spark, data_dir))
