@@ -102,29 +102,35 @@ def with_catalogue(records: DataFrame, catalogue: DataFrame, entity: str) -> Dat
 
 # ---- SQL text builders (one expression per record keeps plans small) --------
 
-_KIND = """CASE WHEN {raw} IS NULL THEN 'null'
-     WHEN schema_of_variant({j}) IS NULL THEN 'string'
-     WHEN schema_of_variant({j}) = 'STRING' THEN 'string'
-     WHEN schema_of_variant({j}) IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT') THEN 'integer'
-     WHEN schema_of_variant({j}) LIKE 'DECIMAL%' OR schema_of_variant({j}) IN ('DOUBLE', 'FLOAT') THEN 'decimal'
-     WHEN schema_of_variant({j}) = 'BOOLEAN' THEN 'boolean'
-     WHEN schema_of_variant({j}) = 'VOID' THEN 'null'
-     WHEN schema_of_variant({j}) LIKE 'ARRAY%' THEN 'array'
-     ELSE 'object' END"""
-
+# JSON kind of a raw value from the first character of its trimmed text `t`;
+# text that is not valid JSON counts as a string. Cheap tests keep the
+# expression light.
+_KIND = """CASE WHEN {t} IS NULL OR {t} = 'null' THEN 'null'
+     WHEN {t} = 'true' OR {t} = 'false' THEN 'boolean'
+     WHEN left({t}, 1) = '"' THEN 'string'
+     WHEN left({t}, 1) = '[' AND right({t}, 1) = ']' THEN 'array'
+     WHEN left({t}, 1) = '{{' AND right({t}, 1) = '}}' THEN 'object'
+     WHEN (left({t}, 1) BETWEEN '0' AND '9' OR left({t}, 1) = '-') AND try_cast({t} AS double) IS NOT NULL
+          THEN IF(instr({t}, '.') > 0 OR instr({t}, 'e') > 0 OR instr({t}, 'E') > 0, 'decimal', 'integer')
+     ELSE 'string' END"""
+
+# Printed text: strings unescaped (a real JSON parse only when the string has
+# escapes), booleans as True/False, numbers and the rest as written.
 _TEXT = """CASE {kind}
-     WHEN 'string' THEN coalesce(try_variant_get({j}, '$', 'string'), {raw})
-     WHEN 'boolean' THEN IF(try_variant_get({j}, '$', 'string') = 'true', 'True', 'False')
-     WHEN 'integer' THEN try_variant_get({j}, '$', 'string')
-     WHEN 'decimal' THEN try_variant_get({j}, '$', 'string')
-     ELSE {raw} END"""
-
+     WHEN 'string' THEN CASE
+         WHEN NOT (left({t}, 1) = '"' AND right({t}, 1) = '"' AND length({t}) >= 2) THEN {raw}
+         WHEN instr({t}, '\\\\') = 0 THEN substring({t}, 2, length({t}) - 2)
+         ELSE coalesce(try_variant_get(try_parse_json({t}), '$', 'string'), {raw}) END
+     WHEN 'boolean' THEN IF({t} = 'true', 'True', 'False')
+     ELSE {t} END"""
+
+# Values the export drops: null, "", 0, false, [] and {}; the text "0" stays.
 _EMPTY = """({kind} = 'null'
      OR ({kind} = 'string' AND {text} = '')
-     OR ({kind} IN ('integer', 'decimal') AND try_variant_get({j}, '$', 'double') = 0)
-     OR ({kind} = 'boolean' AND {text} = 'False')
-     OR ({kind} = 'array' AND trim({raw}) RLIKE r'^\\[\\s*\\]$')
-     OR ({kind} = 'object' AND trim({raw}) RLIKE r'^\\{{\\s*\\}}$'))"""
+     OR ({kind} IN ('integer', 'decimal') AND {num} = 0)
+     OR ({kind} = 'boolean' AND {t} = 'false')
+     OR ({kind} = 'array' AND {t} RLIKE r'^\\[\\s*\\]$')
+     OR ({kind} = 'object' AND {t} RLIKE r'^\\{{\\s*\\}}$'))"""
 
 _PHONE = """(upper(coalesce({name}, '')) LIKE '%PHONE%' OR upper(coalesce({name}, '')) LIKE '%ТЕЛЕФОН%'
      OR upper(coalesce({code}, '')) LIKE '%PHONE%' OR upper(coalesce({code}, '')) LIKE '%ТЕЛЕФОН%')"""
@@ -134,13 +140,19 @@ def _struct(fields: dict) -> str:
     return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields.items()) + ")"
 
 
+def _carry(var: str, names) -> dict:
+    return {f: f"{var}.{f}" for f in names}
+
+
 def kept_values_sql(cfv: str = "custom_fields_values", catalogue: str = "_catalogue") -> str:
     """SQL of array<struct> with one element per kept value of a record, in
-    entry then value order, with its JSON kind, text, phone digits and the
-    text the coercion sees."""
-    raw_entries = (
+    entry then value order, with its JSON kind, text, number, phone digits
+    and the text the coercion sees. Each step adds fields computed once, so
+    nothing is evaluated twice inside the lambdas."""
+    entries = (
         f"filter(transform(coalesce({cfv}, array()), (e, i) -> named_struct("
-        f"'entry_pos', i, 'e', e, 'cat', try_element_at({catalogue}, e.field_id))), x -> x.cat IS NOT NULL)"
+        f"'entry_pos', i, 'e', e, 'cat', try_element_at({catalogue}, e.field_id), "
+        f"'phone', {_PHONE.format(name='e.field_name', code='e.field_code')})), x -> x.cat IS NOT NULL)"
     )
     base = {
         "entry_pos": "x.entry_pos",
@@ -153,48 +165,34 @@ def kept_values_sql(cfv: str = "custom_fields_values", catalogue: str = "_catalo
         "entry_code": "x.e.field_code",
         "value": "v.value",
         "enum_id": "v.enum_id",
-        "j": "try_parse_json(v.value)",
+        "is_phone": "x.phone",
+        "t": "trim(v.value)",
     }
-    step1 = (
-        f"flatten(transform({raw_entries}, x -> transform(coalesce(x.e.`values`, array()), "
-        f"(v, j) -> {_struct(base)})))"
-    )
-    kind = _KIND.format(raw="y.value", j="y.j")
-    with_kind = {f: f"y.{f}" for f in _VALUE_FIELDS}
-    with_kind["j"] = "y.j"
-    with_kind["kind"] = kind
+    names = list(base)
+    step1 = f"flatten(transform({entries}, x -> transform(coalesce(x.e.`values`, array()), (v, j) -> {_struct(base)})))"
+    with_kind = _carry("y", names)
+    with_kind["kind"] = _KIND.format(t="y.t")
     step2 = f"transform({step1}, y -> {_struct(with_kind)})"
-    text = _TEXT.format(kind="z.kind", j="z.j", raw="z.value")
-    with_text = {f: f"z.{f}" for f in _VALUE_FIELDS}
-    with_text.update(
-        {
-            "kind": "z.kind",
-            "text": text,
-            "num": "try_variant_get(z.j, '$', 'decimal(38,10)')",
-            "j": "z.j",
-        }
-    )
+    names.append("kind")
+    with_text = _carry("z", names)
+    with_text["text"] = _TEXT.format(kind="z.kind", t="z.t", raw="z.value")
+    with_text["num"] = "IF(z.kind IN ('integer', 'decimal'), try_cast(z.t AS decimal(38,10)), NULL)"
     step3 = f"transform({step2}, z -> {_struct(with_text)})"
-    kept = f"filter({step3}, w -> NOT {_EMPTY.format(kind='w.kind', text='w.text', j='w.j', raw='w.value')})"
-    phone = _PHONE.format(name="k.entry_name", code="k.entry_code")
+    names += ["text", "num"]
+    kept = f"filter({step3}, w -> NOT {_EMPTY.format(kind='w.kind', text='w.text', num='w.num', t='w.t')})"
     has_enum = "(k.enum_id IS NOT NULL AND k.enum_id <> 0)"
     digits = (
         f"CASE WHEN k.kind = 'string' THEN regexp_replace(k.text, r'\\P{{Nd}}', '') "
         f"WHEN {has_enum} THEN NULL ELSE k.value END"
     )
-    final = {f: f"k.{f}" for f in _VALUE_FIELDS}
-    final.update(
-        {
-            "kind": "k.kind",
-            "text": "k.text",
-            "num": "k.num",
-            "is_phone": phone,
-            "digits": f"IF({phone}, {digits}, NULL)",
-            "ckind": f"IF({phone} AND (k.kind = 'string' OR {has_enum}), 'string', k.kind)",
-            "ctext": f"IF({phone}, coalesce({digits}, ''), k.text)",
-        }
-    )
-    return f"transform({kept}, k -> {_struct(final)})"
+    with_digits = _carry("k", names)
+    with_digits["digits"] = f"IF(k.is_phone, {digits}, NULL)"
+    with_digits["ckind"] = f"IF(k.is_phone AND (k.kind = 'string' OR {has_enum}), 'string', k.kind)"
+    step4 = f"transform({kept}, k -> {_struct(with_digits)})"
+    names += ["digits", "ckind"]
+    final = _carry("q", names)
+    final["ctext"] = "IF(q.is_phone, coalesce(q.digits, ''), q.text)"
+    return f"transform({step4}, q -> {_struct(final)})"
 
 
 def with_kept_values(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
@@ -244,11 +242,10 @@ def _dec_text(v: str) -> str:
     )
 
 
-def cell_sql(vs: str) -> str:
+def cell_sql(vs: str, first: str) -> str:
     """SQL of the export cell of one field from its kept values `vs` (in
-    order): first by declared type; when that does not apply or fails, by
-    field name."""
-    first = f"try_element_at({vs}, 1)"
+    order) and the first of them: first by declared type; when that does not
+    apply or fails, by field name."""
     t = f"{first}.field_type"
     n = f"upper({first}.field_name)"
     all_text = f"forall({vs}, v -> v.ckind = 'string')"
@@ -290,7 +287,8 @@ def cells_sql(values: str = "_values") -> str:
         f"transform(array_distinct(transform({values}, v -> v.field_id)), "
         f"fid -> named_struct('field_id', fid, 'vs', filter({values}, v -> v.field_id = fid)))"
     )
-    return f"transform({groups}, g -> named_struct('field_id', g.field_id, 'cell', {cell_sql('g.vs')}))"
+    with_first = f"transform({groups}, g -> named_struct('field_id', g.field_id, 'vs', g.vs, 'f', try_element_at(g.vs, 1)))"
+    return f"transform({with_first}, g -> named_struct('field_id', g.field_id, 'cell', {cell_sql('g.vs', 'g.f')}))"
 
 
 def with_cells(records_with_values: DataFrame) -> DataFrame:
