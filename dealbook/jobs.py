@@ -16,6 +16,8 @@ from dealbook.operators import attach, audits, current, lookups
 from dealbook.operators import custom_fields as cf
 from dealbook.operators import history as _history
 from dealbook.operators import kpi, ledger, report, schema
+from dealbook.plans import history as history_table
+from dealbook.session import new_run_dir
 from dealbook.sources.tables import read_export, read_table
 
 BRANCHES = ("east", "west")
@@ -414,3 +416,49 @@ def typed_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def slots_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports' numbered payment columns as a long ledger."""
     return ledger.slots_to_ledger(_exports(spark, data_dir))
+
+
+# ---- snapshot history writes ----------------------------------------------------
+
+
+def _fresh_history(spark, data_dir) -> str:
+    """A writable copy of the landed history in the partitioned layout, in a
+    new folder under the shared work folder."""
+    path = new_run_dir(spark, "history") + "/table"
+    history_table.import_history(read_table(spark, data_dir, "snapshot_history"), path)
+    return path
+
+
+def daily_snapshot_append(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
+    """The history after appending the day's snapshot: the day's rows are
+    replaced by its snapshot, numbered after the rows kept."""
+    path = _fresh_history(spark, data_dir)
+    roster = read_table(spark, data_dir, "roster")
+    rows = kpi.range_snapshot(_rows(spark, data_dir), roster, day, day)
+    return history_table.append_days(spark, rows, path, day, day)
+
+
+def history_backfill(
+    spark: SparkSession, data_dir: str, first=datetime.date(2024, 3, 1), last=kpi.DEFAULT_DAY
+) -> DataFrame:
+    """The history rebuilt for every day from `first` to `last` as if the
+    daily run had happened on each, earlier days numbered first."""
+    run = new_run_dir(spark, "backfill")
+    path = run + "/table"
+    history_table.import_history(read_table(spark, data_dir, "snapshot_history"), path)
+    roster = read_table(spark, data_dir, "roster")
+    rows = kpi.range_snapshot(_rows(spark, data_dir), roster, first, last)
+    out = history_table.append_days(spark, rows, path, first, last, progress_path=run + "/progress")
+    return out.select(
+        "index",
+        "date",
+        "oplata_summa",
+        "oplata_credit_summa",
+        "id",
+        "responsible_user",
+        "lead_PervichkaVtorichka",
+        "price",
+        "leads_with_summa",
+        "leads_count",
+        "conversion",
+    )

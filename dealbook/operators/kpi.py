@@ -428,3 +428,97 @@ def range_totals_direct(rows: DataFrame, roster: DataFrame, first, last) -> Data
 def month_to_date_totals(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
     day = to_day(day)
     return range_totals_direct(rows, roster, day.replace(day=1), day)
+
+
+def range_snapshot(rows: DataFrame, roster: DataFrame, first, last) -> DataFrame:
+    """Parity snapshot rows of every day from `first` to `last`, in one pass.
+
+    Equal, day by day, to `daily_snapshot`: cohort rows are keyed by their
+    creation day, payer rows by each day they have a payment dated, and the
+    two sides join on (day, manager, segment).
+    """
+    first, last = to_day(first), to_day(last)
+    lo, hi = first.isoformat(), (last + datetime.timedelta(days=1)).isoformat()
+
+    def in_range(c: Column) -> Column:
+        return (c >= lo) & (c < hi)
+
+    mgr = managers(roster)
+    paid_cols = [X.PAID_DATE.format(n) for n in X.slots(rows.columns, False) if X.PAID_DATE.format(n) in rows.columns]
+    seg = F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS)
+
+    created_day = iso_date_prefix(F.col("created_at"))
+    cohort = (
+        rows.filter(in_range(F.col("created_at")) & seg)
+        .join(mgr, "responsible_user", "left_semi")
+        .select(
+            created_day.alias("date"),
+            *_key_columns(),
+            number_or_zero(F.col("price")).alias("price"),
+            *_attributes(rows),
+        )
+        .filter((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
+    )
+    sizes = cohort.groupBy("date", "responsible_user", "segment").agg(F.count(F.lit(1)).alias("leads_count"))
+    created = cohort.join(sizes, ["date", "responsible_user", "segment"]).alias("c")
+
+    touches = reduce(lambda a, b: a | b, [in_range(F.col(c)) for c in paid_cols], F.lit(False))
+    paid_slots = _slot_cells(rows, planned=False)
+    plan_slots = _slot_cells(rows, planned=True)
+    slot_day = F.transform(paid_slots, lambda s: iso_date_prefix(s["date"]))
+    pay_days = F.array_distinct(
+        F.filter(slot_day, lambda d: d.isNotNull() & (d >= F.lit(first)) & (d <= F.lit(last)))
+    )
+    zero = F.lit(0).cast(MONEY)
+
+    def day_sum(slots_col: str) -> Column:
+        return F.aggregate(
+            F.filter(slots_col, lambda s: iso_date_prefix(s["date"]) == F.col("date")),
+            zero,
+            lambda acc, s: (acc + s["amount"]).cast(MONEY),
+        )
+
+    payers = (
+        rows.filter(touches & seg)
+        .join(mgr, "responsible_user", "left_semi")
+        .select(
+            *_key_columns(),
+            number_or_zero(F.col("price")).alias("price"),
+            *_attributes(rows),
+            paid_slots.alias("paid_slots"),
+            plan_slots.alias("plan_slots"),
+            F.explode(pay_days).alias("date"),
+        )
+        .select(
+            "*",
+            day_sum("paid_slots").alias("paid_amount"),
+            day_sum("plan_slots").alias("planned_amount"),
+            F.size(
+                F.filter("paid_slots", lambda s: (iso_date_prefix(s["date"]) == F.col("date")) & (s["amount"] != 0))
+            ).cast("long").alias("payment_count"),
+        )
+        .drop("paid_slots", "plan_slots")
+        .alias("p")
+    )
+    pairs = created.join(
+        payers,
+        (F.col("c.date") == F.col("p.date"))
+        & (F.col("c.responsible_user") == F.col("p.responsible_user"))
+        & (F.col("c.segment") == F.col("p.segment")),
+        "left",
+    )
+    count = F.coalesce(F.col("p.payment_count"), F.lit(0)).cast("long")
+    n = F.col("c.leads_count").cast("long")
+    return pairs.select(
+        F.col("c.date").alias("date"),
+        F.coalesce(F.col("p.id"), F.col("c.id")).alias("id"),
+        F.col("c.responsible_user").alias("responsible_user"),
+        F.col("c.segment").alias(X.SEGMENT_COLUMN),
+        F.coalesce(F.col("p.paid_amount"), F.lit(0)).cast("double").alias("oplata_summa"),
+        F.coalesce(F.col("p.planned_amount"), F.lit(0)).cast("double").alias("oplata_credit_summa"),
+        count.alias("leads_with_summa"),
+        n.alias("leads_count"),
+        conversion(count, n).alias("conversion"),
+        F.coalesce(F.col("p.price"), F.col("c.price")).alias("price"),
+        *[F.coalesce(F.col(f"p.{a}"), F.col(f"c.{a}")).alias(a) for a in ATTRIBUTES],
+    )
