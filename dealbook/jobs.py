@@ -17,6 +17,9 @@ from dealbook.operators import custom_fields as cf
 from dealbook.operators import history as _history
 from dealbook.operators import kpi, ledger, report, schema
 from dealbook.plans import history as history_table
+from dealbook.plans import load as load_plan
+from dealbook.plans import outbox, quality
+from dealbook.sources import sinks
 from dealbook.session import new_run_dir
 from dealbook.sources.tables import read_export, read_table
 
@@ -409,8 +412,10 @@ def cell_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def typed_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cells that do not fit their column's inferred type."""
-    return schema.typed_load_rejects(_export_tables(spark, data_dir))
+    """Cells that do not fit their column's inferred type, written to a
+    quarantine table (in a new folder) and read back."""
+    path = new_run_dir(spark, "quarantine") + "/typed_load_rejects"
+    return load_plan.quarantine_rejects(spark, _export_tables(spark, data_dir), path)
 
 
 def slots_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,3 +467,41 @@ def history_backfill(
         "leads_count",
         "conversion",
     )
+
+
+# ---- loads, exports, quarantines -----------------------------------------------
+
+
+def branch_table_load(spark: SparkSession, data_dir: str, branch: str = "east") -> DataFrame:
+    """A branch export loaded as a typed table (written to a new folder)."""
+    path = new_run_dir(spark, "branch-table") + f"/{branch}"
+    return load_plan.branch_table_load(spark, f"export_{branch}", read_export(spark, data_dir, branch), path)
+
+
+def combined_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both typed branch tables unioned by name into a new combined table."""
+    path = new_run_dir(spark, "combined") + "/table"
+    return load_plan.combined_table_refresh(spark, _export_tables(spark, data_dir), path)
+
+
+def wide_csv_export(spark: SparkSession, data_dir: str, branch: str = "east") -> DataFrame:
+    """A branch's wide table written as the delimited export, read back."""
+    path = new_run_dir(spark, "csv-export") + f"/{branch}"
+    sinks.export_csv(read_export(spark, data_dir, branch), path)
+    return sinks.load_csv(spark, path)
+
+
+def lead_reference_check(spark: SparkSession, data_dir: str, cutoff: int = current.DEFAULT_CUTOFF) -> DataFrame:
+    """Current leads failing reference checks, written to a quarantine table;
+    the others pass on unchanged to their own table."""
+    run = new_run_dir(spark, "lead-reference-check")
+    flags = lead_reference_flags(spark, data_dir, cutoff)
+    quarantined, _passed = quality.split_by_reference_checks(flags, run + "/quarantine", run + "/passed")
+    return quarantined.select(*quality.FLAG_OUTPUT)
+
+
+def daily_report_outbox(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
+    """The day's report messages written to an outbox table."""
+    path = new_run_dir(spark, "outbox") + "/messages"
+    hist, roster = _history_and_roster(spark, data_dir)
+    return outbox.daily_report_outbox(hist, roster, day, path)
