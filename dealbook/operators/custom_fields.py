@@ -195,10 +195,87 @@ def kept_values_sql(cfv: str = "custom_fields_values", catalogue: str = "_catalo
     return f"transform({step4}, q -> {_struct(final)})"
 
 
+def _catalogue_rows(catalogue: DataFrame, entity: str) -> DataFrame:
+    cat = distinct_fields(catalogue).filter(F.col("entity") == entity)
+    return cat.select(
+        F.col("branch").alias("_cat_branch"),
+        F.col("id").alias("_cat_id"),
+        F.col("name").alias("_cat_name"),
+        F.upper("type").alias("_cat_type"),
+        F.col("sort").alias("_cat_sort"),
+    )
+
+
+_VALUE_STRUCT = [
+    "entry_pos",
+    "value_pos",
+    "field_id",
+    "field_name",
+    "field_type",
+    "field_sort",
+    "entry_name",
+    "entry_code",
+    "value",
+    "enum_id",
+    "is_phone",
+    "kind",
+    "text",
+    "num",
+    "digits",
+    "ckind",
+    "ctext",
+]
+
+
 def with_kept_values(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
-    """Add `_values`: the record's kept custom values (see module doc)."""
-    return with_catalogue(records, catalogue, entity).withColumn("_values", F.expr(kept_values_sql())).drop(
-        "_catalogue"
+    """Add `_values`: the record's kept custom values in entry then value
+    order (see module doc), as array<struct>.
+
+    Values are exploded and classified by ordinary column expressions (whole-
+    stage code generation), matched to the catalogue with a broadcast hash
+    join, and collected back per record. The regrouping keys are all of the
+    record's columns, which the record's existing partitioning (by lead key,
+    or by the whole record after de-duplication) already satisfies, so it adds
+    no shuffle. Records without kept values get an empty array.
+    """
+    cols = records.columns
+    cat = broadcast_if_small(_catalogue_rows(catalogue, entity))
+    entries = records.select("*", F.posexplode_outer("custom_fields_values").alias("_entry_pos", "_e"))
+    matched = entries.join(
+        cat, (entries["branch"] == cat["_cat_branch"]) & (F.col("_e.field_id") == cat["_cat_id"]), "left"
+    )
+    values = matched.select("*", F.posexplode_outer(F.col("_e.values")).alias("_value_pos", "_v"))
+    t = "trim(_v.value)"
+    kind = _KIND.format(t="_t")
+    text = _TEXT.format(kind="_kind", t="_t", raw="_v.value")
+    num = "IF(_kind IN ('integer', 'decimal'), try_cast(_t AS decimal(38,10)), NULL)"
+    phone = _PHONE.format(name="_e.field_name", code="_e.field_code")
+    has_enum = "(_v.enum_id IS NOT NULL AND _v.enum_id <> 0)"
+    classified = (
+        values.withColumn("_t", F.expr(t))
+        .withColumn("_kind", F.expr(kind))
+        .withColumn("_text", F.expr(text))
+        .withColumn("_num", F.expr(num))
+        .withColumn("_is_phone", F.expr(phone))
+    )
+    empty = _EMPTY.format(kind="_kind", text="_text", num="_num", t="_t")
+    digits = (
+        f"IF(_is_phone, CASE WHEN _kind = 'string' THEN regexp_replace(_text, r'\\P{{Nd}}', '') "
+        f"WHEN {has_enum} THEN NULL ELSE _v.value END, NULL)"
+    )
+    item = F.expr(
+        "named_struct("
+        "'entry_pos', _entry_pos, 'value_pos', _value_pos, 'field_id', _e.field_id, "
+        "'field_name', _cat_name, 'field_type', _cat_type, 'field_sort', _cat_sort, "
+        "'entry_name', _e.field_name, 'entry_code', _e.field_code, 'value', _v.value, 'enum_id', _v.enum_id, "
+        "'is_phone', _is_phone, 'kind', _kind, 'text', _text, 'num', _num, "
+        f"'digits', {digits}, "
+        f"'ckind', IF(_is_phone AND (_kind = 'string' OR {has_enum}), 'string', _kind), "
+        f"'ctext', IF(_is_phone, coalesce({digits}, ''), _text))"
+    )
+    kept = F.expr(f"_cat_id IS NOT NULL AND _v IS NOT NULL AND NOT {empty}")
+    return classified.groupBy(*cols).agg(
+        F.array_sort(F.collect_list(F.when(kept, item))).alias("_values")
     )
 
 

@@ -50,12 +50,13 @@ def cells(df: DataFrame, table: str, id_col: str = "id") -> DataFrame:
     """(table, id, column, cell) for every cell of a wide text table;
     repeated rows give repeated cells. Built as one SQL expression so that
     wide tables plan quickly."""
+    keyed = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
     items = ", ".join(
-        f"named_struct('column', {_literal(c)}, 'cell', CAST({_quoted(c)} AS string))" for c in df.columns
+        f"named_struct('column', {_literal(c)}, 'cell', CAST(_c{i} AS string))" for i, c in enumerate(df.columns)
     )
-    return df.select(
+    return keyed.select(
         F.lit(table).alias("table"),
-        F.col(_quoted(id_col)).cast("string").alias("id"),
+        F.col(f"_c{df.columns.index(id_col)}").cast("string").alias("id"),
         F.expr(f"inline(array({items}))"),
     )
 
@@ -186,8 +187,12 @@ def fits(cell: F.Column, inferred: F.Column) -> F.Column:
 
 
 def typed_table(df: DataFrame, table: str, types: dict) -> DataFrame:
-    """Load a text table with its inferred column types."""
-    return df.select(*[typed_value(F.col(f"`{c}`"), types[(table, c)]).alias(c) for c in df.columns])
+    """Load a text table with its inferred column types. Columns are read by
+    position, so names that differ only by case stay apart."""
+    keyed = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+    return keyed.select(
+        *[typed_value(F.col(f"_c{i}"), types[(table, c)]).alias(c) for i, c in enumerate(df.columns)]
+    )
 
 
 def typed_load_rejects(tables: dict) -> DataFrame:
@@ -253,8 +258,16 @@ def aligned_union(tables: dict, types: dict | None = None) -> DataFrame:
 
 
 def _select_plan(raw: DataFrame, table: str, plan: list, types: dict) -> DataFrame:
-    """One branch table projected onto the combined plan. A column whose
-    branches clash in type keeps its cells as written (text)."""
+    """One branch table projected onto the combined plan. Columns are first
+    renamed by position to their unique plan names, so twins inside one table
+    never clash. A column whose branches clash in type keeps its cells as
+    written (text)."""
+    out_name = {}
+    for name, srcs, _ in plan:
+        for t, c in srcs:
+            if t == table:
+                out_name[c] = name
+    renamed = raw.toDF(*[out_name[c] for c in raw.columns])
     exprs = []
     for name, srcs, spark_type in plan:
         src = next((c for t, c in srcs if t == table), None)
@@ -262,10 +275,10 @@ def _select_plan(raw: DataFrame, table: str, plan: list, types: dict) -> DataFra
         if src is None:
             exprs.append(F.lit(None).cast(ddl).alias(name))
             continue
-        cell = F.col(f"`{src}`")
+        cell = F.col(f"`{name}`")
         if spark_type == "StringType":
             value = cell if types[(table, src)] == "String" else cell.cast("string")
         else:
             value = typed_value(cell, types[(table, src)]).cast(ddl)
         exprs.append(value.alias(name))
-    return raw.select(*exprs)
+    return renamed.select(*exprs)

@@ -1,5 +1,7 @@
 """Session-level helpers: the shared work folder and size-checked broadcasts."""
 
+import contextlib
+import contextvars
 import os
 import tempfile
 import uuid
@@ -48,9 +50,31 @@ def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_size_checks: contextvars.ContextVar = contextvars.ContextVar("dealbook_size_checks", default=None)
+
+
+@contextlib.contextmanager
+def one_job():
+    """Within one job, a lookup table read and derived the same way is
+    size-checked once: results are remembered by the DataFrame's semantic
+    plan hash until the job's DataFrames are built."""
+    token = _size_checks.set({})
+    try:
+        yield
+    finally:
+        _size_checks.reset(token)
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when df has at most `limit` rows; reads at most limit + 1 rows."""
-    return df.limit(limit + 1).count() <= limit
+    memo = _size_checks.get()
+    key = (df.semanticHash(), limit) if memo is not None else None
+    if key is not None and key in memo:
+        return memo[key]
+    small = df.limit(limit + 1).count() <= limit
+    if key is not None:
+        memo[key] = small
+    return small
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:

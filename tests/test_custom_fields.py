@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,12 +22,12 @@ def _catalogue(spark, data_dir):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_coercion_matches_brute_force(spark, folder):
     data_dir = os.path.join(data_root(), folder)
-    got = {
-        (r["entity"], r["branch"], r["entity_id"], r["field_id"]): r["cell"]
+    got = Counter(
+        (r["entity"], r["branch"], r["entity_id"], r["field_id"], r["cell"])
         for r in jobs.custom_value_coercion(spark, data_dir).collect()
-    }
+    )
     cats = _catalogue(spark, data_dir)
-    want = {}
+    want = Counter()
     records = {
         "leads": jobs._current_leads(spark, data_dir),
         "contacts": read_table(spark, data_dir, "contacts").distinct(),
@@ -36,10 +37,8 @@ def test_coercion_matches_brute_force(spark, folder):
         for r in df.select("branch", "id", "custom_fields_values").collect():
             cat = cats.get((r["branch"], entity), {})
             for fid, c in brute_force.record_cells(r["custom_fields_values"], cat).items():
-                want[(entity, r["branch"], r["id"], fid)] = c
-    assert set(got) == set(want)
-    diffs = [(k, got[k], want[k]) for k in want if got[k] != want[k]]
-    assert not diffs, diffs[:10]
+                want[(entity, r["branch"], r["id"], fid, c)] += 1
+    assert not (got - want) and not (want - got), (list(got - want)[:5], list(want - got)[:5])
 
 
 def test_hand_made_values(spark):
