@@ -21,6 +21,7 @@ from dealbook.plans import history as history_table
 from dealbook.plans import load as load_plan
 from dealbook.plans import outbox, quality
 from dealbook.sources import sinks
+from dealbook.streaming import merge as lead_merge
 from dealbook.session import new_run_dir, one_job
 from dealbook.sources.tables import read_export, read_table
 
@@ -631,3 +632,21 @@ def branch_lead_extract(spark: SparkSession, data_dir: str, branch: str = "east"
     table (Parquet, all text) in a new folder, read back."""
     path = new_run_dir(spark, "extract") + f"/export_{branch}"
     return sinks.replace_table(_flat_branch(spark, data_dir, branch, cutoff), path)
+
+
+# ---- incremental merge ------------------------------------------------------------
+
+
+@job
+def lead_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """Replay the landed lead rows in landed_at order as `batches` upserts
+    into a new current-lead table; one row per lead, its latest version."""
+    leads = _t(spark, data_dir, "leads")
+    times = sorted(r[0] for r in leads.select("landed_at").distinct().collect())
+    size = max(1, -(-len(times) // batches))
+    path = new_run_dir(spark, "current-leads") + "/table"
+    for start in range(0, len(times), size):
+        lead_merge.merge_batch(spark, path, leads.filter(F.col("landed_at").isin(times[start : start + size])))
+    return lead_merge.read_current(spark, path).select(
+        "branch", "id", "updated_at", "landed_at", "page", "responsible_user_id", "pipeline_id", "status_id", "price", "closed_at"
+    )
