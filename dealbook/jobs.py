@@ -16,10 +16,10 @@ from dealbook.functions.dates import business_date
 from dealbook.operators import attach, audits, current, enrich, flatten, lookups
 from dealbook.operators import custom_fields as cf
 from dealbook.operators import history as _history
-from dealbook.operators import kpi, ledger, report, schema
+from dealbook.operators import kpi, lead_kpi, ledger, report, schema
 from dealbook.plans import history as history_table
 from dealbook.plans import load as load_plan
-from dealbook.plans import outbox, quality
+from dealbook.plans import nightly, outbox, quality
 from dealbook.sources import sinks
 from dealbook.streaming import merge as lead_merge
 from dealbook.session import new_run_dir, one_job
@@ -650,3 +650,37 @@ def lead_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> D
     return lead_merge.read_current(spark, path).select(
         "branch", "id", "updated_at", "landed_at", "page", "responsible_user_id", "pipeline_id", "status_id", "price", "closed_at"
     )
+
+
+@job
+def daily_totals_from_leads(
+    spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY, cutoff: int = current.DEFAULT_CUTOFF
+) -> DataFrame:
+    """Parity daily totals per manager and segment from the raw lead records."""
+    scoped = current.lead_scope(_t(spark, data_dir, "leads"), _t(spark, data_dir, "pipelines"), cutoff)
+    return lead_kpi.daily_totals_from_leads(
+        scoped, _t(spark, data_dir, "crm_users"), _t(spark, data_dir, "field_catalogue"), _t(spark, data_dir, "roster"), day
+    )
+
+
+@job
+def nightly_refresh(
+    spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY, run_date=datetime.date(2024, 4, 1)
+) -> DataFrame:
+    """The whole daily run over the landed records: freshness gate, branch
+    extracts, typed and combined tables, the day's snapshot appended to a
+    copy of the history, and the report outbox (returned)."""
+    run = new_run_dir(spark, "nightly")
+    history_path = run + "/history"
+    history_table.import_history(_t(spark, data_dir, "snapshot_history"), history_path)
+    return nightly.run(
+        spark,
+        _t(spark, data_dir, "leads"),
+        lambda b: _flat_branch(spark, data_dir, b, current.DEFAULT_CUTOFF),
+        _t(spark, data_dir, "roster"),
+        history_path,
+        run,
+        day,
+        run_date,
+        BRANCHES,
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealbook.operators import custom_fields as cf
-from dealbook.operators.schema import normalized_cell
+from dealbook.operators.schema import case_distinct_names, normalized_cell
 
 CORE = [
     "id",
@@ -96,4 +96,6 @@ def flatten(tree: DataFrame, widths: dict, lead_fields: list, contact_fields: li
         out += _company_columns(f"companies_{j}", F.try_element_at(F.col("companies"), F.lit(j + 1)), company_fields)
     out += [_text(F.try_element_at(F.col("custom"), F.lit(f))).alias(f) for f in lead_fields]
     out.append(F.col("klinika"))
-    return tree.select(*out)
+    flat = tree.select(*out)
+    # Positional rename: case-only twins (utm_source / UTM_SOURCE) stay apart.
+    return flat.toDF(*case_distinct_names(flat.columns))

@@ -106,6 +106,17 @@ def column_coverage(tables: dict) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def case_distinct_names(names: list) -> list:
+    """Rename later case-only twins name + '__2', '__3', ... so that a table
+    can hold them under case-insensitive resolution."""
+    seen, out = {}, []
+    for n in names:
+        k = n.lower()
+        seen[k] = seen.get(k, 0) + 1
+        out.append(n if seen[k] == 1 else f"{n}__{seen[k]}")
+    return out
+
+
 def combined_columns(tables: dict, types: dict) -> list:
     """Combined column plan: [(output name, [(table, column)], spark type)].
 
