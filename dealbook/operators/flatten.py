@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealbook.operators import custom_fields as cf
-from dealbook.operators.schema import case_distinct_names, normalized_cell
+from dealbook.operators.schema import case_distinct_names, normalized_cell_sql
 
 CORE = [
     "id",
@@ -64,38 +64,53 @@ def field_columns(catalogue: DataFrame, branch: str) -> dict:
     return cols
 
 
-def _text(c: F.Column) -> F.Column:
-    return normalized_cell(c.cast("string"))
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _company_columns(prefix: str, item: F.Column, company_fields: list) -> list:
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _text(expr: str) -> str:
+    return normalized_cell_sql(f"CAST({expr} AS string)")
+
+
+def _company_sql(prefix: str, item: str, company_fields: list) -> list:
     cols = [
-        F.coalesce(item["id"], F.lit(0)).cast("string").alias(f"{prefix}_id"),
-        item["name"].alias(f"{prefix}_name"),
-        item["responsible_user"].alias(f"{prefix}_responsible_user"),
+        f"CAST(coalesce({item}.id, 0) AS string) AS {_q(prefix + '_id')}",
+        f"{item}.name AS {_q(prefix + '_name')}",
+        f"{item}.responsible_user AS {_q(prefix + '_responsible_user')}",
     ]
-    cols += [_text(F.try_element_at(item["custom"], F.lit(f))).alias(f"{prefix}_{f}") for f in company_fields]
+    cols += [f"{_text(f'try_element_at({item}.custom, {_lit(f)})')} AS {_q(prefix + '_' + f)}" for f in company_fields]
     return cols
 
 
 def flatten(tree: DataFrame, widths: dict, lead_fields: list, contact_fields: list, company_fields: list) -> DataFrame:
-    out = [_text(F.col(c)).alias(c) for c in CORE]
+    """One wide text row per tree, built as SQL text in a single projection."""
+    out = [f"{_text(_q(c))} AS {_q(c)}" for c in CORE]
     for i in range(widths["contacts"]):
-        c = F.try_element_at(F.col("contacts"), F.lit(i + 1))
+        c = f"try_element_at(contacts, {i + 1})"
         p = f"contacts_{i}"
         out += [
-            F.coalesce(c["id"], F.lit(0)).cast("string").alias(f"{p}_id"),
-            c["name"].alias(f"{p}_name"),
-            c["responsible_user"].alias(f"{p}_responsible_user"),
+            f"CAST(coalesce({c}.id, 0) AS string) AS {_q(p + '_id')}",
+            f"{c}.name AS {_q(p + '_name')}",
+            f"{c}.responsible_user AS {_q(p + '_responsible_user')}",
         ]
-        out += [_text(F.try_element_at(c["custom"], F.lit(f))).alias(f"{p}_{f}") for f in contact_fields]
+        out += [f"{_text(f'try_element_at({c}.custom, {_lit(f)})')} AS {_q(p + '_' + f)}" for f in contact_fields]
         for j in range(widths["contact_companies"]):
-            out += _company_columns(f"{p}_companies_{j}", F.try_element_at(c["companies"], F.lit(j + 1)), company_fields)
-    out.append(F.col("etap_sdelki"))
+            out += _company_sql(f"{p}_companies_{j}", f"try_element_at({c}.companies, {j + 1})", company_fields)
+    out.append("etap_sdelki")
     for j in range(widths["companies"]):
-        out += _company_columns(f"companies_{j}", F.try_element_at(F.col("companies"), F.lit(j + 1)), company_fields)
-    out += [_text(F.try_element_at(F.col("custom"), F.lit(f))).alias(f) for f in lead_fields]
-    out.append(F.col("klinika"))
-    flat = tree.select(*out)
-    # Positional rename: case-only twins (utm_source / UTM_SOURCE) stay apart.
-    return flat.toDF(*case_distinct_names(flat.columns))
+        out += _company_sql(f"companies_{j}", f"try_element_at(companies, {j + 1})", company_fields)
+    out += [f"{_text(f'try_element_at(custom, {_lit(f)})')} AS {_q(f)}" for f in lead_fields]
+    out.append("klinika")
+    names = case_distinct_names([_unquote(e) for e in out])
+    # Positional rename keeps case-only twins (utm_source / UTM_SOURCE) apart.
+    return tree.selectExpr(*out).toDF(*names)
+
+
+def _unquote(expr: str) -> str:
+    if " AS `" in expr:
+        return expr.rsplit(" AS `", 1)[1][:-1].replace("``", "`")
+    return expr

@@ -247,6 +247,18 @@ def normalized_cell(cell: F.Column) -> F.Column:
     return F.when((m != "") & as_date.isNotNull(), F.date_format(as_date, "yyyy-MM-dd")).when(whole, int_text).otherwise(cell)
 
 
+def normalized_cell_sql(cell: str) -> str:
+    """SQL text of `normalized_cell` for a text expression `cell`."""
+    m = f"regexp_extract({cell}, r'^(\\d{{4}})([-/.])(\\d{{2}})\\2(\\d{{2}})', 0)"
+    as_date = f"try_to_date(translate({m}, '/.', '--'), 'yyyy-MM-dd')"
+    int_text = f"regexp_replace(regexp_replace({cell}, r'\\.0+$', ''), r'^\\+', '')"
+    int_clean = f"IF({int_text} RLIKE r'^-0+$', '0', regexp_replace({int_text}, r'^(-?)0+(\\d)', '$1$2'))"
+    return (
+        f"CASE WHEN {m} <> '' AND {as_date} IS NOT NULL THEN date_format({as_date}, 'yyyy-MM-dd') "
+        f"WHEN {cell} RLIKE r'^[+-]?\\d+\\.0+$' THEN {int_clean} ELSE {cell} END"
+    )
+
+
 def cell_normalization(tables: dict) -> DataFrame:
     """Non-blank cells that normalisation changes, with before and after."""
     all_cells = reduce(lambda a, b: a.unionByName(b), [cells(df, name) for name, df in tables.items()])
