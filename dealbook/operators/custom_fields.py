@@ -227,55 +227,81 @@ _VALUE_STRUCT = [
 ]
 
 
-def with_kept_values(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
-    """Add `_values`: the record's kept custom values in entry then value
-    order (see module doc), as array<struct>.
-
-    Values are exploded and classified by ordinary column expressions (whole-
-    stage code generation), matched to the catalogue with a broadcast hash
-    join, and collected back per record. The regrouping keys are all of the
-    record's columns, which the record's existing partitioning (by lead key,
-    or by the whole record after de-duplication) already satisfies, so it adds
-    no shuffle. Records without kept values get an empty array.
-    """
-    cols = records.columns
+# Empty JSON values from the trimmed text alone: null, "", 0 (any zero number
+# form), false, [] and {}. Only cheap tests, because the optimizer may copy a
+# filter condition into several places.
+_EMPTY_TEXT = (
+    "({t} IS NULL OR {t} IN ('', 'null', '\"\"', 'false') "
+    "OR {t} RLIKE r'^-?0(\\.0+)?([eE][+-]?\\d+)?$' "
+    "OR {t} RLIKE r'^\\[\\s*\\]$' OR {t} RLIKE r'^\\{{\\s*\\}}$')"
+)
+
+
+def _classified(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
+    """One row per (record, entry, value) - records without values keep one
+    row - with the value's classification and a `_kept` flag. Values are
+    matched to the catalogue with a broadcast hash join and classified by
+    generated code."""
     cat = broadcast_if_small(_catalogue_rows(catalogue, entity))
     entries = records.select("*", F.posexplode_outer("custom_fields_values").alias("_entry_pos", "_e"))
     matched = entries.join(
         cat, (entries["branch"] == cat["_cat_branch"]) & (F.col("_e.field_id") == cat["_cat_id"]), "left"
     )
     values = matched.select("*", F.posexplode_outer(F.col("_e.values")).alias("_value_pos", "_v"))
-    t = "trim(_v.value)"
-    kind = _KIND.format(t="_t")
-    text = _TEXT.format(kind="_kind", t="_t", raw="_v.value")
-    num = "IF(_kind IN ('integer', 'decimal'), try_cast(_t AS decimal(38,10)), NULL)"
-    phone = _PHONE.format(name="_e.field_name", code="_e.field_code")
     has_enum = "(_v.enum_id IS NOT NULL AND _v.enum_id <> 0)"
-    classified = (
-        values.withColumn("_t", F.expr(t))
-        .withColumn("_kind", F.expr(kind))
-        .withColumn("_text", F.expr(text))
-        .withColumn("_num", F.expr(num))
-        .withColumn("_is_phone", F.expr(phone))
+    step = (
+        values.withColumn("_t", F.expr("trim(_v.value)"))
+        .withColumn("_kept", F.expr(f"_cat_id IS NOT NULL AND _v IS NOT NULL AND NOT {_EMPTY_TEXT.format(t='_t')}"))
+        .withColumn("_kind", F.expr(_KIND.format(t="_t")))
     )
-    empty = _EMPTY.format(kind="_kind", text="_text", num="_num", t="_t")
+    step = step.withColumn("_text", F.expr(_TEXT.format(kind="_kind", t="_t", raw="_v.value")))
+    step = step.withColumn("_num", F.expr("IF(_kind IN ('integer', 'decimal'), try_cast(_t AS decimal(38,10)), NULL)"))
+    step = step.withColumn("_is_phone", F.expr(_PHONE.format(name="_e.field_name", code="_e.field_code")))
     digits = (
         f"IF(_is_phone, CASE WHEN _kind = 'string' THEN regexp_replace(_text, r'\\P{{Nd}}', '') "
         f"WHEN {has_enum} THEN NULL ELSE _v.value END, NULL)"
     )
-    item = F.expr(
-        "named_struct("
-        "'entry_pos', _entry_pos, 'value_pos', _value_pos, 'field_id', _e.field_id, "
-        "'field_name', _cat_name, 'field_type', _cat_type, 'field_sort', _cat_sort, "
-        "'entry_name', _e.field_name, 'entry_code', _e.field_code, 'value', _v.value, 'enum_id', _v.enum_id, "
-        "'is_phone', _is_phone, 'kind', _kind, 'text', _text, 'num', _num, "
-        f"'digits', {digits}, "
-        f"'ckind', IF(_is_phone AND (_kind = 'string' OR {has_enum}), 'string', _kind), "
-        f"'ctext', IF(_is_phone, coalesce({digits}, ''), _text))"
+    step = step.withColumn("_digits", F.expr(digits))
+    return step.selectExpr(
+        *[f"`{c}`" for c in records.columns],
+        "_kept",
+        "_entry_pos AS entry_pos",
+        "_value_pos AS value_pos",
+        "_e.field_id AS field_id",
+        "_cat_name AS field_name",
+        "_cat_type AS field_type",
+        "_cat_sort AS field_sort",
+        "_e.field_name AS entry_name",
+        "_e.field_code AS entry_code",
+        "_v.value AS value",
+        "_v.enum_id AS enum_id",
+        "_is_phone AS is_phone",
+        "_kind AS kind",
+        "_text AS text",
+        "_num AS num",
+        "_digits AS digits",
+        f"IF(_is_phone AND (_kind = 'string' OR {has_enum}), 'string', _kind) AS ckind",
+        "IF(_is_phone, coalesce(_digits, ''), _text) AS ctext",
     )
-    kept = F.expr(f"_cat_id IS NOT NULL AND _v IS NOT NULL AND NOT {empty}")
-    return classified.groupBy(*cols).agg(
-        F.array_sort(F.collect_list(F.when(kept, item))).alias("_values")
+
+
+def kept_value_rows(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
+    """One row per kept value (long form), nothing regrouped."""
+    return _classified(records, catalogue, entity).filter(F.col("_kept")).drop("_kept")
+
+
+def with_kept_values(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
+    """Add `_values`: the record's kept custom values in entry then value
+    order (see module doc), as array<struct>; an empty array when none.
+
+    The regrouping keys are all of the record's columns, which the record's
+    existing partitioning (by lead key, or by the whole record after
+    de-duplication) already satisfies, so it adds no shuffle.
+    """
+    rows = _classified(records, catalogue, entity)
+    item = F.struct(*[F.col(c) for c in _VALUE_STRUCT])
+    return rows.groupBy(*records.columns).agg(
+        F.array_sort(F.collect_list(F.when(F.col("_kept"), item))).alias("_values")
     )
 
 
@@ -376,13 +402,14 @@ def with_cells(records_with_values: DataFrame) -> DataFrame:
 # ---- long forms --------------------------------------------------------------
 
 
-def values_long(records_with_values: DataFrame, entity: str, id_col: str = "id") -> DataFrame:
-    """One row per kept value."""
-    return records_with_values.select(
+def values_long(records: DataFrame, catalogue: DataFrame, entity: str, id_col: str = "id") -> DataFrame:
+    """One row per kept value, as a struct column `v`."""
+    rows = kept_value_rows(records, catalogue, entity)
+    return rows.select(
         F.lit(entity).alias("entity"),
         "branch",
         F.col(id_col).alias("entity_id"),
-        F.explode("_values").alias("v"),
+        F.struct(*[F.col(c) for c in _VALUE_STRUCT]).alias("v"),
     )
 
 
@@ -391,7 +418,7 @@ def custom_values_long(records: dict, catalogue: DataFrame) -> DataFrame:
     parts = []
     for entity, df in records.items():
         parts.append(
-            values_long(with_kept_values(df, catalogue, entity), entity).select(
+            values_long(df, catalogue, entity).select(
                 "entity",
                 "branch",
                 "entity_id",
@@ -411,7 +438,7 @@ def phone_digits(records: dict, catalogue: DataFrame) -> DataFrame:
     parts = []
     for entity, df in records.items():
         parts.append(
-            values_long(with_kept_values(df, catalogue, entity), entity)
+            values_long(df, catalogue, entity)
             .filter(F.col("v.is_phone"))
             .select(
                 "entity",

@@ -240,11 +240,29 @@ def daily_snapshot(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
     )
 
 
-def _closed_form(sizes: DataFrame, payer_agg: DataFrame) -> DataFrame:
-    joined = sizes.join(payer_agg, ["responsible_user", "segment"], "left")
+def daily_totals_direct(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
+    """Parity totals without materialising the pairs: for each (M, S) with
+    n > 0, sales = largest payment count, revenue = n x sum paid,
+    planned = n x sum planned.
+
+    One scan of the day's manager rows (created or paid on the day) and one
+    aggregation: no join, and partial aggregation absorbs a hot manager.
+    """
+    day = to_day(day)
+    groups = (
+        _day_rows(rows, roster, day)
+        .groupBy("responsible_user", "segment")
+        .agg(
+            F.count(F.when(F.col("created"), F.lit(1))).alias("leads_count"),
+            F.sum(F.when(F.col("paid_today"), F.col("paid_amount"))).alias("sum_paid"),
+            F.sum(F.when(F.col("paid_today"), F.col("planned_amount"))).alias("sum_planned"),
+            F.max(F.when(F.col("paid_today"), F.col("payment_count"))).alias("max_count"),
+        )
+        .filter(F.col("leads_count") > 0)
+    )
     n = F.col("leads_count").cast("long")
     sales = F.coalesce(F.col("max_count"), F.lit(0)).cast("long")
-    return joined.select(
+    return groups.select(
         "responsible_user",
         "segment",
         n.alias("leads"),
@@ -255,26 +273,6 @@ def _closed_form(sizes: DataFrame, payer_agg: DataFrame) -> DataFrame:
     )
 
 
-def daily_totals_direct(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
-    """Parity totals without materialising the pairs: for each (M, S) with
-    n > 0, sales = largest payment count, revenue = n x sum paid,
-    planned = n x sum planned."""
-    day = to_day(day)
-    mgr = managers(roster)
-    sizes = cohort_sizes(cohort_rows(rows, mgr, day))
-    payer_agg = (
-        payment_rows(rows, day)
-        .join(mgr, "responsible_user", "left_semi")
-        .groupBy("responsible_user", "segment")
-        .agg(
-            F.sum("paid_amount").alias("sum_paid"),
-            F.sum("planned_amount").alias("sum_planned"),
-            F.max("payment_count").alias("max_count"),
-        )
-    )
-    return _closed_form(sizes, payer_agg)
-
-
 def _day_rows(rows: DataFrame, roster: DataFrame, day: datetime.date) -> DataFrame:
     """Manager rows of the two segments created or paid on `day`, each once,
     with flags and own measures. One scan serves the corrected figures."""
