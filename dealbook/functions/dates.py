@@ -69,6 +69,12 @@ def cell_is_day(cell: Column, day: datetime.date) -> Column:
     return F.coalesce(cell.startswith(day.isoformat()), F.lit(False))
 
 
+def day_prefix_filter(cell: Column, day: datetime.date) -> Column:
+    """Filter form of `cell_is_day`: a bare prefix test (null fails a filter
+    anyway), which Parquet receives as a pushed StringStartsWith."""
+    return cell.startswith(day.isoformat())
+
+
 def month_start(day: Column) -> Column:
     return F.trunc(day, "month")
 

@@ -24,7 +24,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dealbook.functions.dates import cell_is_day, iso_date_prefix, to_day
+from dealbook.functions.dates import cell_is_day, day_prefix_filter, iso_date_prefix, to_day
 from dealbook.functions.numbers import DECIMAL_TEXT, MONEY, number_or_zero
 from dealbook.operators import exports as X
 from dealbook.session import broadcast_if_small
@@ -160,12 +160,19 @@ def _measures(df: DataFrame, day: datetime.date):
     return paid, planned, count, any_dated
 
 
+def _paid_on_day_filter(df: DataFrame, day: datetime.date) -> Column:
+    """Any payment date cell begins with the day: an OR of prefix tests that
+    Parquet receives as pushed filters."""
+    cols = [X.PAID_DATE.format(n) for n in X.slots(df.columns, planned=False) if X.PAID_DATE.format(n) in df.columns]
+    return reduce(lambda a, b: a | b, [day_prefix_filter(F.col(c), day) for c in cols], F.lit(False))
+
+
 def cohort_rows(rows: DataFrame, mgr: DataFrame, day) -> DataFrame:
     """Rows a roster manager created on `day` in one of the two segments.
     `mgr` is the output of `managers(roster)`."""
     day = to_day(day)
     created = rows.filter(
-        cell_is_day(F.col("created_at"), day) & F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS)
+        day_prefix_filter(F.col("created_at"), day) & F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS)
     ).join(mgr, "responsible_user", "left_semi")
     return created.select(*_key_columns(), number_or_zero(F.col("price")).alias("price"), *_attributes(created))
 
@@ -179,8 +186,8 @@ def payment_rows(rows: DataFrame, day) -> DataFrame:
     """Rows of either segment with a payment dated `day`, whatever the amount,
     with their paid, planned and payment count for that day."""
     day = to_day(day)
-    paid, planned, count, any_dated = _measures(rows, day)
-    payers = rows.filter(any_dated & F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS))
+    paid, planned, count, _ = _measures(rows, day)
+    payers = rows.filter(_paid_on_day_filter(rows, day) & F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS))
     return payers.select(
         *_key_columns(),
         paid.alias("paid_amount"),
@@ -278,7 +285,8 @@ def _day_rows(rows: DataFrame, roster: DataFrame, day: datetime.date) -> DataFra
     with flags and own measures. One scan serves the corrected figures."""
     paid, planned, count, any_dated = _measures(rows, day)
     created = cell_is_day(F.col("created_at"), day)
-    relevant = rows.filter((created | any_dated) & F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS)).join(
+    pushable = day_prefix_filter(F.col("created_at"), day) | _paid_on_day_filter(rows, day)
+    relevant = rows.filter(pushable & F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS)).join(
         managers(roster), "responsible_user", "left_semi"
     )
     return relevant.select(
