@@ -15,3 +15,9 @@ KPI_QUERIES = [
 def test_kpi_matches_reference_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same_rows(df, sf001, reference_sql.text(name))
+
+
+@pytest.mark.parametrize("name", ["daily_snapshot", "daily_snapshot_corrected", "month_to_date_totals"])
+def test_snapshots_match_reference_sql(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_same_rows(df, sf001, reference_sql.text(name))
