@@ -27,3 +27,9 @@ LEAD_QUERIES = [
 def test_lead_query_matches_reference_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same_rows(df, sf001, reference_sql.text(name))
+
+
+@pytest.mark.parametrize("name", ["identifier_normalization", "lead_reference_check"])
+def test_more_lead_queries_match_reference_sql(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_same_rows(df, sf001, reference_sql.text(name))
