@@ -171,10 +171,11 @@ def _current_leads(spark, data_dir):
 def _records(spark, data_dir):
     """Records whose custom values are read: current leads, distinct contacts
     and companies."""
+    keep = ["branch", "id", "custom_fields_values"]
     return {
-        "leads": _current_leads(spark, data_dir),
-        "contacts": _t(spark, data_dir, "contacts").distinct(),
-        "companies": _t(spark, data_dir, "companies").distinct(),
+        "leads": _current_leads(spark, data_dir).select(*keep),
+        "contacts": cf.distinct_records(_t(spark, data_dir, "contacts").select(*keep)),
+        "companies": cf.distinct_records(_t(spark, data_dir, "companies").select(*keep)),
     }
 
 
@@ -328,7 +329,7 @@ def custom_field_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def contact_phone_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact's phone (digits) and e-mail cells."""
-    contacts = _t(spark, data_dir, "contacts").distinct().select("branch", "id", "name", "custom_fields_values")
+    contacts = cf.distinct_records(_t(spark, data_dir, "contacts")).select("branch", "id", "name", "custom_fields_values")
     cells = cf.pivot_cells(contacts, _t(spark, data_dir, "field_catalogue"), "contacts", names=["Телефон", "Email"])
     pivot = cells.groupBy("branch", "id", "name").agg(
         F.max(F.when(F.col("field_label") == "Телефон", F.col("cell"))).alias("phone"),

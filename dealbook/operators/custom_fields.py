@@ -243,7 +243,10 @@ def _classified(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFr
     matched to the catalogue with a broadcast hash join and classified by
     generated code."""
     cat = broadcast_if_small(_catalogue_rows(catalogue, entity))
-    entries = records.select("*", F.posexplode_outer("custom_fields_values").alias("_entry_pos", "_e"))
+    keys = _record_keys(records)
+    entries = records.withColumn("_rec", F.xxhash64("custom_fields_values")).select(
+        *keys, F.posexplode_outer("custom_fields_values").alias("_entry_pos", "_e")
+    )
     matched = entries.join(
         cat, (entries["branch"] == cat["_cat_branch"]) & (F.col("_e.field_id") == cat["_cat_id"]), "left"
     )
@@ -263,7 +266,7 @@ def _classified(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFr
     )
     step = step.withColumn("_digits", F.expr(digits))
     return step.selectExpr(
-        *[f"`{c}`" for c in records.columns],
+        *[f"`{c}`" for c in keys],
         "_kept",
         "_entry_pos AS entry_pos",
         "_value_pos AS value_pos",
@@ -285,24 +288,38 @@ def _classified(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFr
     )
 
 
+def _record_keys(records: DataFrame) -> list:
+    """Columns that identify a record once its raw values are exploded: all
+    but the raw value array, which is replaced by its 64-bit hash."""
+    return [c for c in records.columns if c != "custom_fields_values"] + ["_rec"]
+
+
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Exact repeats removed. Partitioned by (branch, id) first, so the same
+    shuffle also serves the later per-record regrouping of custom values."""
+    return records.repartition("branch", "id").distinct()
+
+
 def kept_value_rows(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
     """One row per kept value (long form), nothing regrouped."""
-    return _classified(records, catalogue, entity).filter(F.col("_kept")).drop("_kept")
+    return _classified(records, catalogue, entity).filter(F.col("_kept")).drop("_kept", "_rec")
 
 
 def with_kept_values(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
     """Add `_values`: the record's kept custom values in entry then value
     order (see module doc), as array<struct>; an empty array when none.
 
-    The regrouping keys are all of the record's columns, which the record's
-    existing partitioning (by lead key, or by the whole record after
-    de-duplication) already satisfies, so it adds no shuffle.
+    The raw value array is dropped (the result carries `_values` instead).
+    The regrouping keys include (branch, id), which the record's existing
+    partitioning already satisfies (the current-version window for leads,
+    `distinct_records` for contacts and companies), so it adds no shuffle.
     """
     rows = _classified(records, catalogue, entity)
     item = F.struct(*[F.col(c) for c in _VALUE_STRUCT])
-    return rows.groupBy(*records.columns).agg(
+    grouped = rows.groupBy(*_record_keys(records)).agg(
         F.array_sort(F.collect_list(F.when(F.col("_kept"), item))).alias("_values")
     )
+    return grouped.drop("_rec")
 
 
 _NEG = NEGATIVE_STAMP_DATE.isoformat()

@@ -71,14 +71,14 @@ def _child_list(parents: DataFrame, key_cols: list, list_path: str, children: Da
 
 
 def company_records(companies: DataFrame, users: DataFrame, catalogue: DataFrame) -> DataFrame:
-    distinct = companies.distinct()
+    distinct = cf.distinct_records(companies)
     named = user_names(distinct, users, {"responsible_user_id": "responsible_user"})
     with_custom = custom_cell_map(named, catalogue, "companies")
     return with_custom.select("branch", F.col("id").alias("company_id"), "name", "responsible_user", "custom")
 
 
 def contact_records(contacts: DataFrame, companies: DataFrame, users: DataFrame, catalogue: DataFrame) -> DataFrame:
-    distinct = contacts.distinct()
+    distinct = cf.distinct_records(contacts)
     named = user_names(distinct, users, {"responsible_user_id": "responsible_user"})
     with_custom = custom_cell_map(named, catalogue, "contacts")
     comp = company_records(companies, users, catalogue)
