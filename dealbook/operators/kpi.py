@@ -213,40 +213,73 @@ def daily_payments(rows: DataFrame, day) -> DataFrame:
     )
 
 
-def daily_snapshot(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
-    """Parity snapshot rows of `day`: n x max(p, 1) rows per (manager, segment).
+# Payers per salt bucket of one (day, manager, segment) group: a group with
+# more payers is split into ceil(payers / PAYERS_PER_SALT) buckets.
+PAYERS_PER_SALT = 2000
+
+
+def pair_with_payers(created: DataFrame, payers: DataFrame, keys: list) -> DataFrame:
+    """Pair every created row with every payer of its group (keys), or keep
+    it alone (payer columns null) when the group has no payer.
 
-    The pairs are the defined output. The join is an equi-join on
-    (manager, segment); adaptive execution splits a hot manager's partition.
+    The pairs of one group can be many (n x p). A group with many payers is
+    salted: its payers are spread over K buckets by hash and its created rows
+    are repeated once per bucket, so the pairs are produced by K tasks. K
+    comes from a per-group payer count (one row per group, broadcast).
     """
-    day = to_day(day)
-    mgr = managers(roster)
-    cohort = cohort_rows(rows, mgr, day)
-    sizes = F.broadcast(cohort_sizes(cohort))
-    created = cohort.join(sizes, ["responsible_user", "segment"]).alias("c")
-    payers = payment_rows(rows, day).join(mgr, "responsible_user", "left_semi").alias("p")
-    pairs = created.join(
-        payers,
-        (F.col("c.responsible_user") == F.col("p.responsible_user")) & (F.col("c.segment") == F.col("p.segment")),
-        "left",
+    per_group = payers.groupBy(*keys).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(PAYERS_PER_SALT)).cast("int").alias("_salts")
     )
-    count = F.coalesce(F.col("p.payment_count"), F.lit(0)).cast("long")
-    n = F.col("c.leads_count").cast("long")
+    salts = F.broadcast(per_group)
+    salted_payers = payers.join(salts, keys).withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in payers.columns]), F.col("_salts")).cast("int")
+    ).drop("_salts")
+    repeated = created.join(salts, keys).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    ).drop("_salts")
+    pairs = repeated.join(salted_payers, keys + ["_salt"]).drop("_salt")
+    alone = created.join(per_group.select(*keys), keys, "left_anti")
+    return pairs.unionByName(alone, allowMissingColumns=True)
+
+
+def _snapshot_columns(pairs: DataFrame) -> DataFrame:
+    count = F.coalesce(F.col("p_payment_count"), F.lit(0)).cast("long")
+    n = F.col("leads_count").cast("long")
     return pairs.select(
-        F.lit(day).alias("date"),
-        F.coalesce(F.col("p.id"), F.col("c.id")).alias("id"),
-        F.col("c.responsible_user").alias("responsible_user"),
-        F.col("c.segment").alias(X.SEGMENT_COLUMN),
-        F.coalesce(F.col("p.paid_amount"), F.lit(0)).cast("double").alias("oplata_summa"),
-        F.coalesce(F.col("p.planned_amount"), F.lit(0)).cast("double").alias("oplata_credit_summa"),
+        "date",
+        F.coalesce(F.col("p_id"), F.col("id")).alias("id"),
+        "responsible_user",
+        F.col("segment").alias(X.SEGMENT_COLUMN),
+        F.coalesce(F.col("p_paid_amount"), F.lit(0)).cast("double").alias("oplata_summa"),
+        F.coalesce(F.col("p_planned_amount"), F.lit(0)).cast("double").alias("oplata_credit_summa"),
         count.alias("leads_with_summa"),
         n.alias("leads_count"),
         conversion(count, n).alias("conversion"),
-        F.coalesce(F.col("p.price"), F.col("c.price")).alias("price"),
-        *[F.coalesce(F.col(f"p.{a}"), F.col(f"c.{a}")).alias(a) for a in ATTRIBUTES],
+        F.coalesce(F.col("p_price"), F.col("price")).alias("price"),
+        *[F.coalesce(F.col(f"p_{a}"), F.col(a)).alias(a) for a in ATTRIBUTES],
     )
 
 
+def _prefixed(payers: DataFrame, keys: list) -> DataFrame:
+    return payers.select(*keys, *[F.col(c).alias(f"p_{c}") for c in payers.columns if c not in keys])
+
+
+def daily_snapshot(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
+    """Parity snapshot rows of `day`: n x max(p, 1) rows per (manager, segment).
+
+    The pairs are the defined output; `pair_with_payers` spreads a hot
+    group's pairs over several tasks.
+    """
+    day = to_day(day)
+    mgr = managers(roster)
+    cohort = cohort_rows(rows, mgr, day)
+    sizes = F.broadcast(cohort_sizes(cohort))
+    created = cohort.join(sizes, ["responsible_user", "segment"]).withColumn("date", F.lit(day))
+    payers = payment_rows(rows, day).join(mgr, "responsible_user", "left_semi")
+    keys = ["responsible_user", "segment"]
+    return _snapshot_columns(pair_with_payers(created, _prefixed(payers, keys), keys))
+
+
 def daily_totals_direct(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
     """Parity totals without materialising the pairs: for each (M, S) with
     n > 0, sales = largest payment count, revenue = n x sum paid,
@@ -466,7 +499,7 @@ def range_snapshot(rows: DataFrame, roster: DataFrame, first, last) -> DataFrame
         .filter((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
     )
     sizes = cohort.groupBy("date", "responsible_user", "segment").agg(F.count(F.lit(1)).alias("leads_count"))
-    created = cohort.join(sizes, ["date", "responsible_user", "segment"]).alias("c")
+    created = cohort.join(sizes, ["date", "responsible_user", "segment"])
 
     touches = reduce(lambda a, b: a | b, [in_range(F.col(c)) for c in paid_cols], F.lit(False))
     paid_slots = _slot_cells(rows, planned=False)
@@ -504,27 +537,6 @@ def range_snapshot(rows: DataFrame, roster: DataFrame, first, last) -> DataFrame
             ).cast("long").alias("payment_count"),
         )
         .drop("paid_slots", "plan_slots")
-        .alias("p")
-    )
-    pairs = created.join(
-        payers,
-        (F.col("c.date") == F.col("p.date"))
-        & (F.col("c.responsible_user") == F.col("p.responsible_user"))
-        & (F.col("c.segment") == F.col("p.segment")),
-        "left",
-    )
-    count = F.coalesce(F.col("p.payment_count"), F.lit(0)).cast("long")
-    n = F.col("c.leads_count").cast("long")
-    return pairs.select(
-        F.col("c.date").alias("date"),
-        F.coalesce(F.col("p.id"), F.col("c.id")).alias("id"),
-        F.col("c.responsible_user").alias("responsible_user"),
-        F.col("c.segment").alias(X.SEGMENT_COLUMN),
-        F.coalesce(F.col("p.paid_amount"), F.lit(0)).cast("double").alias("oplata_summa"),
-        F.coalesce(F.col("p.planned_amount"), F.lit(0)).cast("double").alias("oplata_credit_summa"),
-        count.alias("leads_with_summa"),
-        n.alias("leads_count"),
-        conversion(count, n).alias("conversion"),
-        F.coalesce(F.col("p.price"), F.col("c.price")).alias("price"),
-        *[F.coalesce(F.col(f"p.{a}"), F.col(f"c.{a}")).alias(a) for a in ATTRIBUTES],
     )
+    keys = ["date", "responsible_user", "segment"]
+    return _snapshot_columns(pair_with_payers(created, _prefixed(payers, keys), keys))
\ No newline at end of file

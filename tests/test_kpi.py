@@ -21,3 +21,25 @@ def test_kpi_matches_reference_sql(spark, sf001, name):
 def test_snapshots_match_reference_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same_rows(df, sf001, reference_sql.text(name))
+
+
+def test_salted_pairs_equal_plain_left_join(spark, monkeypatch):
+    from dealbook.operators import kpi
+
+    monkeypatch.setattr(kpi, "PAYERS_PER_SALT", 2)
+    # Made-up groups: a hot group with many payers, a group without payers,
+    # and payers whose group has no created rows.
+    created = spark.createDataFrame(
+        [("a", "p", i) for i in range(5)] + [("b", "p", 10), ("b", "p", 11)], "responsible_user string, segment string, id bigint"
+    )
+    payers = spark.createDataFrame(
+        [("a", "p", 100 + j, float(j)) for j in range(7)] + [("a", "p", 100, 0.0), ("c", "p", 200, 1.0)],
+        "responsible_user string, segment string, p_id bigint, p_paid double",
+    )
+    keys = ["responsible_user", "segment"]
+    got = kpi.pair_with_payers(created, payers, keys)
+    want = created.join(payers, keys, "left")
+    cols = sorted(want.columns)
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+    assert got.count() == 5 * 8 + 2

@@ -29,3 +29,21 @@ def test_messages_have_one_line_per_figure(spark, sf001):
         lines = m["message"].split("\n")
         assert len(lines) == 12
         assert lines[0].startswith("<b>") and "(29.03.2024)" in lines[0]
+
+
+def test_index_audit_across_buckets(spark):
+    from dealbook.operators.history import index_audit
+
+    # Made-up index values: repeats, gaps inside and across small buckets.
+    idx = [1, 2, 2, 3, 7, 8, 9, 9, 9, 15, 16, 40]
+    df = spark.createDataFrame([(i,) for i in idx], "index bigint")
+    got = sorted(tuple(r) for r in index_audit(df, bucket=4).collect())
+    assert got == sorted(
+        [
+            ("repeat", 2, 2, 2),
+            ("repeat", 9, 9, 3),
+            ("gap", 4, 6, 0),
+            ("gap", 10, 14, 0),
+            ("gap", 17, 39, 0),
+        ]
+    )
