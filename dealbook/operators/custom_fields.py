@@ -295,9 +295,12 @@ def _record_keys(records: DataFrame) -> list:
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
-    """Exact repeats removed. Partitioned by (branch, id) first, so the same
-    shuffle also serves the later per-record regrouping of custom values."""
-    return records.repartition("branch", "id").distinct()
+    """Exact repeats removed, then partitioned by (branch, id) so the later
+    per-record regrouping of custom values needs no shuffle of its own.
+
+    De-duplicating first lets partial aggregation collapse copies map-side:
+    a record landed a million times costs one row per task, not one task."""
+    return records.distinct().repartition("branch", "id")
 
 
 def kept_value_rows(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
