@@ -108,7 +108,7 @@ def write_days(spark: SparkSession, numbered: DataFrame, path: str, days: list,
     for day in sorted(days):
         if day in done:
             continue
-        rows = staged.filter(F.col("date") == F.lit(day)).select(*_DATA_COLUMNS)
+        rows = staged.filter(F.col("date") == F.lit(day)).select(*_DATA_COLUMNS).sortWithinPartitions("index")
         rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/date={day.isoformat()}")
         if progress_path is not None:
             spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress_path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealbook.operators import schema
-from dealbook.sources.sinks import replace_table, write_quarantine
+from dealbook.sources.sinks import load_csv, replace_table, write_quarantine
 
 
 def branch_table_load(spark: SparkSession, table: str, export: DataFrame, path: str) -> DataFrame:
@@ -26,3 +26,9 @@ def quarantine_rejects(spark: SparkSession, exports: dict, path: str) -> DataFra
     """Write the cells that do not fit their inferred type to a quarantine
     table and return them."""
     return write_quarantine(schema.typed_load_rejects(exports), path)
+
+
+def load_branch_csv(spark: SparkSession, table: str, csv_path: str, path: str) -> DataFrame:
+    """Load a delimited branch export (as `export_csv` writes it): read every
+    column as text, infer types over all cells, replace the typed table."""
+    return branch_table_load(spark, table, load_csv(spark, csv_path), path)

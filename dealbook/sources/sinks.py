@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BOM = "﻿"
@@ -63,3 +63,22 @@ def load_csv(spark: SparkSession, path: str) -> DataFrame:
     cols = [c.lstrip(BOM) for c in raw.columns]
     raw = raw.toDF(*cols)
     return raw.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in cols])
+
+
+def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The managers' report list: ';'-separated, one header line, columns by
+    position (user, clinic, chat_id, monthly_plan). `line_no` is the line's
+    position in the file, assigned at read so that "first" and "last" line
+    rules do not depend on later shuffles."""
+    lines = spark.read.text(path).select(F.monotonically_increasing_id().alias("_pos"), "value")
+    # Ids grow with file order. The roster is a short list of managers, so
+    # numbering it in one ordered window is cheap.
+    ranked = lines.select(F.row_number().over(Window.orderBy("_pos")).alias("line_no"), "value")
+    cells = ranked.filter(F.col("line_no") > 1).select("line_no", F.split(F.col("value"), ";").alias("c"))
+    return cells.select(
+        F.col("line_no").cast("long").alias("line_no"),
+        F.col("c")[0].alias("user"),
+        F.col("c")[1].alias("clinic"),
+        F.trim(F.col("c")[2]).try_cast("bigint").alias("chat_id"),
+        F.trim(F.col("c")[3]).try_cast("double").alias("monthly_plan"),
+    )
