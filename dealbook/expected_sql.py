@@ -1,4 +1,4 @@
-"""Reference SQL texts kept beside the operators.
+"""SQL statements of what queries return, kept beside the operators.
 
 Each file under operators/sql states, in DuckDB SQL over the landed tables
 (registered as views under their table names), what one query returns with

@@ -1,6 +1,6 @@
 import pytest
 
-from dealbook import jobs, reference_sql
+from dealbook import expected_sql, jobs
 from tests.compare import assert_same_rows
 
 KPI_QUERIES = [
@@ -12,15 +12,15 @@ KPI_QUERIES = [
 
 
 @pytest.mark.parametrize("name", KPI_QUERIES)
-def test_kpi_matches_reference_sql(spark, sf001, name):
+def test_kpi_matches_expected_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, sf001, reference_sql.text(name))
+    assert_same_rows(df, sf001, expected_sql.text(name))
 
 
 @pytest.mark.parametrize("name", ["daily_snapshot", "daily_snapshot_corrected", "month_to_date_totals"])
-def test_snapshots_match_reference_sql(spark, sf001, name):
+def test_snapshots_match_expected_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, sf001, reference_sql.text(name))
+    assert_same_rows(df, sf001, expected_sql.text(name))
 
 
 def test_salted_pairs_equal_plain_left_join(spark, monkeypatch):

@@ -1,6 +1,6 @@
 import pytest
 
-from dealbook import jobs, reference_sql
+from dealbook import expected_sql, jobs
 from tests.compare import assert_same_rows
 
 LEAD_QUERIES = [
@@ -24,12 +24,12 @@ LEAD_QUERIES = [
 
 
 @pytest.mark.parametrize("name", LEAD_QUERIES)
-def test_lead_query_matches_reference_sql(spark, sf001, name):
+def test_lead_query_matches_expected_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, sf001, reference_sql.text(name))
+    assert_same_rows(df, sf001, expected_sql.text(name))
 
 
 @pytest.mark.parametrize("name", ["identifier_normalization", "lead_reference_check"])
-def test_more_lead_queries_match_reference_sql(spark, sf001, name):
+def test_more_lead_queries_match_expected_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, sf001, reference_sql.text(name))
+    assert_same_rows(df, sf001, expected_sql.text(name))

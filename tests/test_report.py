@@ -1,6 +1,6 @@
 import pytest
 
-from dealbook import jobs, reference_sql
+from dealbook import expected_sql, jobs
 from tests.compare import assert_same_rows
 
 REPORT_QUERIES = [
@@ -16,9 +16,9 @@ REPORT_QUERIES = [
 
 
 @pytest.mark.parametrize("name", REPORT_QUERIES)
-def test_report_matches_reference_sql(spark, sf001, name):
+def test_report_matches_expected_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, sf001, reference_sql.text(name))
+    assert_same_rows(df, sf001, expected_sql.text(name))
 
 
 def test_messages_have_one_line_per_figure(spark, sf001):

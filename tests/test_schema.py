@@ -1,6 +1,6 @@
 import pytest
 
-from dealbook import jobs, reference_sql
+from dealbook import expected_sql, jobs
 from dealbook.operators import schema
 from tests.compare import assert_same_rows
 
@@ -15,9 +15,9 @@ SCHEMA_QUERIES = [
 
 
 @pytest.mark.parametrize("name", SCHEMA_QUERIES)
-def test_schema_query_matches_reference_sql(spark, sf001, name):
+def test_schema_query_matches_expected_sql(spark, sf001, name):
     df = getattr(jobs, name)(spark, sf001)
-    assert_same_rows(df, sf001, reference_sql.text(name))
+    assert_same_rows(df, sf001, expected_sql.text(name))
 
 
 def test_case_only_twins_stay_apart(spark):
