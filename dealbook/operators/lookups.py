@@ -14,25 +14,29 @@ def distinct_users(users: DataFrame) -> DataFrame:
     return users.select("branch", "id", "name").dropDuplicates(["branch", "id"])
 
 
+def _user_lookup(users: DataFrame) -> DataFrame:
+    """(branch, id) -> name with fixed column names, so that every role's join
+    has the same build side and Spark reuses one broadcast for all of them."""
+    lookup = distinct_users(users).select(
+        F.col("branch").alias("_u_branch"), F.col("id").alias("_u_id"), F.col("name").alias("_u_name")
+    )
+    return broadcast_if_small(lookup)
+
+
 def user_names(df: DataFrame, users: DataFrame, roles: dict) -> DataFrame:
     """Add a display-name column per role: {id_column: name_column}.
 
     Id 0 or an id without a user gives null. Namesakes stay apart because the
     join is on ids.
     """
-    lookup = broadcast_if_small(distinct_users(users))
+    lookup = _user_lookup(users)
     out = df
     for id_col, name_col in roles.items():
-        named = lookup.select(
-            F.col("branch").alias("_u_branch"),
-            F.col("id").alias("_u_id"),
-            F.col("name").alias(name_col),
+        out = (
+            out.join(lookup, (out["branch"] == lookup["_u_branch"]) & (out[id_col] == lookup["_u_id"]), "left")
+            .withColumnRenamed("_u_name", name_col)
+            .drop("_u_branch", "_u_id")
         )
-        out = out.join(
-            named,
-            (out["branch"] == named["_u_branch"]) & (out[id_col] == named["_u_id"]),
-            "left",
-        ).drop("_u_branch", "_u_id")
     return out
 
 
