@@ -684,4 +684,5 @@ def nightly_refresh(
         day,
         run_date,
         BRANCHES,
+        written_on=(datetime.datetime.now(datetime.timezone.utc) + datetime.timedelta(hours=3)).date(),
     )

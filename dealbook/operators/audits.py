@@ -121,3 +121,25 @@ def is_flagged() -> F.Column:
     for c in FLAG_COLUMNS:
         cond = cond | F.col(c)
     return cond
+
+
+def extract_freshness(spark, extracts: dict, run_date=datetime.date(2024, 4, 1), offset_hours: int = 3) -> DataFrame:
+    """Per branch {branch: path of its extract files}: files found, last file
+    modification time, and whether it falls on the run date in the business
+    time zone (the gate before loading). Reads only file metadata columns."""
+    want = spark.createDataFrame([(b,) for b in extracts], "branch string")
+    parts = []
+    for branch, path in extracts.items():
+        files = spark.read.parquet(path).select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_modification_time").alias("t"))
+        parts.append(files.groupBy().agg(F.countDistinct("f").alias("files"), F.max("t").alias("last_written")).withColumn("branch", F.lit(branch)))
+    stats = parts[0]
+    for p in parts[1:]:
+        stats = stats.unionByName(p)
+    seconds = F.unix_seconds(F.col("last_written")) + F.lit(offset_hours * 3600)
+    local_day = F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int"))
+    return want.join(stats, "branch", "left").select(
+        "branch",
+        F.coalesce(F.col("files"), F.lit(0)).cast("long").alias("files"),
+        "last_written",
+        F.coalesce(local_day == F.lit(run_date), F.lit(False)).alias("fresh"),
+    )

@@ -1,7 +1,8 @@
 """The nightly run: extract, load, combine, snapshot, report.
 
 1. Freshness gate: which branches' lead records landed on the run date.
-2. Extract each branch into its wide export table (retried on failure).
+2. Extract each branch into its wide export table (retried on failure, and
+   redone once when the written extract is not from the day of the run).
 3. Load the exports as typed tables and replace the combined table.
 4. Replace the report day's rows of the snapshot history.
 5. Render the day's scorecards into the outbox.
@@ -47,6 +48,7 @@ def run(
     day,
     run_date,
     branches=("east", "west"),
+    written_on=None,
 ) -> DataFrame:
     """Run the chain; `extract_branch(branch)` builds a branch's wide export.
     Returns the outbox table; the freshness report is written next to it."""
@@ -57,8 +59,17 @@ def run(
         log.warning("branch %s has no landing on %s (last %s)", row["branch"], run_date, row["last_landed_at"])
 
     exports = {}
+    paths = {b: f"{run_dir}/exports/export_{b}" for b in branches}
     for b in branches:
-        exports[b] = extract_with_retry(lambda b=b: extract_branch(b), f"{run_dir}/exports/export_{b}")
+        exports[b] = extract_with_retry(lambda b=b: extract_branch(b), paths[b])
+    if written_on is not None:
+        # Gate before loading: an extract not written on `written_on` is redone once.
+        gate = audits.extract_freshness(spark, paths, to_day(written_on))
+        gate.write.mode("overwrite").parquet(f"{run_dir}/extract_gate")
+        for row in spark.read.parquet(f"{run_dir}/extract_gate").filter(~F.col("fresh")).collect():
+            log.warning("extract of %s is stale, extracting again", row["branch"])
+            b = row["branch"]
+            exports[b] = extract_with_retry(lambda b=b: extract_branch(b), paths[b] + "_retry")
     load_plan.combined_table_refresh(spark, {f"export_{b}": df for b, df in exports.items()}, f"{run_dir}/combined")
 
     rows = kpi.range_snapshot(kpi.stacked_rows(exports), roster, day, day)

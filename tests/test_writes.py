@@ -60,3 +60,19 @@ def test_branch_table_load_types(spark, sf001):
     types = {r["column"]: r["inferred_type"] for r in jobs.column_type_inference(spark, sf001).filter(F.col("table") == "export_east").collect()}
     ddl = {"Int64": "bigint", "Float64": "double", "String": "string", "Boolean": "boolean", "Date": "date"}
     assert {f.name: f.dataType.simpleString() for f in typed.schema.fields} == {c: ddl[t] for c, t in types.items()}
+
+
+def test_extract_freshness_reads_file_times(spark):
+    import datetime
+    import time
+
+    from dealbook.operators.audits import extract_freshness
+
+    folder = new_run_dir(spark, "freshness-test")
+    # Made-up extract rows.
+    spark.createDataFrame([(1,)], "id bigint").write.parquet(folder + "/east")
+    today = datetime.datetime.fromtimestamp(time.time() + 3 * 3600, datetime.timezone.utc).date()
+    rows = {r["branch"]: r for r in extract_freshness(spark, {"east": folder + "/east"}, run_date=today).collect()}
+    assert rows["east"]["files"] >= 1 and rows["east"]["fresh"]
+    old = {r["branch"]: r for r in extract_freshness(spark, {"east": folder + "/east"}, run_date=datetime.date(2000, 1, 1)).collect()}
+    assert not old["east"]["fresh"]
