@@ -75,9 +75,6 @@ def day_prefix_filter(cell: Column, day: datetime.date) -> Column:
     return cell.startswith(day.isoformat())
 
 
-def month_start(day: Column) -> Column:
-    return F.trunc(day, "month")
-
 
 def to_day(value) -> datetime.date:
     """Accept a date, datetime or yyyy-MM-dd text."""

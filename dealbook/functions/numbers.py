@@ -36,17 +36,3 @@ def number_or_zero(cell: Column) -> Column:
         F.when(is_float_text(cell), F.trim(cell).try_cast("double")), F.lit(0.0)
     )
 
-
-def whole_decimal_text(cell: Column) -> Column:
-    """For decimal text whose fraction is all zeros (12.0, -3.00) its integer
-    text; null otherwise."""
-    m = cell.rlike(r"^[+-]?\d+\.0+$")
-    return F.when(m, F.regexp_replace(F.regexp_replace(cell, r"\.0+$", ""), r"^\+", ""))
-
-
-def shortest_number_text(num: Column) -> Column:
-    """Decimal text without trailing fraction zeros: 12.50 -> 12.5, 12.0 -> 12."""
-    s = num.cast("string")
-    return F.when(
-        s.contains("."), F.regexp_replace(F.regexp_replace(s, r"0+$", ""), r"\.$", "")
-    ).otherwise(s)

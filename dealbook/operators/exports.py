@@ -62,14 +62,3 @@ def slot_columns(frames: dict) -> list[str]:
     for df in frames.values():
         names.update(c for c in df.columns if _SLOT.match(c))
     return sorted(names)
-
-
-def all_slots(frames: dict, planned: bool) -> list[int]:
-    cols = set()
-    for df in frames.values():
-        cols.update(df.columns)
-    return slots(cols, planned)
-
-
-def maybe_col(df: DataFrame, name: str):
-    return F.col(name) if name in df.columns else F.lit(None).cast("string")

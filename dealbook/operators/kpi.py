@@ -19,7 +19,6 @@ yyyy-MM-dd. Repeated export rows count separately everywhere.
 
 import datetime
 from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
