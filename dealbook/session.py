@@ -46,7 +46,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared work folder."""
-    work_dir(spark)
+    folder = work_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
 
 
