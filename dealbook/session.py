@@ -31,9 +31,8 @@ def work_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
         )
     local = tempfile.mkdtemp(prefix="dealbook-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
