@@ -70,3 +70,39 @@ def test_merge_matches_batch_latest_versions(spark, sf001):
     cols = merged.columns
     batch = latest_versions(spark.read.parquet(sf001 + "/leads.parquet")).select(*cols)
     assert merged.exceptAll(batch).count() == 0 and batch.exceptAll(merged).count() == 0
+
+
+def test_revenue_stream_retracts_earlier_versions(spark):
+    def cfv_paid(amount, stamp):
+        return [
+            (1, "Дата оплаты 1", None, [(str(stamp), None)]),
+            (2, "Сумма оплаты 1", None, [(f'"{amount}"', None)]),
+        ]
+    day1, day2 = 1710450000, 1710536400
+    rows = [
+        # Made-up landings: version 1 pays 100 on day 1; version 2 moves it to 250 on day 2
+        # under another owner; a late stale copy of version 1 arrives last.
+        [_lead_cfv("east", 1, 100, 0, 1, 7, cfv_paid(100, day1))],
+        [_lead_cfv("east", 1, 200, 5, 2, 8, cfv_paid(250, day2))],
+        [_lead_cfv("east", 1, 100, 0, 1, 7, cfv_paid(100, day1))],
+    ]
+    catalogue = spark.createDataFrame(
+        [(1, "east", "leads", "Дата оплаты 1", "date", None, 1), (2, "east", "leads", "Сумма оплаты 1", "numeric", None, 2)],
+        "id bigint, branch string, entity string, name string, type string, code string, sort bigint",
+    )
+    landing = new_run_dir(spark, "landing-test")
+    run = new_run_dir(spark, "revenue-test")
+    for i, batch in enumerate(rows):
+        _frame(spark, batch).coalesce(1).write.mode("overwrite").parquet(f"{landing}/landing={i:04d}")
+        out = lead_stream.stream_paid_revenue(
+            spark, landing, catalogue, run + "/checkpoint", run + "/changes", run + "/deltas"
+        )
+    got = {(r["pay_date"].isoformat(), r["responsible_user_id"]): (float(r["revenue"]), r["payments"], r["leads"]) for r in out.collect()}
+    assert got == {("2024-03-16", 8): (250.0, 1, 1)}
+
+
+def _lead_cfv(branch, lead_id, updated, landed_s, page, owner, cfv):
+    row = list(_lead(branch, lead_id, updated, landed_s, page, 1))
+    row[4] = owner
+    row[12] = cfv
+    return tuple(row)
