@@ -510,13 +510,17 @@ def daily_snapshot_append(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DA
 @job
 @job
 def history_backfill(
-    spark: SparkSession, data_dir: str, first=datetime.date(2024, 3, 1), last=kpi.DEFAULT_DAY
+    spark: SparkSession, data_dir: str, first=datetime.date(2024, 3, 1), last=kpi.DEFAULT_DAY, run_dir: str | None = None
 ) -> DataFrame:
     """The history rebuilt for every day from `first` to `last` as if the
-    daily run had happened on each, earlier days numbered first."""
-    run = new_run_dir(spark, "backfill")
+    daily run had happened on each, earlier days numbered first.
+
+    Pass the `run_dir` of a stopped backfill to resume it: its history table
+    and progress are kept, and days already written are skipped."""
+    run = run_dir or new_run_dir(spark, "backfill")
     path = run + "/table"
-    history_table.import_history(read_table(spark, data_dir, "snapshot_history"), path)
+    if run_dir is None or not history_table.finished_days(spark, run + "/progress"):
+        history_table.import_history(read_table(spark, data_dir, "snapshot_history"), path)
     roster = read_table(spark, data_dir, "roster")
     rows = kpi.range_snapshot(_rows(spark, data_dir), roster, first, last)
     out = history_table.append_days(spark, rows, path, first, last, progress_path=run + "/progress")

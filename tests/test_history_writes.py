@@ -65,3 +65,23 @@ def test_backfill_days_equal_daily_snapshots(spark, sf001):
     for a, b in zip(idx, idx[1:]):
         assert a["hi"] < b["lo"]
     assert out.select("index").distinct().count() == out.count()
+
+
+def test_backfill_resumes_after_a_stop(spark, sf001):
+    first, last = datetime.date(2024, 3, 20), DAY
+    run = new_run_dir(spark, "backfill-test")
+    path = run + "/table"
+    history_table.import_history(read_table(spark, sf001, "snapshot_history"), path)
+    rows = kpi.range_snapshot(jobs._rows(spark, sf001), read_table(spark, sf001, "roster"), first, last)
+    history = history_table.read_history(spark, path)
+    base = history_table.kept_max_index(history, first, last)
+    numbered = history_table.number_rows(spark, rows, base).select(*history_table.COLUMNS)
+    # A stop after the first three days.
+    early = [first + datetime.timedelta(days=i) for i in range(3)]
+    history_table.write_days(spark, numbered, path, early, run + "/progress")
+    assert history_table.finished_days(spark, run + "/progress") == set(early)
+    resumed = jobs.history_backfill(spark, sf001, first=first, last=last, run_dir=run)
+    full = jobs.history_backfill(spark, sf001, first=first, last=last)
+    cols = [c for c in full.columns if c != "index"]
+    assert _rows_equal(resumed.select(*cols), full.select(*cols))
+    assert resumed.select("index").distinct().count() == resumed.count()
