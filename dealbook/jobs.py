@@ -690,3 +690,10 @@ def nightly_refresh(
         BRANCHES,
         written_on=(datetime.datetime.now(datetime.timezone.utc) + datetime.timedelta(hours=3)).date(),
     )
+
+
+@job
+def snapshot_range(spark: SparkSession, data_dir: str, first=datetime.date(2024, 3, 1), last=kpi.DEFAULT_DAY) -> DataFrame:
+    """Parity snapshot rows of every day from `first` to `last`, computed in
+    one pass over the exports (what a backfill writes, before numbering)."""
+    return kpi.range_snapshot(_rows(spark, data_dir), read_table(spark, data_dir, "roster"), first, last)
