@@ -1,11 +1,14 @@
 """Custom field values: catalogue matching, empty-value filter, phone digits,
-coercion to the wide export's text cell, and the per-field pivot.
+coercion to the wide export's text cell, the per-field pivot and the payment
+ledger.
 
 Every record (lead, contact, company) carries its custom values as
 array<struct<field_id, field_name, field_code, values: array<struct<value, enum_id>>>>
-where `value` is raw JSON text. The catalogue of each branch and entity kind is
-attached to the records as a map (a broadcast join on branch), and all the
-rules below run as expressions over each record's own array: nothing shuffles.
+where `value` is raw JSON text. Values are exploded, matched to the branch's
+catalogue with a broadcast hash join and classified by generated code; long
+outputs stop there. Per-record outputs (cells, pivot, ledger) collect the kept
+values back per record under the partitioning the record already has, then
+apply the per-field rules to each record's small array.
 
 Kept values: a value is dropped when its JSON is null, "", 0, false, [] or {}
 (the text "0" is kept), and values of fields missing from the catalogue are
@@ -28,18 +31,6 @@ ENTITY_PREFIX = {"leads": "lead", "contacts": "contact", "companies": "company"}
 # planned slots N.
 LEDGER_FIELD = r"^(Дата|Сумма)( план)? оплаты (\d+)$"
 
-_VALUE_FIELDS = [
-    "entry_pos",
-    "value_pos",
-    "field_id",
-    "field_name",
-    "field_type",
-    "field_sort",
-    "entry_name",
-    "entry_code",
-    "value",
-    "enum_id",
-]
 
 
 def _prefix_expr(entity_col: str = "entity") -> F.Column:
@@ -76,31 +67,9 @@ def identifiers(catalogue: DataFrame) -> DataFrame:
     return scan.select("branch", "entity", "field_id", identifier(F.col("prefixed_name")).alias("column_name"))
 
 
-def catalogue_maps(catalogue: DataFrame, entity: str) -> DataFrame:
-    """Per branch, map<field_id, struct<name, type, sort>> of one entity kind."""
-    cat = distinct_fields(catalogue).filter(F.col("entity") == entity)
-    return cat.groupBy(F.col("branch").alias("_cat_branch")).agg(
-        F.map_from_entries(
-            F.collect_list(
-                F.struct(
-                    F.col("id"),
-                    F.struct(
-                        F.col("name").alias("name"),
-                        F.upper("type").alias("type"),
-                        F.col("sort").alias("sort"),
-                    ),
-                )
-            )
-        ).alias("_catalogue")
-    )
 
 
-def with_catalogue(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
-    maps = broadcast_if_small(catalogue_maps(catalogue, entity))
-    return records.join(maps, records["branch"] == maps["_cat_branch"], "left").drop("_cat_branch")
-
-
-# ---- SQL text builders (one expression per record keeps plans small) --------
+# ---- SQL text of the per-value and per-field rules ---------------------------
 
 # JSON kind of a raw value from the first character of its trimmed text `t`;
 # text that is not valid JSON counts as a string. Cheap tests keep the
@@ -124,75 +93,12 @@ _TEXT = """CASE {kind}
      WHEN 'boolean' THEN IF({t} = 'true', 'True', 'False')
      ELSE {t} END"""
 
-# Values the export drops: null, "", 0, false, [] and {}; the text "0" stays.
-_EMPTY = """({kind} = 'null'
-     OR ({kind} = 'string' AND {text} = '')
-     OR ({kind} IN ('integer', 'decimal') AND {num} = 0)
-     OR ({kind} = 'boolean' AND {t} = 'false')
-     OR ({kind} = 'array' AND {t} RLIKE r'^\\[\\s*\\]$')
-     OR ({kind} = 'object' AND {t} RLIKE r'^\\{{\\s*\\}}$'))"""
 
 _PHONE = """(upper(coalesce({name}, '')) LIKE '%PHONE%' OR upper(coalesce({name}, '')) LIKE '%ТЕЛЕФОН%'
      OR upper(coalesce({code}, '')) LIKE '%PHONE%' OR upper(coalesce({code}, '')) LIKE '%ТЕЛЕФОН%')"""
 
 
-def _struct(fields: dict) -> str:
-    return "named_struct(" + ", ".join(f"'{k}', {v}" for k, v in fields.items()) + ")"
-
 
-def _carry(var: str, names) -> dict:
-    return {f: f"{var}.{f}" for f in names}
-
-
-def kept_values_sql(cfv: str = "custom_fields_values", catalogue: str = "_catalogue") -> str:
-    """SQL of array<struct> with one element per kept value of a record, in
-    entry then value order, with its JSON kind, text, number, phone digits
-    and the text the coercion sees. Each step adds fields computed once, so
-    nothing is evaluated twice inside the lambdas."""
-    entries = (
-        f"filter(transform(coalesce({cfv}, array()), (e, i) -> named_struct("
-        f"'entry_pos', i, 'e', e, 'cat', try_element_at({catalogue}, e.field_id), "
-        f"'phone', {_PHONE.format(name='e.field_name', code='e.field_code')})), x -> x.cat IS NOT NULL)"
-    )
-    base = {
-        "entry_pos": "x.entry_pos",
-        "value_pos": "j",
-        "field_id": "x.e.field_id",
-        "field_name": "x.cat.name",
-        "field_type": "x.cat.type",
-        "field_sort": "x.cat.sort",
-        "entry_name": "x.e.field_name",
-        "entry_code": "x.e.field_code",
-        "value": "v.value",
-        "enum_id": "v.enum_id",
-        "is_phone": "x.phone",
-        "t": "trim(v.value)",
-    }
-    names = list(base)
-    step1 = f"flatten(transform({entries}, x -> transform(coalesce(x.e.`values`, array()), (v, j) -> {_struct(base)})))"
-    with_kind = _carry("y", names)
-    with_kind["kind"] = _KIND.format(t="y.t")
-    step2 = f"transform({step1}, y -> {_struct(with_kind)})"
-    names.append("kind")
-    with_text = _carry("z", names)
-    with_text["text"] = _TEXT.format(kind="z.kind", t="z.t", raw="z.value")
-    with_text["num"] = "IF(z.kind IN ('integer', 'decimal'), try_cast(z.t AS decimal(38,10)), NULL)"
-    step3 = f"transform({step2}, z -> {_struct(with_text)})"
-    names += ["text", "num"]
-    kept = f"filter({step3}, w -> NOT {_EMPTY.format(kind='w.kind', text='w.text', num='w.num', t='w.t')})"
-    has_enum = "(k.enum_id IS NOT NULL AND k.enum_id <> 0)"
-    digits = (
-        f"CASE WHEN k.kind = 'string' THEN regexp_replace(k.text, r'\\P{{Nd}}', '') "
-        f"WHEN {has_enum} THEN NULL ELSE k.value END"
-    )
-    with_digits = _carry("k", names)
-    with_digits["digits"] = f"IF(k.is_phone, {digits}, NULL)"
-    with_digits["ckind"] = f"IF(k.is_phone AND (k.kind = 'string' OR {has_enum}), 'string', k.kind)"
-    step4 = f"transform({kept}, k -> {_struct(with_digits)})"
-    names += ["digits", "ckind"]
-    final = _carry("q", names)
-    final["ctext"] = "IF(q.is_phone, coalesce(q.digits, ''), q.text)"
-    return f"transform({step4}, q -> {_struct(final)})"
 
 
 def _catalogue_rows(catalogue: DataFrame, entity: str) -> DataFrame:
