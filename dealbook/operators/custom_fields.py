@@ -112,22 +112,30 @@ def _catalogue_rows(catalogue: DataFrame, entity: str) -> DataFrame:
     )
 
 
-_VALUE_STRUCT = [
+# Fields of a kept value in the long forms.
+_LONG_FIELDS = [
     "entry_pos",
     "value_pos",
     "field_id",
     "field_name",
     "field_type",
-    "field_sort",
-    "entry_name",
-    "entry_code",
     "value",
     "enum_id",
     "is_phone",
+    "digits",
+]
+
+# Fields of a kept value inside a record's `_values` array: the two positions
+# first (they order the array), then what the cell and ledger rules read.
+_VALUE_STRUCT = [
+    "entry_pos",
+    "value_pos",
+    "field_id",
+    "field_name",
+    "field_type",
     "kind",
     "text",
     "num",
-    "digits",
     "ckind",
     "ctext",
 ]
@@ -335,7 +343,7 @@ def values_long(records: DataFrame, catalogue: DataFrame, entity: str, id_col: s
         F.lit(entity).alias("entity"),
         "branch",
         F.col(id_col).alias("entity_id"),
-        F.struct(*[F.col(c) for c in _VALUE_STRUCT]).alias("v"),
+        F.struct(*[F.col(c) for c in _LONG_FIELDS]).alias("v"),
     )
 
 
