@@ -98,3 +98,42 @@ def test_hand_made_values(spark):
     assert cells[19] == ""
     assert cells[20] == "123"
     assert 99 not in cells
+
+
+def _last_fields(spark, data_dir, entity):
+    """(branch, name) -> field id of the last catalogue field of that name."""
+    best = {}
+    for r in read_table(spark, data_dir, "field_catalogue").collect():
+        if r["entity"] != entity:
+            continue
+        key = (r["branch"], r["name"])
+        if key not in best or (r["sort"], r["id"]) > best[key][0]:
+            best[key] = ((r["sort"], r["id"]), r["id"])
+    return {k: v[1] for k, v in best.items()}
+
+
+def test_pivot_matches_brute_force(spark, sf001):
+    cats = _catalogue(spark, sf001)
+    last = _last_fields(spark, sf001, "leads")
+    ids = {(r["branch"], r["field_id"]): r["column_name"] for r in jobs.identifier_normalization(spark, sf001).filter("entity = 'leads'").collect()}
+    want = Counter()
+    for r in jobs._current_leads(spark, sf001).select("branch", "id", "custom_fields_values").collect():
+        cells = brute_force.record_cells(r["custom_fields_values"], cats.get((r["branch"], "leads"), {}))
+        for (branch, _name), fid in last.items():
+            if branch == r["branch"]:
+                want[(branch, r["id"], ids[(branch, fid)], cells.get(fid))] += 1
+    got = Counter(tuple(row) for row in jobs.custom_field_pivot(spark, sf001).collect())
+    assert not (got - want) and not (want - got), (list(got - want)[:5], list(want - got)[:5])
+
+
+def test_contact_phone_cells_match_brute_force(spark, sf001):
+    cats = _catalogue(spark, sf001)
+    last = _last_fields(spark, sf001, "contacts")
+    want = Counter()
+    for r in read_table(spark, sf001, "contacts").distinct().collect():
+        cells = brute_force.record_cells(r["custom_fields_values"], cats.get((r["branch"], "contacts"), {}))
+        phone = cells.get(last.get((r["branch"], "Телефон")))
+        email = cells.get(last.get((r["branch"], "Email")))
+        want[(r["branch"], r["id"], r["name"], phone, email)] += 1
+    got = Counter(tuple(row) for row in jobs.contact_phone_cells(spark, sf001).collect())
+    assert not (got - want) and not (want - got), (list(got - want)[:5], list(want - got)[:5])
