@@ -43,8 +43,17 @@ _PARTITION_MARK = 33  # monotonically_increasing_id keeps the partition id above
 
 
 def import_history(history: DataFrame, path: str) -> None:
-    """Write an existing history table in the partitioned layout."""
-    history.select(*COLUMNS).repartition("date").write.mode("overwrite").partitionBy("date").parquet(path)
+    """Write an existing history table in the partitioned layout. Range
+    partitioning on (date, index) keeps a very large day spread over several
+    tasks while each task writes few day folders."""
+    (
+        history.select(*COLUMNS)
+        .repartitionByRange("date", "index")
+        .sortWithinPartitions("date", "index")
+        .write.mode("overwrite")
+        .partitionBy("date")
+        .parquet(path)
+    )
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:

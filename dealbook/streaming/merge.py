@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql import Window
 
-from dealbook.operators.current import VERSION_COLUMNS
+from dealbook.operators.current import VERSION_COLUMNS, latest_versions
 from dealbook.session import checkpointed
 
 BUCKETS = 64
@@ -40,8 +40,11 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, buckets: int = BUCKETS) -> None:
-    """Upsert one batch of landed lead rows into the table at `table_path`."""
-    incoming = batch.withColumn("_bucket", bucket_of(F.col("branch"), F.col("id"), buckets))
+    """Upsert one batch of landed lead rows into the table at `table_path`.
+
+    The batch is first cut to its latest version per lead (the window limit
+    drops repeated copies before they shuffle), then merged per bucket."""
+    incoming = latest_versions(batch).withColumn("_bucket", bucket_of(F.col("branch"), F.col("id"), buckets))
     if _exists(spark, table_path):
         current = spark.read.parquet(table_path)
         touched = incoming.select("_bucket").distinct()
