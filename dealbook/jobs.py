@@ -594,10 +594,15 @@ def _scoped(spark, data_dir, cutoff, branch):
 
 def _tree(spark, data_dir, cutoff=current.DEFAULT_CUTOFF, branch=None):
     scoped = _scoped(spark, data_dir, cutoff, branch)
+    contacts, companies = _t(spark, data_dir, "contacts"), _t(spark, data_dir, "companies")
+    if branch is not None:
+        # Children join on branch, so a branch's tree only needs its own.
+        contacts = contacts.filter(F.col("branch") == branch)
+        companies = companies.filter(F.col("branch") == branch)
     return enrich.lead_tree(
         scoped,
-        _t(spark, data_dir, "contacts"),
-        _t(spark, data_dir, "companies"),
+        contacts,
+        companies,
         _t(spark, data_dir, "crm_users"),
         _t(spark, data_dir, "pipelines"),
         _t(spark, data_dir, "field_catalogue"),
