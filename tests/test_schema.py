@@ -39,3 +39,8 @@ def test_union_row_count_is_the_sum(spark, sf001):
     tables = jobs._export_tables(spark, sf001)
     combined = schema.aligned_union(tables)
     assert combined.count() == sum(df.count() for df in tables.values())
+
+
+def test_combined_schema_matches_expected_sql(spark, sf001):
+    df = jobs.combined_schema(spark, sf001)
+    assert_same_rows(df, sf001, expected_sql.text("combined_schema"))
