@@ -7,13 +7,14 @@ placeholder row (position 0, id 0) for a parent with an empty list.
 
 The exploded (parent, position, child id) rows join the child table on
 (branch, id) with a shuffle join; a child shared by very many parents is a hot
-key that adaptive execution splits.
+key, which the join salts (see `skew.salted_left_join`).
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealbook.operators.lookups import user_names
+from dealbook.operators.skew import salted_left_join
 
 
 def child_records(children: DataFrame, users: DataFrame, prefix: str) -> DataFrame:
@@ -43,11 +44,7 @@ def attach_children(
         F.when(F.size(ids) == 0, F.array(F.lit(None).cast("long"))).otherwise(ids).alias("_ids"),
     ).select(*parent_cols, F.posexplode("_ids").alias("pos", "_child_id"))
     recs = child_records(children, users, prefix)
-    joined = exploded.join(
-        recs,
-        (exploded["branch"] == recs["_c_branch"]) & (exploded["_child_id"] == recs["_c_id"]),
-        "left",
-    )
+    joined = salted_left_join(exploded, recs, ["branch", "_child_id"], ["_c_branch", "_c_id"])
     found = F.col("_c_id").isNotNull()
     return joined.select(
         *parent_cols,

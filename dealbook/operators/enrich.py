@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dealbook.functions.dates import business_date
 from dealbook.operators import custom_fields as cf
 from dealbook.operators.lookups import resolve_stages, user_names
+from dealbook.operators.skew import salted_left_join
 
 
 def custom_cell_map(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
@@ -56,9 +57,7 @@ def _child_list(parents: DataFrame, key_cols: list, list_path: str, children: Da
         *key_cols, F.posexplode(F.when(F.size(ids) == 0, F.array(F.lit(None).cast("long"))).otherwise(ids)).alias("_pos", "_cid")
     )
     kids = children.withColumnRenamed("branch", "_k_branch")
-    joined = exploded.join(
-        kids, (exploded["branch"] == kids["_k_branch"]) & (exploded["_cid"] == kids[child_key]), "left"
-    )
+    joined = salted_left_join(exploded, kids, ["branch", "_cid"], ["_k_branch", child_key])
     child_cols = [c for c in children.columns if c not in ("branch", child_key)]
     found = F.col(child_key).isNotNull()
     item = F.struct(

@@ -1,0 +1,54 @@
+"""Equi-joins that stay balanced when one key holds a large share of rows."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from dealbook.session import broadcast_if_small
+
+# A key with more left rows than this is spread over SALTS tasks.
+HOT_ROWS = 200_000
+SALTS = 32
+
+
+def salted_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_keys: list,
+    right_keys: list,
+    hot_rows: int = HOT_ROWS,
+    salts: int = SALTS,
+) -> DataFrame:
+    """left LEFT JOIN right ON left_keys = right_keys, with hot keys salted.
+
+    Keys holding more than `hot_rows` left rows are found with a partially
+    aggregated count (at most rows / hot_rows of them). Their left rows get a
+    hash salt in [0, salts) and their right rows are repeated once per salt,
+    so each hot key is joined by `salts` tasks; other keys join as usual.
+    """
+    hot = (
+        left.groupBy(*left_keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > hot_rows)
+        .select(*[F.col(k).alias(f"_hot_{i}") for i, k in enumerate(left_keys)], F.lit(True).alias("_hot"))
+    )
+    hot = broadcast_if_small(hot)
+
+    def flag(df: DataFrame, keys: list) -> DataFrame:
+        cond = None
+        for i, k in enumerate(keys):
+            c = df[k] == hot[f"_hot_{i}"]
+            cond = c if cond is None else cond & c
+        return df.join(hot, cond, "left").drop(*[f"_hot_{i}" for i in range(len(keys))])
+
+    lflag = flag(left, left_keys)
+    salt: Column = F.when(
+        F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
+    ).otherwise(F.lit(0))
+    lsalted = lflag.withColumn("_salt_l", salt.cast("int")).drop("_hot")
+    rflag = flag(right, right_keys)
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    rsalted = rflag.withColumn("_salt_r", F.explode(copies)).drop("_hot")
+    cond = lsalted["_salt_l"] == rsalted["_salt_r"]
+    for lk, rk in zip(left_keys, right_keys):
+        cond = cond & (lsalted[lk] == rsalted[rk])
+    return lsalted.join(rsalted, cond, "left").drop("_salt_l", "_salt_r")

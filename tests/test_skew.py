@@ -1,0 +1,16 @@
+from dealbook.operators.skew import salted_left_join
+
+
+def test_salted_join_equals_plain_left_join(spark):
+    # Made-up rows: key ("e", 1) is hot, ("e", 2) is cold, ("e", 3) has no match.
+    left = spark.createDataFrame(
+        [("e", 1, i) for i in range(50)] + [("e", 2, 100), ("e", 3, 101), ("w", 1, 102)],
+        "branch string, cid bigint, pos bigint",
+    )
+    right = spark.createDataFrame([("e", 1, "one"), ("e", 2, "two"), ("w", 1, "west one")], "rb string, rid bigint, name string")
+    got = salted_left_join(left, right, ["branch", "cid"], ["rb", "rid"], hot_rows=10, salts=4)
+    want = left.join(right, (left["branch"] == right["rb"]) & (left["cid"] == right["rid"]), "left")
+    cols = ["branch", "cid", "pos", "rb", "rid", "name"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
+    assert got.count() == 53
