@@ -47,3 +47,22 @@ def test_index_audit_across_buckets(spark):
             ("gap", 17, 39, 0),
         ]
     )
+
+
+def test_messages_escape_names_and_format_money(spark):
+    import datetime
+
+    from dealbook.operators.report import render_messages
+
+    # Made-up scorecard with a name holding HTML characters.
+    cards = spark.createDataFrame(
+        [("C1", 10, "Ann <&> Lee", 3, 2, 66.6, 1080.0, 1, 0, 0.0, 0.0, 1110.0, 2000.0, 55.5)],
+        "clinic string, chat_id bigint, owner string, primary_leads bigint, primary_sales bigint, "
+        "primary_conversion double, primary_revenue double, secondary_leads bigint, secondary_sales bigint, "
+        "secondary_revenue double, planned_amount double, month_revenue double, monthly_plan double, attainment double",
+    )
+    msg = render_messages(cards, datetime.date(2024, 3, 15)).first()["message"]
+    lines = msg.split("\n")
+    assert lines[0] == "<b>Ann &lt;&amp;&gt; Lee (15.03.2024)</b>"
+    assert lines[3].endswith("66.6%")
+    assert "1,110.00" in lines[9] and lines[11].endswith("55.50 %")
