@@ -77,12 +77,13 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     grouped = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
 
-    # The machine keeps its state and how many turns it has accepted; after a rejection both stay.
+    # The machine keeps its state and how many turns it has accepted. A rejection
+    # leads to the empty state, which nothing leaves.
     def step(at: Column, t: Column) -> Column:
-        to = F.try_element_at(next_state, F.concat(at["state"], F.lit("\n"), t["role"]))
-        return F.struct(to.alias("state"), F.when(to.isNull(), at["good"]).otherwise(at["good"] + 1).alias("good"))
+        to = F.coalesce(F.try_element_at(next_state, F.concat(at["state"], F.lit("\n"), t["role"])), F.lit(""))
+        return F.struct(to.alias("state"), (at["good"] + (to != "").cast("int")).alias("good"))
 
-    begin = F.struct(F.lit(START).cast("string").alias("state"), F.lit(0).alias("good"))
+    begin = F.struct(F.lit(START).alias("state"), F.lit(0).alias("good"))
     ended = F.aggregate("turns", begin, step)
 
     def segment(text: Column, loss: Column | bool) -> Column:
@@ -96,7 +97,7 @@ def format_conversations(turns: DataFrame, template: ChatTemplate | None = None)
             segment(F.lit(template.close), False),
         )
 
-    accepted = F.coalesce(F.col("ended.state").isin(*template.accepting), F.lit(False))
+    accepted = F.col("ended.state").isin(*template.accepting)
     return grouped.withColumn("ended", ended).select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealbook.llm import licenses, packing, pieces, quality, setjoin, topk, toxicity, urls
+from dealbook.llm import licenses, packing, pieces, quality, repeats, setjoin, topk, toxicity, urls
 from dealbook.sources.tables import read_table
 
 URL_RULES = [
@@ -75,3 +75,9 @@ def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of documents with nearly the same shingles."""
     return setjoin.join_similar(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document also stands in an earlier one, and a digest of
+    the rest."""
+    return repeats.find_repeats(read_table(spark, data_dir, "documents")).drop("kept")
