@@ -31,35 +31,37 @@ def repeated_words(words: Column, width: int = 3) -> Column:
     more bits than the text needs; the hash has the rest (54 bits in a text of
     1,000 words).
     """
+    full = F.lit(width).cast("long")
+
+    def windows(words: Column, low: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.size(words) - width),
+            lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(width)])
+            .bitwiseAND(-1 - low)
+            .bitwiseOR(i.cast("long")),
+        )
 
-    def count(low: Column) -> Column:
-        n, w, high = F.size(words), words, -1 - low
-        windows = F.transform(
-            F.sequence(F.lit(0), n - width),
-            lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(width)]).bitwiseAND(high).bitwiseOR(i.cast("long")),
+    def repeated(sorted_windows: Column, low: Column) -> Column:
+        same = lambda a, b: F.coalesce(a.bitwiseOR(low) == b.bitwiseOR(low), F.lit(False))
+        return F.filter(
+            sorted_windows,
+            lambda x, i: same(x, F.get(sorted_windows, i - 1)) | same(x, F.get(sorted_windows, i + 1)),
         )
 
-        def covered(sorted_windows: Column) -> Column:
-            same = lambda a, b: F.coalesce(a.bitwiseAND(high) == b.bitwiseAND(high), F.lit(False))
-            repeated = F.filter(
-                sorted_windows,
-                lambda x, i: same(x, F.get(sorted_windows, i - 1)) | same(x, F.get(sorted_windows, i + 1)),
-            )
-            at = F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(low)))
-            return _let(
-                at,
-                lambda p: F.aggregate(
-                    F.transform(p, lambda x, i: F.least(F.lit(width).cast("long"), F.coalesce(F.get(p, i + 1) - x, F.lit(width).cast("long")))),
-                    F.lit(0).cast("long"),
-                    lambda total, x: total + x,
-                ),
-            )
-
-        return _let(F.sort_array(windows), covered)
-
-    return F.when(F.size(words) < width, F.lit(0).cast("long")).otherwise(
-        _let(F.pow(F.lit(2), F.length(F.bin(F.size(words)))).cast("long") - 1, count)
-    )
+    def covered(places: Column) -> Column:
+        """Words in windows that start at these places, overlaps counted once."""
+        own = F.transform(places, lambda x, i: F.least(full, F.coalesce(F.get(places, i + 1) - x, full)))
+        return F.aggregate(own, F.lit(0).cast("long"), lambda total, x: total + x)
+
+    def count(words: Column, low: Column) -> Column:
+        found = _let(F.sort_array(windows(words, low)), lambda w: repeated(w, low))
+        return _let(F.sort_array(F.transform(found, lambda x: x.bitwiseAND(low))), covered)
+
+    def count_any(words: Column) -> Column:
+        low = F.pow(F.lit(2), F.length(F.bin(F.size(words)))).cast("long") - 1
+        return F.when(F.size(words) < width, F.lit(0).cast("long")).otherwise(_let(low, lambda low: count(words, low)))
+
+    return _let(words, count_any)
 
 
 def _let(value: Column, body) -> Column:
@@ -114,6 +116,9 @@ def judge_documents(docs: DataFrame, least_kept: float = LEAST_KEPT) -> DataFram
 
 def keep_clean(docs: DataFrame) -> DataFrame:
     """The documents that are kept, without their failing lines; n_chars follows."""
-    judged = judge_documents(docs).filter("kept")
+    judged = judge_documents(docs)
     new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    return judged.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
+    row = F.struct(*[(new[c] if c in new else F.col(c)).alias(c) for c in docs.columns])
+    # As a list of one row or none: a plain filter would be moved below the
+    # judgement, which then runs twice.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array(row))))
