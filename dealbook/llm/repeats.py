@@ -4,8 +4,8 @@ Equal strings of LENGTH bytes have to meet in one task, wherever they stand. The
 smallest hash among the short strings within each window (its anchor) is the same
 for equal windows, so windows are dealt by it. Only anchors that occur in more
 than one place go on. Neighbouring windows with one anchor travel together as one
-segment; each task sorts the suffixes of its segments, and windows next to each
-other with a common prefix of LENGTH bytes are equal.
+segment; each task sorts the suffixes of its segments by induction, and windows next
+to each other with a common prefix of LENGTH bytes are equal.
 
 Texts travel in compressed packs of about a megabyte, and equal segments of a
 pack as one, so that a passage in very many documents stays small.
@@ -27,7 +27,7 @@ from dealbook.session import checkpointed
 LENGTH = 50
 ANCHOR = 16
 # Bytes of text for each shard of anchors.
-SHARD_BYTES = 48_000_000
+SHARD_BYTES = 12_000_000
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -39,6 +39,11 @@ def _open(data: bytes, size: int, kind: type) -> np.ndarray:
     return np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), kind) if size else np.empty(0, kind)
 
 
+def _spans(begin: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """begin[0], begin[0] + 1 and so on, for each span of its size."""
+    return np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())
+
+
 class PackWindows:
     """The segments of a pack's texts: runs of windows first to last with the same
     anchor, of texts `text`. Segment i equals the pack's distinct segment which[i]."""
@@ -127,10 +132,12 @@ def _earliest(table: pa.Table) -> pa.Table:
     _, example, which = np.unique(slice_hashes(data, start, start + size), return_index=True, return_inverse=True)
     earliest = np.full(len(example), NO_ID)
     np.minimum.at(earliest, which, low)
-    windows = size[example] - LENGTH + 1
+    data, size = data[_spans(start[example], size[example])], size[example]
+    group = equal_windows(data, size, LENGTH)
+    windows = size - LENGTH + 1
     owner = np.repeat(np.arange(len(example)), windows)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
-    group = equal_windows(data, start[example][owner] + offset, LENGTH)
+    group = group[_spans(np.cumsum(size) - size, windows)]
     least = np.full(int(group.max()) + 1, NO_ID)
     np.minimum.at(least, group, earliest[owner])
     least = least[group]
@@ -210,7 +217,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                     number = chosen[part]
                     begin = own.first[own.example[number]]
                     size = own.last[own.example[number]] + LENGTH - begin
-                    at = np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum())
+                    at = _spans(begin, size)
                     values = (_squeeze(data[at]) if len(at) else b"", size.astype(np.uint8).tobytes(), low[number].tobytes(), high[number].tobytes(), number.tobytes())
                     for column, value in zip(columns, values):
                         column.append(value)

@@ -252,6 +252,7 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
         .groupBy("shard")
         .applyInArrow(link_shard, "a long, b long")
     )
+    pairs = checkpointed(spark, pairs)
     linked = components(pairs.select(F.explode(F.array("a", "b")).alias("node"), F.xxhash64("a", "b").alias("grp")))
     named = sets.select("set_a", "set_b", "node").join(linked, "node", "left")
     return summary.join(named, ["set_a", "set_b"], "left").select(
