@@ -68,31 +68,40 @@ def _sentences(block: Block) -> Sentences:
 
 def fit(texts: list[str], toxic: list[int], steps: int = 400) -> ToxicityModel:
     """Fits the model to whole documents' labels by gradient descent (Adam)."""
-    terms, docs, sentences, counts, before = [], [], [], [], 0
-    for block in text_blocks(pa.array(texts, pa.string())):
-        said = _sentences(block)
-        terms.append(said.terms)
-        sentences.append(said.of + before)
-        docs.append(said.text_of(said.of) + block.first)
-        counts.append(np.diff(said.first))
-        before += len(said.ends)
-    term, doc, sentence = (np.concatenate(x) if x else np.empty(0, np.int64) for x in (terms, docs, sentences))
-    count, label = np.concatenate(counts) if counts else np.empty(0), np.array(toxic, float)
-    seen, column = np.unique(term, return_inverse=True)
-    pairs = np.unique(np.stack([column, doc]), axis=1) if len(seen) else np.empty((2, 0), int)
-    among = np.bincount(pairs[0], minlength=len(seen))
-    bad = np.bincount(pairs[0], label[pairs[1]], len(seen))
+    label = np.array(toxic, float)
     share = label.mean() if len(label) else 0.0
-    # The terms that documents of one label have most in excess.
+    column = pa.array(texts, pa.string())
+    # The terms that documents of one label have most in excess, each counted once a document.
+    held, owners = [], []
+    for block in text_blocks(column):
+        said = _sentences(block)
+        doc = said.text_of(said.of)
+        order = np.lexsort((said.terms, doc))
+        terms, doc = said.terms[order], doc[order]
+        new = np.concatenate([[True], (terms[1:] != terms[:-1]) | (doc[1:] != doc[:-1])])[: len(terms)]
+        held.append(terms[new])
+        owners.append(doc[new] + block.first)
+    seen, place = np.unique(np.concatenate(held or [np.empty(0, np.uint64)]), return_inverse=True)
+    among = np.bincount(place, minlength=len(seen))
+    bad = np.bincount(place, label[np.concatenate(owners)], len(seen)) if owners else np.empty(0)
     excess = np.abs(bad - among * share) / np.sqrt(np.maximum(among, 1) * max(share * (1 - share), 1e-6))
-    chosen = np.sort(np.argsort(-np.where(among >= MIN_DOCS, excess, -1), kind="stable")[:VOCABULARY])
-    chosen = chosen[among[chosen] >= MIN_DOCS]
+    chosen = np.argsort(-np.where(among >= MIN_DOCS, excess, -1), kind="stable")[:VOCABULARY]
+    chosen = np.sort(chosen[among[chosen] >= MIN_DOCS])
     if not len(chosen):
         return ToxicityModel(np.zeros(1, np.uint64), np.zeros(1), -6.0)
-    place = np.full(len(seen), -1)
-    place[chosen] = np.arange(len(chosen))
-    use = place[column] >= 0
-    entry = np.unique(np.stack([sentence[use], place[column[use]], doc[use]]), axis=1)
+    known = seen[chosen]
+
+    # Where those terms stand: sentence, term and document, each sentence's terms once.
+    entries, counts, before = [], [], 0
+    for block in text_blocks(column):
+        said = _sentences(block)
+        at = np.minimum(np.searchsorted(known, said.terms), len(known) - 1)
+        use = known[at] == said.terms
+        entries.append(np.stack([said.of[use] + before, at[use], said.text_of(said.of[use]) + block.first]))
+        counts.append(np.diff(said.first))
+        before += len(said.ends)
+    entry = np.unique(np.concatenate(entries, axis=1), axis=1)
+    count = np.concatenate(counts)
     row_of, row = np.unique(entry[0], return_inverse=True)
     feature = entry[1]
     owner = np.zeros(len(row_of), int)
@@ -112,7 +121,7 @@ def fit(texts: list[str], toxic: list[int], steps: int = 400) -> ToxicityModel:
         slope[:-1] += 1e-5 * theta[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         theta = theta - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-9)
-    return ToxicityModel(seen[chosen], theta[:-1], float(theta[-1]))
+    return ToxicityModel(known, theta[:-1], float(theta[-1]))
 
 
 def fit_on_sample(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
