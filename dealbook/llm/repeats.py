@@ -27,12 +27,12 @@ from dealbook.session import checkpointed
 LENGTH = 50
 ANCHOR = 16
 # Bytes of text for each shard of anchors.
-SHARD_BYTES = 12_000_000
+SHARD_BYTES = 8_000_000
 NO_ID = np.iinfo(np.int64).max
 
 
 def _squeeze(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values).view(np.uint8), "zstd", asbytes=True)
+    return pa.compress(np.ascontiguousarray(values).view(np.uint8), "zstd", asbytes=True) if len(values) else b""
 
 
 def _open(data: bytes, size: int, kind: type) -> np.ndarray:
@@ -102,14 +102,26 @@ def _unpack(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, np
 
 def _by_shard(anchors: np.ndarray, shards: int) -> list[np.ndarray]:
     """The numbers of the anchors of each shard, in a fixed order."""
-    shard = (anchors >> np.uint64(8)) % np.uint64(shards)
+    shard = (anchors >> np.uint64(24)) % np.uint64(shards)
     order = np.argsort(shard, kind="stable")
     return np.split(order, np.searchsorted(shard[order], np.arange(1, shards, dtype=np.uint64)))
 
 
+def _narrowed(anchors: np.ndarray) -> bytes:
+    """The upper five bytes of each anchor: where two others agree in them, a
+    segment travels that need not."""
+    return np.ascontiguousarray(anchors.view(np.uint8).reshape(-1, 8)[:, 3:]).tobytes()
+
+
+def _widened(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view(np.uint64).ravel()
+
+
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """Which of each pack's anchors also occur in another pack, as bits."""
-    own = [np.frombuffer(x, np.uint64) for x in table.column("anchors").to_pylist()]
+    own = [_widened(x) for x in table.column("anchors").to_pylist()]
     every = np.concatenate(own)
     order = np.argsort(every)
     same = every[order][1:] == every[order][:-1]
@@ -125,11 +137,17 @@ def _earliest(table: pa.Table) -> pa.Table:
     smaller id: runs of segment, first and last window, and the smallest such id."""
     sizes = [np.frombuffer(x, np.uint8).astype(np.int64) for x in table.column("sizes").to_pylist()]
     data = np.concatenate([_open(d, int(n.sum()), np.uint8) for d, n in zip(table.column("data").to_pylist(), sizes)])
-    low, high, number = (np.concatenate([np.frombuffer(x, np.int64) for x in table.column(c).to_pylist()]) for c in ("low", "high", "number"))
+    low, high, number = (
+        np.concatenate([_open(x, 8 * len(n), np.int64) for x, n in zip(table.column(c).to_pylist(), sizes)])
+        for c in ("low", "high", "number")
+    )
     pack = np.repeat(np.arange(len(sizes)), [len(x) for x in sizes])
     size = np.concatenate(sizes)
     start = np.cumsum(size) - size
-    _, example, which = np.unique(slice_hashes(data, start, start + size), return_index=True, return_inverse=True)
+    # Pack by pack, as hashing takes many times the room of the bytes.
+    edge = np.cumsum([0, *map(len, sizes)])
+    hashes = [slice_hashes(data[start[a] : start[b - 1] + size[b - 1]], start[a:b] - start[a], start[a:b] - start[a] + size[a:b]) for a, b in zip(edge, edge[1:])]
+    _, example, which = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
     earliest = np.full(len(example), NO_ID)
     np.minimum.at(earliest, which, low)
     data, size = data[_spans(start[example], size[example])], size[example]
@@ -157,7 +175,7 @@ def _earliest(table: pa.Table) -> pa.Table:
         {
             "pack": table.column("pack"),
             "size": pa.array([x.nbytes for x in rows], pa.int64()),
-            "runs": pa.array([_squeeze(x) if len(x) else b"" for x in rows], pa.binary()),
+            "runs": pa.array([_squeeze(x) for x in rows], pa.binary()),
         }
     )
 
@@ -187,7 +205,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
             for row in range(batch.num_rows):
                 _, starts, data = _unpack(batch, row)
                 distinct = np.unique(PackWindows(data, starts).anchor)
-                parts = [distinct[x].tobytes() for x in _by_shard(distinct, shards)]
+                parts = [_narrowed(distinct[x]) for x in _by_shard(distinct, shards)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(shards, batch.column("pack")[row].as_py())), pa.array(np.arange(shards)), pa.array(parts, pa.binary())],
                     ["pack", "shard", "anchors"],
@@ -208,19 +226,22 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                 np.maximum.at(last, anchor, high)
                 repeated = first < last
                 shard_of = _by_shard(distinct, shards)
-                for found in batch.column("shared")[row].as_py():
+                for found in batch.column("shared")[row].as_py() or []:
                     of = shard_of[found["shard"]]
                     repeated[of] |= np.unpackbits(np.frombuffer(found["bits"], np.uint8), count=len(of)).astype(bool)
                 columns: list[list] = [[], [], [], [], []]
                 chosen = np.flatnonzero(repeated[anchor])
+                # In the order of the text, so that neighbours are alike and shrink well.
+                chosen = chosen[np.argsort(own.example[chosen])]
                 for part in _by_shard(own.anchor[chosen], shards):
                     number = chosen[part]
                     begin = own.first[own.example[number]]
                     size = own.last[own.example[number]] + LENGTH - begin
                     at = _spans(begin, size)
-                    values = (_squeeze(data[at]) if len(at) else b"", size.astype(np.uint8).tobytes(), low[number].tobytes(), high[number].tobytes(), number.tobytes())
-                    for column, value in zip(columns, values):
-                        column.append(value)
+                    columns[0].append(_squeeze(data[at]))
+                    columns[1].append(size.astype(np.uint8).tobytes())
+                    for column, values in zip(columns[2:], (low, high, np.arange(len(low)))):
+                        column.append(_squeeze(values[number]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(shards, batch.column("pack")[row].as_py())), pa.array(np.arange(shards)), *(pa.array(x, pa.binary()) for x in columns)],
                     ["pack", "shard", "data", "sizes", "low", "high", "number"],
@@ -247,7 +268,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     first = packs.mapInArrow(anchors, "pack long, shard long, anchors binary").groupBy("shard")
     shared = first.applyInArrow(_shared_anchors, "pack long, shard long, bits binary")
     shared = shared.groupBy("pack").agg(F.collect_list(F.struct("shard", "bits")).alias("shared"))
-    repeated = packs.join(shared, "pack").mapInArrow(
+    # Both joins are left joins, so that Spark deals the packs out once.
+    repeated = packs.join(shared, "pack", "left").mapInArrow(
         segments, "pack long, shard long, data binary, sizes binary, low binary, high binary, number binary"
     )
     found = repeated.filter("length(sizes) > 0").groupBy("shard").applyInArrow(_earliest, "pack long, size long, runs binary")
