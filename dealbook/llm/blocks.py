@@ -84,6 +84,11 @@ class SliceHasher:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.total[ends] - self.total[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
 
+    def all_hashes(self, size: int) -> np.ndarray:
+        """The hashes of all slices of this size, by where they start."""
+        sums = self.total[size:] - self.total[:-size]
+        return mix(sums * self.down[: len(sums)] + np.uint64(size))
+
 
 def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
     return SliceHasher(data, lower).hashes(starts, ends)

@@ -74,7 +74,7 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PI
     whole = F.col("length") == capacity
     full = rows.filter(whole).select(
         "doc_id", F.col("start").cast("long"), F.col("length").cast("long"),
-        F.concat_ws("-", F.lit("doc"), "doc_id", "start").alias("sequence"), F.lit(0).cast("long").alias("position"),
+        F.concat(F.lit("whole-"), F.monotonically_increasing_id()).alias("sequence"), F.lit(0).cast("long").alias("position"),
     )
     rest = rows.filter(~whole)
     shards = max(1, -(-docs.count() // shard_pieces))

@@ -56,7 +56,7 @@ class PackWindows:
             self.anchor = np.empty(0, np.uint64)
             return
         at = np.arange(len(data) - ANCHOR + 1)
-        hashes = SliceHasher(data).hashes(at, at + ANCHOR)
+        hashes = SliceHasher(data).all_hashes(ANCHOR)
         # The upper half of the hash decides, then the leftmost place.
         least = (hashes & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
         width, span = LENGTH - ANCHOR + 1, 1

@@ -76,58 +76,40 @@ class SuffixOrder:
         self.rising[self.ends] = True
         self.seeds = np.flatnonzero(self.rising[1:] & ~self.rising[:-1]).astype(np.int32) + 1
 
-    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    def common(self, a: int, b: int) -> int:
         """The length of the common prefix of the suffixes at a and b."""
-        out = np.zeros(len(a), np.uint8)
-        on = np.arange(len(a))
-        for k in range(self.length):
-            at, other = self.text[a[on] + k], self.text[b[on] + k]
-            on = on[(at == other) & (at > 0)]
-            if not len(on):
-                break
-            out[on] = k + 1
-        return out
-
-    def sorted_seeds(self) -> np.ndarray:
-        """The seeds in the order of their suffixes; equal ones in any order."""
-        first = self.text[self.seeds]
-        rough = self.seeds[np.argsort(first, kind="stable")]
-        order, _ = self.induce(rough, np.zeros(len(rough), np.uint8))
-        is_seed = np.zeros(self.size, bool)
-        is_seed[self.seeds] = True
-        order = order[is_seed[order]]
-        # Name the stretches from seed to seed by their order, equal ones alike.
-        number = np.full(self.size, -1, np.int32)
-        number[self.seeds] = np.arange(len(self.seeds))
-        stop = np.append(self.seeds[1:], self.size - 1)
-        at_end = self.text[self.seeds] == 0
-        stop[at_end] = self.seeds[at_end]
-        at = number[order]
-        size = stop[at] - self.seeds[at] + 1
-        same = (size[1:] == size[:-1]) & (self.text[order[1:]] == self.text[order[:-1]])
-        on = np.flatnonzero(same & (size[1:] > 1))
-        for k in range(1, int(size.max(initial=1))):
-            on = on[size[on + 1] > k]
-            if not len(on):
-                break
-            differ = self.text[order[on + 1] + k] != self.text[order[on] + k]
-            same[on[differ]] = False
-            on = on[~differ]
-        rank = np.empty(len(at), np.int64)
-        rank[at] = np.concatenate([[0], np.cumsum(~same)])
-        # The names are too many for queues, so suffixes of names are ranked by doubling.
-        last = np.searchsorted(self.seeds, self.ends[np.searchsorted(self.ends, self.seeds)])
-        step, ranks = 1, int(rank.max(initial=0)) + 1
-        while ranks < len(rank):
-            after = np.arange(len(rank)) + step
-            inside = after <= last
-            if not inside.any():
-                break
-            key = rank * (len(rank) + 1)
-            key[inside] += rank[after[inside]] + 1
-            distinct, rank = np.unique(key, return_inverse=True)
-            ranks, step = len(distinct), 2 * step
-        return self.seeds[np.argsort(rank, kind="stable")]
+        one, other = self.text[a : a + self.length], self.text[b : b + self.length]
+        stops = np.flatnonzero((one != other) | (one == 0))
+        return int(stops[0]) if len(stops) else self.length
+
+    def sorted_seeds(self) -> tuple[np.ndarray, np.ndarray]:
+        """The seeds in the order of their first `length` bytes, each with its common
+        prefix with the one before. Seven bytes are compared at a time, and only
+        seeds that are still alike are sorted again."""
+        one = np.concatenate([self.text, np.zeros(7, np.int16)]).astype(np.int64)
+        two = one[:-1] << 9 | one[1:]
+        four = two[:-2] << 18 | two[2:]
+        seven = four[:-3] << 27 | two[4:-1] << 9 | one[6:]
+        seeds = self.seeds[np.argsort(seven[self.seeds], kind="stable")]
+        common, alike = np.zeros(len(seeds), np.int64), np.ones(len(seeds), bool)
+        alike[:1] = False
+        tied, depth = np.arange(len(seeds)), 0
+        while len(tied) and depth < self.length:
+            words = seven[seeds[tied] + depth]
+            if depth:
+                group = np.cumsum(~alike)[tied]
+                order = np.lexsort((words, group))
+                seeds[tied], words = seeds[tied[order]], words[order]
+            at = np.flatnonzero(alike[tied[1:]]) + 1
+            differ = words[at] ^ words[at - 1]
+            common[tied[at]] = depth + sum((differ < 1 << 9 * k).astype(np.int64) for k in range(1, 7)) + (differ == 0)
+            alike[tied[at]] = differ == 0
+            after = np.append(alike[1:], False)
+            tied = np.flatnonzero(alike | after)
+            depth += 7
+        # A string's end is like no other.
+        left = self.ends[np.searchsorted(self.ends, seeds)] - seeds
+        return seeds, np.minimum(np.minimum(common, left), self.length).astype(np.uint8)
 
     def induce(self, seeds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All suffixes in order, each with its common prefix with the one before."""
@@ -139,10 +121,10 @@ class SuffixOrder:
             while (wave := queues.pop(symbol)) is not None:
                 falling.push(symbol, *wave)
                 spread(*wave)
-                before = wave[0][-1:]
+                before = wave[0][-1]
             some, shared = seeds[cut[symbol] : cut[symbol + 1]], common[cut[symbol] : cut[symbol + 1]].copy()
             if len(some):
-                shared[0] = self.common(before, some[:1])[0] if before is not None else 0
+                shared[0] = self.common(before, some[0]) if before is not None else 0
                 spread(some, shared)
 
         queues = ByteQueues(self.held_bytes)
@@ -155,18 +137,18 @@ class SuffixOrder:
             while (wave := queues.pop(symbol)) is not None:
                 up.append(wave)
                 spread(*wave)
-                before = wave[0][-1:]
+                before = wave[0][-1]
             down = falling.pop(symbol)
-            seam = np.uint8(0)
+            seam = 0
             if down is not None:
                 if before is not None:
-                    seam = self.common(before, down[0][-1:])[0]
-                spread(down[0][::-1], np.concatenate([[seam], down[1][:0:-1]]))
+                    seam = self.common(before, down[0][-1])
+                spread(down[0][::-1], _after(seam, down[1]))
             # What was found in falling order is turned round; each common prefix
             # then belongs to the entry on its other side.
             if up:
                 places, shared = (np.concatenate(x) for x in zip(*up))
-                found.append((places[::-1], np.concatenate([[seam], shared[:0:-1]])))
+                found.append((places[::-1], _after(seam, shared)))
             if down is not None:
                 found.append(down)
         return tuple(np.concatenate(x) for x in zip(*found[::-1]))
@@ -212,6 +194,13 @@ class _Spread:
             self.queues.push(symbol, longer[at[a:b]].astype(np.int32), shared[a:b])
 
 
+def _after(first: int, common: np.ndarray) -> np.ndarray:
+    """common for the entries in turned order, of which the first gets `first`."""
+    turned = np.roll(common[::-1], 1)
+    turned[0] = first
+    return turned
+
+
 def _range_minimum(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The minimum of values[first:last + 1] for each pair."""
     out = np.empty(len(first), values.dtype)
@@ -231,8 +220,7 @@ def equal_windows(data: np.ndarray, sizes: np.ndarray, length: int, held_bytes:
     for each byte a number that is the same where equal strings of `length` bytes
     begin; it means nothing where fewer bytes are left in the string."""
     order = SuffixOrder(data, sizes, length, held_bytes)
-    seeds = order.sorted_seeds()
-    places, common = order.induce(seeds, np.concatenate([np.zeros(1, np.uint8), order.common(seeds[:-1], seeds[1:])]))
+    places, common = order.induce(*order.sorted_seeds())
     group = np.zeros(order.size, np.int64)
     group[places] = np.cumsum(common < length)
     return np.delete(group, order.ends)

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SCALE = 256
-SEGMENTS = 24
-BLOCK_VECTORS = 8192
+SEGMENTS = 16
+BLOCK_VECTORS = 16384
 BLOCK_QUERIES = 8192
-STOPS = (0.3, 0.5, 0.7, 0.85, 1.0)
+STOPS = (0.5, 0.75, 1.0)
 
 
 def quantised(vector: Column) -> Column:
@@ -30,14 +30,14 @@ class ImpactIndex:
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
         size, dims = vectors.shape
+        self.largest = np.abs(vectors).max(0)
         order = np.argsort(-vectors, axis=0, kind="stable")
-        sorted_values = np.take_along_axis(vectors, order, 0)
-        cuts = np.unique(np.linspace(0, size, min(SEGMENTS, size) + 1).astype(int))
-        self.ids = [order[a:b, d] for d in range(dims) for a, b in zip(cuts[:-1], cuts[1:])]
-        self.values = [sorted_values[a:b, d].astype(float) for d in range(dims) for a, b in zip(cuts[:-1], cuts[1:])]
-        self.dim = np.repeat(np.arange(dims), len(cuts) - 1)
-        self.high, self.low = sorted_values[cuts[:-1]].T.ravel(), sorted_values[cuts[1:] - 1].T.ravel()
-        self.length = np.tile(np.diff(cuts), dims)
+        self.ids = np.ascontiguousarray(order.T)
+        self.values = np.ascontiguousarray(np.take_along_axis(vectors, order, 0).T)
+        self.cuts = np.unique(np.linspace(0, size, min(SEGMENTS, size) + 1).astype(int))
+        self.dim = np.repeat(np.arange(dims), len(self.cuts) - 1)
+        self.high, self.low = self.values[:, self.cuts[:-1]].ravel(), self.values[:, self.cuts[1:] - 1].ravel()
+        self.length = np.tile(np.diff(self.cuts), dims)
 
     def search(self, query: np.ndarray, k: int, skip: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rows that hold the k best scores, ties with the last included, and their
@@ -45,19 +45,30 @@ class ImpactIndex:
         size, dims = self.vectors.shape
         weight = query[self.dim]
         most = np.where(weight > 0, weight * self.high, weight * self.low)
-        order = np.argsort(-most, kind="stable")
+        # Segments of equal impact are taken from the end that the dimension starts at.
+        position = np.arange(len(most))
+        order = np.lexsort((np.where(weight > 0, position, -position), -most))
         done = np.cumsum(self.length[order])
-        total, left = np.zeros(size), np.full(size, dims)
-        begin = 0
+        # One sum holds both a vector's score so far and, in steps of `mark`, how many
+        # of its postings were added.
+        mark = 2.0 ** np.ceil(np.log2(2 * (np.abs(query) * self.largest).sum() + 2))
+        if mark * dims > 2**53:
+            rows = np.setdiff1d(np.arange(size), skip)
+            return rows, self.vectors[rows] @ query
+        added, taken, begin = np.zeros(size), np.zeros(dims, int), 0
         for stop in STOPS:
             end = int(np.searchsorted(done, stop * done[-1])) + 1
-            now = order[begin:end]
+            # The segments due now lie side by side in each dimension, from the end
+            # with the larger products on.
+            due = np.bincount(self.dim[order[begin:end]], minlength=dims)
             begin = end
-            if len(now):
-                ids = np.concatenate([self.ids[s] for s in now])
-                values = np.concatenate([self.values[s] for s in now]) * np.repeat(weight[now], self.length[now])
-                total += np.bincount(ids, values, size)
-                left -= np.bincount(ids, minlength=size)
+            for d in np.flatnonzero(due).tolist():
+                first = taken[d] if query[d] > 0 else len(self.cuts) - 1 - taken[d] - due[d]
+                part = slice(self.cuts[first], self.cuts[first + due[d]])
+                added[self.ids[d, part]] += self.values[d, part] * query[d] + mark
+            taken += due
+            count = np.rint(added / mark)
+            total, left = added - count * mark, dims - count
             # What is left of a vector can add no more than the next segment's largest impact each time.
             bound = total + left * (most[order[end]] if end < len(order) else 0)
             bound[skip] = -np.inf
