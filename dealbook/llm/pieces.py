@@ -21,6 +21,8 @@ SPACE = "▁"
 # The log probability of a single byte where no piece fits; so low that bytes are
 # drawn only where nothing else leads on.
 BYTE_SCORE = -25.0
+# Larger blocks repeat more words, whose lattices are then shared.
+BLOCK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,7 @@ class Lattices:
     come by them, so that one binary search draws an edge.
     """
 
-    def __init__(self, vocabulary: Vocabulary, table: PieceTable, data: np.ndarray, begins: np.ndarray, ends: np.ndarray):
+    def __init__(self, vocabulary: Vocabulary, table: PieceTable, data: np.ndarray, finder: SliceHasher, begins: np.ndarray, ends: np.ndarray):
         lengths = ends - begins
         order = np.argsort(-lengths, kind="stable")
         self.rank = np.empty(len(order), np.int64)
@@ -109,7 +111,6 @@ class Lattices:
         word = np.arange(wide[1:].sum()) - np.repeat(self.base[1:-2] - wide[0], wide[1:-1])
         offset = np.repeat(np.arange(len(wide) - 2), wide[1:-1])
         at = begins[word] + offset
-        finder = SliceHasher(data)
         room = lengths[word] - offset
         bare = np.ones(len(at), bool)
         found = []
@@ -164,8 +165,9 @@ def sample_block(
     begins, ends = _words(block)
     if not len(begins):
         return np.empty(0, np.int64), np.zeros(len(block.starts), np.int64)
-    _, some, which = np.unique(slice_hashes(block.data, begins, ends), return_index=True, return_inverse=True)
-    lattices = Lattices(vocabulary, table, block.data, begins[some], ends[some])
+    finder = SliceHasher(block.data)
+    _, some, which = np.unique(finder.hashes(begins, ends), return_index=True, return_inverse=True)
+    lattices = Lattices(vocabulary, table, block.data, finder, begins[some], ends[some])
     text = np.searchsorted(block.starts, begins, "right") - 1
     # A stream of random numbers for each word: the row's key, the seed and where the word stands.
     stream = mix(keys[text] + mix((begins - block.starts[text]).astype(np.uint64) + mix(np.array([seed], np.uint64))))
@@ -222,7 +224,7 @@ def encode(docs: DataFrame, model_path: str, seed: int = 0, sharpness: float = 1
         table, decoder = PieceTable(vocabulary), Decoder(vocabulary)
         for batch in batches:
             keys = mix(batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False).astype(np.uint64))
-            for block in text_blocks(batch.column("text")):
+            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 ids, starts = sample_block(vocabulary, table, block, keys[block.first : block.last], seed)
                 read = decoder.decode(ids)
                 bounds = np.concatenate([[0], np.cumsum(decoder.sizes[ids])])[starts]
