@@ -10,7 +10,7 @@ equi-join on (branch, id); the per-lead lists are regrouped by (branch, id),
 the same key the current-version step partitions by.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealbook.functions.dates import business_date
@@ -69,15 +69,24 @@ def _child_list(parents: DataFrame, key_cols: list, list_path: str, children: Da
     return grouped.withColumn(alias, F.transform(alias, lambda s: s.dropFields("pos")))
 
 
+def one_record_each(records: DataFrame) -> DataFrame:
+    """One record per (branch, id), so that each listed id fills one position:
+    of differing records the first by name, then owner, then content."""
+    first = Window.partitionBy("branch", "id").orderBy(
+        F.col("name").asc_nulls_last(), F.col("responsible_user_id").asc_nulls_last(), F.xxhash64(*records.columns)
+    )
+    return records.withColumn("_record", F.row_number().over(first)).filter("_record = 1").drop("_record")
+
+
 def company_records(companies: DataFrame, users: DataFrame, catalogue: DataFrame) -> DataFrame:
-    distinct = cf.distinct_records(companies)
+    distinct = one_record_each(companies)
     named = user_names(distinct, users, {"responsible_user_id": "responsible_user"})
     with_custom = custom_cell_map(named, catalogue, "companies")
     return with_custom.select("branch", F.col("id").alias("company_id"), "name", "responsible_user", "custom")
 
 
 def contact_records(contacts: DataFrame, companies: DataFrame, users: DataFrame, catalogue: DataFrame) -> DataFrame:
-    distinct = cf.distinct_records(contacts)
+    distinct = one_record_each(contacts)
     named = user_names(distinct, users, {"responsible_user_id": "responsible_user"})
     with_custom = custom_cell_map(named, catalogue, "contacts")
     comp = company_records(companies, users, catalogue)

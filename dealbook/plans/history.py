@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealbook.functions.dates import to_day
-from dealbook.session import checkpointed, new_run_dir
+from dealbook.session import checkpointed, new_run_dir, table_exists
 
 COLUMNS = [
     "index",
@@ -94,12 +94,9 @@ def number_rows(spark: SparkSession, rows: DataFrame, base: int) -> DataFrame:
 
 def finished_days(spark: SparkSession, progress_path: str | None) -> set:
     """Days a previous attempt of the same run already wrote."""
-    if progress_path is None:
-        return set()
-    try:
-        return {r["day"] for r in spark.read.parquet(progress_path).select("day").collect()}
-    except Exception:
+    if progress_path is None or not table_exists(spark, progress_path):
         return set()
+    return {r["day"] for r in spark.read.parquet(progress_path).select("day").collect()}
 
 
 def write_days(spark: SparkSession, numbered: DataFrame, path: str, days: list, progress_path: str | None) -> None:

@@ -63,10 +63,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table. Tables with a declared schema are read with it."""
-    reader = spark.read
-    if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if name not in SCHEMAS:
+        return spark.read.parquet(path)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    # Spark fills a declared column that the files lack with nulls.
+    missing = set(table.columns) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    return table
 
 
 def read_export(spark: SparkSession, data_dir: str, branch: str) -> DataFrame:

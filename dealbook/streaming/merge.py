@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from dealbook.operators.current import VERSION_COLUMNS, latest_versions
-from dealbook.session import checkpointed
+from dealbook.session import checkpointed, table_exists
 
 BUCKETS = 64
 
@@ -31,21 +31,13 @@ def _latest_per_bucket(rows: DataFrame, buckets: int) -> DataFrame:
     return spread.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def merge_batch(spark: SparkSession, table_path: str, batch: DataFrame, buckets: int = BUCKETS) -> None:
     """Upsert one batch of landed lead rows into the table at `table_path`.
 
     The batch is first cut to its latest version per lead (the window limit
     drops repeated copies before they shuffle), then merged per bucket."""
     incoming = latest_versions(batch).withColumn("_bucket", bucket_of(F.col("branch"), F.col("id"), buckets))
-    if _exists(spark, table_path):
+    if table_exists(spark, table_path):
         current = spark.read.parquet(table_path)
         touched = incoming.select("_bucket").distinct()
         existing = current.join(F.broadcast(touched), "_bucket", "left_semi").select(*incoming.columns)
