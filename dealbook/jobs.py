@@ -7,7 +7,6 @@ defaults and can be passed as keywords.
 """
 
 import datetime
-import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,23 +21,12 @@ from dealbook.plans import load as load_plan
 from dealbook.plans import nightly, outbox, quality
 from dealbook.sources import sinks
 from dealbook.streaming import merge as lead_merge
-from dealbook.session import new_run_dir, one_job
+from dealbook.session import new_run_dir, stored
 from dealbook.sources.tables import read_export, read_table
 
 BRANCHES = ("east", "west")
 
 
-def job(fn):
-    """Build a query's DataFrames with lookup size checks done once each."""
-
-    @functools.wraps(fn)
-    def run(*args, **kwargs):
-        with one_job():
-            return fn(*args, **kwargs)
-
-    return run
-
-
 def _exports(spark: SparkSession, data_dir: str) -> dict:
     return {b: read_export(spark, data_dir, b) for b in BRANCHES}
 
@@ -50,44 +38,37 @@ def _rows(spark, data_dir):
 # ---- daily KPIs from the wide exports -------------------------------------
 
 
-@job
 def daily_cohort(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
     """Leads each roster manager created on the day, per segment, with the
     manager's lead count for that day and segment."""
     return kpi.daily_cohort(_rows(spark, data_dir), read_table(spark, data_dir, "roster"), day)
 
 
-@job
 def daily_payments(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
     """Leads with a payment dated the day: paid, planned, payment count, price."""
     return kpi.daily_payments(_rows(spark, data_dir), day)
 
 
-@job
 def daily_snapshot(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
     """The day's snapshot rows as the history table stores them."""
     return kpi.daily_snapshot(_rows(spark, data_dir), read_table(spark, data_dir, "roster"), day)
 
 
-@job
 def daily_snapshot_corrected(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
     """The day's snapshot with each paying lead counted once."""
     return kpi.daily_snapshot_corrected(_rows(spark, data_dir), read_table(spark, data_dir, "roster"), day)
 
 
-@job
 def daily_totals_direct(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
     """Parity daily totals per manager and segment, in closed form."""
     return kpi.daily_totals_direct(_rows(spark, data_dir), read_table(spark, data_dir, "roster"), day)
 
 
-@job
 def daily_totals_corrected(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
     """Daily totals with every payment counted once."""
     return kpi.daily_totals_corrected(_rows(spark, data_dir), read_table(spark, data_dir, "roster"), day)
 
 
-@job
 def month_to_date_totals(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
     """Parity daily totals for every day of the month up to the day."""
     return kpi.month_to_date_totals(_rows(spark, data_dir), read_table(spark, data_dir, "roster"), day)
@@ -101,55 +82,46 @@ def _history_and_roster(spark, data_dir):
     return read_table(spark, data_dir, "snapshot_history"), read_table(spark, data_dir, "roster")
 
 
-@job
 def daily_totals(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
     """Each roster manager's figures per segment for the report day."""
     return report.daily_totals(*_history_and_roster(spark, data_dir), day)
 
 
-@job
 def month_revenue(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
     """Each roster manager's revenue for the report day's calendar month."""
     return report.month_revenue(*_history_and_roster(spark, data_dir), day)
 
 
-@job
 def roster_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """One chat per clinic and one monthly plan per clinic and manager."""
     return report.resolve_roster(read_table(spark, data_dir, "roster"))
 
 
-@job
 def scorecard(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
     """Each clinic manager's scorecard for the report day."""
     return report.scorecard(*_history_and_roster(spark, data_dir), day)
 
 
-@job
 def render_messages(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
     """The report messages, one per clinic and manager."""
     return report.render_messages(report.scorecard(*_history_and_roster(spark, data_dir), day), day)
 
 
-@job
 def history_daily_totals_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's daily figures for every day in the history."""
     return report.all_daily_totals(*_history_and_roster(spark, data_dir))
 
 
-@job
 def history_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month revenue per manager for every month in the history."""
     return report.monthly_revenue(*_history_and_roster(spark, data_dir))
 
 
-@job
 def history_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated indexes and gaps in the history's running index."""
     return _history.index_audit(read_table(spark, data_dir, "snapshot_history"))
 
 
-@job
 def roster_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roster lines with unknown names, repeats, no plan or no history."""
     hist, roster = _history_and_roster(spark, data_dir)
@@ -179,7 +151,6 @@ def _records(spark, data_dir):
     }
 
 
-@job
 def lead_scope(spark: SparkSession, data_dir: str, cutoff: int = current.DEFAULT_CUTOFF, pipelines=None) -> DataFrame:
     """Leads the daily extract covers: current version, in the branch's
     pipelines, created and updated by the run start."""
@@ -187,8 +158,6 @@ def lead_scope(spark: SparkSession, data_dir: str, cutoff: int = current.DEFAULT
     return scoped.select("branch", "id", "updated_at", "landed_at", "page", "pipeline_id")
 
 
-@job
-@job
 def lead_projection(
     spark: SparkSession, data_dir: str, cutoff: int = current.DEFAULT_CUTOFF, branch_labels: dict | None = None
 ) -> DataFrame:
@@ -218,7 +187,6 @@ def lead_projection(
     )
 
 
-@job
 def user_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Owner, creator and updater display names of each current lead."""
     leads = _current_leads(spark, data_dir).select("branch", "id", "responsible_user_id", "created_by", "updated_by")
@@ -230,20 +198,17 @@ def user_name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("branch", "id", "owner_name", "creator_name", "updater_name")
 
 
-@job
 def stage_lookup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per pipeline and embedded status."""
     return lookups.stage_lookup(_t(spark, data_dir, "pipelines"))
 
 
-@job
 def stage_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pipeline and deal-stage names of each current lead."""
     leads = _current_leads(spark, data_dir).select("branch", "id", "pipeline_id", "status_id")
     return lookups.resolve_stages(leads, _t(spark, data_dir, "pipelines")).select("branch", "id", "pipeline", "stage")
 
 
-@job
 def lead_contacts_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current lead's contacts in list order, with placeholders."""
     return attach.attach_children(
@@ -256,7 +221,6 @@ def lead_contacts_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
 def lead_companies_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current lead's own companies in list order, with placeholders."""
     return attach.attach_children(
@@ -269,7 +233,6 @@ def lead_companies_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
 def contact_companies_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct contact's companies in list order, each position its own."""
     contacts = _t(spark, data_dir, "contacts").distinct().select(
@@ -285,37 +248,31 @@ def contact_companies_attach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
 def field_catalogue_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue fields with prefixed name, upper-cased type and position."""
     return cf.catalogue_scan(_t(spark, data_dir, "field_catalogue"))
 
 
-@job
 def identifier_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latin column identifier of every catalogue field."""
     return cf.identifiers(_t(spark, data_dir, "field_catalogue"))
 
 
-@job
 def custom_values_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kept custom value of leads, contacts and companies, in source order."""
     return cf.custom_values_long(_records(spark, data_dir), _t(spark, data_dir, "field_catalogue"))
 
 
-@job
 def phone_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phone values reduced to their digits."""
     return cf.phone_digits(_records(spark, data_dir), _t(spark, data_dir, "field_catalogue"))
 
 
-@job
 def custom_value_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's text cell of every record and custom field."""
     return cf.coerced_cells(_records(spark, data_dir), _t(spark, data_dir, "field_catalogue"))
 
 
-@job
 def custom_field_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cell per current lead and catalogue field name of its branch."""
     cells = cf.pivot_cells(
@@ -326,17 +283,18 @@ def custom_field_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("branch", "id", "column", "cell")
 
 
-@job
 def contact_phone_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contact's phone (digits) and e-mail cells."""
-    contacts = cf.distinct_records(_t(spark, data_dir, "contacts")).select("branch", "id", "name", "custom_fields_values")
-    cells = cf.pivot_cells(contacts, _t(spark, data_dir, "field_catalogue"), "contacts", names=["Телефон", "Email"])
-    pivot = cells.groupBy("branch", "id", "name").agg(
-        F.max(F.when(F.col("field_label") == "Телефон", F.col("cell"))).alias("phone"),
-        F.max(F.when(F.col("field_label") == "Email", F.col("cell"))).alias("email"),
+    fields = cf.last_field_per_name(_t(spark, data_dir, "field_catalogue"), "contacts")
+    wanted = fields.filter(F.col("field_name").isin("Телефон", "Email"))
+    cells = cf.with_cell_map(cf.distinct_records(_t(spark, data_dir, "contacts")), wanted, "field_name")
+    return cells.select(
+        "branch",
+        "id",
+        "name",
+        F.try_element_at("custom", F.lit("Телефон")).alias("phone"),
+        F.try_element_at("custom", F.lit("Email")).alias("email"),
     )
-    everyone = contacts.select("branch", "id", "name").distinct()
-    return everyone.join(pivot, ["branch", "id", "name"], "left").select("branch", "id", "name", "phone", "email")
 
 
 def _ledger(spark, data_dir):
@@ -344,14 +302,12 @@ def _ledger(spark, data_dir):
     return cf.payment_ledger(leads, _t(spark, data_dir, "field_catalogue"))
 
 
-@job
 def lead_payment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid and planned payment slots of every current lead, from its raw
     custom values."""
     return _ledger(spark, data_dir).select("branch", "id", "kind", "slot", "pay_date", "amount")
 
 
-@job
 def owner_month_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid and planned amounts per branch, owner and month, each payment once."""
     led = _ledger(spark, data_dir).filter(F.col("pay_date").isNotNull())
@@ -363,7 +319,6 @@ def owner_month_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@job
 def payment_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of paid amounts per clinic and
     month (relative rank error at most 1/accuracy)."""
@@ -372,9 +327,9 @@ def payment_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     led = cf.payment_ledger(leads, catalogue).filter(
         (F.col("kind") == "paid") & (F.col("amount") > 0) & F.col("pay_date").isNotNull()
     )
-    clinic = (
-        cf.pivot_cells(leads.select("branch", "id", "custom_fields_values"), catalogue, "leads", names=["Клиника"])
-        .select("branch", "id", F.col("cell").alias("clinic"))
+    field = cf.last_field_per_name(catalogue, "leads").filter(F.col("field_name") == "Клиника")
+    clinic = cf.with_cell_map(leads, field, "field_name").select(
+        "branch", "id", F.try_element_at("custom", F.lit("Клиника")).alias("clinic")
     )
     rows = led.join(clinic, ["branch", "id"], "left")
     amount = F.col("amount").cast("double")
@@ -385,7 +340,6 @@ def payment_amount_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     )
 
 
-@job
 def approx_distinct_contacts(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct contacts reached per branch and owner."""
     leads = _current_leads(spark, data_dir)
@@ -395,20 +349,16 @@ def approx_distinct_contacts(spark: SparkSession, data_dir: str, rsd: float = 0.
     )
 
 
-@job
 def landing_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leads landed more than once: exact repeats versus changed versions."""
     return audits.landing_duplicates(_t(spark, data_dir, "leads"))
 
 
-@job
 def namesake_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display names shared by several users."""
     return audits.namesake_managers(_t(spark, data_dir, "crm_users"))
 
 
-@job
-@job
 def source_freshness_audit(
     spark: SparkSession, data_dir: str, expected=("east", "west"), run_date=datetime.date(2024, 4, 1)
 ) -> DataFrame:
@@ -416,7 +366,6 @@ def source_freshness_audit(
     return audits.source_freshness(_t(spark, data_dir, "leads"), expected, run_date)
 
 
-@job
 def lead_reference_flags(spark: SparkSession, data_dir: str, cutoff: int = current.DEFAULT_CUTOFF) -> DataFrame:
     """Current leads with their reference flags (all of them)."""
     return audits.lead_reference_flags(
@@ -436,43 +385,36 @@ def _export_tables(spark, data_dir):
     return {f"export_{b}": read_export(spark, data_dir, b) for b in BRANCHES}
 
 
-@job
 def column_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export column's type inferred from every cell."""
     return schema.infer_types(_export_tables(spark, data_dir))
 
 
-@job
 def column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export column name and which branch lacks it."""
     return schema.column_coverage(_exports(spark, data_dir))
 
 
-@job
 def combined_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combined table's columns: output name, sources and Spark type."""
     return schema.combined_schema(_export_tables(spark, data_dir))
 
 
-@job
 def schema_aligned_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both typed branch tables unioned by column name."""
     return schema.aligned_union(_export_tables(spark, data_dir))
 
 
-@job
 def numeric_column_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns holding only numbers and blanks, with blank counts."""
     return schema.numeric_column_fill(_export_tables(spark, data_dir))
 
 
-@job
 def cell_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export cells that date and number normalisation changes."""
     return schema.cell_normalization(_export_tables(spark, data_dir))
 
 
-@job
 def typed_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells that do not fit their column's inferred type, written to a
     quarantine table (in a new folder) and read back."""
@@ -480,7 +422,6 @@ def typed_load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_plan.quarantine_rejects(spark, _export_tables(spark, data_dir), path)
 
 
-@job
 def slots_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exports' numbered payment columns as a long ledger."""
     return ledger.slots_to_ledger(_exports(spark, data_dir))
@@ -497,7 +438,6 @@ def _fresh_history(spark, data_dir) -> str:
     return path
 
 
-@job
 def daily_snapshot_append(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
     """The history after appending the day's snapshot: the day's rows are
     replaced by its snapshot, numbered after the rows kept."""
@@ -507,8 +447,6 @@ def daily_snapshot_append(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DA
     return history_table.append_days(spark, rows, path, day, day)
 
 
-@job
-@job
 def history_backfill(
     spark: SparkSession, data_dir: str, first=datetime.date(2024, 3, 1), last=kpi.DEFAULT_DAY, run_dir: str | None = None
 ) -> DataFrame:
@@ -542,21 +480,18 @@ def history_backfill(
 # ---- loads, exports, quarantines -----------------------------------------------
 
 
-@job
 def branch_table_load(spark: SparkSession, data_dir: str, branch: str = "east") -> DataFrame:
     """A branch export loaded as a typed table (written to a new folder)."""
     path = new_run_dir(spark, "branch-table") + f"/{branch}"
     return load_plan.branch_table_load(spark, f"export_{branch}", read_export(spark, data_dir, branch), path)
 
 
-@job
 def combined_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both typed branch tables unioned by name into a new combined table."""
     path = new_run_dir(spark, "combined") + "/table"
     return load_plan.combined_table_refresh(spark, _export_tables(spark, data_dir), path)
 
 
-@job
 def wide_csv_export(spark: SparkSession, data_dir: str, branch: str = "east") -> DataFrame:
     """A branch's wide table written as the delimited export, read back."""
     path = new_run_dir(spark, "csv-export") + f"/{branch}"
@@ -564,7 +499,6 @@ def wide_csv_export(spark: SparkSession, data_dir: str, branch: str = "east") ->
     return sinks.load_csv(spark, path)
 
 
-@job
 def lead_reference_check(spark: SparkSession, data_dir: str, cutoff: int = current.DEFAULT_CUTOFF) -> DataFrame:
     """Current leads failing reference checks, written to a quarantine table;
     the others pass on unchanged to their own table."""
@@ -574,7 +508,6 @@ def lead_reference_check(spark: SparkSession, data_dir: str, cutoff: int = curre
     return quarantined.select(*quality.FLAG_OUTPUT)
 
 
-@job
 def daily_report_outbox(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
     """The day's report messages written to an outbox table."""
     path = new_run_dir(spark, "outbox") + "/messages"
@@ -585,69 +518,79 @@ def daily_report_outbox(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY)
 # ---- branch extract: enriched tree, flatten, export table -------------------------
 
 
-def _scoped(spark, data_dir, cutoff, branch):
-    leads = _t(spark, data_dir, "leads")
-    if branch is not None:
-        leads = leads.filter(F.col("branch") == branch)
-    return current.lead_scope(leads, _t(spark, data_dir, "pipelines"), cutoff)
-
-
-def _tree(spark, data_dir, cutoff=current.DEFAULT_CUTOFF, branch=None):
-    scoped = _scoped(spark, data_dir, cutoff, branch)
-    contacts, companies = _t(spark, data_dir, "contacts"), _t(spark, data_dir, "companies")
-    if branch is not None:
-        # Children join on branch, so a branch's tree only needs its own.
-        contacts = contacts.filter(F.col("branch") == branch)
-        companies = companies.filter(F.col("branch") == branch)
-    return enrich.lead_tree(
-        scoped,
-        contacts,
-        companies,
-        _t(spark, data_dir, "crm_users"),
-        _t(spark, data_dir, "pipelines"),
-        _t(spark, data_dir, "field_catalogue"),
-    )
+def _of_branches(df, branches):
+    return df.filter(F.col("branch").isin(*branches))
 
 
-@job
-def enriched_lead_tree(spark: SparkSession, data_dir: str, cutoff: int = current.DEFAULT_CUTOFF) -> DataFrame:
-    """Each in-scope lead as one nested record with names, stage, custom
-    cells, contacts with their companies, and its own companies."""
-    return _tree(spark, data_dir, cutoff)
+def _tree(spark, data_dir, branches, cutoff, pipelines, branch_labels):
+    users, catalogue = _t(spark, data_dir, "crm_users"), _t(spark, data_dir, "field_catalogue")
+    stages = _t(spark, data_dir, "pipelines")
+    scoped = current.lead_scope(_of_branches(_t(spark, data_dir, "leads"), branches), stages, cutoff, pipelines)
+    companies = enrich.company_records(_of_branches(_t(spark, data_dir, "companies"), branches), users, catalogue)
+    # Leads and contacts both attach companies, so these are built only once.
+    companies = stored(spark, companies, "tree-companies")
+    contacts = enrich.contact_records(_of_branches(_t(spark, data_dir, "contacts"), branches), companies, users, catalogue)
+    return enrich.lead_tree(scoped, contacts, companies, users, stages, catalogue, branch_labels)
 
 
-def _flat_branch(spark, data_dir, branch, cutoff):
-    tree = _tree(spark, data_dir, cutoff, branch)
-    catalogue = _t(spark, data_dir, "field_catalogue")
-    widths = flatten.list_widths(
-        _scoped(spark, data_dir, cutoff, branch),
-        _t(spark, data_dir, "contacts").filter(F.col("branch") == branch),
-    )
-    cols = flatten.field_columns(catalogue, branch)
-    return flatten.flatten(tree, widths, cols["leads"], cols["contacts"], cols["companies"])
+def enriched_lead_tree(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: int = current.DEFAULT_CUTOFF,
+    pipelines: dict | None = None,
+    branch_labels: dict | None = None,
+) -> DataFrame:
+    """Each in-scope lead as one nested record with names, stage, custom
+    cells, contacts with their companies, and its own companies. `pipelines`
+    limits the scope to the given ids per branch; `branch_labels` gives the
+    text of each branch in `klinika`."""
+    return _tree(spark, data_dir, BRANCHES, cutoff, pipelines, branch_labels)
 
 
-@job
-def positional_flatten(spark: SparkSession, data_dir: str, cutoff: int = current.DEFAULT_CUTOFF) -> DataFrame:
+def _flat_branches(spark, data_dir, branches, cutoff, pipelines, branch_labels):
+    """{branch: its wide text rows}, from one stored tree."""
+    tree = stored(spark, _tree(spark, data_dir, branches, cutoff, pipelines, branch_labels), "lead-tree")
+    catalogue = _t(spark, data_dir, "field_catalogue")
+    flat = {}
+    for b in branches:
+        part = tree.filter(F.col("branch") == b)
+        fields = flatten.field_columns(catalogue, b)
+        flat[b] = flatten.numbers_filled(flatten.flatten(part, flatten.list_widths(part), fields), fields)
+    return flat
+
+
+def positional_flatten(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: int = current.DEFAULT_CUTOFF,
+    pipelines: dict | None = None,
+    branch_labels: dict | None = None,
+) -> DataFrame:
     """Both branches' trees flattened into wide text rows and aligned by
     column name (case-only twins kept apart, missing columns null)."""
-    flat = {f"export_{b}": _flat_branch(spark, data_dir, b, cutoff) for b in BRANCHES}
+    wide = _flat_branches(spark, data_dir, BRANCHES, cutoff, pipelines, branch_labels)
+    flat = {f"export_{b}": df for b, df in wide.items()}
     types = {(t, c): "String" for t, df in flat.items() for c in df.columns}
     return schema.aligned_union(flat, types)
 
 
-@job
-def branch_lead_extract(spark: SparkSession, data_dir: str, branch: str = "east", cutoff: int = current.DEFAULT_CUTOFF) -> DataFrame:
+def branch_lead_extract(
+    spark: SparkSession,
+    data_dir: str,
+    branch: str = "east",
+    cutoff: int = current.DEFAULT_CUTOFF,
+    pipelines: dict | None = None,
+    branch_labels: dict | None = None,
+) -> DataFrame:
     """One branch's wide, enriched, flattened rows written as its export
     table (Parquet, all text) in a new folder, read back."""
     path = new_run_dir(spark, "extract") + f"/export_{branch}"
-    return sinks.replace_table(_flat_branch(spark, data_dir, branch, cutoff), path)
+    return sinks.replace_table(_flat_branches(spark, data_dir, [branch], cutoff, pipelines, branch_labels)[branch], path)
 
 
 # ---- incremental merge ------------------------------------------------------------
 
 
-@job
 def lead_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Replay the landed lead rows in landed_at order as `batches` upserts
     into a new current-lead table; one row per lead, its latest version."""
@@ -662,7 +605,6 @@ def lead_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> D
     )
 
 
-@job
 def daily_totals_from_leads(
     spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY, cutoff: int = current.DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -673,9 +615,14 @@ def daily_totals_from_leads(
     )
 
 
-@job
 def nightly_refresh(
-    spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY, run_date=datetime.date(2024, 4, 1)
+    spark: SparkSession,
+    data_dir: str,
+    day=kpi.DEFAULT_DAY,
+    run_date=datetime.date(2024, 4, 1),
+    cutoff: int = current.DEFAULT_CUTOFF,
+    pipelines: dict | None = None,
+    branch_labels: dict | None = None,
 ) -> DataFrame:
     """The whole daily run over the landed records: freshness gate, branch
     extracts, typed and combined tables, the day's snapshot appended to a
@@ -686,7 +633,7 @@ def nightly_refresh(
     return nightly.run(
         spark,
         _t(spark, data_dir, "leads"),
-        lambda b: _flat_branch(spark, data_dir, b, current.DEFAULT_CUTOFF),
+        lambda b: _flat_branches(spark, data_dir, [b], cutoff, pipelines, branch_labels)[b],
         _t(spark, data_dir, "roster"),
         history_path,
         run,
@@ -697,7 +644,6 @@ def nightly_refresh(
     )
 
 
-@job
 def snapshot_range(spark: SparkSession, data_dir: str, first=datetime.date(2024, 3, 1), last=kpi.DEFAULT_DAY) -> DataFrame:
     """Parity snapshot rows of every day from `first` to `last`, computed in
     one pass over the exports (what a backfill writes, before numbering)."""

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from dealbook.operators.current import DEFAULT_CUTOFF, latest_versions
 from dealbook.operators.lookups import distinct_users, stage_lookup
-from dealbook.session import broadcast_if_small
 
 
 def landing_duplicates(leads: DataFrame) -> DataFrame:
@@ -69,13 +68,13 @@ def lead_reference_flags(
     """Current leads with reference flags: missing owner, pipeline, status,
     late change, and the number of listed contacts without a record."""
     current = latest_versions(leads)
-    u = broadcast_if_small(
+    u = (
         distinct_users(users).select(F.col("branch").alias("_u_branch"), F.col("id").alias("_u_id"))
     )
-    p = broadcast_if_small(
+    p = (
         pipelines.select(F.col("branch").alias("_p_branch"), F.col("id").alias("_p_id")).distinct()
     )
-    s = broadcast_if_small(
+    s = (
         stage_lookup(pipelines)
         .select(
             F.col("branch").alias("_s_branch"),

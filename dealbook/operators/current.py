@@ -9,7 +9,6 @@ id (ids are unique only within a branch).
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealbook.session import broadcast_if_small
 
 LEAD_KEY = ["branch", "id"]
 VERSION_COLUMNS = ["updated_at", "landed_at", "page"]
@@ -52,5 +51,5 @@ def lead_scope(
     one of the branch's extract pipelines."""
     visible = leads.filter((F.col("created_at") <= cutoff) & (F.col("updated_at") <= cutoff))
     current = latest_versions(visible)
-    scope = broadcast_if_small(branch_pipelines(pipelines, chosen_pipelines))
+    scope = branch_pipelines(pipelines, chosen_pipelines)
     return current.join(scope, ["branch", "pipeline_id"], "left_semi")

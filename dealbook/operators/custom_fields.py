@@ -5,10 +5,8 @@ ledger.
 Every record (lead, contact, company) carries its custom values as
 array<struct<field_id, field_name, field_code, values: array<struct<value, enum_id>>>>
 where `value` is raw JSON text. Values are exploded, matched to the branch's
-catalogue with a broadcast hash join and classified by generated code; long
-outputs stop there. Per-record outputs (cells, pivot, ledger) collect the kept
-values back per record under the partitioning the record already has, then
-apply the per-field rules to each record's small array.
+catalogue and classified one by one. Cells and payments then group them by
+record and field, under the partitioning the records already have.
 
 Kept values: a value is dropped when its JSON is null, "", 0, false, [] or {}
 (the text "0" is kept), and values of fields missing from the catalogue are
@@ -19,10 +17,9 @@ become their digits; a non-text phone value becomes '' when it has an enum id.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dealbook.functions.dates import NEGATIVE_STAMP_DATE
-from dealbook.functions.numbers import DECIMAL_TEXT, MONEY
+from dealbook.functions.dates import business_date_of_text
+from dealbook.functions.numbers import MONEY, shortest_number, whole_part
 from dealbook.functions.text import identifier
-from dealbook.session import broadcast_if_small
 
 # Column-name prefix of each entity kind's custom fields.
 ENTITY_PREFIX = {"leads": "lead", "contacts": "contact", "companies": "company"}
@@ -32,7 +29,6 @@ ENTITY_PREFIX = {"leads": "lead", "contacts": "contact", "companies": "company"}
 LEDGER_FIELD = r"^(Дата|Сумма)( план)? оплаты (\d+)$"
 
 
-
 def _prefix_expr(entity_col: str = "entity") -> F.Column:
     out = None
     for entity, prefix in ENTITY_PREFIX.items():
@@ -67,8 +63,6 @@ def identifiers(catalogue: DataFrame) -> DataFrame:
     return scan.select("branch", "entity", "field_id", identifier(F.col("prefixed_name")).alias("column_name"))
 
 
-
-
 # ---- SQL text of the per-value and per-field rules ---------------------------
 
 # JSON kind of a raw value from the first character of its trimmed text `t`;
@@ -84,13 +78,16 @@ _KIND = """CASE WHEN {t} IS NULL OR {t} = 'null' THEN 'null'
      ELSE 'string' END"""
 
 # Printed text: strings unescaped (a real JSON parse only when the string has
-# escapes), booleans as True/False, numbers and the rest as written.
+# escapes), booleans as True/False, numbers in their shortest form, the rest as
+# written.
 _TEXT = """CASE {kind}
      WHEN 'string' THEN CASE
          WHEN NOT (left({t}, 1) = '"' AND right({t}, 1) = '"' AND length({t}) >= 2) THEN {raw}
          WHEN instr({t}, '\\\\') = 0 THEN substring({t}, 2, length({t}) - 2)
          ELSE coalesce(try_variant_get(try_parse_json({t}), '$', 'string'), {raw}) END
      WHEN 'boolean' THEN IF({t} = 'true', 'True', 'False')
+     WHEN 'integer' THEN {number}
+     WHEN 'decimal' THEN {number}
      ELSE {t} END"""
 
 
@@ -98,49 +95,16 @@ _PHONE = """(upper(coalesce({name}, '')) LIKE '%PHONE%' OR upper(coalesce({name}
      OR upper(coalesce({code}, '')) LIKE '%PHONE%' OR upper(coalesce({code}, '')) LIKE '%ТЕЛЕФОН%')"""
 
 
-
-
-
-def _catalogue_rows(catalogue: DataFrame, entity: str) -> DataFrame:
-    cat = distinct_fields(catalogue).filter(F.col("entity") == entity)
-    return cat.select(
-        F.col("branch").alias("_cat_branch"),
-        F.col("id").alias("_cat_id"),
-        F.col("name").alias("_cat_name"),
-        F.upper("type").alias("_cat_type"),
-        F.col("sort").alias("_cat_sort"),
+def entity_fields(catalogue: DataFrame, entity: str) -> DataFrame:
+    """The catalogue fields of one entity kind: branch, field_id, field_name,
+    field_type (upper case)."""
+    return (
+        distinct_fields(catalogue)
+        .filter(F.col("entity") == entity)
+        .select("branch", F.col("id").alias("field_id"), F.col("name").alias("field_name"), F.upper("type").alias("field_type"))
     )
 
 
-# Fields of a kept value in the long forms.
-_LONG_FIELDS = [
-    "entry_pos",
-    "value_pos",
-    "field_id",
-    "field_name",
-    "field_type",
-    "value",
-    "enum_id",
-    "is_phone",
-    "digits",
-]
-
-# Fields of a kept value inside a record's `_values` array: the two positions
-# first (they order the array), then what the cell and ledger rules read.
-_VALUE_STRUCT = [
-    "entry_pos",
-    "value_pos",
-    "field_id",
-    "field_name",
-    "field_type",
-    "kind",
-    "text",
-    "num",
-    "ckind",
-    "ctext",
-]
-
-
 # Empty JSON values from the trimmed text alone: null, "", 0 (any zero number
 # form), false, [] and {}. Only cheap tests, because the optimizer may copy a
 # filter condition into several places.
@@ -151,251 +115,172 @@ _EMPTY_TEXT = (
 )
 
 
-def _classified(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
-    """One row per (record, entry, value) - records without values keep one
-    row - with the value's classification and a `_kept` flag. Values are
-    matched to the catalogue with a broadcast hash join and classified by
-    generated code."""
-    cat = broadcast_if_small(_catalogue_rows(catalogue, entity))
-    keys = _record_keys(records)
-    entries = records.withColumn("_rec", F.xxhash64("custom_fields_values")).select(
-        *keys, F.posexplode_outer("custom_fields_values").alias("_entry_pos", "_e")
+def classified_values(records: DataFrame, fields: DataFrame) -> DataFrame:
+    """One row per record, entry and value, with the columns of the value's
+    field in `fields` (as `entity_fields` gives them; more columns may follow).
+
+    `kept` tells the values that count; a record without values has one row.
+    `kind`, `text`, `number` (shortest text of a number or numeric text) and
+    `day` (its business date) are those of the value, or of a phone's digits.
+    """
+    lookup = fields.withColumnRenamed("branch", "_field_branch")
+    keys = record_keys(records)
+    entries = records.withColumn("_rec", F.xxhash64(*records.columns)).select(
+        *keys, F.posexplode_outer("custom_fields_values").alias("entry_pos", "_e")
     )
     matched = entries.join(
-        cat, (entries["branch"] == cat["_cat_branch"]) & (F.col("_e.field_id") == cat["_cat_id"]), "left"
+        lookup, (F.col("branch") == F.col("_field_branch")) & (F.col("_e.field_id") == F.col("field_id")), "left"
     )
-    values = matched.select("*", F.posexplode_outer(F.col("_e.values")).alias("_value_pos", "_v"))
     has_enum = "(_v.enum_id IS NOT NULL AND _v.enum_id <> 0)"
-    step = (
-        values.withColumn("_t", F.expr("trim(_v.value)"))
-        .withColumn("_kept", F.expr(f"_cat_id IS NOT NULL AND _v IS NOT NULL AND NOT {_EMPTY_TEXT.format(t='_t')}"))
+    json_number = F.col("_kind").isin("integer", "decimal")
+    values = (
+        matched.select("*", F.posexplode_outer("_e.values").alias("value_pos", "_v"))
+        .withColumn("_t", F.expr("trim(_v.value)"))
+        .withColumn("kept", F.expr(f"field_id IS NOT NULL AND _v IS NOT NULL AND NOT {_EMPTY_TEXT.format(t='_t')}"))
         .withColumn("_kind", F.expr(_KIND.format(t="_t")))
+        .withColumn("_number", F.when(json_number, shortest_number(F.col("_t"))))
+        .withColumn("_text", F.expr(_TEXT.format(kind="_kind", t="_t", raw="_v.value", number="_number")))
+        .withColumn("is_phone", F.expr(_PHONE.format(name="_e.field_name", code="_e.field_code")))
+        .withColumn(
+            "digits",
+            F.expr(
+                f"CASE WHEN is_phone AND _kind = 'string' THEN regexp_replace(_text, r'\\P{{Nd}}', '') "
+                f"WHEN is_phone AND NOT {has_enum} THEN _v.value END"
+            ),
+        )
+        .withColumn("kind", F.expr(f"IF(is_phone AND {has_enum}, 'string', _kind)"))
+        .withColumn("text", F.expr("IF(is_phone AND kind = 'string', coalesce(digits, ''), _text)"))
+        .withColumn("number", F.when(F.col("kind") == "string", shortest_number(F.col("text"))).otherwise(F.col("_number")))
     )
-    step = step.withColumn("_text", F.expr(_TEXT.format(kind="_kind", t="_t", raw="_v.value")))
-    step = step.withColumn("_num", F.expr("IF(_kind IN ('integer', 'decimal'), try_cast(_t AS decimal(38,10)), NULL)"))
-    step = step.withColumn("_is_phone", F.expr(_PHONE.format(name="_e.field_name", code="_e.field_code")))
-    digits = (
-        f"IF(_is_phone, CASE WHEN _kind = 'string' THEN regexp_replace(_text, r'\\P{{Nd}}', '') "
-        f"WHEN {has_enum} THEN NULL ELSE _v.value END, NULL)"
-    )
-    step = step.withColumn("_digits", F.expr(digits))
-    return step.selectExpr(
-        *[f"`{c}`" for c in keys],
-        "_kept",
-        "_entry_pos AS entry_pos",
-        "_value_pos AS value_pos",
-        "_e.field_id AS field_id",
-        "_cat_name AS field_name",
-        "_cat_type AS field_type",
-        "_cat_sort AS field_sort",
-        "_e.field_name AS entry_name",
-        "_e.field_code AS entry_code",
-        "_v.value AS value",
-        "_v.enum_id AS enum_id",
-        "_is_phone AS is_phone",
-        "_kind AS kind",
-        "_text AS text",
-        "_num AS num",
-        "_digits AS digits",
-        f"IF(_is_phone AND (_kind = 'string' OR {has_enum}), 'string', _kind) AS ckind",
-        "IF(_is_phone, coalesce(_digits, ''), _text) AS ctext",
+    # A JSON number may carry a fraction of a second; digits in a text may not.
+    seconds = F.when(F.col("kind") == "decimal", F.floor(F.col("number").try_cast("decimal(38,6)")).cast("string"))
+    return values.select(
+        *keys,
+        "kept",
+        "entry_pos",
+        "value_pos",
+        *[c for c in lookup.columns if c != "_field_branch"],
+        F.col("_v.value").alias("value"),
+        F.col("_v.enum_id").alias("enum_id"),
+        "is_phone",
+        "digits",
+        "kind",
+        "text",
+        "number",
+        business_date_of_text(F.coalesce(seconds, F.col("text"))).alias("day"),
     )
 
 
-def _record_keys(records: DataFrame) -> list:
-    """Columns that identify a record once its raw values are exploded: all
-    but the raw value array, which is replaced by its 64-bit hash."""
+def record_keys(records: DataFrame) -> list:
+    """Columns that identify a record once its values are exploded: all but
+    the value array, and a hash of the whole record."""
     return [c for c in records.columns if c != "custom_fields_values"] + ["_rec"]
 
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Exact repeats removed, then partitioned by (branch, id) so the later
-    per-record regrouping of custom values needs no shuffle of its own.
+    grouping of custom values needs no shuffle of its own.
 
     De-duplicating first lets partial aggregation collapse copies map-side:
     a record landed a million times costs one row per task, not one task."""
     return records.distinct().repartition("branch", "id")
 
 
-def kept_value_rows(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
-    """One row per kept value (long form), nothing regrouped."""
-    return _classified(records, catalogue, entity).filter(F.col("_kept")).drop("_kept", "_rec")
-
-
-def with_kept_values(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
-    """Add `_values`: the record's kept custom values in entry then value
-    order (see module doc), as array<struct>; an empty array when none.
-
-    The raw value array is dropped (the result carries `_values` instead).
-    The regrouping keys include (branch, id), which the record's existing
-    partitioning already satisfies (the current-version window for leads,
-    `distinct_records` for contacts and companies), so it adds no shuffle.
-    """
-    rows = _classified(records, catalogue, entity)
-    item = F.struct(*[F.col(c) for c in _VALUE_STRUCT])
-    grouped = rows.groupBy(*_record_keys(records)).agg(
-        F.array_sort(F.collect_list(F.when(F.col("_kept"), item))).alias("_values")
-    )
-    return grouped.drop("_rec")
+# ---- export cells ------------------------------------------------------------
 
 
-_NEG = NEGATIVE_STAMP_DATE.isoformat()
+def cell_values() -> list:
+    """Aggregates over the values of one record's field that `export_cell` reads."""
+    value = F.struct("entry_pos", "value_pos", "kind", "text", "number", F.col("day").cast("string").alias("day"))
+    return [
+        F.array_sort(F.collect_list(F.when(F.col("kept"), value))).alias("_values"),
+        F.bool_and(F.when(F.col("kept"), F.col("kind") == "string")).alias("_all_text"),
+    ]
 
 
-def _date_text(t: str) -> str:
-    s = f"try_cast(trim({t}) AS bigint)"
+def export_cell() -> F.Column:
+    """The export's text cell of one field: by its declared type; when that
+    does not apply, by its name."""
+    declared, name = F.col("field_type"), F.upper("field_name")
+    first = F.try_element_at("_values", F.lit(1))
+    joined = F.array_join("_values.text", ", ")
+    flag = F.when(first["text"] == "True", "1").otherwise("0")
+    is_number = first["kind"].isin("integer", "decimal")
+    whole = F.when(is_number, whole_part(first["number"])).when(first["kind"] == "boolean", flag)
+    numeric = F.coalesce(whole, first["number"])
     return (
-        f"CASE WHEN {t} RLIKE r'^\\s*[+-]?\\d{{1,18}}\\s*$' THEN "
-        f"CASE WHEN {s} < 0 THEN '{_NEG}' WHEN {s} > 253402300799 THEN NULL "
-        f"ELSE date_format(date_from_unix_date(CAST(floor(({s} + 10800) / 86400) AS int)), 'yyyy-MM-dd') END END"
+        F.when(declared.isin("SELECT", "MULTISELECT") & F.col("_all_text"), joined)
+        .when(declared.isin("TEXT", "TEXTAREA"), first["text"])
+        .when(declared.isin("DATE", "DATE_TIME"), first["day"])
+        .when((declared == "NUMERIC") & numeric.isNotNull(), numeric)
+        .when(declared == "CHECKBOX", "True")
+        .when(name.contains("ДАТА"), F.nullif(F.array_join("_values.day", ", ", ""), F.lit("")))
+        .when(name.contains("СУММА"), F.when(first["kind"] == "boolean", flag).otherwise(first["number"]))
+        .when(name.contains("ТЕЛЕФОН") | name.contains("PHONE"), first["text"])
+        .otherwise(F.coalesce(whole, joined))
     )
 
 
-def _shortest(d: str) -> str:
-    s = f"CAST({d} AS string)"
-    return f"IF({s} LIKE '%.%', regexp_replace(regexp_replace({s}, '0+$', ''), '[.]$', ''), {s})"
-
-
-def _string_decimal(t: str) -> str:
-    return (
-        f"IF(trim({t}) RLIKE r'^[+-]?((\\d+(\\.\\d*)?|\\.\\d+)([eE][+-]?\\d+)?)$', "
-        f"try_cast(trim({t}) AS decimal(38,10)), NULL)"
+def field_cells(records: DataFrame, fields: DataFrame) -> DataFrame:
+    """One row per record and field with its `cell`; a record may have one more
+    row, with a null field and cell."""
+    found = [c for c in fields.columns if c != "branch"]
+    grouped = classified_values(records, fields).groupBy(*record_keys(records), *found).agg(*cell_values())
+    return grouped.withColumn("cell", F.when(F.size("_values") > 0, export_cell())).withColumn(
+        "field_id", F.when(F.size("_values") > 0, F.col("field_id"))
     )
 
 
-def _int_text(v: str) -> str:
+def with_cell_map(records: DataFrame, fields: DataFrame, key: str, cell: F.Column | None = None) -> DataFrame:
+    """Replace the value array by `custom`: map<`key` of the field, its cell>.
+    `key` is a column of `fields`, unique within a branch; `cell` an expression
+    over the column `cell`, where the map needs another text."""
+    entry = F.struct(F.col(key), (F.col("cell") if cell is None else cell).alias("cell"))
     return (
-        f"CASE {v}.ckind WHEN 'integer' THEN {v}.ctext "
-        f"WHEN 'decimal' THEN CAST(try_cast({v}.num AS bigint) AS string) "
-        f"WHEN 'boolean' THEN IF({v}.ctext = 'True', '1', '0') END"
-    )
-
-
-def _dec_text(v: str) -> str:
-    return (
-        f"CASE {v}.ckind WHEN 'string' THEN {_shortest(_string_decimal(v + '.ctext'))} "
-        f"WHEN 'integer' THEN {_shortest(v + '.num')} WHEN 'decimal' THEN {_shortest(v + '.num')} "
-        f"WHEN 'boolean' THEN IF({v}.ctext = 'True', '1', '0') END"
-    )
-
-
-def cell_sql(vs: str, first: str) -> str:
-    """SQL of the export cell of one field from its kept values `vs` (in
-    order) and the first of them: first by declared type; when that does not
-    apply or fails, by field name."""
-    t = f"{first}.field_type"
-    n = f"upper({first}.field_name)"
-    all_text = f"forall({vs}, v -> v.ckind = 'string')"
-    joined = f"array_join(transform({vs}, v -> v.ctext), ', ')"
-    numeric_ok = (
-        f"({first}.ckind IN ('integer', 'decimal', 'boolean') "
-        f"OR ({first}.ckind = 'string' AND {_string_decimal(first + '.ctext')} IS NOT NULL))"
-    )
-    numeric = (
-        f"CASE WHEN {first}.ckind IN ('integer', 'decimal', 'boolean') THEN {_int_text(first)} "
-        f"ELSE {_shortest(_string_decimal(first + '.ctext'))} END"
-    )
-    by_type_ok = (
-        f"(({t} IN ('SELECT', 'MULTISELECT') AND {all_text}) OR {t} IN ('TEXT', 'TEXTAREA', 'DATE', 'DATE_TIME', 'CHECKBOX') "
-        f"OR ({t} = 'NUMERIC' AND {numeric_ok}))"
-    )
-    by_type = (
-        f"CASE WHEN {t} IN ('SELECT', 'MULTISELECT') THEN {joined} "
-        f"WHEN {t} IN ('TEXT', 'TEXTAREA') THEN {first}.ctext "
-        f"WHEN {t} IN ('DATE', 'DATE_TIME') THEN {_date_text(first + '.ctext')} "
-        f"WHEN {t} = 'NUMERIC' THEN {numeric} "
-        f"WHEN {t} = 'CHECKBOX' THEN 'True' END"
-    )
-    dates = f"nullif(array_join(transform({vs}, v -> coalesce({_date_text('v.ctext')}, '')), ', '), '')"
-    by_name = (
-        f"CASE WHEN {n} LIKE '%ДАТА%' THEN {dates} "
-        f"WHEN {n} LIKE '%СУММА%' THEN {_dec_text(first)} "
-        f"WHEN {n} LIKE '%ТЕЛЕФОН%' OR {n} LIKE '%PHONE%' THEN {first}.ctext "
-        f"WHEN {first}.ckind IN ('integer', 'decimal', 'boolean') THEN {_int_text(first)} "
-        f"ELSE {joined} END"
+        field_cells(records, fields)
+        .groupBy(*record_keys(records))
+        .agg(F.map_from_entries(F.collect_list(F.when(F.col("field_id").isNotNull(), entry))).alias("custom"))
+        .drop("_rec")
     )
-    return f"IF({by_type_ok}, {by_type}, {by_name})"
-
-
-def cells_sql(values: str = "_values") -> str:
-    """SQL of array<struct<field_id, cell>>: one cell per field of a record,
-    fields in order of first appearance."""
-    groups = (
-        f"transform(array_distinct(transform({values}, v -> v.field_id)), "
-        f"fid -> named_struct('field_id', fid, 'vs', filter({values}, v -> v.field_id = fid)))"
-    )
-    with_first = f"transform({groups}, g -> named_struct('field_id', g.field_id, 'vs', g.vs, 'f', try_element_at(g.vs, 1)))"
-    return f"transform({with_first}, g -> named_struct('field_id', g.field_id, 'cell', {cell_sql('g.vs', 'g.f')}))"
-
-
-def with_cells(records_with_values: DataFrame) -> DataFrame:
-    """Add `_cells`: array<struct<field_id, cell>> from `_values`."""
-    return records_with_values.withColumn("_cells", F.expr(cells_sql()))
 
 
 # ---- long forms --------------------------------------------------------------
 
 
-def values_long(records: DataFrame, catalogue: DataFrame, entity: str, id_col: str = "id") -> DataFrame:
-    """One row per kept value, as a struct column `v`."""
-    rows = kept_value_rows(records, catalogue, entity)
+def _kept(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
+    rows = classified_values(records, entity_fields(catalogue, entity)).filter("kept")
     return rows.select(
         F.lit(entity).alias("entity"),
         "branch",
-        F.col(id_col).alias("entity_id"),
-        F.struct(*[F.col(c) for c in _LONG_FIELDS]).alias("v"),
+        F.col("id").alias("entity_id"),
+        F.col("entry_pos").cast("int").alias("entry_pos"),
+        F.col("value_pos").cast("int").alias("value_pos"),
+        "field_id",
+        "field_name",
+        "field_type",
+        "value",
+        "enum_id",
+        "is_phone",
+        "digits",
     )
 
 
 def custom_values_long(records: dict, catalogue: DataFrame) -> DataFrame:
     """Kept values of every record kind: {entity: records}."""
-    parts = []
-    for entity, df in records.items():
-        parts.append(
-            values_long(df, catalogue, entity).select(
-                "entity",
-                "branch",
-                "entity_id",
-                F.col("v.entry_pos").cast("int").alias("entry_pos"),
-                F.col("v.value_pos").cast("int").alias("value_pos"),
-                F.col("v.field_id").alias("field_id"),
-                F.col("v.field_name").alias("field_name"),
-                F.col("v.field_type").alias("field_type"),
-                F.col("v.value").alias("value"),
-                F.col("v.enum_id").alias("enum_id"),
-            )
-        )
-    return _union(parts)
+    return _union([_kept(df, catalogue, entity).drop("is_phone", "digits") for entity, df in records.items()])
 
 
 def phone_digits(records: dict, catalogue: DataFrame) -> DataFrame:
-    parts = []
-    for entity, df in records.items():
-        parts.append(
-            values_long(df, catalogue, entity)
-            .filter(F.col("v.is_phone"))
-            .select(
-                "entity",
-                "branch",
-                "entity_id",
-                F.col("v.entry_pos").cast("int").alias("entry_pos"),
-                F.col("v.value_pos").cast("int").alias("value_pos"),
-                F.col("v.digits").alias("digits"),
-            )
-        )
-    return _union(parts)
+    phones = _union([_kept(df, catalogue, entity).filter("is_phone") for entity, df in records.items()])
+    return phones.select("entity", "branch", "entity_id", "entry_pos", "value_pos", "digits")
 
 
 def coerced_cells(records: dict, catalogue: DataFrame) -> DataFrame:
-    """One text cell per record and field (see `cell_sql`)."""
+    """One text cell per record and field (see `export_cell`)."""
     parts = []
     for entity, df in records.items():
-        cells = with_cells(with_kept_values(df, catalogue, entity))
-        parts.append(
-            cells.select(F.lit(entity).alias("entity"), "branch", F.col("id").alias("entity_id"), F.inline("_cells")).select(
-                "entity", "branch", "entity_id", "field_id", "cell"
-            )
-        )
+        cells = field_cells(df, entity_fields(catalogue, entity)).filter(F.col("field_id").isNotNull())
+        parts.append(cells.select(F.lit(entity).alias("entity"), "branch", F.col("id").alias("entity_id"), "field_id", "cell"))
     return _union(parts)
 
 
@@ -413,84 +298,76 @@ def last_field_per_name(catalogue: DataFrame, entity: str) -> DataFrame:
     """Per branch and distinct field name (case counts): the field that comes
     last in catalogue order, with its column identifier."""
     cat = distinct_fields(catalogue).filter(F.col("entity") == entity)
-    last = cat.groupBy("branch", "name").agg(F.max_by("id", F.struct("sort", "id")).alias("field_id"))
+    last = cat.groupBy("branch", F.col("name").alias("field_name")).agg(
+        F.max_by(F.struct("id", "type"), F.struct("sort", "id")).alias("_last")
+    )
     return last.select(
         "branch",
-        "name",
-        "field_id",
-        identifier(F.concat(F.lit(ENTITY_PREFIX[entity] + "_"), F.col("name"))).alias("column"),
+        F.col("_last.id").alias("field_id"),
+        "field_name",
+        F.upper("_last.type").alias("field_type"),
+        identifier(F.concat(F.lit(ENTITY_PREFIX[entity] + "_"), F.col("field_name"))).alias("column"),
     )
 
 
-def pivot_cells(records: DataFrame, catalogue: DataFrame, entity: str, names=None) -> DataFrame:
+def column_fields(catalogue: DataFrame, entity: str) -> DataFrame:
+    """The fields whose cells the wide export shows: per branch and column
+    identifier, the last in catalogue order. `sort` is the field's place."""
+    cat = distinct_fields(catalogue).filter(F.col("entity") == entity)
+    column = identifier(F.concat(F.lit(ENTITY_PREFIX[entity] + "_"), F.col("name")))
+    last = cat.groupBy("branch", column.alias("column")).agg(F.max(F.struct("sort", "id", "name", "type")).alias("_last"))
+    return last.select(
+        "branch",
+        F.col("_last.id").alias("field_id"),
+        F.col("_last.name").alias("field_name"),
+        F.upper("_last.type").alias("field_type"),
+        "column",
+        F.col("_last.sort").alias("sort"),
+    )
+
+
+def pivot_cells(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
     """Long-form pivot: one row per record and distinct catalogue field name
-    of its branch (or only `names`), with the cell of the last field of that
-    name, null when the record has no kept value there."""
+    of its branch, with the cell of the last field of that name, null when the
+    record has no kept value there."""
     fields = last_field_per_name(catalogue, entity)
-    if names is not None:
-        fields = fields.filter(F.col("name").isin(*names))
-    per_branch = broadcast_if_small(
-        fields.groupBy(F.col("branch").alias("_f_branch")).agg(
-            F.collect_list(F.struct("name", "column", "field_id")).alias("_fields")
-        )
+    per_branch = fields.groupBy(F.col("branch").alias("_field_branch")).agg(
+        F.collect_list(F.struct("column", "field_id")).alias("_fields")
     )
-    cells = with_cells(with_kept_values(records, catalogue, entity)).withColumn(
-        "_cell_map", F.map_from_entries(F.col("_cells"))
+    cells = with_cell_map(records, fields, "field_id")
+    joined = cells.join(per_branch, F.col("branch") == F.col("_field_branch"))
+    return joined.select("*", F.inline("_fields")).select(
+        *[c for c in cells.columns if c != "custom"], "column", F.try_element_at("custom", "field_id").alias("cell")
     )
-    joined = cells.join(per_branch, cells["branch"] == per_branch["_f_branch"])
-    return joined.select("*", F.explode("_fields").alias("_f")).select(
-        "*",
-        F.col("_f.name").alias("field_label"),
-        F.col("_f.column").alias("column"),
-        F.try_element_at(F.col("_cell_map"), F.col("_f.field_id")).alias("cell"),
-    ).drop("_fields", "_f", "_f_branch", "_cell_map", "_cells", "_values")
 
 
 # ---- payment ledger ------------------------------------------------------------
 
 
-def ledger_sql(values: str = "_values") -> str:
-    """SQL of array<struct<kind, slot, pay_date, amount>> from the kept values
-    of the payment fields: per slot the first date value and the first amount
-    value."""
-    pv = f"filter({values}, v -> v.field_name RLIKE r'{LEDGER_FIELD}')"
-    kind_of = "IF(v.field_name LIKE '% план %', 'planned', 'paid')"
-    slot_of = "CAST(regexp_extract(v.field_name, r'(\\d+)$', 1) AS int)"
-    keys = f"array_distinct(transform({pv}, v -> named_struct('kind', {kind_of}, 'slot', {slot_of})))"
+def payment_fields(catalogue: DataFrame) -> DataFrame:
+    """The lead fields that hold payments, with `payment` ('paid' or
+    'planned'), `slot` and whether they hold the date."""
+    name = F.col("field_name")
+    return entity_fields(catalogue, "leads").filter(name.rlike(LEDGER_FIELD)).select(
+        "*",
+        F.when(name.contains(" план "), "planned").otherwise("paid").alias("payment"),
+        F.regexp_extract(name, LEDGER_FIELD, 3).cast("int").alias("slot"),
+        name.startswith("Дата").alias("holds_date"),
+    )
 
-    def first_of(role: str) -> str:
-        return (
-            f"try_element_at(filter({pv}, v -> {kind_of} = k.kind AND {slot_of} = k.slot "
-            f"AND v.field_name LIKE '{role}%'), 1)"
-        )
 
-    amount = (
-        "CASE WHEN k.a.kind IN ('integer', 'decimal') THEN try_cast(k.a.num AS decimal(18,2)) "
-        f"WHEN k.a.kind = 'string' AND trim(k.a.text) RLIKE r'{DECIMAL_TEXT}' "
-        "THEN try_cast(trim(k.a.text) AS decimal(18,2)) END"
-    )
-    picked = (
-        f"transform({keys}, k -> named_struct('kind', k.kind, 'slot', k.slot, "
-        f"'d', {first_of('Дата')}, 'a', {first_of('Сумма')}))"
-    )
-    return (
-        f"transform({picked}, k -> named_struct('kind', k.kind, 'slot', k.slot, "
-        f"'pay_date', CAST({_date_text('k.d.text')} AS date), 'amount', {amount}))"
-    )
+def slot_values() -> list:
+    """Aggregates over one lead's slot: its first date and first amount."""
+    at = F.struct("entry_pos", "value_pos", "day", F.col("number").try_cast(MONEY).alias("amount"))
+    return [
+        F.min(F.when(F.col("kept") & F.col("holds_date"), at))["day"].alias("pay_date"),
+        F.min(F.when(F.col("kept") & ~F.col("holds_date"), at))["amount"].alias("amount"),
+    ]
 
 
 def payment_ledger(leads: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per lead, kind ('paid' or 'planned') and slot with a kept date
-    or amount value. Adds `responsible_user_id` of the given lead rows."""
-    with_vals = with_kept_values(leads, catalogue, "leads")
-    return with_vals.select(
-        "branch", "id", "responsible_user_id", F.explode(F.expr(ledger_sql())).alias("l")
-    ).select(
-        "branch",
-        "id",
-        "responsible_user_id",
-        F.col("l.kind").alias("kind"),
-        F.col("l.slot").alias("slot"),
-        F.col("l.pay_date").alias("pay_date"),
-        F.col("l.amount").cast(MONEY).alias("amount"),
-    )
+    or amount value, beside the other columns of the given lead rows."""
+    values = classified_values(leads, payment_fields(catalogue)).filter("kept")
+    slots = values.groupBy(*record_keys(leads), "payment", "slot").agg(*slot_values())
+    return slots.withColumnRenamed("payment", "kind").drop("_rec")

@@ -1,72 +1,46 @@
 """The enriched lead tree: each in-scope lead as one nested record.
 
 lead: core fields, business dates, tags, owner/creator/updater names, pipeline
-and stage names, custom cells (map of column identifier to export cell),
-contacts (in list order, each with its own custom cells and its companies)
-and the lead's own companies. Missing children are placeholders with id 0.
+and stage names, custom cells (map of column identifier to the text the export
+writes), contacts (in list order, each with its own custom cells and its
+companies) and the lead's own companies. Missing children are placeholders
+with id 0.
 
-Every child level is built once per child record and attached by an
-equi-join on (branch, id); the per-lead lists are regrouped by (branch, id),
-the same key the current-version step partitions by.
+Companies and contacts are built once per record, by `company_records` and
+`contact_records`, and attached by an equi-join on (branch, id).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from dealbook.functions.dates import business_date
 from dealbook.operators import custom_fields as cf
+from dealbook.operators.attach import join_children, listed_children
 from dealbook.operators.lookups import resolve_stages, user_names
-from dealbook.operators.skew import salted_left_join
-
-
-def custom_cell_map(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
-    """Add `custom`: map<column identifier, cell> holding, for every distinct
-    catalogue field name of the record's branch, the cell of the last field
-    of that name (absent when the record has no kept value there)."""
-    fields = cf.last_field_per_name(catalogue, entity)
-    per_branch = F.broadcast(
-        fields.groupBy(F.col("branch").alias("_f_branch")).agg(
-            F.collect_list(F.struct("column", "field_id")).alias("_fields")
-        )
-    )
-    cells = cf.with_cells(cf.with_kept_values(records, catalogue, entity)).withColumn(
-        "_cell_map", F.map_from_entries(F.col("_cells"))
-    )
-    joined = cells.join(per_branch, cells["branch"] == per_branch["_f_branch"], "left")
-    pairs = F.filter(
-        F.transform(
-            F.coalesce(F.col("_fields"), F.array()),
-            lambda f: F.struct(f["column"].alias("key"), F.try_element_at(F.col("_cell_map"), f["field_id"]).alias("value")),
-        ),
-        lambda kv: kv["value"].isNotNull(),
-    )
-    return joined.withColumn("custom", F.map_from_entries(pairs)).drop(
-        "_f_branch", "_fields", "_cells", "_cell_map", "_values"
-    )
+from dealbook.operators.schema import normalized_cell
 
 
-def _by_position(a, b):
-    return F.when(a["pos"] < b["pos"], -1).when(a["pos"] > b["pos"], 1).otherwise(0)
+def _with_custom(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
+    """Replace the value array by `custom`: map<column identifier, cell>. Of
+    the fields that share an identifier, the last in catalogue order counts."""
+    return cf.with_cell_map(records, cf.column_fields(catalogue, entity), "column", normalized_cell(F.col("cell")))
 
 
-def _child_list(parents: DataFrame, key_cols: list, list_path: str, children: DataFrame, child_key: str, alias: str) -> DataFrame:
+def _child_list(parents: DataFrame, key_cols: list, list_path: str, children: DataFrame, alias: str) -> DataFrame:
     """Per parent: array of child structs in list order (placeholder id 0 for
     a missing record, one placeholder for an empty list)."""
-    ids = F.transform(F.coalesce(F.col(list_path), F.array()), lambda x: x["id"])
-    exploded = parents.select(
-        *key_cols, F.posexplode(F.when(F.size(ids) == 0, F.array(F.lit(None).cast("long"))).otherwise(ids)).alias("_pos", "_cid")
-    )
-    kids = children.withColumnRenamed("branch", "_k_branch")
-    joined = salted_left_join(exploded, kids, ["branch", "_cid"], ["_k_branch", child_key])
-    child_cols = [c for c in children.columns if c not in ("branch", child_key)]
-    found = F.col(child_key).isNotNull()
-    item = F.struct(
-        F.col("_pos").alias("pos"),
-        F.when(found, F.col(child_key)).otherwise(F.lit(0).cast("long")).alias("id"),
-        *[F.when(found, F.col(c)).alias(c) for c in child_cols],
-    )
-    grouped = joined.groupBy(*key_cols).agg(F.array_sort(F.collect_list(item), _by_position).alias(alias))
-    return grouped.withColumn(alias, F.transform(alias, lambda s: s.dropFields("pos")))
+    shown = F.struct(*[c for c in children.columns if c != "branch"])
+    kids = children.select(F.col("branch").alias("_c_branch"), F.col("id").alias("_c_id"), shown.alias("_child"))
+    joined = join_children(listed_children(parents, key_cols, list_path), kids, key_cols)
+    child = F.coalesce("_child", F.struct(*[_placeholder(f) for f in kids.schema["_child"].dataType.fields]))
+    grouped = joined.groupBy(*key_cols).agg(F.collect_list(F.struct("pos", child.alias("child"))).alias("_children"))
+    in_order = F.array_sort("_children", lambda a, b: a["pos"] - b["pos"])
+    return grouped.select(*key_cols, in_order["child"].alias(alias))
+
+
+def _placeholder(field: StructField) -> Column:
+    return F.lit(0 if field.name == "id" else None).cast(field.dataType).alias(field.name)
 
 
 def one_record_each(records: DataFrame) -> DataFrame:
@@ -79,28 +53,22 @@ def one_record_each(records: DataFrame) -> DataFrame:
 
 
 def company_records(companies: DataFrame, users: DataFrame, catalogue: DataFrame) -> DataFrame:
-    distinct = one_record_each(companies)
-    named = user_names(distinct, users, {"responsible_user_id": "responsible_user"})
-    with_custom = custom_cell_map(named, catalogue, "companies")
-    return with_custom.select("branch", F.col("id").alias("company_id"), "name", "responsible_user", "custom")
+    """Each company as the tree shows it, with its branch."""
+    named = user_names(one_record_each(companies), users, {"responsible_user_id": "responsible_user"})
+    return _with_custom(named, catalogue, "companies").select("branch", "id", "name", "responsible_user", "custom")
 
 
 def contact_records(contacts: DataFrame, companies: DataFrame, users: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Each contact as the tree shows it, with its branch; `companies` are
+    `company_records`."""
     distinct = one_record_each(contacts)
-    named = user_names(distinct, users, {"responsible_user_id": "responsible_user"})
-    with_custom = custom_cell_map(named, catalogue, "contacts")
-    comp = company_records(companies, users, catalogue)
-    lists = _child_list(
-        with_custom.select("branch", F.col("id").alias("contact_id"), "_embedded"),
-        ["branch", "contact_id"],
-        "_embedded.companies",
-        comp,
-        "company_id",
-        "companies",
+    named = user_names(distinct.drop("_embedded"), users, {"responsible_user_id": "responsible_user"})
+    lists = _child_list(distinct, ["branch", "id"], "_embedded.companies", companies, "companies")
+    return (
+        _with_custom(named, catalogue, "contacts")
+        .select("branch", "id", "name", "responsible_user", "custom")
+        .join(lists, ["branch", "id"])
     )
-    return with_custom.select(
-        "branch", F.col("id").alias("contact_id"), "name", "responsible_user", "custom"
-    ).join(lists, ["branch", "contact_id"], "left")
 
 
 def lead_tree(
@@ -112,18 +80,20 @@ def lead_tree(
     catalogue: DataFrame,
     branch_labels: dict | None = None,
 ) -> DataFrame:
-    """One nested record per lead of `scoped_leads` (see module doc)."""
+    """One nested record per lead of `scoped_leads` (see module doc); contacts
+    and companies as `contact_records` and `company_records` give them."""
     named = user_names(
         scoped_leads,
         users,
         {"responsible_user_id": "responsible_user", "created_by": "created_by_name", "updated_by": "updated_by_name"},
     )
     staged = resolve_stages(named, pipelines)
-    with_custom = custom_cell_map(staged, catalogue, "leads")
+    names = F.col("_embedded.tags.name")
+    tags = F.when(F.size(names) > 0, F.array_join(names, ", ", ""))
+    with_custom = _with_custom(staged.withColumn("tags", tags).drop("_embedded"), catalogue, "leads")
     label = F.lit(None).cast("string")
     for b, text in (branch_labels or {}).items():
         label = F.when(F.col("branch") == b, F.lit(text)).otherwise(label)
-    tags = F.transform(F.coalesce(F.col("_embedded.tags"), F.array()), lambda t: t["name"])
     core = with_custom.select(
         "branch",
         "id",
@@ -135,28 +105,14 @@ def lead_tree(
         business_date(F.col("updated_at")).alias("updated_at"),
         F.col("updated_by_name").alias("updated_by"),
         business_date(F.col("closed_at")).alias("closed_at"),
-        F.when(F.size(tags) > 0, F.array_join(tags, ", ", "")).alias("tags"),
+        "tags",
         "pipeline",
         "status_id",
         F.col("stage").alias("etap_sdelki"),
         "custom",
         label.alias("klinika"),
-        "_embedded",
-    )
-    contact_lists = _child_list(
-        core.select("branch", "id", "_embedded"),
-        ["branch", "id"],
-        "_embedded.contacts",
-        contact_records(contacts, companies, users, catalogue),
-        "contact_id",
-        "contacts",
-    )
-    company_lists = _child_list(
-        core.select("branch", "id", "_embedded"),
-        ["branch", "id"],
-        "_embedded.companies",
-        company_records(companies, users, catalogue),
-        "company_id",
-        "companies",
     )
-    return core.drop("_embedded").join(contact_lists, ["branch", "id"], "left").join(company_lists, ["branch", "id"], "left")
+    key = ["branch", "id"]
+    contact_lists = _child_list(scoped_leads, key, "_embedded.contacts", contacts, "contacts")
+    company_lists = _child_list(scoped_leads, key, "_embedded.companies", companies, "companies")
+    return core.join(contact_lists, key).join(company_lists, key)

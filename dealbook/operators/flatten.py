@@ -11,6 +11,7 @@ fraction, and id 0 for a position a lead does not fill.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealbook.functions.numbers import DECIMAL_TEXT
 from dealbook.operators import custom_fields as cf
 from dealbook.operators.schema import case_distinct_names, normalized_cell_sql
 
@@ -30,38 +31,36 @@ CORE = [
 ]
 
 
-def list_widths(scoped_leads: DataFrame, contacts: DataFrame) -> dict:
-    """Positions to spread: the longest contact list and company list among
-    the leads, and the longest company list among the contacts. Computed from
-    the raw list sizes (an empty list still fills one placeholder position),
-    one aggregation each."""
-    leads = scoped_leads.agg(
-        F.max(F.size(F.coalesce(F.col("_embedded.contacts"), F.array()))).alias("contacts"),
-        F.max(F.size(F.coalesce(F.col("_embedded.companies"), F.array()))).alias("companies"),
+def list_widths(tree: DataFrame) -> dict:
+    """Positions to spread: the longest lists that the tree holds."""
+    inner = F.array_max(F.transform("contacts", lambda c: F.size(c["companies"])))
+    longest = tree.agg(
+        F.max(F.size("contacts")).alias("contacts"),
+        F.max(F.size("companies")).alias("companies"),
+        F.max(inner).alias("contact_companies"),
     ).first()
-    kids = contacts.agg(F.max(F.size(F.coalesce(F.col("_embedded.companies"), F.array()))).alias("n")).first()
-    return {
-        "contacts": max(int(leads["contacts"] or 0), 1),
-        "companies": max(int(leads["companies"] or 0), 1),
-        "contact_companies": max(int(kids["n"] or 0), 1),
-    }
+    return {name: n or 1 for name, n in longest.asDict().items()}
 
 
 def field_columns(catalogue: DataFrame, branch: str) -> dict:
-    """Custom column identifiers per entity kind of one branch, in catalogue
-    order. The catalogue is field metadata (tens to hundreds of rows)."""
-    out = {e: [] for e in cf.ENTITY_PREFIX}
+    """Per entity kind, the custom column identifiers of one branch with their
+    declared types, in catalogue order. The catalogue is field metadata (tens to
+    hundreds of rows)."""
+    found = {}
     for entity in cf.ENTITY_PREFIX:
-        fields = cf.last_field_per_name(catalogue, entity).filter(F.col("branch") == branch)
-        out[entity] = fields.withColumn("entity", F.lit(entity))
-    union = out["leads"].unionByName(out["contacts"]).unionByName(out["companies"])
-    order = cf.distinct_fields(catalogue).select(F.col("id").alias("field_id"), "branch", "entity", "sort")
-    rows = union.join(order, ["field_id", "branch", "entity"]).orderBy("entity", "sort", "field_id").collect()
-    cols = {e: [] for e in cf.ENTITY_PREFIX}
-    for r in rows:
-        if r["column"] not in cols[r["entity"]]:
-            cols[r["entity"]].append(r["column"])
-    return cols
+        fields = cf.column_fields(catalogue, entity).filter(F.col("branch") == branch)
+        found[entity] = {r["column"]: r["field_type"] for r in fields.orderBy("sort", "field_id").collect()}
+    return found
+
+
+def numbers_filled(flat: DataFrame, fields: dict) -> DataFrame:
+    """Blank prices and blank cells of numeric fields (as `field_columns` gives
+    them) become 0 where the rest of their column are numbers, so that one
+    missing price does not turn the loaded column into text."""
+    declared = ["price"] + [c for columns in fields.values() for c, kind in columns.items() if kind == "NUMERIC"]
+    numbers = [c for c in flat.columns if any(c == d or c.endswith("_" + d) for d in declared)]
+    all_numbers = flat.agg(*[F.bool_and(F.col(f"`{c}`").rlike(DECIMAL_TEXT)).alias(c) for c in numbers]).first()
+    return flat.withColumns({c: F.coalesce(f"`{c}`", F.lit("0")) for c in numbers if all_numbers[c]})
 
 
 def _q(name: str) -> str:
@@ -76,18 +75,19 @@ def _text(expr: str) -> str:
     return normalized_cell_sql(f"CAST({expr} AS string)")
 
 
-def _company_sql(prefix: str, item: str, company_fields: list) -> list:
+def _company_sql(prefix: str, item: str, company_fields) -> list:
     cols = [
         f"CAST(coalesce({item}.id, 0) AS string) AS {_q(prefix + '_id')}",
         f"{item}.name AS {_q(prefix + '_name')}",
         f"{item}.responsible_user AS {_q(prefix + '_responsible_user')}",
     ]
-    cols += [f"{_text(f'try_element_at({item}.custom, {_lit(f)})')} AS {_q(prefix + '_' + f)}" for f in company_fields]
+    cols += [f"try_element_at({item}.custom, {_lit(f)}) AS {_q(prefix + '_' + f)}" for f in company_fields]
     return cols
 
 
-def flatten(tree: DataFrame, widths: dict, lead_fields: list, contact_fields: list, company_fields: list) -> DataFrame:
-    """One wide text row per tree, built as SQL text in a single projection."""
+def flatten(tree: DataFrame, widths: dict, fields: dict) -> DataFrame:
+    """One wide text row per tree, built as SQL text in a single projection;
+    `widths` and `fields` as `list_widths` and `field_columns` give them."""
     out = [f"{_text(_q(c))} AS {_q(c)}" for c in CORE]
     for i in range(widths["contacts"]):
         c = f"try_element_at(contacts, {i + 1})"
@@ -97,13 +97,13 @@ def flatten(tree: DataFrame, widths: dict, lead_fields: list, contact_fields: li
             f"{c}.name AS {_q(p + '_name')}",
             f"{c}.responsible_user AS {_q(p + '_responsible_user')}",
         ]
-        out += [f"{_text(f'try_element_at({c}.custom, {_lit(f)})')} AS {_q(p + '_' + f)}" for f in contact_fields]
+        out += [f"try_element_at({c}.custom, {_lit(f)}) AS {_q(p + '_' + f)}" for f in fields["contacts"]]
         for j in range(widths["contact_companies"]):
-            out += _company_sql(f"{p}_companies_{j}", f"try_element_at({c}.companies, {j + 1})", company_fields)
+            out += _company_sql(f"{p}_companies_{j}", f"try_element_at({c}.companies, {j + 1})", fields["companies"])
     out.append("etap_sdelki")
     for j in range(widths["companies"]):
-        out += _company_sql(f"companies_{j}", f"try_element_at(companies, {j + 1})", company_fields)
-    out += [f"{_text(f'try_element_at(custom, {_lit(f)})')} AS {_q(f)}" for f in lead_fields]
+        out += _company_sql(f"companies_{j}", f"try_element_at(companies, {j + 1})", fields["companies"])
+    out += [f"try_element_at(custom, {_lit(f)}) AS {_q(f)}" for f in fields["leads"]]
     out.append("klinika")
     names = case_distinct_names([_unquote(e) for e in out])
     # Positional rename keeps case-only twins (utm_source / UTM_SOURCE) apart.

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from dealbook.functions.dates import cell_is_day, day_prefix_filter, iso_date_prefix, to_day
 from dealbook.functions.numbers import DECIMAL_TEXT, MONEY, number_or_zero
 from dealbook.operators import exports as X
-from dealbook.session import broadcast_if_small
 
 # Default report day of the daily jobs.
 DEFAULT_DAY = datetime.date(2024, 3, 29)
@@ -68,10 +67,6 @@ def roster_users(roster: DataFrame) -> DataFrame:
     return roster.select(F.col("user").alias("responsible_user")).distinct()
 
 
-def managers(roster: DataFrame) -> DataFrame:
-    return broadcast_if_small(roster_users(roster))
-
-
 def conversion(sales: Column, leads: Column) -> Column:
     """Payments per created lead in percent, rounded down to one decimal;
     0 when there are no leads; may exceed 100."""
@@ -168,7 +163,7 @@ def _paid_on_day_filter(df: DataFrame, day: datetime.date) -> Column:
 
 def cohort_rows(rows: DataFrame, mgr: DataFrame, day) -> DataFrame:
     """Rows a roster manager created on `day` in one of the two segments.
-    `mgr` is the output of `managers(roster)`."""
+    `mgr` is the output of `roster_users(roster)`."""
     day = to_day(day)
     created = rows.filter(
         day_prefix_filter(F.col("created_at"), day) & F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS)
@@ -198,7 +193,7 @@ def payment_rows(rows: DataFrame, day) -> DataFrame:
 
 
 def daily_cohort(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
-    cohort = cohort_rows(rows, managers(roster), day)
+    cohort = cohort_rows(rows, roster_users(roster), day)
     # At most two rows per roster manager, so the sizes are small by construction.
     sizes = F.broadcast(cohort_sizes(cohort))
     return cohort.join(sizes, ["responsible_user", "segment"]).select(
@@ -270,7 +265,7 @@ def daily_snapshot(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
     group's pairs over several tasks.
     """
     day = to_day(day)
-    mgr = managers(roster)
+    mgr = roster_users(roster)
     cohort = cohort_rows(rows, mgr, day)
     sizes = F.broadcast(cohort_sizes(cohort))
     created = cohort.join(sizes, ["responsible_user", "segment"]).withColumn("date", F.lit(day))
@@ -319,7 +314,7 @@ def _day_rows(rows: DataFrame, roster: DataFrame, day: datetime.date) -> DataFra
     created = cell_is_day(F.col("created_at"), day)
     pushable = day_prefix_filter(F.col("created_at"), day) | _paid_on_day_filter(rows, day)
     relevant = rows.filter(pushable & F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS)).join(
-        managers(roster), "responsible_user", "left_semi"
+        roster_users(roster), "responsible_user", "left_semi"
     )
     return relevant.select(
         *_key_columns(),
@@ -403,7 +398,7 @@ def range_totals_direct(rows: DataFrame, roster: DataFrame, first, last) -> Data
         paid_slots.alias("paid_slots"),
         plan_slots.alias("plan_slots"),
     )
-    mgr = managers(roster)
+    mgr = roster_users(roster)
 
     created = (
         base.filter((F.col("created_day") >= F.lit(first)) & (F.col("created_day") <= F.lit(last)))
@@ -481,7 +476,7 @@ def range_snapshot(rows: DataFrame, roster: DataFrame, first, last) -> DataFrame
     def in_range(c: Column) -> Column:
         return (c >= lo) & (c < hi)
 
-    mgr = managers(roster)
+    mgr = roster_users(roster)
     paid_cols = [X.PAID_DATE.format(n) for n in X.slots(rows.columns, False) if X.PAID_DATE.format(n) in rows.columns]
     seg = F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS)
 

@@ -3,8 +3,8 @@
 The same parity figures as the export-based totals, but every input comes
 from the landed leads: owner by user id and branch, segment from the custom
 field 'Первичка/Вторичка', creation day in the business time zone, and
-payments from each lead's custom-value ledger. Custom values are read once
-per lead: cells and ledger are two expressions over the same value array.
+payments from each lead's custom values. Only the values of the segment and
+payment fields are kept, and read once.
 """
 
 from pyspark.sql import DataFrame
@@ -14,55 +14,50 @@ from dealbook.functions.dates import business_date, to_day
 from dealbook.functions.numbers import MONEY
 from dealbook.operators import custom_fields as cf
 from dealbook.operators import exports as X
-from dealbook.operators.kpi import conversion, managers
+from dealbook.operators.kpi import conversion, roster_users
 from dealbook.operators.lookups import user_names
 
 SEGMENT_FIELD = "Первичка/Вторичка"
 
 
-def _on_day(entry, day):
-    return entry["pay_date"] == F.lit(day)
-
-
 def lead_day_rows(scoped: DataFrame, users: DataFrame, catalogue: DataFrame, roster: DataFrame, day) -> DataFrame:
     """Per manager lead of the two segments: created on the day?, and its
     paid amount, planned amount and non-zero payment count dated the day."""
     day = to_day(day)
-    named = user_names(
+    leads = user_names(
         scoped.select("branch", "id", "responsible_user_id", "created_at", "custom_fields_values"),
         users,
         {"responsible_user_id": "responsible_user"},
-    ).join(managers(roster), "responsible_user", "left_semi")
-    with_vals = cf.with_cells(cf.with_kept_values(named, catalogue, "leads"))
-    segment_fields = cf.last_field_per_name(catalogue, "leads").filter(F.col("name") == SEGMENT_FIELD)
-    seg_ids = F.broadcast(segment_fields.select(F.col("branch").alias("_s_branch"), F.col("field_id").alias("_seg_field")))
-    joined = with_vals.join(seg_ids, with_vals["branch"] == seg_ids["_s_branch"], "left")
-    cell_map = F.map_from_entries("_cells")
-    ledger = F.expr(cf.ledger_sql())
-    return joined.select(
-        "responsible_user",
-        F.try_element_at(cell_map, F.col("_seg_field")).alias("segment"),
-        (business_date(F.col("created_at")) == F.lit(day)).alias("created"),
-        ledger.alias("_ledger"),
-    ).select(
-        "responsible_user",
-        "segment",
-        "created",
-        F.exists("_ledger", lambda e: (e["kind"] == "paid") & _on_day(e, day)).alias("paid_today"),
-        F.aggregate(
-            F.filter("_ledger", lambda e: (e["kind"] == "paid") & _on_day(e, day)),
-            F.lit(0).cast(MONEY),
-            lambda acc, e: (acc + F.coalesce(e["amount"], F.lit(0))).cast(MONEY),
-        ).alias("paid_amount"),
-        F.aggregate(
-            F.filter("_ledger", lambda e: (e["kind"] == "planned") & _on_day(e, day)),
-            F.lit(0).cast(MONEY),
-            lambda acc, e: (acc + F.coalesce(e["amount"], F.lit(0))).cast(MONEY),
-        ).alias("planned_amount"),
-        F.size(
-            F.filter("_ledger", lambda e: (e["kind"] == "paid") & _on_day(e, day) & F.coalesce(e["amount"] != 0, F.lit(False)))
-        ).cast("long").alias("payment_count"),
-    ).filter(F.col("segment").isin(*X.SEGMENTS))
+    ).join(roster_users(roster), "responsible_user", "left_semi")
+    segment = cf.last_field_per_name(catalogue, "leads").filter(F.col("field_name") == SEGMENT_FIELD).drop("column")
+    fields = cf.payment_fields(catalogue).unionByName(segment, allowMissingColumns=True)
+    lead = cf.record_keys(leads)
+    # Per lead one row for each payment slot and one for the segment field.
+    slots = (
+        cf.classified_values(leads, fields)
+        .groupBy(*lead, "payment", "slot")
+        .agg(
+            *cf.slot_values(),
+            *cf.cell_values(),
+            F.max("field_type").alias("field_type"),
+            F.max("field_name").alias("field_name"),
+        )
+    )
+    today = F.col("pay_date") == F.lit(day)
+    paid, planned = today & (F.col("payment") == "paid"), today & (F.col("payment") == "planned")
+
+    def total(dated):
+        return F.coalesce(F.sum(F.when(dated, F.col("amount"))), F.lit(0)).cast(MONEY)
+
+    per_lead = slots.groupBy(*lead).agg(
+        F.max(F.when(F.col("payment").isNull() & (F.size("_values") > 0), cf.export_cell())).alias("segment"),
+        F.coalesce(F.bool_or(paid), F.lit(False)).alias("paid_today"),
+        total(paid).alias("paid_amount"),
+        total(planned).alias("planned_amount"),
+        F.count_if(paid & (F.col("amount") != 0)).alias("payment_count"),
+    )
+    created = (business_date(F.col("created_at")) == F.lit(day)).alias("created")
+    return per_lead.filter(F.col("segment").isin(*X.SEGMENTS)).select("*", created)
 
 
 def daily_totals_from_leads(scoped: DataFrame, users: DataFrame, catalogue: DataFrame, roster: DataFrame, day) -> DataFrame:

@@ -6,7 +6,6 @@ All lookups are keyed by branch, because ids are unique only within a branch.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealbook.session import broadcast_if_small
 
 
 def distinct_users(users: DataFrame) -> DataFrame:
@@ -17,10 +16,9 @@ def distinct_users(users: DataFrame) -> DataFrame:
 def _user_lookup(users: DataFrame) -> DataFrame:
     """(branch, id) -> name with fixed column names, so that every role's join
     has the same build side and Spark reuses one broadcast for all of them."""
-    lookup = distinct_users(users).select(
+    return distinct_users(users).select(
         F.col("branch").alias("_u_branch"), F.col("id").alias("_u_id"), F.col("name").alias("_u_name")
     )
-    return broadcast_if_small(lookup)
 
 
 def user_names(df: DataFrame, users: DataFrame, roles: dict) -> DataFrame:
@@ -65,14 +63,14 @@ def resolve_stages(leads: DataFrame, pipelines: DataFrame) -> DataFrame:
     branch has it; otherwise the raw id as text. stage: the status name within
     the lead's own pipeline; null when pipeline or status is unknown, 0 or null.
     """
-    names = broadcast_if_small(
+    names = (
         pipelines.select(
             F.col("branch").alias("_p_branch"),
             F.col("id").alias("_p_id"),
             F.col("name").alias("_p_name"),
         ).dropDuplicates(["_p_branch", "_p_id"])
     )
-    statuses = broadcast_if_small(
+    statuses = (
         stage_lookup(pipelines)
         .select(
             F.col("branch").alias("_s_branch"),

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from dealbook.functions.dates import iso_date_prefix
 from dealbook.functions.numbers import DECIMAL_TEXT, FLOAT_TEXT
-from dealbook.session import broadcast_if_small
 
 # Inferred types and their rank; a column takes the highest rank among its cells.
 TYPE_RANK = {"Int64": 1, "Float64": 2, "String": 3, "Boolean": 4, "Date": 5}
@@ -209,9 +208,8 @@ def typed_table(df: DataFrame, table: str, types: dict) -> DataFrame:
 def typed_load_rejects(tables: dict) -> DataFrame:
     """Non-blank cells that do not fit their column's inferred type."""
     inferred = infer_types(tables)
-    lookup = broadcast_if_small(inferred)
     all_cells = reduce(lambda a, b: a.unionByName(b), [cells(df, name) for name, df in tables.items()])
-    joined = all_cells.filter(F.col("cell").isNotNull()).join(lookup, ["table", "column"])
+    joined = all_cells.filter(F.col("cell").isNotNull()).join(inferred, ["table", "column"])
     return joined.filter(~fits(F.col("cell"), F.col("inferred_type"))).select(
         "table", "id", "column", "inferred_type", "cell"
     )

@@ -1,18 +1,11 @@
-"""Session-level helpers: the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: the shared work folder and what jobs keep there."""
 
-import contextlib
-import contextvars
 import os
 import tempfile
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Lookup tables (users, pipelines, catalogue, roster) are broadcast only when a
-# row count proves them this small; otherwise the join shuffles.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -63,35 +56,10 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-_size_checks: contextvars.ContextVar = contextvars.ContextVar("dealbook_size_checks", default=None)
-
-
-@contextlib.contextmanager
-def one_job():
-    """Within one job, a lookup table read and derived the same way is
-    size-checked once: results are remembered by the DataFrame's semantic
-    plan hash until the job's DataFrames are built."""
-    token = _size_checks.set({})
-    try:
-        yield
-    finally:
-        _size_checks.reset(token)
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when df has at most `limit` rows; reads at most limit + 1 rows."""
-    memo = _size_checks.get()
-    key = (df.semanticHash(), limit) if memo is not None else None
-    if key is not None and key in memo:
-        return memo[key]
-    small = df.limit(limit + 1).count() <= limit
-    if key is not None:
-        memo[key] = small
-    return small
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark df for broadcast only when a row count proves it small."""
-    if row_count_at_most(df, limit):
-        return F.broadcast(df)
-    return df
+def stored(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """df written to a new folder under the shared work folder and read back:
+    computed once, however many later steps read it, and safe from lost
+    executors."""
+    path = new_run_dir(spark, job) + "/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

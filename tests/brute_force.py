@@ -5,7 +5,9 @@ they share no code with the Spark expressions under test.
 """
 
 import datetime
+import decimal
 import json
+import math
 import re
 
 NEG = "2011-11-11"
@@ -52,7 +54,9 @@ def digits(kind, value, raw, enum_id):
     return raw
 
 
-def business_date_text(text):
+def business_date_text(kind, text):
+    if kind == "decimal":
+        text = str(math.floor(decimal.Decimal(text)))
     if text is None or not re.fullmatch(r"\s*[+-]?\d{1,18}\s*", text):
         return None
     s = int(text)
@@ -68,7 +72,7 @@ def as_text(kind, value, raw):
         return value
     if kind == "boolean":
         return "True" if value else "False"
-    return raw.strip()
+    return shortest(decimal.Decimal(raw.strip())) if kind in ("integer", "decimal") else raw.strip()
 
 
 def shortest(d):
@@ -79,12 +83,10 @@ def shortest(d):
 
 
 def decimal_of_text(text):
-    import decimal
-
     t = text.strip()
     if not re.fullmatch(r"[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?)", t):
         return None
-    return decimal.Decimal(t).quantize(decimal.Decimal("1.0000000000"))
+    return decimal.Decimal(t)
 
 
 def int_text(kind, value):
@@ -99,8 +101,6 @@ def int_text(kind, value):
 
 def cell(values, ftype, fname):
     """values: list of (ckind, cvalue, ctext) in order."""
-    import decimal
-
     first = values[0]
     t = ftype
     n = fname.upper()
@@ -111,7 +111,7 @@ def cell(values, ftype, fname):
     if t in ("TEXT", "TEXTAREA"):
         return first[2]
     if t in ("DATE", "DATE_TIME"):
-        return business_date_text(first[2])
+        return business_date_text(first[0], first[2])
     if t == "NUMERIC":
         if first[0] in ("integer", "decimal", "boolean"):
             return int_text(first[0], first[1])
@@ -121,14 +121,14 @@ def cell(values, ftype, fname):
     if t == "CHECKBOX":
         return "True"
     if "ДАТА" in n:
-        out = ", ".join(business_date_text(v[2]) or "" for v in values)
+        out = ", ".join(business_date_text(v[0], v[2]) or "" for v in values)
         return out or None
     if "СУММА" in n:
         if first[0] == "string":
             d = decimal_of_text(first[2])
             return shortest(d) if d is not None else None
         if first[0] in ("integer", "decimal"):
-            return shortest(decimal.Decimal(repr(first[1])).quantize(decimal.Decimal("1.0000000000")))
+            return first[2]
         if first[0] == "boolean":
             return "1" if first[1] else "0"
         return None

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from dealbook import jobs
 from dealbook.operators import custom_fields as cf
-from dealbook.sources.tables import read_table
+from dealbook.sources.tables import CUSTOM, read_table
 from tests import brute_force
 from tests.conftest import data_root
 
@@ -60,6 +60,11 @@ def test_hand_made_values(spark):
             (18, "Число2", None, [("\"12.70\"", None)]),
             (19, "Телефон2", None, [("123", 7)]),
             (20, "Телефон3", None, [("123", None)]),
+            (21, "Текст", None, [("12.50", None)]),
+            (22, "Сумма2", None, [("0.123456789012", None)]),
+            (23, "Дата звонка", None, [("1711929600.0", None)]),
+            (24, "Число3", None, [("\"+007.250\"", None)]),
+            (25, "Сумма3", None, [("1.5e3", None)]),
             (99, "Нет в каталоге", None, [("\"x\"", None)]),
         ]),
     ]
@@ -80,6 +85,11 @@ def test_hand_made_values(spark):
         ("east", "contacts", 18, "Число2", "numeric"),
         ("east", "contacts", 19, "Телефон2", "multitext"),
         ("east", "contacts", 20, "Телефон3", "multitext"),
+        ("east", "contacts", 21, "Текст", "text"),
+        ("east", "contacts", 22, "Сумма2", "monetary"),
+        ("east", "contacts", 23, "Дата звонка", "date"),
+        ("east", "contacts", 24, "Число3", "numeric"),
+        ("east", "contacts", 25, "Сумма3", "monetary"),
     ]
     catalogue = spark.createDataFrame(
         [(fid, b, e, n, t, None, fid) for b, e, fid, n, t in cat_rows],
@@ -97,9 +107,24 @@ def test_hand_made_values(spark):
     assert cells[18] == "12.7"
     assert cells[19] == ""
     assert cells[20] == "123"
+    assert cells[21] == "12.5"
+    assert cells[22] == "0.123456789012"
+    assert cells[23] == "2024-04-01"
+    assert cells[24] == "7.25"
+    assert cells[25] == "1500"
     assert 99 not in cells
 
 
+def test_contacts_that_differ_only_by_owner_stay_apart(spark):
+    # Made-up contacts: the first two differ by owner, the last two are equal.
+    rows = spark.createDataFrame(
+        [("east", 1, "A", 5), ("east", 1, "A", 6), ("east", 2, "B", 5), ("east", 2, "B", 5)],
+        "branch string, id bigint, name string, responsible_user_id bigint",
+    ).withColumn("custom_fields_values", F.expr(f"CAST(array() AS {CUSTOM})"))
+    fields = spark.createDataFrame([("east", 10, "Email", "TEXT")], "branch string, field_id bigint, field_name string, field_type string")
+    assert cf.with_cell_map(cf.distinct_records(rows), fields, "field_name").count() == 3
+
+
 def _last_fields(spark, data_dir, entity):
     """(branch, name) -> field id of the last catalogue field of that name."""
     best = {}
