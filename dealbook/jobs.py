@@ -595,11 +595,9 @@ def lead_upsert_merge(spark: SparkSession, data_dir: str, batches: int = 4) -> D
     """Replay the landed lead rows in landed_at order as `batches` upserts
     into a new current-lead table; one row per lead, its latest version."""
     leads = _t(spark, data_dir, "leads")
-    times = sorted(r[0] for r in leads.select("landed_at").distinct().collect())
-    size = max(1, -(-len(times) // batches))
     path = new_run_dir(spark, "current-leads") + "/table"
-    for start in range(0, len(times), size):
-        lead_merge.merge_batch(spark, path, leads.filter(F.col("landed_at").isin(times[start : start + size])))
+    for batch in lead_merge.landing_batches(leads, batches):
+        lead_merge.merge_batch(spark, path, batch)
     return lead_merge.read_current(spark, path).select(
         "branch", "id", "updated_at", "landed_at", "page", "responsible_user_id", "pipeline_id", "status_id", "price", "closed_at"
     )

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from dealbook.functions.dates import cell_is_day, day_prefix_filter, iso_date_prefix, to_day
 from dealbook.functions.numbers import DECIMAL_TEXT, MONEY, number_or_zero
 from dealbook.operators import exports as X
+from dealbook.session import stored
 
 # Default report day of the daily jobs.
 DEFAULT_DAY = datetime.date(2024, 3, 29)
@@ -163,7 +164,7 @@ def _paid_on_day_filter(df: DataFrame, day: datetime.date) -> Column:
 
 def cohort_rows(rows: DataFrame, mgr: DataFrame, day) -> DataFrame:
     """Rows a roster manager created on `day` in one of the two segments.
-    `mgr` is the output of `roster_users(roster)`."""
+    `mgr` is the output of `roster_users`."""
     day = to_day(day)
     created = rows.filter(
         day_prefix_filter(F.col("created_at"), day) & F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS)
@@ -194,9 +195,7 @@ def payment_rows(rows: DataFrame, day) -> DataFrame:
 
 def daily_cohort(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
     cohort = cohort_rows(rows, roster_users(roster), day)
-    # At most two rows per roster manager, so the sizes are small by construction.
-    sizes = F.broadcast(cohort_sizes(cohort))
-    return cohort.join(sizes, ["responsible_user", "segment"]).select(
+    return cohort.join(cohort_sizes(cohort), ["responsible_user", "segment"]).select(
         "id", "responsible_user", "segment", F.col("leads_count").cast("long")
     )
 
@@ -207,33 +206,40 @@ def daily_payments(rows: DataFrame, day) -> DataFrame:
     )
 
 
-# Payers per salt bucket of one (day, manager, segment) group: a group with
-# more payers is split into ceil(payers / PAYERS_PER_SALT) buckets.
-PAYERS_PER_SALT = 2000
+# Rows of either side of a group that one task pairs, on average.
+PAIR_BLOCK = 2000
 
 
-def pair_with_payers(created: DataFrame, payers: DataFrame, keys: list) -> DataFrame:
-    """Pair every created row with every payer of its group (keys), or keep
-    it alone (payer columns null) when the group has no payer.
+def pair_with_payers(day_rows: DataFrame, keys: list, block: int = PAIR_BLOCK) -> DataFrame:
+    """Pair every `created` row with every `paid` row of its group (keys), or
+    keep it alone (payer columns, named p_*, null) when the group has no payer.
+    `row` numbers the rows; `leads_count` is the group's created rows.
 
-    The pairs of one group can be many (n x p). A group with many payers is
-    salted: its payers are spread over K buckets by hash and its created rows
-    are repeated once per bucket, so the pairs are produced by K tasks. K
-    comes from a per-group payer count (one row per group, broadcast).
+    The pairs of one group can be many. Both sides are cut into blocks of about
+    `block` rows and each block of one side meets each of the other in a group
+    of its own, so no task makes more than about block x block pairs.
     """
-    per_group = payers.groupBy(*keys).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(PAYERS_PER_SALT)).cast("int").alias("_salts")
+    groups = day_rows.groupBy(*keys).agg(
+        F.count_if("created").alias("leads_count"), F.count_if("paid").alias("_payers")
     )
-    salts = F.broadcast(per_group)
-    salted_payers = payers.join(salts, keys).withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in payers.columns]), F.col("_salts")).cast("int")
-    ).drop("_salts")
-    repeated = created.join(salts, keys).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    ).drop("_salts")
-    pairs = repeated.join(salted_payers, keys + ["_salt"]).drop("_salt")
-    alone = created.join(per_group.select(*keys), keys, "left_anti")
-    return pairs.unionByName(alone, allowMissingColumns=True)
+    sized = day_rows.join(groups, keys)
+
+    def blocks(count: str) -> Column:
+        return F.greatest(F.ceil(F.col(count) / F.lit(block)), F.lit(1)).cast("int")
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("row"), blocks(count)).cast("int")
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), blocks(count) - 1))
+
+    created = sized.filter("created").withColumn("_lead_block", own("leads_count")).withColumn("_payer_block", each("_payers"))
+    payers = sized.filter("paid").withColumn("_payer_block", own("_payers")).withColumn("_lead_block", each("leads_count"))
+    meet = keys + ["_lead_block", "_payer_block"]
+    values = [c for c in day_rows.columns if c not in keys]
+    pairs = created.join(payers.select(*meet, *[F.col(c).alias(f"p_{c}") for c in values]), meet, "left")
+    # A block may hold no payer although its group has some.
+    return pairs.filter(F.col("p_row").isNotNull() | (F.col("_payers") == 0)).drop("_lead_block", "_payer_block", "_payers")
 
 
 def _snapshot_columns(pairs: DataFrame) -> DataFrame:
@@ -254,24 +260,9 @@ def _snapshot_columns(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _prefixed(payers: DataFrame, keys: list) -> DataFrame:
-    return payers.select(*keys, *[F.col(c).alias(f"p_{c}") for c in payers.columns if c not in keys])
-
-
 def daily_snapshot(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
-    """Parity snapshot rows of `day`: n x max(p, 1) rows per (manager, segment).
-
-    The pairs are the defined output; `pair_with_payers` spreads a hot
-    group's pairs over several tasks.
-    """
-    day = to_day(day)
-    mgr = roster_users(roster)
-    cohort = cohort_rows(rows, mgr, day)
-    sizes = F.broadcast(cohort_sizes(cohort))
-    created = cohort.join(sizes, ["responsible_user", "segment"]).withColumn("date", F.lit(day))
-    payers = payment_rows(rows, day).join(mgr, "responsible_user", "left_semi")
-    keys = ["responsible_user", "segment"]
-    return _snapshot_columns(pair_with_payers(created, _prefixed(payers, keys), keys))
+    """Parity snapshot rows of `day`: n x max(p, 1) rows per (manager, segment)."""
+    return range_snapshot(rows, roster, day, day)
 
 
 def daily_totals_direct(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
@@ -357,8 +348,7 @@ def daily_snapshot_corrected(rows: DataFrame, roster: DataFrame, day) -> DataFra
     and its group's corrected conversion."""
     day = to_day(day)
     day_rows = _day_rows(rows, roster, day)
-    # Two rows per roster manager at most.
-    groups = F.broadcast(_corrected_groups(day_rows).select("responsible_user", "segment", "leads", "sales"))
+    groups = _corrected_groups(day_rows).select("responsible_user", "segment", "leads", "sales")
     joined = day_rows.join(groups, ["responsible_user", "segment"])
     n = F.col("leads").cast("long")
     return joined.select(
@@ -375,162 +365,83 @@ def daily_snapshot_corrected(rows: DataFrame, roster: DataFrame, day) -> DataFra
     )
 
 
-def range_totals_direct(rows: DataFrame, roster: DataFrame, first, last) -> DataFrame:
-    """Parity totals of every day from `first` to `last` in one pass.
-
-    Each row contributes to the day it was created and to every day it has a
-    payment dated; per (row, day) measures come from the row's own slots, so
-    nothing is re-joined per day.
-    """
+def range_rows(rows: DataFrame, roster: DataFrame, first, last) -> DataFrame:
+    """Manager rows of the two segments, once for each day (`date`) from `first`
+    to `last` on which they were created or have a payment dated: both flags,
+    the row's own measures for that day, its price and attributes."""
     first, last = to_day(first), to_day(last)
     lo, hi = first.isoformat(), (last + datetime.timedelta(days=1)).isoformat()
+    paid_dates = [X.PAID_DATE.format(n) for n in X.slots(rows.columns, False) if X.PAID_DATE.format(n) in rows.columns]
+    # Text comparisons that Parquet can push down; the dates are read below.
+    touched = [(F.col(c) >= lo) & (F.col(c) < hi) for c in ["created_at", *paid_dates]]
+    relevant = rows.filter(reduce(lambda a, b: a | b, touched) & F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS)).join(
+        roster_users(roster), "responsible_user", "left_semi"
+    )
 
-    def in_range(c: Column) -> Column:
-        return (c >= lo) & (c < hi)
+    def slots(planned: bool) -> Column:
+        return F.transform(
+            _slot_cells(rows, planned), lambda s: F.struct(iso_date_prefix(s["date"]).alias("day"), s["amount"].alias("amount"))
+        )
 
-    paid_slots = _slot_cells(rows, planned=False)
-    plan_slots = _slot_cells(rows, planned=True)
-    paid_cols = [X.PAID_DATE.format(n) for n in X.slots(rows.columns, False) if X.PAID_DATE.format(n) in rows.columns]
-    touches = reduce(lambda a, b: a | b, [in_range(F.col(c)) for c in paid_cols], in_range(F.col("created_at")))
-    base = rows.filter(touches & F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS)).select(
+    per_row = relevant.select(
         *_key_columns(),
-        iso_date_prefix(F.col("created_at")).alias("created_day"),
-        paid_slots.alias("paid_slots"),
-        plan_slots.alias("plan_slots"),
+        number_or_zero(F.col("price")).alias("price"),
+        *_attributes(rows),
+        iso_date_prefix(F.col("created_at")).alias("_created"),
+        slots(planned=False).alias("_paid"),
+        slots(planned=True).alias("_planned"),
     )
-    mgr = roster_users(roster)
+    days = F.array_distinct(F.concat(F.array("_created"), F.col("_paid.day")))
+    per_day = per_row.withColumn("date", F.explode(F.filter(days, lambda d: d.between(F.lit(first), F.lit(last)))))
 
-    created = (
-        base.filter((F.col("created_day") >= F.lit(first)) & (F.col("created_day") <= F.lit(last)))
-        .join(mgr, "responsible_user", "left_semi")
-        .groupBy(F.col("created_day").alias("date"), "responsible_user", "segment")
-        .agg(F.count(F.lit(1)).alias("leads_count"))
-    )
+    def today(slots_col: str) -> Column:
+        return F.filter(slots_col, lambda s: s["day"] == F.col("date"))
 
-    slot_day = F.transform("paid_slots", lambda s: iso_date_prefix(s["date"]))
-    pay_days = F.array_distinct(
-        F.filter(slot_day, lambda d: d.isNotNull() & (d >= F.lit(first)) & (d <= F.lit(last)))
-    )
-    zero = F.lit(0).cast(MONEY)
+    def total(slots_col: str) -> Column:
+        return F.aggregate(today(slots_col), F.lit(0).cast(MONEY), lambda acc, s: (acc + s["amount"]).cast(MONEY))
 
-    def day_sum(slots_col: str, d: Column) -> Column:
-        return F.aggregate(
-            F.filter(slots_col, lambda s: iso_date_prefix(s["date"]) == d),
-            zero,
-            lambda acc, s: (acc + s["amount"]).cast(MONEY),
-        )
+    return per_day.select(
+        "*",
+        F.coalesce(F.col("_created") == F.col("date"), F.lit(False)).alias("created"),
+        (F.size(today("_paid")) > 0).alias("paid"),
+        total("_paid").alias("paid_amount"),
+        total("_planned").alias("planned_amount"),
+        F.size(F.filter(today("_paid"), lambda s: s["amount"] != 0)).cast("long").alias("payment_count"),
+    ).drop("_created", "_paid", "_planned")
 
-    per_day = (
-        base.join(mgr, "responsible_user", "left_semi")
-        .select("responsible_user", "segment", "paid_slots", "plan_slots", F.explode(pay_days).alias("date"))
-        .select(
-            "date",
-            "responsible_user",
-            "segment",
-            day_sum("paid_slots", F.col("date")).alias("paid"),
-            day_sum("plan_slots", F.col("date")).alias("planned"),
-            F.size(
-                F.filter(
-                    "paid_slots",
-                    lambda s: (iso_date_prefix(s["date"]) == F.col("date")) & (s["amount"] != 0),
-                )
-            ).alias("cnt"),
-        )
+
+def month_to_date_totals(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
+    """Parity totals of every day of the month up to `day`, in one scan and one
+    aggregation (see `daily_totals_direct`)."""
+    day = to_day(day)
+    groups = (
+        range_rows(rows, roster, day.replace(day=1), day)
         .groupBy("date", "responsible_user", "segment")
         .agg(
-            F.sum("paid").alias("sum_paid"),
-            F.sum("planned").alias("sum_planned"),
-            F.max("cnt").alias("max_count"),
+            F.count_if("created").alias("leads"),
+            F.coalesce(F.max(F.when(F.col("paid"), F.col("payment_count"))), F.lit(0)).alias("sales"),
+            F.sum(F.when(F.col("paid"), F.col("paid_amount"))).alias("paid"),
+            F.sum(F.when(F.col("paid"), F.col("planned_amount"))).alias("planned"),
         )
+        .filter(F.col("leads") > 0)
     )
-    joined = created.join(per_day, ["date", "responsible_user", "segment"], "left")
-    n = F.col("leads_count").cast("long")
-    sales = F.coalesce(F.col("max_count"), F.lit(0)).cast("long")
-    return joined.select(
+    return groups.select(
         "date",
         "responsible_user",
         "segment",
-        n.alias("leads"),
-        sales.alias("sales"),
-        conversion(sales, n).alias("conversion"),
-        (F.coalesce(F.col("sum_paid"), F.lit(0)) * n).cast(MONEY).alias("revenue"),
-        (F.coalesce(F.col("sum_planned"), F.lit(0)) * n).cast(MONEY).alias("planned"),
+        "leads",
+        "sales",
+        conversion(F.col("sales"), F.col("leads")).alias("conversion"),
+        (F.coalesce("paid", F.lit(0)) * F.col("leads")).cast(MONEY).alias("revenue"),
+        (F.coalesce("planned", F.lit(0)) * F.col("leads")).cast(MONEY).alias("planned"),
     )
 
 
-def month_to_date_totals(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
-    day = to_day(day)
-    return range_totals_direct(rows, roster, day.replace(day=1), day)
-
-
 def range_snapshot(rows: DataFrame, roster: DataFrame, first, last) -> DataFrame:
-    """Parity snapshot rows of every day from `first` to `last`, in one pass.
-
-    Equal, day by day, to `daily_snapshot`: cohort rows are keyed by their
-    creation day, payer rows by each day they have a payment dated, and the
-    two sides join on (day, manager, segment).
-    """
-    first, last = to_day(first), to_day(last)
-    lo, hi = first.isoformat(), (last + datetime.timedelta(days=1)).isoformat()
-
-    def in_range(c: Column) -> Column:
-        return (c >= lo) & (c < hi)
-
-    mgr = roster_users(roster)
-    paid_cols = [X.PAID_DATE.format(n) for n in X.slots(rows.columns, False) if X.PAID_DATE.format(n) in rows.columns]
-    seg = F.col(X.SEGMENT_COLUMN).isin(*X.SEGMENTS)
-
-    created_day = iso_date_prefix(F.col("created_at"))
-    cohort = (
-        rows.filter(in_range(F.col("created_at")) & seg)
-        .join(mgr, "responsible_user", "left_semi")
-        .select(
-            created_day.alias("date"),
-            *_key_columns(),
-            number_or_zero(F.col("price")).alias("price"),
-            *_attributes(rows),
-        )
-        .filter((F.col("date") >= F.lit(first)) & (F.col("date") <= F.lit(last)))
-    )
-    sizes = cohort.groupBy("date", "responsible_user", "segment").agg(F.count(F.lit(1)).alias("leads_count"))
-    created = cohort.join(sizes, ["date", "responsible_user", "segment"])
-
-    touches = reduce(lambda a, b: a | b, [in_range(F.col(c)) for c in paid_cols], F.lit(False))
-    paid_slots = _slot_cells(rows, planned=False)
-    plan_slots = _slot_cells(rows, planned=True)
-    slot_day = F.transform(paid_slots, lambda s: iso_date_prefix(s["date"]))
-    pay_days = F.array_distinct(
-        F.filter(slot_day, lambda d: d.isNotNull() & (d >= F.lit(first)) & (d <= F.lit(last)))
-    )
-    zero = F.lit(0).cast(MONEY)
-
-    def day_sum(slots_col: str) -> Column:
-        return F.aggregate(
-            F.filter(slots_col, lambda s: iso_date_prefix(s["date"]) == F.col("date")),
-            zero,
-            lambda acc, s: (acc + s["amount"]).cast(MONEY),
-        )
+    """Parity snapshot rows of every day from `first` to `last`.
 
-    payers = (
-        rows.filter(touches & seg)
-        .join(mgr, "responsible_user", "left_semi")
-        .select(
-            *_key_columns(),
-            number_or_zero(F.col("price")).alias("price"),
-            *_attributes(rows),
-            paid_slots.alias("paid_slots"),
-            plan_slots.alias("plan_slots"),
-            F.explode(pay_days).alias("date"),
-        )
-        .select(
-            "*",
-            day_sum("paid_slots").alias("paid_amount"),
-            day_sum("plan_slots").alias("planned_amount"),
-            F.size(
-                F.filter("paid_slots", lambda s: (iso_date_prefix(s["date"]) == F.col("date")) & (s["amount"] != 0))
-            ).cast("long").alias("payment_count"),
-        )
-        .drop("paid_slots", "plan_slots")
-    )
-    keys = ["date", "responsible_user", "segment"]
-    return _snapshot_columns(pair_with_payers(created, _prefixed(payers, keys), keys))
\ No newline at end of file
+    The exports are scanned once: both sides of the pairs come from the stored
+    rows of those days."""
+    day_rows = range_rows(rows, roster, first, last).withColumn("row", F.monotonically_increasing_id())
+    kept = stored(rows.sparkSession, day_rows, "snapshot-rows")
+    return _snapshot_columns(pair_with_payers(kept, ["date", "responsible_user", "segment"]))

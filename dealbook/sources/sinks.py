@@ -1,9 +1,6 @@
 """Writers: table replacement, quarantine tables and the delimited export."""
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BOM = "﻿"
@@ -31,18 +28,18 @@ def _quoted(c: str) -> F.Column:
 def export_csv(df: DataFrame, path: str) -> None:
     """Write df as ';'-separated text with every cell quoted (a blank cell is
     ""), UTF-8 with a byte-order mark and a header line at the start of every
-    part file, so each part is a complete export file.
-
-    Lines are built in the JVM; only the per-part header is added in Python.
-    """
+    part file, so each part is a complete export file."""
     header = BOM + ";".join('"' + c.replace('"', '""') + '"' for c in df.columns)
-    lines = df.select(F.concat_ws(";", *[_quoted(c) for c in df.columns]).alias("value"))
-
-    def with_header(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield pd.DataFrame({"value": [header]})
-        yield from batches
-
-    lines.mapInPandas(with_header, "value string").write.mode("overwrite").text(path)
+    lines = df.select(
+        F.concat_ws(";", *[_quoted(c) for c in df.columns]).alias("line"),
+        # The lower 33 bits count the rows of a task, which writes one file.
+        (F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0).alias("first"),
+    )
+    with_header = F.when(F.col("first"), F.array(F.lit(header), F.col("line"))).otherwise(F.array("line"))
+    if df.isEmpty():
+        df.sparkSession.createDataFrame([(header,)], "value string").write.mode("overwrite").text(path)
+    else:
+        lines.select(F.explode(with_header).alias("value")).write.mode("overwrite").text(path)
 
 
 def load_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -66,19 +63,17 @@ def load_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The managers' report list: ';'-separated, one header line, columns by
-    position (user, clinic, chat_id, monthly_plan). `line_no` is the line's
-    position in the file, assigned at read so that "first" and "last" line
-    rules do not depend on later shuffles."""
-    lines = spark.read.text(path).select(F.monotonically_increasing_id().alias("_pos"), "value")
-    # Ids grow with file order. The roster is a short list of managers, so
-    # numbering it in one ordered window is cheap.
-    ranked = lines.select(F.row_number().over(Window.orderBy("_pos")).alias("line_no"), "value")
-    cells = ranked.filter(F.col("line_no") > 1).select("line_no", F.split(F.col("value"), ";").alias("c"))
+    """The managers' report list: a ';'-separated file with one header line and
+    columns by position (user, clinic, chat_id, monthly_plan); cells may be
+    quoted. `line_no` follows the order of the lines, for rules such as "the
+    last line counts"."""
+    cells = spark.read.csv(
+        path, "user string, clinic string, chat_id string, monthly_plan string", sep=";", header=True, quote='"', escape='"', multiLine=True
+    )
     return cells.select(
-        F.col("line_no").cast("long").alias("line_no"),
-        F.col("c")[0].alias("user"),
-        F.col("c")[1].alias("clinic"),
-        F.trim(F.col("c")[2]).try_cast("bigint").alias("chat_id"),
-        F.trim(F.col("c")[3]).try_cast("double").alias("monthly_plan"),
+        (F.monotonically_increasing_id() + 2).alias("line_no"),
+        "user",
+        "clinic",
+        F.trim("chat_id").try_cast("bigint").alias("chat_id"),
+        F.trim("monthly_plan").try_cast("double").alias("monthly_plan"),
     )

@@ -30,13 +30,13 @@ STATE_FIELDS = [
 ]
 
 
-def read_landed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Streaming read of landed lead files (Parquet, declared schema)."""
-    return (
-        spark.readStream.schema(SCHEMAS["leads"])
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
+def read_landed(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of landed lead files (Parquet, declared schema); a batch
+    takes all new files unless their number is limited."""
+    reader = spark.readStream.schema(SCHEMAS["leads"])
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def latest_versions(stream: DataFrame, fields=STATE_FIELDS) -> DataFrame:
@@ -155,7 +155,7 @@ def revenue_from_deltas(spark: SparkSession, deltas: str) -> DataFrame:
 
 
 def stream_current_state(
-    spark: SparkSession, landing_dir: str, checkpoint_dir: str, change_log: str, max_files_per_trigger: int = 1
+    spark: SparkSession, landing_dir: str, checkpoint_dir: str, change_log: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the stream over what has landed, then return each lead's current
     version and status."""
@@ -170,7 +170,7 @@ def stream_paid_revenue(
     checkpoint_dir: str,
     change_log: str,
     deltas: str,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the stream over what has landed, then return paid revenue per
     branch, payment day and owner, with earlier versions' payments retracted."""

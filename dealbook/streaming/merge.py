@@ -7,17 +7,26 @@ those bucket partitions. Re-running a batch changes nothing; the result does
 not depend on how rows are split into batches or on their order.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pyspark.sql import Window
-
 from dealbook.operators.current import VERSION_COLUMNS, latest_versions
 from dealbook.session import checkpointed, table_exists
 
 BUCKETS = 64
 
 
+def landing_batches(leads: DataFrame, batches: int) -> list:
+    """The rows cut into up to `batches` ranges of landed_at of similar size,
+    earliest first."""
+    shares = [n / batches for n in range(1, batches)]
+    cuts = leads.agg(F.percentile_approx("landed_at", shares).alias("at")).first()["at"] if shares else None
+    number = F.lit(0)
+    for cut in sorted(set(cuts or [])):
+        number = number + F.coalesce(F.col("landed_at") > F.lit(cut), F.lit(False)).cast("int")
+    return [leads.filter(number == n) for n in range(len(set(cuts or [])) + 1)]
+
+
 def bucket_of(branch: F.Column, lead_id: F.Column, buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(branch, lead_id), F.lit(buckets)).cast("int")
 

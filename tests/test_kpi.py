@@ -1,6 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from dealbook import expected_sql, jobs
+from dealbook.operators import kpi
 from tests.compare import assert_same_rows
 
 KPI_QUERIES = [
@@ -23,23 +25,17 @@ def test_snapshots_match_expected_sql(spark, sf001, name):
     assert_same_rows(df, sf001, expected_sql.text(name))
 
 
-def test_salted_pairs_equal_plain_left_join(spark, monkeypatch):
-    from dealbook.operators import kpi
-
-    monkeypatch.setattr(kpi, "PAYERS_PER_SALT", 2)
-    # Made-up groups: a hot group with many payers, a group without payers,
-    # and payers whose group has no created rows.
-    created = spark.createDataFrame(
-        [("a", "p", i) for i in range(5)] + [("b", "p", 10), ("b", "p", 11)], "responsible_user string, segment string, id bigint"
-    )
-    payers = spark.createDataFrame(
-        [("a", "p", 100 + j, float(j)) for j in range(7)] + [("a", "p", 100, 0.0), ("c", "p", 200, 1.0)],
-        "responsible_user string, segment string, p_id bigint, p_paid double",
+def test_paired_blocks_equal_plain_left_join(spark):
+    # Made-up groups: many created rows and few payers, the reverse, one
+    # without payers, and one without created rows. One row is both.
+    sides = {"a": (40, 2), "b": (3, 30), "c": (4, 0), "d": (0, 5)}
+    rows = [(m, k < n, k >= n) for m, (n, p) in sides.items() for k in range(n + p)] + [("a", True, True)]
+    day_rows = spark.createDataFrame(
+        [(m, i, c, p) for i, (m, c, p) in enumerate(rows)], "manager string, row bigint, created boolean, paid boolean"
     )
-    keys = ["responsible_user", "segment"]
-    got = kpi.pair_with_payers(created, payers, keys)
-    want = created.join(payers, keys, "left")
-    cols = sorted(want.columns)
-    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
-    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
-    assert got.count() == 5 * 8 + 2
+    got = kpi.pair_with_payers(day_rows, ["manager"], block=2)
+    payers = day_rows.filter("paid").select("manager", F.col("row").alias("p_row"))
+    want = day_rows.filter("created").join(payers, "manager", "left").select("manager", "row", "p_row")
+    assert sorted(got.select("manager", "row", "p_row").collect(), key=str) == sorted(want.collect(), key=str)
+    sizes = {r["manager"]: r["leads_count"] for r in got.select("manager", "leads_count").distinct().collect()}
+    assert sizes == {"a": 41, "b": 3, "c": 4}

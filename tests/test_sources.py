@@ -43,14 +43,25 @@ def test_lead_pages_unnest_and_fail_fast(spark):
 def test_roster_csv_keeps_line_order(spark):
     folder = new_run_dir(spark, "roster-test")
     # Made-up roster lines: a clinic with two chat ids and a manager listed twice.
-    _write(f"{folder}/users.csv", "user;clinic;chat_id;monthly_plan\nAnna;C1;1;10\nBoris;C1;2;0\nAnna;C1;1;20\n")
+    _write(f"{folder}/users.csv", "user;clinic;chat_id;monthly_plan\nAnna;C1;1;10\nBoris;C1;2;0\n\"Anna\";\"C1\";1;20\n\"Vera; jr\";C2;x;\n")
     roster = sinks.read_roster_csv(spark, f"{folder}/users.csv")
     rows = [tuple(r) for r in roster.orderBy("line_no").collect()]
-    assert rows == [(2, "Anna", "C1", 1, 10.0), (3, "Boris", "C1", 2, 0.0), (4, "Anna", "C1", 1, 20.0)]
+    assert rows == [(2, "Anna", "C1", 1, 10.0), (3, "Boris", "C1", 2, 0.0), (4, "Anna", "C1", 1, 20.0), (5, "Vera; jr", "C2", None, None)]
     from dealbook.operators.report import resolve_roster
 
     resolved = {(r["clinic"], r["user"]): (r["chat_id"], r["monthly_plan"]) for r in resolve_roster(roster).collect()}
-    assert resolved == {("C1", "Anna"): (1, 20.0), ("C1", "Boris"): (1, 0.0)}
+    assert resolved == {("C1", "Anna"): (1, 20.0), ("C1", "Boris"): (1, 0.0), ("C2", "Vera; jr"): (None, None)}
+
+
+def test_csv_export_keeps_quotes_breaks_and_empty_tables(spark):
+    folder = new_run_dir(spark, "csv-text-test")
+    # Made-up cells with the export's own marks.
+    rows = spark.createDataFrame([("a;b", 'say "x"'), ("two\nlines", None)] * 5, "id string, `na;me` string").repartition(3)
+    for name, df in {"some": rows, "none": rows.limit(0)}.items():
+        sinks.export_csv(df, f"{folder}/{name}")
+        back = sinks.load_csv(spark, f"{folder}/{name}")
+        assert back.columns == df.columns
+        assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
 def test_typed_load_from_csv(spark, sf001):

@@ -43,8 +43,8 @@ def test_stream_keeps_latest_version_and_survives_restart(spark):
         _frame(spark, batch).coalesce(1).write.mode("overwrite").parquet(f"{landing}/landing={i:04d}")
         if i == 1:
             # Stop after two landings, then restart from the same checkpoint.
-            lead_stream.stream_current_state(spark, landing, run + "/checkpoint", run + "/changes")
-    out = lead_stream.stream_current_state(spark, landing, run + "/checkpoint", run + "/changes")
+            lead_stream.stream_current_state(spark, landing, run + "/checkpoint", run + "/changes", max_files_per_trigger=1)
+    out = lead_stream.stream_current_state(spark, landing, run + "/checkpoint", run + "/changes", max_files_per_trigger=1)
     got = {(r["branch"], r["id"]): r["status_id"] for r in out.collect()}
     assert got == _expected(spark) == {("east", 1): 12, ("east", 2): 22, ("west", 1): 31}
     assert out.count() == 3
