@@ -1,6 +1,5 @@
 import datetime
 
-from pyspark.sql import functions as F
 
 from dealbook.operators.current import latest_versions
 from dealbook.session import new_run_dir
