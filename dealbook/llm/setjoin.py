@@ -8,6 +8,7 @@ are connected are not compared again, so a group of n near copies takes far
 fewer than n * n comparisons.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,15 +22,20 @@ from dealbook.session import checkpointed
 
 WIDTH = 3
 SIMILARITY = 0.9
-# Two sets of similarity 0.9 share none of 20 bands of 4 minima with probability
-# (1 - 0.9^4)^20, about 5 in 10^10; more similar sets, less still.
-BANDS = 20
+# Minima in a band, and how likely two sets that are just similar enough may
+# share no band; more similar sets miss each other less still.
 ROWS = 4
+MISSED = 1e-9
 LEAF = 16
 BLOCK_SHINGLES = 600_000
 
 _PLACES = (np.arange(8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)) * np.uint64(0xA0761D6478BD642F)
-_MINIMA = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def bands_for(similarity: float) -> int:
+    """How many bands sets of this similarity need: 20 at 0.9, 40 at 0.8."""
+    differ = 1 - similarity**ROWS
+    return math.ceil(math.log(MISSED) / math.log(differ)) if differ > MISSED else 1
 
 
 def shingle_hashes(block: Block, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
@@ -41,7 +47,7 @@ def shingle_hashes(block: Block, width: int = WIDTH) -> tuple[np.ndarray, np.nda
     count = np.diff(first)
     joined = np.zeros(len(each), np.uint64)
     for k in range(width):
-        joined[: len(each) - k] += mix(each[k:] + _PLACES[k])
+        joined[: max(0, len(each) - k)] += mix(each[k:] + _PLACES[k])
     valid = np.ones(len(each), bool)
     for k in range(1, width):
         valid[first[1:][count >= k] - k] = False
@@ -54,23 +60,24 @@ def shingle_hashes(block: Block, width: int = WIDTH) -> tuple[np.ndarray, np.nda
     return mix(joined[valid]), kept[first]
 
 
-def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _summaries(batches: Iterator[pa.RecordBatch], width: int, n_bands: int) -> Iterator[pa.RecordBatch]:
     """doc_id, size of the shingle set, two hashes of the whole set, and bands."""
+    factors = mix(np.arange(1, n_bands * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
         for block in text_blocks(batch.column("text")):
-            hashes, starts = shingle_hashes(block)
+            hashes, starts = shingle_hashes(block, width)
             rows = block.last - block.first
             size, one, two = np.zeros(rows, np.int64), np.zeros(rows, np.uint64), np.zeros(rows, np.uint64)
             for i in range(rows):
                 own = np.unique(hashes[starts[i] : starts[i + 1]])
                 size[i], one[i], two[i] = len(own), own.sum(), np.bitwise_xor.reduce(own * (own >> np.uint64(7)), initial=np.uint64(0))
             full = np.flatnonzero(size)
-            bands = np.zeros((len(full), BANDS), np.uint64)
-            for k, factor in enumerate(_MINIMA if len(full) else ()):
+            bands = np.zeros((len(full), n_bands), np.uint64)
+            for k, factor in enumerate(factors if len(full) else ()):
                 least = np.minimum.reduceat(hashes * factor, starts[:-1][full])
                 bands[:, k // ROWS] = mix(bands[:, k // ROWS] + least + np.uint64(k))
             ends = np.zeros(rows + 1, np.int32)
-            ends[1:] = np.cumsum((size > 0) * BANDS)
+            ends[1:] = np.cumsum((size > 0) * n_bands)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").slice(block.first, rows),
@@ -171,12 +178,12 @@ def links(tree: SignatureTree, other: SignatureTree, percent: int) -> list[tuple
     return found
 
 
-def _link_shard(percent: int, table: pa.Table) -> pa.Table:
+def _link_shard(percent: int, width: int, table: pa.Table) -> pa.Table:
     """Pairs of doc_ids that connect the similar documents of each task of the
     shard: one part of a candidate group with itself, or with another part."""
     sets: list[np.ndarray] = []
     for block in text_blocks(table.column("text")):
-        hashes, starts = shingle_hashes(block)
+        hashes, starts = shingle_hashes(block, width)
         sets += [np.unique(hashes[starts[i] : starts[i + 1]]) for i in range(block.last - block.first)]
     ids, group, low, high, part = (table.column(c).to_numpy() for c in ("doc_id", "candidate", "low", "high", "part"))
     found: list[tuple[int, int]] = []
@@ -195,12 +202,12 @@ def _link_shard(percent: int, table: pa.Table) -> pa.Table:
     return pa.table({"a": both[:, 0], "b": both[:, 1]})
 
 
-def join_similar(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def join_similar(docs: DataFrame, similarity: float = SIMILARITY, width: int = WIDTH) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of docs.
 
     docs: columns doc_id and text; others are ignored. n_shingles is the size of
-    the row's set of three-word shingles (a text of one or two words has one
-    shingle, one without words or null none). Rows are linked when their sets'
+    the row's set of shingles of `width` words, 8 at most (a text of fewer words
+    has one shingle, one without words or null none). Rows are linked when their sets'
     similarity (intersection by union) is at least `similarity`; component_id is
     the smallest doc_id that links lead to, the row's own included. Rows with an
     empty set, or without doc_id, are linked with nothing. Rows that share a
@@ -211,15 +218,18 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     than BLOCK_SHINGLES is cut into parts, and each two parts meet in a task.
     """
     spark = docs.sparkSession
-    percent = round(100 * similarity)
+    percent, n_bands = round(100 * similarity), bands_for(similarity)
 
     def link_shard(table: pa.Table) -> pa.Table:
-        return _link_shard(percent, table)
+        return _link_shard(percent, width, table)
+
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _summaries(batches, width, n_bands)
 
     summary = checkpointed(
         spark,
         docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _summaries, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+            summaries, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
         ),
     )
     sets = (
@@ -264,10 +274,10 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     )
 
 
-def keep_one_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def keep_one_each(docs: DataFrame, similarity: float = SIMILARITY, width: int = WIDTH) -> DataFrame:
     """docs with one document of each linked group, that of the smallest doc_id.
     Of rows that share a doc_id the first by text stays; rows without one all stay."""
-    gone = join_similar(docs, similarity).filter("doc_id <> component_id").select("doc_id").distinct()
+    gone = join_similar(docs, similarity, width).filter("doc_id <> component_id").select("doc_id").distinct()
     rest = docs.join(gone, "doc_id", "left_anti")
     first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     return rest.withColumn("_row", first).filter("_row = 1 or doc_id is null").select(*docs.columns)

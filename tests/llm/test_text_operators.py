@@ -7,10 +7,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dealbook.llm import chat, licenses, packing, pieces, quality, repeats, setjoin, suffixes, topk, toxicity, urls
+from dealbook.llm.blocks import text_blocks
 
 DOCS = "doc_id long, text string, source string, score string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -154,6 +157,19 @@ def test_similar_documents_join(spark, rows):
     assert sorted(r.doc_id for r in kept) == sorted(i for i in sets if group[i] == i)
 
 
+def test_pipeline_drops_copies_that_share_most_five_word_shingles(spark):
+    # Made-up words: one change in 50 gives 41 of 51 five-word shingles (0.80), and 45 of 51 three-word ones (0.88).
+    own = [f"w{n}" for n in range(50)]
+    near = own[:25] + ["other"] + own[26:]
+    far = own[:15] + ["other"] + own[16:35] + ["another"] + own[36:]
+    df = docs(spark, [(1, " ".join(own), "a", ""), (2, " ".join(near), "a", ""), (3, " ".join(far), "a", ""), (4, "one two", "a", "")])
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, df, "").collect()) == [1, 3, 4]
+    assert sorted(r.doc_id for r in setjoin.keep_one_each(df).collect()) == [1, 2, 3, 4]
+    assert [setjoin.bands_for(s) for s in (0.8, 0.9, 1)] == [40, 20, 1]
+    few = next(text_blocks(pa.array(["one two"])))
+    assert len(setjoin.shingle_hashes(few, 5)[0]) == 1
+
+
 @pytest.mark.parametrize("held_bytes", [0, 10**6])
 def test_suffixes_sort_like_plain_strings(held_bytes):
     rng = np.random.default_rng(3)
