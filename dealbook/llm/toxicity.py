@@ -3,6 +3,8 @@
 Only whole documents are labelled. Each sentence gets a probability of its own,
 and a document is toxic when at least one of its sentences is (noisy-or). Fitting
 that to the documents' labels teaches the model which sentences are to blame.
+Sentences without known words say nothing either way, so length alone makes no
+document toxic.
 """
 
 from dataclasses import dataclass
@@ -30,8 +32,8 @@ _CLOSES = np.isin(np.arange(256), list(b".!?\n"))
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sorted hashes of the known words and stems, their weights, and every
-    sentence's bias."""
+    """Sorted hashes of the known words and stems, their weights, and the bias of
+    every sentence that has some."""
 
     terms: np.ndarray
     weights: np.ndarray
@@ -92,32 +94,28 @@ def fit(texts: list[str], toxic: list[int], steps: int = 400) -> ToxicityModel:
     known = seen[chosen]
 
     # Where those terms stand: sentence, term and document, each sentence's terms once.
-    entries, counts, before = [], [], 0
+    entries, before = [], 0
     for block in text_blocks(column):
         said = _sentences(block)
         at = np.minimum(np.searchsorted(known, said.terms), len(known) - 1)
         use = known[at] == said.terms
         entries.append(np.stack([said.of[use] + before, at[use], said.text_of(said.of[use]) + block.first]))
-        counts.append(np.diff(said.first))
         before += len(said.ends)
     entry = np.unique(np.concatenate(entries, axis=1), axis=1)
-    count = np.concatenate(counts)
     row_of, row = np.unique(entry[0], return_inverse=True)
     feature = entry[1]
     owner = np.zeros(len(row_of), int)
     owner[row] = entry[2]
-    plain = count - np.bincount(owner, minlength=len(label))
 
     theta = np.append(np.zeros(len(chosen)), -6.0)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         p = 1 / (1 + np.exp(-(theta[-1] + np.bincount(row, theta[feature], len(row_of)))))
-        base = 1 / (1 + np.exp(-theta[-1]))
-        clean = np.exp(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-9)), len(label)) + plain * np.log1p(-base))
+        clean = np.exp(np.bincount(owner, np.log1p(-np.minimum(p, 1 - 1e-9)), len(label)))
         # Log loss by each sentence's logit: p for a clean document, -p * clean / (1 - clean) for a toxic one.
         pull = np.where(label > 0, -clean / np.maximum(1 - clean, 1e-9), 1.0) / len(label)
         by_row = p * pull[owner]
-        slope = np.append(np.bincount(feature, by_row[row], len(chosen)), by_row.sum() + (base * plain * pull).sum())
+        slope = np.append(np.bincount(feature, by_row[row], len(chosen)), by_row.sum())
         slope[:-1] += 1e-5 * theta[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         theta = theta - 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-9)
@@ -144,7 +142,7 @@ def judge(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     docs: column text; rows, repeats and other columns stay. score is the
     probability from 0 to 1 that some sentence is toxic (0 for an empty or null
-    text); offending lists the sentences that are more likely toxic than not.
+    text), counting only what known words add to a sentence's bias; offending lists the sentences that are more likely toxic than not.
     """
 
     @F.arrow_udf("struct<score: double, offending: array<string>>")
@@ -161,8 +159,8 @@ def judge(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             logit = model.bias + np.bincount(which, model.weights[term], len(hit))
             chance = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
             text, rows = said.text_of(hit), block.last - block.first
-            others = np.diff(said.first) - np.bincount(text, minlength=rows)
-            clean = np.bincount(text, np.log1p(-np.minimum(chance, 1 - 1e-12)), rows) + others * plain
+            # The bias alone is no evidence: over thousands of sentences it would add up.
+            clean = np.bincount(text, np.minimum(np.log1p(-np.minimum(chance, 1 - 1e-12)) - plain, 0), rows)
             scores[block.first : block.last] = -np.expm1(clean)
             for s, t in zip(hit[chance > 0.5], text[chance > 0.5]):
                 begin = max(said.ends[s - 1] if s else 0, block.starts[t])

@@ -138,6 +138,17 @@ def test_toxicity_learns_from_documents_and_finds_the_sentence(spark):
     assert toxicity.keep_harmless(df, labels.limit(0)).columns == df.columns
 
 
+def test_length_alone_makes_no_text_toxic(spark):
+    # Made-up insults among made-up words.
+    texts = [(n, "alpha beta gamma. " * 4 + ("you vilebrute there. " if n % 3 == 0 else ""), "a", "") for n in range(60)]
+    labels = spark.createDataFrame([(n, int(n % 3 == 0)) for n in range(60)], "doc_id long, toxic int")
+    df = docs(spark, texts + [(100, "Unheard words here. " * 200_000, "a", ""), (101, "alpha beta gamma. " * 200_000, "a", "")])
+    for known, toxic in ((labels, 20), (labels.limit(0), 0)):
+        got = toxicity.judge(df, toxicity.fit_on_sample(df, known)).select("doc_id", "score").collect()
+        assert all(r.score == 0 for r in got if r.doc_id == 100 or not toxic)
+        assert sum(r.score >= 0.5 for r in got) == toxic and all(r.score < 0.5 for r in got if r.doc_id == 101)
+
+
 def test_similar_documents_join(spark, rows):
     def shingles(text):
         words = WORDS.findall("".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
