@@ -13,6 +13,10 @@ BOILERPLATE = (
     "lorem ipsum", "log in to continue", "privacy policy", "read more", "share this", "sign up",
     "skip to content", "subscribe to", "terms of use",
 )
+# Page furniture is a short line with such a phrase, or a longer one that has
+# at least this share of its characters in them. Prose may mention one.
+SHORT_LINE = 80
+BOILERPLATE_SHARE = 0.2
 
 MIN_WORDS = 50
 MOST_REPEATED = 0.5
@@ -71,13 +75,16 @@ def _let(value: Column, body) -> Column:
 
 def line_fails(line: Column) -> Column:
     """True for a line of navigation, symbols, shouting or boilerplate, and for a
-    long line without any punctuation. Blank lines pass."""
+    long line without any punctuation. Blank lines pass, and so do long lines
+    that only mention a phrase of boilerplate."""
     size = F.length(line)
+    phrases = "(?i)" + "|".join(BOILERPLATE)
+    furniture = size - F.length(F.regexp_replace(line, phrases, ""))
     symbols = size - F.length(F.regexp_replace(line, SYMBOLS, ""))
     return (
         (symbols * 20 > size)
         | line.rlike(r"^[^\p{Ll}]*\p{Lu}[^\p{Ll}]*!!")
-        | line.rlike("(?i)" + "|".join(BOILERPLATE))
+        | (line.rlike(phrases) & ((size <= SHORT_LINE) | (furniture >= BOILERPLATE_SHARE * size)))
         | ((size > 200) & ~line.rlike(r"\p{P}"))
     )
 

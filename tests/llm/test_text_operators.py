@@ -68,6 +68,13 @@ def test_quality_drops_failing_lines_and_keeps_clean_text(spark):
     assert [(r.doc_id, r.text) for r in kept.collect()] == [(1, clean)]
 
 
+def test_quality_keeps_long_lines_that_mention_a_phrase(spark):
+    prose = " ".join(f"Plain{n} words{n} make{n} a{n} sentence{n}." for n in range(60)) + " You can read more in our privacy policy."
+    menu = "Home, read more, sign up, log in to continue, privacy policy, terms of use, share this, cookie policy, contact."
+    kept = quality.keep_clean(docs(spark, [(1, prose, "a", ""), (2, f"{prose}\n{menu}\nClick here for the news.", "a", "")]))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, prose), (2, prose)]
+
+
 def test_url_rules_and_hosts(spark):
     pages = [(1, "https://A.b.com/en/x?q", None), (2, "http://b.com", None), (3, None, None), (4, "x.com/en/", None)]
     pages += [(n, f"http://bad.org/{n}", True) for n in range(10, 60)] + [(n, f"http://good.net/{n}", False) for n in range(60, 160)]
