@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealbook.functions.dates import business_date
-from dealbook.operators import attach, audits, current, enrich, flatten, lookups
+from dealbook.operators import attach, audits, current, enrich, exports, flatten, lookups
 from dealbook.operators import custom_fields as cf
 from dealbook.operators import history as _history
 from dealbook.operators import kpi, lead_kpi, ledger, report, schema
@@ -480,10 +480,35 @@ def history_backfill(
 # ---- loads, exports, quarantines -----------------------------------------------
 
 
-def branch_table_load(spark: SparkSession, data_dir: str, branch: str = "east") -> DataFrame:
-    """A branch export loaded as a typed table (written to a new folder)."""
-    path = new_run_dir(spark, "branch-table") + f"/{branch}"
-    return load_plan.branch_table_load(spark, f"export_{branch}", read_export(spark, data_dir, branch), path)
+def _each_branch(write, branch: str | None) -> DataFrame:
+    """What write(branch) returns for the one branch, or for every branch stacked
+    by column name, letter case aside, with a branch column. Where they differ in a
+    column's type, the stack has text (double for whole numbers with fractions)."""
+    if branch:
+        return write(branch)
+    tables = {b: write(b) for b in BRANCHES}
+    types = {}
+    for table in tables.values():
+        for name, kind in table.dtypes:
+            types.setdefault(name.lower(), set()).add(kind)
+    settled = {n: "double" if kinds == {"bigint", "double"} else "string" for n, kinds in types.items() if len(kinds) > 1}
+
+    def settle(table: DataFrame) -> DataFrame:
+        cells = [(c, F.col(f"`{c}`")) for c in table.columns]
+        return table.select(*[x.cast(settled[c.lower()]).alias(c) if c.lower() in settled else x for c, x in cells])
+
+    return exports.stack({b: settle(table) for b, table in tables.items()})
+
+
+def branch_table_load(spark: SparkSession, data_dir: str, branch: str | None = None) -> DataFrame:
+    """Each branch's export, or that of one, loaded as a typed table of its own
+    (written to a new folder)."""
+    folder = new_run_dir(spark, "branch-table")
+
+    def load(branch: str) -> DataFrame:
+        return load_plan.branch_table_load(spark, f"export_{branch}", read_export(spark, data_dir, branch), f"{folder}/{branch}")
+
+    return _each_branch(load, branch)
 
 
 def combined_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,11 +517,16 @@ def combined_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_plan.combined_table_refresh(spark, _export_tables(spark, data_dir), path)
 
 
-def wide_csv_export(spark: SparkSession, data_dir: str, branch: str = "east") -> DataFrame:
-    """A branch's wide table written as the delimited export, read back."""
-    path = new_run_dir(spark, "csv-export") + f"/{branch}"
-    sinks.export_csv(read_export(spark, data_dir, branch), path)
-    return sinks.load_csv(spark, path)
+def wide_csv_export(spark: SparkSession, data_dir: str, branch: str | None = None) -> DataFrame:
+    """Each branch's wide table, or that of one, written as a delimited export of
+    its own, read back."""
+    folder = new_run_dir(spark, "csv-export")
+
+    def export(branch: str) -> DataFrame:
+        sinks.export_csv(read_export(spark, data_dir, branch), f"{folder}/{branch}")
+        return sinks.load_csv(spark, f"{folder}/{branch}")
+
+    return _each_branch(export, branch)
 
 
 def lead_reference_check(spark: SparkSession, data_dir: str, cutoff: int = current.DEFAULT_CUTOFF) -> DataFrame:

@@ -39,6 +39,18 @@ def test_export_round_trip_on_branch_table(spark, sf001):
     assert back.exceptAll(norm).count() == 0 and norm.exceptAll(back).count() == 0
 
 
+def test_exports_and_loads_cover_both_branches(spark, sf001):
+    rows = {b: spark.read.parquet(os.path.join(sf001, f"export_{b}.parquet")).count() for b in jobs.BRANCHES}
+    for job in (jobs.wide_csv_export, jobs.branch_table_load):
+        both = job(spark, sf001)
+        assert {r["branch"]: r["count"] for r in both.groupBy("branch").count().collect()} == rows
+        one = job(spark, sf001, branch="west")
+        west = both.filter("branch = 'west'").select(*[F.col(f"`{c}`").cast("string") for c in one.columns])
+        kinds = dict(both.dtypes)
+        same = one.select(*[F.col(f"`{c}`").cast(kinds.get(c, "string")).cast("string") for c in one.columns])
+        assert west.exceptAll(same).count() == 0 and same.exceptAll(west).count() == 0
+
+
 def test_reference_check_splits_flagged_and_passed(spark, sf001):
     flags = jobs.lead_reference_flags(spark, sf001)
     quarantined = jobs.lead_reference_check(spark, sf001)
