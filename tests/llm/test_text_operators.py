@@ -93,6 +93,17 @@ def test_licenses_are_found_inside_texts(spark, rows):
     assert {(r.doc_id, r.license) for r in found} == {(100, "BSD-3-Clause"), (101, "MIT")}
 
 
+def test_licenses_are_told_apart_and_short_notices_found(spark):
+    own = [(name, text) for name, texts in licenses.NOTICES.items() for text in texts]
+    more = [("BSD-3-Clause", "Before. " + licenses.NOTICES["BSD-3-Clause"][0] + ". THIS SOFTWARE IS PROVIDED BY THE"), (None, "All rights were reserved."), (None, None)]
+    more += [("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."), ("LicenseRef-All-Rights-Reserved", "(c) Someone, ALL RIGHTS\nreserved")]
+    rows = [(n, text, "a", "") for n, (_, text) in enumerate(own + more)]
+    found = licenses.scan_licenses(docs(spark, rows)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(n, name) for n, (name, _) in enumerate(own + more) if name]
+    short = licenses.scan_licenses(docs(spark, [(1, "so it is: free for all, always", "a", "")]), {"own": ["Free for all"]}).collect()
+    assert [(r.doc_id, r.license, r.containment, r.word) for r in short] == [(1, "own", 1.0, 3)]
+
+
 def test_packing_covers_texts_without_conflicts(spark, rows):
     packed = packing.pack(docs(spark, [(i, t, f"s{(i or 0) % 5}", c) for i, t, _, c in rows]), capacity=700, shard_pieces=30).collect()
     by_sequence = {}
