@@ -6,7 +6,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealbook.llm import licenses, packing, pieces, quality, repeats, setjoin, topk, toxicity, urls
+from dealbook.llm import languages, licenses, packing, pieces, quality, repeats, setjoin, topk, toxicity, urls, whitening
 from dealbook.sources.tables import read_table
 
 URL_RULES = [
@@ -18,9 +18,13 @@ URL_RULES = [
 ]
 
 
+def _fold(doc_id: Column, folds: int) -> Column:
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % folds
+
+
 def held_out(doc_id: Column) -> Column:
     """A fixed fifth of the documents, whose labels are never learned from."""
-    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0
+    return _fold(doc_id, 5) == 0
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +85,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document also stands in an earlier one, and a digest of
     the rest."""
     return repeats.find_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened components of every vector, taken in steps of 1/64."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=16, scale=64, offset=1_000_000)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that saw two thirds of the documents."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    unseen = _fold(F.col("doc_id"), 3) == 1
+    model = languages.fit(docs.filter(~unseen))
+    return languages.identify(docs, model).select("doc_id", unseen.alias("held_out"), "lang_pred", "score")
