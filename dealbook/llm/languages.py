@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dealbook.llm.blocks import BLOCK_BYTES, text_blocks
+from dealbook.session import stored
 
 # Families of closely related languages, by ISO 639-1 code. Any other language
 # is a family of its own.
@@ -43,9 +44,9 @@ UNKNOWN = "und"
 
 
 def _letters() -> np.ndarray:
-    """Bytes as they count: A-Z as a-z, other ASCII than letters as spaces."""
+    """Bytes of lower-cased text as they count: ASCII other than a-z as spaces."""
     codes = np.full(256, 32, np.uint8)
-    codes[97:123] = codes[65:91] = np.arange(97, 123)
+    codes[97:123] = np.arange(97, 123)
     codes[128:] = np.arange(128, 256)
     return codes
 
@@ -161,7 +162,9 @@ def fit(texts: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     )
     place = F.row_number().over(Window.partitionBy("lang").orderBy("digest"))
     chosen = known.select("lang", "digest").distinct().withColumn("place", place).filter(F.col("place") <= sample)
-    rows = known.join(chosen.drop("place"), ["lang", "digest"]).groupBy("lang", "digest").agg(F.any_value("text").alias("text"))
+    # Once stored, its size is known, and the join need not move the texts.
+    chosen = stored(texts.sparkSession, chosen.drop("place"), "sampled-texts")
+    rows = known.join(chosen, ["lang", "digest"]).groupBy("lang", "digest").agg(F.lower(F.any_value("text")).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,7 +207,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    judged = docs.select(*[F.col(f"`{c}`") for c in kept], known.alias("_known"), predicted("text").alias("_found"))
+    judged = docs.select(*[F.col(f"`{c}`") for c in kept], known.alias("_known"), predicted(F.lower("text")).alias("_found"))
     return judged.select(
         *[F.col(f"`{c}`") for c in kept],
         F.when(F.col("_known"), F.col("_found.lang_pred")).otherwise(UNKNOWN).alias("lang_pred"),
