@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealbook.session import stored
+
 CAPACITY = 8192
 SHARD_PIECES = 4096
 
@@ -45,14 +47,16 @@ def best_fit(lengths: list[int], sources: list[int], clusters: list[int], capaci
     return chosen
 
 
-def pack(docs: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+def pack(docs: DataFrame, clusters: DataFrame | None = None, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
     """One row per piece: doc_id, start, length, sequence, position.
 
-    docs: columns doc_id, text and source; others are ignored. Lengths are in
+    docs: columns doc_id, text and source; others are ignored. clusters, if given, names
+    the cluster of near copies (a whole number) of each doc_id. Lengths are in
     characters. A text longer than `capacity` is cut into pieces of that length
     and a rest; an empty or null text has no piece, and each repeated row is a
-    piece of its own. Rows with the same text form a group of copies, which
-    never share a sequence; a null source counts as a source. start is the
+    piece of its own. Rows of one cluster never share a sequence, nor do rows of
+    one source (null counts as one). Rows with the same text are a cluster
+    where clusters names none. start is the
     piece's first character in its text (from 0), position its first in the
     sequence. Whole pieces fill a sequence alone.
 
@@ -71,6 +75,9 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PI
         ).alias("start"),
         size.alias("size"),
     ).withColumn("length", F.least(F.lit(capacity), F.col("size") - F.col("start")))
+    if clusters is not None:
+        named = clusters.groupBy("doc_id").agg(F.min("cluster").alias("named"))
+        rows = rows.join(named, "doc_id", "left").withColumn("cluster", F.coalesce("named", "cluster")).drop("named")
     whole = F.col("length") == capacity
     full = rows.filter(whole).select(
         "doc_id", F.col("start").cast("long"), F.col("length").cast("long"),
@@ -78,7 +85,7 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PI
     )
     rest = rows.filter(~whole)
     shards = max(1, -(-docs.count() // shard_pieces))
-    dealt = rest.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(shards)).cast("long"))
+    dealt = rest.withColumn("shard", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)).cast("long"))
 
     def pack_shard(pieces: pd.DataFrame) -> pd.DataFrame:
         # Long pieces first; ids break ties, so a repeated task packs alike.
@@ -97,10 +104,12 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PI
 
 def packed_texts(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The packed sequences themselves: sequence, doc_ids, starts, lengths and
-    text, the pieces' text in order without separator. docs as for pack(), with
-    one row per doc_id."""
-    pieces = pack(docs, capacity)
-    own = pieces.join(docs.select("doc_id", "text"), "doc_id").withColumn(
+    text, the pieces' text in order without separator. docs as for pack(); each
+    row counts by itself, also where rows share a doc_id or have none."""
+    keyed = docs.select(F.monotonically_increasing_id().alias("key"), "doc_id", "text", "source")
+    keyed = stored(docs.sparkSession, keyed, "keyed-documents")
+    pieces = pack(keyed.select(F.col("key").alias("doc_id"), "text", "source"), capacity=capacity)
+    own = pieces.withColumnRenamed("doc_id", "key").join(keyed.drop("source"), "key").withColumn(
         "piece", F.expr("substring(text, cast(start as int) + 1, cast(length as int))")
     )
     ordered = F.array_sort(F.collect_list(F.struct("position", "doc_id", "start", "length", "piece")))

@@ -1,22 +1,33 @@
 """Line-first cleaning: lines are judged one by one, failing lines are removed,
 and a document that loses too much of its text is rejected."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
-# Phrases of page furniture, matched in any letter case.
+# Phrases of page furniture, matched in any letter case. Prose may mention one, so
+# a line goes only if this share of its characters is in such phrases.
 BOILERPLATE = (
-    "accept cookies", "all rights reserved", "click here", "cookie policy", "enable javascript",
-    "lorem ipsum", "log in to continue", "privacy policy", "read more", "share this", "sign up",
-    "skip to content", "subscribe to", "terms of use",
+    "accept all cookies", "accept cookies", "all rights reserved", "click here", "cookie policy",
+    "enable javascript", "log in to continue", "lorem ipsum", "privacy policy", "read more", "share this",
+    "sign up for our newsletter", "sign up", "skip to content", "subscribe to our newsletter", "subscribe to",
+    "terms of use",
 )
-# Page furniture is a short line with such a phrase, or a longer one that has
-# at least this share of its characters in them. Prose may mention one.
+BOILERPLATE_SHARE = 0.5
+# These address a page's visitor: a short line that opens with one goes as a whole.
+CALLS = ("accept all cookies", "accept cookies", "click here", "enable javascript", "log in to continue", "skip to content")
 SHORT_LINE = 80
-BOILERPLATE_SHARE = 0.2
+# Entries of a site's menu. One alone may be a heading; side by side they are a menu.
+MENU = (
+    "about", "about us", "account", "archive", "blog", "careers", "cart", "categories", "contact", "contact us",
+    "faq", "help", "home", "jobs", "log in", "login", "menu", "my account", "news", "next", "previous", "products",
+    "register", "search", "services", "shop", "sign in", "site map", "sitemap", "support",
+)
 
 MIN_WORDS = 50
 MOST_REPEATED = 0.5
@@ -32,8 +43,8 @@ def repeated_words(words: Column, width: int = 3) -> Column:
 
     Each window becomes one number, its hash above its position, so that one
     sort of plain numbers puts equal windows side by side. The position takes no
-    more bits than the text needs; the hash has the rest (54 bits in a text of
-    1,000 words).
+    more bits than the text needs; the hash has the rest. Where hashes agree the
+    words themselves are compared, so that a very long text has no false repeats.
     """
     full = F.lit(width).cast("long")
 
@@ -45,12 +56,17 @@ def repeated_words(words: Column, width: int = 3) -> Column:
             .bitwiseOR(i.cast("long")),
         )
 
-    def repeated(sorted_windows: Column, low: Column) -> Column:
-        same = lambda a, b: F.coalesce(a.bitwiseOR(low) == b.bitwiseOR(low), F.lit(False))
-        return F.filter(
-            sorted_windows,
-            lambda x, i: same(x, F.get(sorted_windows, i - 1)) | same(x, F.get(sorted_windows, i + 1)),
-        )
+    def repeated(words: Column, sorted_windows: Column, low: Column) -> Column:
+        def same(a: Column, b: Column) -> Column:
+            place = lambda window, k: (window.bitwiseAND(low) + k).cast("int")
+            equal = a.bitwiseOR(low) == b.bitwiseOR(low)
+            for k in range(width):
+                equal &= F.get(words, place(a, k)) == F.get(words, place(b, k))
+            return F.coalesce(equal, F.lit(False))
+
+        # Another window of the same hash may stand between two equal ones.
+        near = lambda x, i: [same(x, F.get(sorted_windows, i + step)) for step in (-1, 1, -2, 2)]
+        return F.filter(sorted_windows, lambda x, i: reduce(or_, near(x, i)))
 
     def covered(places: Column) -> Column:
         """Words in windows that start at these places, overlaps counted once."""
@@ -58,7 +74,7 @@ def repeated_words(words: Column, width: int = 3) -> Column:
         return F.aggregate(own, F.lit(0).cast("long"), lambda total, x: total + x)
 
     def count(words: Column, low: Column) -> Column:
-        found = _let(F.sort_array(windows(words, low)), lambda w: repeated(w, low))
+        found = _let(F.sort_array(windows(words, low)), lambda w: repeated(words, w, low))
         return _let(F.sort_array(F.transform(found, lambda x: x.bitwiseAND(low))), covered)
 
     def count_any(words: Column) -> Column:
@@ -73,22 +89,47 @@ def _let(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def _any_of(phrases: tuple[str, ...]) -> str:
+    return "(?:" + "|".join(phrases) + ")"
+
+
+def _is_menu_entry(line: Column) -> Column:
+    return F.coalesce(line.rlike(rf"(?i)^\W*{_any_of(MENU)}\W*$"), F.lit(False))
+
+
 def line_fails(line: Column) -> Column:
     """True for a line of navigation, symbols, shouting or boilerplate, and for a
-    long line without any punctuation. Blank lines pass, and so do long lines
-    that only mention a phrase of boilerplate."""
+    long line without any punctuation. Blank lines pass.
+
+    Symbols count where three or more stand together behind a word, at least
+    thrice in the line: amounts, shares, Markdown and code pass. A row of short
+    parts between bars or arrows is navigation, unless it opens with a bar as the
+    rows of tables do. Prose that mentions a phrase of boilerplate passes.
+    """
     size = F.length(line)
-    phrases = "(?i)" + "|".join(BOILERPLATE)
-    furniture = size - F.length(F.regexp_replace(line, phrases, ""))
-    symbols = size - F.length(F.regexp_replace(line, SYMBOLS, ""))
+    covered = lambda pattern: size - F.length(F.regexp_replace(line, pattern, ""))
+    runs = r"(?<=[\p{L}\p{N}.,;:!?])[#*$%&|<>]{3,}(?=\s|$)"
+    bars = r"\s[|>»•·]+(?=\s|$)"
     return (
-        (symbols * 20 > size)
-        | line.rlike(r"^[^\p{Ll}]*\p{Lu}[^\p{Ll}]*!!")
-        | (line.rlike(phrases) & ((size <= SHORT_LINE) | (furniture >= BOILERPLATE_SHARE * size)))
+        (line.rlike(f"(?:{runs}.*?){{3}}") & (covered(runs) * 20 > size))
+        | (line.rlike(rf"^\s*[^|\s].*?(?:{bars}.*?){{3}}") & (covered(bars) * 12 > size))
+        | line.rlike(rf"(?i)^\W*{_any_of(MENU)}(?:\s*[|>»•·,/]+\s*{_any_of(MENU)})+\W*$")
+        | line.rlike(r"(?:\p{Lu}+\p{P}*!!\s*){3}")
+        | (line.rlike(rf"(?i)^\W*{_any_of(CALLS)}\b") & (size <= SHORT_LINE))
+        | (line.rlike("(?i)" + _any_of(BOILERPLATE)) & (covered("(?i)" + _any_of(BOILERPLATE)) >= BOILERPLATE_SHARE * size))
         | ((size > 200) & ~line.rlike(r"\p{P}"))
     )
 
 
+def clean_lines(lines: Column) -> Column:
+    """The lines that pass, without entries of a menu that stand side by side."""
+
+    def beside_another(i: Column) -> Column:
+        return _is_menu_entry(F.get(lines, i - 1)) | _is_menu_entry(F.get(lines, i + 1))
+
+    return F.filter(lines, lambda line, i: ~line_fails(line) & ~(_is_menu_entry(line) & beside_another(i)))
+
+
 def judge_documents(docs: DataFrame, least_kept: float = LEAST_KEPT) -> DataFrame:
     """docs with the columns below added; rows, repeats and other columns stay.
 
@@ -102,7 +143,7 @@ def judge_documents(docs: DataFrame, least_kept: float = LEAST_KEPT) -> DataFram
     own = F.coalesce("text", F.lit(""))
     has_word = lambda line: line.rlike(r"[^\x20\x09-\x0D]")
     split = docs.withColumn("_words", words_of(own)).withColumn("_lines", F.split(own, "\n", -1))
-    split = split.withColumn("_good", F.filter("_lines", lambda line: ~line_fails(line))).withColumn(
+    split = split.withColumn("_good", clean_lines(F.col("_lines"))).withColumn(
         "_said", F.filter("_lines", has_word)
     )
     counted = split.withColumns(
@@ -122,10 +163,11 @@ def judge_documents(docs: DataFrame, least_kept: float = LEAST_KEPT) -> DataFram
 
 
 def keep_clean(docs: DataFrame) -> DataFrame:
-    """The documents that are kept, without their failing lines; n_chars follows."""
-    judged = judge_documents(docs)
+    """The documents that are kept, without their failing lines; n_chars follows.
+    Other columns stay as they are, whatever their names."""
+    judged = judge_documents(docs.select(F.struct("*").alias("doc"), "text"))
     new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
-    row = F.struct(*[(new[c] if c in new else F.col(c)).alias(c) for c in docs.columns])
+    row = F.struct(*[(new[c] if c in new else F.col("doc").getField(c)).alias(c) for c in docs.columns])
     # As a list of one row or none: a plain filter would be moved below the
     # judgement, which then runs twice.
     return judged.select(F.inline(F.when(F.col("kept"), F.array(row))))

@@ -40,8 +40,10 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document stands in the training sequences."""
-    return packing.pack(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document stands in the training sequences, near
+    copies in different ones."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack(docs, setjoin.join_similar(docs).select("doc_id", F.col("component_id").alias("cluster")))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document also stands in an earlier one, and a digest of
     the rest."""
-    return repeats.find_repeats(read_table(spark, data_dir, "documents")).drop("kept")
+    return repeats.find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("kept", "row")
 
 
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from dealbook.llm.blocks import SliceHasher, slice_hashes, text_blocks
 from dealbook.llm.suffixes import equal_windows
@@ -26,8 +27,10 @@ from dealbook.session import checkpointed
 
 LENGTH = 50
 ANCHOR = 16
-# Bytes of text for each shard of anchors.
+# Bytes of text for each shard. Anchors alone take little room, so they are compared
+# in fewer shards.
 SHARD_BYTES = 8_000_000
+ANCHOR_SHARD_BYTES = 16 * SHARD_BYTES
 NO_ID = np.iinfo(np.int64).max
 
 
@@ -79,17 +82,16 @@ class PackWindows:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     for batch in batches:
-        ids = batch.column("doc_id")
         for block in text_blocks(batch.column("text")):
             number += 1
+            size = block.last - block.first
+            ids, rows = (
+                pa.ListArray.from_arrays(pa.array([0, size], pa.int32()), batch.column(c).slice(block.first, size))
+                for c in ("doc_id", "row")
+            )
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([number]),
-                    pa.array([ids.slice(block.first, block.last - block.first)], pa.list_(pa.int64())),
-                    pa.array([block.starts], pa.list_(pa.int64())),
-                    pa.array([_squeeze(block.data)], pa.binary()),
-                ],
-                ["pack", "ids", "starts", "data"],
+                [pa.array([number]), ids, rows, pa.array([block.starts], pa.list_(pa.int64())), pa.array([_squeeze(block.data)], pa.binary())],
+                ["pack", "ids", "rows", "starts", "data"],
             )
 
 
@@ -100,11 +102,12 @@ def _unpack(batch: pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray, np
     return ids, starts, _open(batch.column("data")[row].as_py(), int(starts[-1]), np.uint8)
 
 
-def _by_shard(anchors: np.ndarray, shards: int) -> list[np.ndarray]:
-    """The numbers of the anchors of each shard, in a fixed order."""
-    shard = (anchors >> np.uint64(24)) % np.uint64(shards)
+def _by_shard(anchors: np.ndarray, shards: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The shards that have some of the anchors, and which, in a fixed order."""
+    shard = ((anchors >> np.uint64(24)) % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
-    return np.split(order, np.searchsorted(shard[order], np.arange(1, shards, dtype=np.uint64)))
+    filled, begin = np.unique(shard[order], return_index=True)
+    return filled, np.split(order, begin[1:]) if len(filled) else []
 
 
 def _narrowed(anchors: np.ndarray) -> bytes:
@@ -181,9 +184,10 @@ def _earliest(table: pa.Table) -> pa.Table:
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept of every row.
+    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept of every row, and
+    `row`, which holds its other columns as they are.
 
-    docs: columns doc_id and text; others are ignored. Texts are UTF-8 bytes, a
+    docs: columns doc_id and text, and any others. Texts are UTF-8 bytes, a
     null counts as empty. A byte goes if it lies in a string of LENGTH bytes that
     also starts in a row with a smaller doc_id; all is judged on the texts as
     given. A null doc_id counts as the largest. n_spans counts the removed runs,
@@ -191,23 +195,24 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     from kept, while n_removed and kept_sha256 are of the plain bytes.
     """
     spark = docs.sparkSession
-    packs = checkpointed(
-        spark,
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-            _pack, "pack long, ids array<long>, starts array<long>, data binary"
-        ),
+    others = [c for c in docs.columns if c.lower() != "text"]
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"))
+    row_type = rows.schema["row"].dataType
+    packed = (
+        StructType().add("pack", "long").add("ids", ArrayType(LongType())).add("rows", ArrayType(row_type)).add("starts", ArrayType(LongType())).add("data", "binary")
     )
+    packs = checkpointed(spark, rows.mapInArrow(_pack, packed))
     total = packs.agg(F.sum(F.element_at("starts", -1))).first()[0] or 0
-    shards = max(1, -(-total // SHARD_BYTES))
+    shards, anchor_shards = max(1, -(-total // SHARD_BYTES)), max(1, -(-total // ANCHOR_SHARD_BYTES))
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 _, starts, data = _unpack(batch, row)
                 distinct = np.unique(PackWindows(data, starts).anchor)
-                parts = [_narrowed(distinct[x]) for x in _by_shard(distinct, shards)]
+                filled, parts = _by_shard(distinct, anchor_shards)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(shards, batch.column("pack")[row].as_py())), pa.array(np.arange(shards)), pa.array(parts, pa.binary())],
+                    [pa.array(np.full(len(filled), batch.column("pack")[row].as_py())), pa.array(filled), pa.array([_narrowed(distinct[x]) for x in parts], pa.binary())],
                     ["pack", "shard", "anchors"],
                 )
 
@@ -225,7 +230,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                 np.minimum.at(first, anchor, low)
                 np.maximum.at(last, anchor, high)
                 repeated = first < last
-                shard_of = _by_shard(distinct, shards)
+                shard_of = dict(zip(*_by_shard(distinct, anchor_shards)))
                 for found in batch.column("shared")[row].as_py() or []:
                     of = shard_of[found["shard"]]
                     repeated[of] |= np.unpackbits(np.frombuffer(found["bits"], np.uint8), count=len(of)).astype(bool)
@@ -233,7 +238,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                 chosen = np.flatnonzero(repeated[anchor])
                 # In the order of the text, so that neighbours are alike and shrink well.
                 chosen = chosen[np.argsort(own.example[chosen])]
-                for part in _by_shard(own.anchor[chosen], shards):
+                filled, parts = _by_shard(own.anchor[chosen], shards)
+                for part in parts:
                     number = chosen[part]
                     begin = own.first[own.example[number]]
                     size = own.last[own.example[number]] + LENGTH - begin
@@ -243,7 +249,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                     for column, values in zip(columns[2:], (low, high, np.arange(len(low)))):
                         column.append(_squeeze(values[number]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(shards, batch.column("pack")[row].as_py())), pa.array(np.arange(shards)), *(pa.array(x, pa.binary()) for x in columns)],
+                    [pa.array(np.full(len(filled), batch.column("pack")[row].as_py())), pa.array(filled), *(pa.array(x, pa.binary()) for x in columns)],
                     ["pack", "shard", "data", "sizes", "low", "high", "number"],
                 )
 
@@ -263,7 +269,8 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                 segment, run = segment[late], run[late]
                 edge = np.bincount(own.first[segment] + run[:, 1], minlength=len(data) + 1)
                 edge -= np.bincount(own.first[segment] + run[:, 2] + LENGTH, minlength=len(data) + 1)
-                yield _kept(batch.column("ids")[row].values, data, starts, np.cumsum(edge[:-1]) > 0)
+                kept = _kept(batch.column("ids")[row].values, data, starts, np.cumsum(edge[:-1]) > 0)
+                yield kept.append_column("row", batch.column("rows")[row].values)
 
     first = packs.mapInArrow(anchors, "pack long, shard long, anchors binary").groupBy("shard")
     shared = first.applyInArrow(_shared_anchors, "pack long, shard long, bits binary")
@@ -272,11 +279,11 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     repeated = packs.join(shared, "pack", "left").mapInArrow(
         segments, "pack long, shard long, data binary, sizes binary, low binary, high binary, number binary"
     )
-    found = repeated.filter("length(sizes) > 0").groupBy("shard").applyInArrow(_earliest, "pack long, size long, runs binary")
+    found = repeated.groupBy("shard").applyInArrow(_earliest, "pack long, size long, runs binary")
     found = found.filter("size > 0").groupBy("pack").agg(F.collect_list(F.struct("size", "runs")).alias("found"))
-    return packs.join(found, "pack", "left").mapInArrow(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
-    )
+    result = StructType().add("doc_id", "long").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
+    result = result.add("kept_sha256", "string").add("kept", "string").add("row", row_type)
+    return packs.join(found, "pack", "left").mapInArrow(remove, result)
 
 
 def _kept(ids: pa.Array, data: np.ndarray, starts: np.ndarray, removed: np.ndarray) -> pa.RecordBatch:
@@ -305,9 +312,8 @@ def _kept(ids: pa.Array, data: np.ndarray, starts: np.ndarray, removed: np.ndarr
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """docs with what find_repeats keeps of each text; n_chars follows. Documents
-    of which nothing remains go, and so do rows without doc_id, which no result
-    could be told apart by. Of rows that share a doc_id, each text is judged."""
-    kept = find_repeats(docs).filter("kept <> '' and doc_id is not null")
-    texts = kept.select("doc_id", F.col("kept").alias("text"), F.length("kept").cast("long").alias("n_chars"))
-    rest = docs.select(*[c for c in docs.columns if c not in ("text", "n_chars")]).dropDuplicates(["doc_id"])
-    return texts.join(rest, "doc_id").select(*docs.columns)
+    of which nothing remains go. Each row is judged by itself, also where rows
+    share a doc_id or have none."""
+    new = {"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}
+    columns = [(new[c] if c in new else F.col("row").getField(c)).alias(c) for c in docs.columns]
+    return find_repeats(docs).filter("kept <> ''").select(*columns)

@@ -13,12 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealbook.llm.blocks import Block, mix, slice_hashes, text_blocks, words
 from dealbook.llm.components import components
-from dealbook.session import checkpointed
+from dealbook.session import checkpointed, stored
 
 WIDTH = 3
 SIMILARITY = 0.9
@@ -275,9 +275,12 @@ def join_similar(docs: DataFrame, similarity: float = SIMILARITY, width: int = W
 
 
 def keep_one_each(docs: DataFrame, similarity: float = SIMILARITY, width: int = WIDTH) -> DataFrame:
-    """docs with one document of each linked group, that of the smallest doc_id.
-    Of rows that share a doc_id the first by text stays; rows without one all stay."""
-    gone = join_similar(docs, similarity, width).filter("doc_id <> component_id").select("doc_id").distinct()
-    rest = docs.join(gone, "doc_id", "left_anti")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return rest.withColumn("_row", first).filter("_row = 1 or doc_id is null").select(*docs.columns)
+    """docs with one row of each linked group: that of the smallest doc_id, or any
+    if none has one. Each row is judged by itself, also where rows share a doc_id
+    or have none; rows without words all stay."""
+    keyed = stored(docs.sparkSession, docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    groups = join_similar(keyed.select(F.col("key").alias("doc_id"), "row.text"), similarity, width)
+    named = keyed.select("key", "row.doc_id").join(groups.select(F.col("doc_id").alias("key"), "component_id"), "key")
+    # The smallest of each group, row by row: null ids come last.
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("first"))
+    return keyed.join(first.select("first.key"), "key", "left_semi").select("row.*")

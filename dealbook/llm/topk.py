@@ -11,24 +11,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dealbook.llm.vectors import BLOCK_COMPONENTS, as_matrix, quantised
+
 SCALE = 256
 SEGMENTS = 16
-BLOCK_VECTORS = 16384
 BLOCK_QUERIES = 8192
 STOPS = (0.5, 0.75, 1.0)
 
 
-def quantised(vector: Column) -> Column:
-    """floor(SCALE * x) of each component; null if any is null, NaN or infinite."""
-    usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE)))
-
-
 class ImpactIndex:
     """Postings of one block of vectors, in segments of falling value."""
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
+        vectors = vectors.astype(float)
         size, dims = vectors.shape
         self.largest = np.abs(vectors).max(0)
         order = np.argsort(-vectors, axis=0, kind="stable")
@@ -49,13 +45,11 @@ class ImpactIndex:
         position = np.arange(len(most))
         order = np.lexsort((np.where(weight > 0, position, -position), -most))
         done = np.cumsum(self.length[order])
-        # One sum holds both a vector's score so far and, in steps of `mark`, how many
-        # of its postings were added.
-        mark = 2.0 ** np.ceil(np.log2(2 * (np.abs(query) * self.largest).sum() + 2))
-        if mark * dims > 2**53:
-            rows = np.setdiff1d(np.arange(size), skip)
-            return rows, self.vectors[rows] @ query
-        added, taken, begin = np.zeros(size), np.zeros(dims, int), 0
+        impact = query.astype(float)
+        # Bounds are floating-point sums; this is more than they can be off by.
+        slack = 4 * dims * np.finfo(float).eps * (np.abs(impact) * self.largest).sum()
+        total, left = np.zeros(size), np.full(size, dims, np.int32)
+        taken, begin = np.zeros(dims, int), 0
         for stop in STOPS:
             end = int(np.searchsorted(done, stop * done[-1])) + 1
             # The segments due now lie side by side in each dimension, from the end
@@ -65,10 +59,10 @@ class ImpactIndex:
             for d in np.flatnonzero(due).tolist():
                 first = taken[d] if query[d] > 0 else len(self.cuts) - 1 - taken[d] - due[d]
                 part = slice(self.cuts[first], self.cuts[first + due[d]])
-                added[self.ids[d, part]] += self.values[d, part] * query[d] + mark
+                rows = self.ids[d, part]
+                total[rows] += self.values[d, part] * impact[d]
+                left[rows] -= 1
             taken += due
-            count = np.rint(added / mark)
-            total, left = added - count * mark, dims - count
             # What is left of a vector can add no more than the next segment's largest impact each time.
             bound = total + left * (most[order[end]] if end < len(order) else 0)
             bound[skip] = -np.inf
@@ -78,7 +72,7 @@ class ImpactIndex:
                 floor = -np.inf
             else:
                 floor = np.partition(exact, len(exact) - k)[len(exact) - k]
-            possible = np.flatnonzero((bound >= floor) & (bound > -np.inf))
+            possible = np.flatnonzero((bound >= floor - slack) & (bound > -np.inf))
             if len(possible) <= max(4 * k, size // 32):
                 break
         return possible, self.vectors[possible] @ query
@@ -93,8 +87,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     vectors: columns vec_id and embedding; others are ignored. Queries are the
     rows where is_query holds; candidates are all rows but those of the query's
-    vec_id. The score is the inner product of the quantised vectors, ties go to
-    the smaller vec_id, and a query with fewer candidates gets all. Vectors that
+    vec_id. The score is the inner product of the quantised vectors, exact where it
+    fits in a long; ties go to the smaller vec_id, and a query with fewer
+    candidates gets all. Vectors that
     are null or hold a null or non-finite component take no part, nor do rows
     without vec_id; shorter vectors count as filled up with 0. Of rows that
     repeat a vec_id with the same vector one counts.
@@ -103,12 +98,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     block's k best go on. The work is queries times vectors, as exactness asks.
     """
     usable = (
-        vectors.select(F.col("vec_id").cast("long"), quantised(F.col("embedding")).alias("v"), F.coalesce(is_query, F.lit(False)).alias("q"))
+        vectors.select(F.col("vec_id").cast("long"), quantised(F.col("embedding"), SCALE).alias("v"), F.coalesce(is_query, F.lit(False)).alias("q"))
         .filter("vec_id is not null and v is not null")
         .distinct()
     )
-    size = usable.agg(F.count("*"), F.count_if("q")).first()
-    cuts, query_cuts = max(1, -(-size[0] // BLOCK_VECTORS)), max(1, -(-size[1] // BLOCK_QUERIES))
+    size = usable.agg(F.count("*"), F.count_if("q"), F.max(F.size("v"))).first()
+    dims = size[2] or 1
+    cuts, query_cuts = max(1, -(-size[0] * dims // BLOCK_COMPONENTS)), max(1, -(-size[1] // BLOCK_QUERIES))
     place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     as_vector = usable.select("vec_id", "v", F.lit(False).alias("q"), place(cuts).alias("block"), every(query_cuts).alias("query_block"))
@@ -116,17 +112,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     def search(table: pa.Table) -> pa.Table:
         ids, asks = table.column("vec_id").to_numpy(), table.column("q").to_numpy()
-        rows = table.column("v").combine_chunks()
-        lengths = np.diff(rows.offsets.to_numpy())
-        dense = np.zeros((len(ids), max(1, lengths.max(initial=0))))
-        dense[np.repeat(np.arange(len(ids)), lengths), np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)] = rows.flatten().to_numpy()
+        dense = as_matrix(table.column("v"))
         own, found = ids[~asks], []
         if len(own):
             index = ImpactIndex(dense[~asks])
             for query_id, query in zip(ids[asks], dense[asks]):
                 at, scores = index.search(query, k, np.flatnonzero(own == query_id))
                 best = _best(own[at], scores, k)
-                found.append((np.full(len(best), query_id), own[at][best], scores[best].astype(np.int64)))
+                found.append((np.full(len(best), query_id), own[at][best], scores[best]))
         columns = [np.concatenate(x) for x in zip(*found)] if found else [np.empty(0, np.int64)] * 3
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 

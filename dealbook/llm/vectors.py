@@ -21,6 +21,6 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
     lengths = np.diff(vectors.offsets.to_numpy())
-    rows = np.zeros((len(vectors), lengths.max(initial=0)), np.int64)
+    rows = np.zeros((len(vectors), max(1, lengths.max(initial=0))), np.int64)
     rows[np.arange(rows.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
     return rows
