@@ -142,12 +142,18 @@ def _current_leads(spark, data_dir):
 
 def _records(spark, data_dir):
     """Records whose custom values are read: current leads, distinct contacts
-    and companies."""
+    and companies. Contacts and companies that differ in any column are records
+    of their own, which a hash of the whole record keeps apart."""
     keep = ["branch", "id", "custom_fields_values"]
+
+    def distinct(name):
+        table = _t(spark, data_dir, name)
+        return cf.distinct_records(table.select(*keep, F.xxhash64(*table.columns).alias("record")))
+
     return {
         "leads": _current_leads(spark, data_dir).select(*keep),
-        "contacts": cf.distinct_records(_t(spark, data_dir, "contacts").select(*keep)),
-        "companies": cf.distinct_records(_t(spark, data_dir, "companies").select(*keep)),
+        "contacts": distinct("contacts"),
+        "companies": distinct("companies"),
     }
 
 
@@ -447,10 +453,10 @@ def daily_snapshot_append(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DA
     return history_table.append_days(spark, rows, path, day, day)
 
 
-def history_backfill(
+def history_backfill_full(
     spark: SparkSession, data_dir: str, first=datetime.date(2024, 3, 1), last=kpi.DEFAULT_DAY, run_dir: str | None = None
 ) -> DataFrame:
-    """The history rebuilt for every day from `first` to `last` as if the
+    """The whole history, with every column, rebuilt for every day from `first` to `last` as if the
     daily run had happened on each, earlier days numbered first.
 
     Pass the `run_dir` of a stopped backfill to resume it: its history table
@@ -461,8 +467,14 @@ def history_backfill(
         history_table.import_history(read_table(spark, data_dir, "snapshot_history"), path)
     roster = read_table(spark, data_dir, "roster")
     rows = kpi.range_snapshot(_rows(spark, data_dir), roster, first, last)
-    out = history_table.append_days(spark, rows, path, first, last, progress_path=run + "/progress")
-    return out.select(
+    return history_table.append_days(spark, rows, path, first, last, progress_path=run + "/progress")
+
+
+def history_backfill(
+    spark: SparkSession, data_dir: str, first=datetime.date(2024, 3, 1), last=kpi.DEFAULT_DAY, run_dir: str | None = None
+) -> DataFrame:
+    """`history_backfill_full` with the columns the report reads."""
+    return history_backfill_full(spark, data_dir, first, last, run_dir).select(
         "index",
         "date",
         "oplata_summa",

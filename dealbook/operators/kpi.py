@@ -411,11 +411,16 @@ def range_rows(rows: DataFrame, roster: DataFrame, first, last) -> DataFrame:
 
 
 def month_to_date_totals(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
-    """Parity totals of every day of the month up to `day`, in one scan and one
-    aggregation (see `daily_totals_direct`)."""
+    """Parity totals of every day of the month up to `day`."""
     day = to_day(day)
+    return range_totals(rows, roster, day.replace(day=1), day)
+
+
+def range_totals(rows: DataFrame, roster: DataFrame, first, last) -> DataFrame:
+    """Parity totals of every day from `first` to `last`, in one scan and one
+    aggregation (see `daily_totals_direct`)."""
     groups = (
-        range_rows(rows, roster, day.replace(day=1), day)
+        range_rows(rows, roster, first, last)
         .groupBy("date", "responsible_user", "segment")
         .agg(
             F.count_if("created").alias("leads"),

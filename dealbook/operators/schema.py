@@ -72,7 +72,7 @@ def cell_rank(column: F.Column, cell: F.Column) -> F.Column:
     )
 
 
-def _rank_name(rank: F.Column) -> F.Column:
+def rank_name(rank: F.Column) -> F.Column:
     out = None
     for name, r in TYPE_RANK.items():
         out = F.when(rank == r, F.lit(name)) if out is None else out.when(rank == r, F.lit(name))
@@ -84,7 +84,7 @@ def infer_types(tables: dict) -> DataFrame:
     parts = [cells(df, name) for name, df in tables.items()]
     all_cells = reduce(lambda a, b: a.unionByName(b), parts)
     ranked = all_cells.groupBy("table", "column").agg(F.max(cell_rank(F.col("column"), F.col("cell"))).alias("rank"))
-    return ranked.select("table", "column", _rank_name(F.col("rank")).alias("inferred_type"))
+    return ranked.select("table", "column", rank_name(F.col("rank")).alias("inferred_type"))
 
 
 def column_coverage(tables: dict) -> DataFrame:

@@ -53,6 +53,9 @@ SCHEMAS = {
     ),
 }
 
+# Later update runs land the same records.
+SCHEMAS["lead_updates"] = SCHEMAS["leads"]
+
 # Wide exports have a per-branch column set; every cell is text.
 EXPORTS = {"east": "export_east", "west": "export_west"}
 
