@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from dealbook import jobs
 from dealbook.operators import custom_fields as cf
-from dealbook.operators import extract, history, kpi, patients, versions
+from dealbook.operators import extract, history, kpi, lead_kpi, patients, versions
 from dealbook.operators.current import DEFAULT_CUTOFF, latest_versions, lead_scope
 from dealbook.operators.report import all_daily_totals
 from dealbook.plans import sketches, totals
 from dealbook.session import new_run_dir, stored
+from dealbook.sources import pages, sinks
 from dealbook.sources.tables import read_export, read_table
 
 CLINIC_LABEL = "Клиника Речная"
@@ -111,3 +112,16 @@ def payment_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = jobs.lead_payment_ledger(spark, data_dir).filter("kind = 'paid' and amount > 0 and pay_date is not null")
     summaries = stored(spark, sketches.summarise(ledger.join(clinics, ["branch", "id"])), "payment-summaries")
     return sketches.by_period(summaries)
+
+
+def report_from_files(spark: SparkSession, folder: str, day=kpi.DEFAULT_DAY, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+    """Each clinic manager's scorecard for the day from landed files alone.
+
+    folder holds JSON pages, one on each line, in `leads`, `users`, `pipelines` and
+    `custom_fields`, and the roster as `roster.csv`. A malformed page fails the run."""
+    leads = pages.read_lead_pages(spark, f"{folder}/leads", one_per_line=True)
+    users = pages.read_user_pages(spark, f"{folder}/users", one_per_line=True)
+    stages = pages.read_pipeline_pages(spark, f"{folder}/pipelines", one_per_line=True)
+    catalogue = pages.read_catalogue_pages(spark, f"{folder}/custom_fields", one_per_line=True)
+    roster = sinks.read_roster_csv(spark, f"{folder}/roster.csv")
+    return lead_kpi.scorecards_from_leads(lead_scope(leads, stages, cutoff), users, catalogue, roster, day)

@@ -592,12 +592,12 @@ def enriched_lead_tree(
 def _flat_branches(spark, data_dir, branches, cutoff, pipelines, branch_labels):
     """{branch: its wide text rows}, from one stored tree."""
     tree = stored(spark, _tree(spark, data_dir, branches, cutoff, pipelines, branch_labels), "lead-tree")
-    catalogue = _t(spark, data_dir, "field_catalogue")
+    widths, fields = flatten.list_widths(tree), flatten.field_columns(_t(spark, data_dir, "field_catalogue"))
     flat = {}
     for b in branches:
-        part = tree.filter(F.col("branch") == b)
-        fields = flatten.field_columns(catalogue, b)
-        flat[b] = flatten.numbers_filled(flatten.flatten(part, flatten.list_widths(part), fields), fields)
+        own = fields.get(b, {entity: {} for entity in cf.ENTITY_PREFIX})
+        wide = flatten.flatten(tree.filter(F.col("branch") == b), widths.get(b, flatten.NO_WIDTHS), own)
+        flat[b] = flatten.numbers_filled(wide, own)
     return flat
 
 

@@ -231,11 +231,10 @@ def field_cells(records: DataFrame, fields: DataFrame) -> DataFrame:
     )
 
 
-def with_cell_map(records: DataFrame, fields: DataFrame, key: str, cell: F.Column | None = None) -> DataFrame:
+def with_cell_map(records: DataFrame, fields: DataFrame, key: str) -> DataFrame:
     """Replace the value array by `custom`: map<`key` of the field, its cell>.
-    `key` is a column of `fields`, unique within a branch; `cell` an expression
-    over the column `cell`, where the map needs another text."""
-    entry = F.struct(F.col(key), (F.col("cell") if cell is None else cell).alias("cell"))
+    `key` is a column of `fields`, unique within a branch."""
+    entry = F.struct(F.col(key), "cell")
     return (
         field_cells(records, fields)
         .groupBy(*record_keys(records))

@@ -23,8 +23,15 @@ from dealbook.operators.schema import normalized_cell
 
 def _with_custom(records: DataFrame, catalogue: DataFrame, entity: str) -> DataFrame:
     """Replace the value array by `custom`: map<column identifier, cell>. Of
-    the fields that share an identifier, the last in catalogue order counts."""
-    return cf.with_cell_map(records, cf.column_fields(catalogue, entity), "column", normalized_cell(F.col("cell")))
+    the fields that share an identifier, the last in catalogue order counts.
+
+    records: one row per branch and id. Only these travel with the values; the
+    record's other columns are joined to the finished map."""
+    values = records.select("branch", "id", "custom_fields_values")
+    cells = cf.with_cell_map(values, cf.column_fields(catalogue, entity), "column")
+    # Cell by cell, as the rules would otherwise be repeated inside each other.
+    cells = cells.withColumn("custom", F.transform_values("custom", lambda _, cell: normalized_cell(cell)))
+    return records.drop("custom_fields_values").join(cells, ["branch", "id"])
 
 
 def _child_list(parents: DataFrame, key_cols: list, list_path: str, children: DataFrame, alias: str) -> DataFrame:

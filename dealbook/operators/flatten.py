@@ -8,6 +8,8 @@ as the export writes them: dates as yyyy-MM-dd, whole numbers without a
 fraction, and id 0 for a position a lead does not fill.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,24 +34,27 @@ CORE = [
 
 
 def list_widths(tree: DataFrame) -> dict:
-    """Positions to spread: the longest lists that the tree holds."""
+    """Per branch, the positions to spread: the longest lists that the tree holds."""
     inner = F.array_max(F.transform("contacts", lambda c: F.size(c["companies"])))
-    longest = tree.agg(
+    longest = tree.groupBy("branch").agg(
         F.max(F.size("contacts")).alias("contacts"),
         F.max(F.size("companies")).alias("companies"),
         F.max(inner).alias("contact_companies"),
-    ).first()
-    return {name: n or 1 for name, n in longest.asDict().items()}
+    )
+    return {r["branch"]: {c: r[c] or 1 for c in longest.columns[1:]} for r in longest.collect()}
+
+
+NO_WIDTHS = {"contacts": 1, "companies": 1, "contact_companies": 1}
 
 
-def field_columns(catalogue: DataFrame, branch: str) -> dict:
-    """Per entity kind, the custom column identifiers of one branch with their
-    declared types, in catalogue order. The catalogue is field metadata (tens to
-    hundreds of rows)."""
+def field_columns(catalogue: DataFrame) -> dict:
+    """Per branch and entity kind, the custom column identifiers with their declared
+    types, in catalogue order. The catalogue is field metadata (tens to hundreds of
+    rows)."""
+    kinds = [cf.column_fields(catalogue, e).withColumn("entity", F.lit(e)) for e in cf.ENTITY_PREFIX]
     found = {}
-    for entity in cf.ENTITY_PREFIX:
-        fields = cf.column_fields(catalogue, entity).filter(F.col("branch") == branch)
-        found[entity] = {r["column"]: r["field_type"] for r in fields.orderBy("sort", "field_id").collect()}
+    for r in reduce(DataFrame.unionByName, kinds).orderBy("sort", "field_id").collect():
+        found.setdefault(r["branch"], {e: {} for e in cf.ENTITY_PREFIX})[r["entity"]][r["column"]] = r["field_type"]
     return found
 
 

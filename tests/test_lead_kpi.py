@@ -2,7 +2,11 @@ import datetime
 import math
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from dealbook import jobs
+from dealbook.operators import lead_kpi
+from dealbook.operators.current import lead_scope
 from dealbook.sources.tables import read_table
 
 DAY = datetime.date(2024, 3, 29)
@@ -51,3 +55,15 @@ def test_totals_from_leads_match_their_parts(spark, sf001):
         for r in jobs.daily_totals_from_leads(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_a_range_of_days_equals_single_days(spark, sf001):
+    read = lambda name: read_table(spark, sf001, name)
+    inputs = (lead_scope(read("leads"), read("pipelines")), read("crm_users"), read("field_catalogue"), read("roster"))
+    days = [datetime.date(2024, 3, n) for n in (27, 28, 29)]
+    whole = lead_kpi.range_totals_from_leads(*inputs, days[0], days[-1]).cache()
+    for day in days:
+        one = lead_kpi.daily_totals_from_leads(*inputs, day)
+        same = whole.filter(F.col("date") == F.lit(day)).select(*one.columns)
+        assert one.count() > 0 and same.exceptAll(one).count() == 0 and one.exceptAll(same).count() == 0
+    assert whole.filter("max_planned * leads > planned").count() == 0

@@ -6,6 +6,7 @@ import pytest
 from dealbook.plans import load as load_plan
 from dealbook.session import new_run_dir
 from dealbook.sources import pages, sinks
+from dealbook.sources.tables import SCHEMAS
 
 
 def _write(path, text):
@@ -40,6 +41,33 @@ def test_lead_pages_unnest_and_fail_fast(spark):
         pages.read_lead_pages(spark, f"{folder}/bad", "east").collect()
 
 
+def test_pages_carry_their_number_and_landing_time(spark):
+    folder = new_run_dir(spark, "pages-test")
+    # Made-up pages, one on each line.
+    lead = {"id": 1, "name": "a", "pipeline_id": 5, "_embedded": {"contacts": [{"id": 9}]}}
+    envelope = {"branch": "west", "page": 3, "landed_at": "2024-04-01T03:00:00.000001+03:00"}
+    _write(f"{folder}/leads/pages.json", "\n".join(json.dumps(envelope | {"_embedded": {"leads": [lead] * n}}) for n in (1, 2, 0)))
+    leads = pages.read_lead_pages(spark, f"{folder}/leads", one_per_line=True)
+    assert leads.columns == spark.createDataFrame([], SCHEMAS["leads"]).columns
+    rows = leads.selectExpr("branch", "page", "unix_micros(landed_at) % 1000000 as micros", "_embedded.contacts[0].id as contact").collect()
+    assert [tuple(r) for r in rows] == [("west", 3, 1, 9)] * 3
+    _write(f"{folder}/users/pages.json", json.dumps({"_embedded": {"users": [{"id": 7, "name": "Anna"}]}}))
+    assert pages.read_user_pages(spark, f"{folder}/users", "east").first().asDict() == {"id": 7, "branch": "east", "name": "Anna"}
+    for broken in ('{"branch": "west"}', '{"_embedded": {"leads": [{"id": 1}', '{"_embedded": {"users": []}}'):
+        _write(f"{folder}/leads/pages.json", json.dumps(envelope | {"_embedded": {"leads": [lead]}}) + "\n" + broken)
+        with pytest.raises(Exception):
+            pages.read_lead_pages(spark, f"{folder}/leads", one_per_line=True).collect()
+
+
+def test_catalogue_pages_name_their_entity(spark):
+    folder = new_run_dir(spark, "pages-test")
+    field = {"id": 4, "name": "Phone", "type": "multitext", "code": "PHONE", "sort": 2}
+    _write(f"{folder}/page.json", json.dumps({"branch": "east", "entity": "contacts", "_embedded": {"custom_fields": [field]}}, indent=1))
+    own = pages.read_catalogue_pages(spark, folder).first()
+    assert own.asDict() == field | {"branch": "east", "entity": "contacts"}
+    assert pages.read_catalogue_pages(spark, folder, "west", "leads").first()[:3] == (4, "west", "leads")
+
+
 def test_roster_csv_keeps_line_order(spark):
     folder = new_run_dir(spark, "roster-test")
     # Made-up roster lines: a clinic with two chat ids and a manager listed twice.
