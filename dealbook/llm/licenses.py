@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-# With bands of one hash each, a window that shares a third of its shingles
-# with a notice is missed with probability (2/3)^40, less than one in ten million.
-BANDS = 40
+# A window is at most four times as long as the notice that it holds, so they share
+# 0.19 of their shingles at least. With bands of one hash each, such a window is
+# missed with probability 0.81^80, less than one in ten million.
+BANDS = 80
 CONTAINMENT = 0.8
 
 
-
 def _gnu(kind: str, version: str) -> list[str]:
     """The short form and the file header of a GNU license. Of the header only
     what tells kinds and versions apart: they share the rest."""
@@ -27,13 +27,19 @@ def _gnu(kind: str, version: str) -> list[str]:
     ]
 
 
-def _creative_commons(short: str, name: str) -> list[str]:
+def _creative_commons(short: str, name: str, version: str) -> list[str]:
     return [
-        f"Licensed under CC {short} 4.0.",
-        f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+        f"Licensed under CC {short} {version}.",
+        f"This work is licensed under a Creative Commons {name} {version} {'International' if version == '4.0' else 'Unported'} License.",
     ]
 
 
+def _by_name(identifier: str, *names: str) -> list[str]:
+    """How files and read-me texts name a license in a few words."""
+    forms = ("License: {}", "{} licensed", "under {}", "under the {} license", "licensed {}")
+    return [f"SPDX-License-Identifier: {identifier}", *[form.format(name) for name in names for form in forms]]
+
+
 # Notices by SPDX identifier, as projects write them. LicenseRef- marks what SPDX
 # has no identifier for: the opening that all BSD licenses share, and no license.
 NOTICES = {
@@ -81,15 +87,39 @@ NOTICES = {
         "CC0 1.0 Universal",
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
     ],
-    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
-    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }
 
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+for _version in ("2.0", "3.0", "4.0"):
+    for _short, _name in CREATIVE_COMMONS.items():
+        NOTICES[f"CC-{_short}-{_version}"] = _creative_commons(_short, _name, _version)
+
+# The short names that projects use.
+SHORT_NAMES = {
+    "MIT": ("MIT",),
+    "Apache-2.0": ("Apache 2.0", "Apache-2.0"),
+    "GPL-2.0": ("GPLv2", "GPL-2.0"),
+    "GPL-3.0": ("GPLv3", "GPL-3.0"),
+    "LGPL-2.1": ("LGPLv2.1", "LGPL-2.1"),
+    "LGPL-3.0": ("LGPLv3", "LGPL-3.0"),
+    "AGPL-3.0": ("AGPLv3", "AGPL-3.0"),
+    "BSD-2-Clause": ("BSD-2-Clause",),
+    "BSD-3-Clause": ("BSD-3-Clause",),
+    "ISC": ("ISC",),
+    "MPL-2.0": ("MPL 2.0", "MPL-2.0"),
+    "EPL-2.0": ("EPL 2.0", "EPL-2.0"),
+}
+for _identifier, _names in SHORT_NAMES.items():
+    NOTICES[_identifier] += _by_name(_identifier, *_names)
+
 
 def _words(text: Column) -> Column:
     """Lower-case runs of letters and digits; none for a null text."""

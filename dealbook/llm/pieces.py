@@ -21,6 +21,9 @@ SPACE = "▁"
 # The log probability of a single byte where no piece fits; so low that bytes are
 # drawn only where nothing else leads on.
 BYTE_SCORE = -25.0
+# Longer runs without a space are cut between characters every so many bytes, and
+# no piece is drawn across a cut: a lattice is filtered byte by byte.
+LONGEST_WORD = 512
 # Larger blocks repeat more words, whose lattices are then shared.
 BLOCK_BYTES = 2 << 20
 
@@ -148,14 +151,24 @@ class Lattices:
 
 def _words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Bounds of the words that are cut each by itself: a space begins one, and a
-    line end is one. Together they are the whole block."""
+    line end is one; none is much longer than LONGEST_WORD. Together they are the
+    whole block."""
     begins = block.data == 0x20
     line_end = block.data == 0x0A
     begins |= line_end
     begins[1:] |= line_end[:-1]
     begins[block.starts[:-1][np.diff(block.starts) > 0]] = True
     first = np.flatnonzero(begins)
-    return first, np.append(first[1:], len(begins))
+    last = np.append(first[1:], len(begins))
+    long = last - first > LONGEST_WORD
+    if long.any():
+        cuts = np.concatenate([np.arange(a + LONGEST_WORD, b, LONGEST_WORD) for a, b in zip(first[long], last[long])])
+        characters = np.append(np.flatnonzero((block.data & 0xC0) != 0x80), len(begins))
+        begins = np.append(begins, False)
+        begins[characters[np.searchsorted(characters, cuts)]] = True
+        first = np.flatnonzero(begins[:-1])
+        last = np.append(first[1:], len(block.data))
+    return first, last
 
 
 def sample_block(
@@ -248,3 +261,27 @@ def encode(docs: DataFrame, model_path: str, seed: int = 0, sharpness: float = 1
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, ids array<int>, n_pieces long, lossless boolean"
     )
+
+
+def decode(encoded: DataFrame, model_path: str) -> DataFrame:
+    """encoded with `text`, what its column ids stands for under the vocabulary at
+    model_path (an existing text is replaced); rows, repeats and other columns stay.
+
+    Ids that encode gave return its text, character by character. Null ids give
+    null; bytes that are no valid UTF-8, as in ids cut midway, give U+FFFD.
+    """
+    with open(model_path, "rb") as file:
+        decoder = Decoder(read_vocabulary(file.read()))
+
+    @F.arrow_udf("string")
+    def texts(ids: pa.Array) -> pa.Array:
+        known = [None if row is None else decoder.decode(row).tobytes().decode("utf-8", "replace") for row in _rows(ids)]
+        return pa.array(known, pa.string())
+
+    return encoded.withColumn("text", texts("ids"))
+
+
+def _rows(lists: pa.ListArray) -> Iterator[np.ndarray | None]:
+    values, bounds = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+    for begin, end, valid in zip(bounds, bounds[1:], lists.is_valid().to_pylist()):
+        yield values[begin:end].astype(np.int64) if valid else None

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealbook.llm import languages, licenses, packing, pieces, quality, repeats, setjoin, topk, toxicity, urls, whitening
+from dealbook.session import stored
 from dealbook.sources.tables import read_table
 
 URL_RULES = [
@@ -33,10 +34,17 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict by the URL rules and its host's record. Pages are
-    labelled by their own text."""
-    pages = read_table(spark, data_dir, "pages").withColumn("bad", urls.looks_bad(F.col("html")))
-    return urls.filter_urls(pages, URL_RULES)
+    """Each page's verdict by the URL rules and its host's record. A page counts as
+    bad where its text is like that of documents labelled as poor."""
+    labels = read_table(spark, data_dir, "labels").filter("quality is not null").select("doc_id", F.col("quality").cast("string").alias("lang"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    # What tells languages apart by their n-grams also tells poor text from good.
+    model = languages.fit(docs.join(labels, "doc_id"))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", urls.visible_text(F.col("html")).alias("text"))
+    judged = languages.identify(pages, model)
+    bad = F.when(F.col("lang_pred") != languages.UNKNOWN, F.col("lang_pred") == "0")
+    # Stored, as the hosts' record and the verdicts both read it.
+    return urls.filter_urls(stored(spark, judged.select("page_id", "url", bad.alias("bad")), "page-outcomes"), URL_RULES)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

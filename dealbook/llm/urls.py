@@ -63,12 +63,13 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     """The posterior share of bad pages of every host.
 
     outcomes: columns host (string) and bad (boolean; null: not labelled).
-    A host's labelled pages update a beta prior whose mean is its registered
-    domain's shrunk share; that one is shrunk towards the share of the public
-    suffix, and that towards the share of all pages. Returns host, seen,
+    A host's labelled pages update a beta prior whose mean is the shrunk share of
+    the other hosts of its registered domain; that one is shrunk towards the share
+    of the other domains of its public suffix, and that towards the share of all
+    pages. So a page counts as evidence for its host once. Returns host, seen,
     bad_share (posterior mean), low and high (the mean less and plus z posterior
-    standard deviations). Hosts without labelled pages get the prior alone.
-    Only counts by host are shuffled.
+    standard deviations), and all_share. Hosts without labelled pages get the prior
+    alone. Only counts by host are shuffled.
     """
     pages = outcomes.select(F.coalesce("host", F.lit("")).alias("host"), F.col("bad").cast("double").alias("is_bad"))
     hosts = (
@@ -79,9 +80,7 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     )
     domains = _pooled(hosts, "domain", "suffix")
     suffixes = domains.groupBy("suffix").agg(F.sum("bad").alias("suffix_bad"), F.sum("seen").alias("suffix_seen"))
-    every = suffixes.agg(
-        ((F.sum("suffix_bad") + 1) / (F.sum("suffix_seen") + 2)).alias("all_share")
-    )
+    every = suffixes.agg(((F.sum("suffix_bad") + 1) / (F.sum("suffix_seen") + 2)).alias("all_share"))
     sizes = [
         _strength(hosts.filter("seen > 0"), "host_prior"),
         _strength(domains.filter("seen > 0"), "domain_prior"),
@@ -89,48 +88,43 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     ]
     # Each of these is a single row of totals.
     totals = reduce(lambda a, b: a.join(b, F.lit(True)), sizes, every)
-    by_suffix = suffixes.join(F.broadcast(totals), F.lit(True)).withColumn(
-        "suffix_share", (F.col("suffix_bad") + F.col("suffix_prior") * F.col("all_share")) / (F.col("suffix_seen") + F.col("suffix_prior"))
-    )
-    by_domain = domains.join(by_suffix, "suffix").select(
-        "domain",
-        "host_prior",
-        ((F.col("bad") + F.col("domain_prior") * F.col("suffix_share")) / (F.col("seen") + F.col("domain_prior"))).alias("domain_share"),
-    )
-    a = F.col("bad") + F.col("host_prior") * F.col("domain_share")
-    n = F.col("seen") + F.col("host_prior")
-    mean = a / n
-    spread = z * F.sqrt(mean * (1 - mean) / (n + 1))
-    return hosts.join(by_domain, "domain").select(
+
+    def shrunk(bad: Column, seen: Column, prior: str, mean: Column) -> Column:
+        return (bad + F.col(prior) * mean) / (seen + F.col(prior))
+
+    by_domain = domains.join(suffixes, "suffix").select("domain", F.col("bad").alias("domain_bad"), F.col("seen").alias("domain_seen"), "suffix_bad", "suffix_seen")
+    known = hosts.join(by_domain, "domain").join(F.broadcast(totals), F.lit(True))
+    other_domains = shrunk(F.col("suffix_bad") - F.col("domain_bad"), F.col("suffix_seen") - F.col("domain_seen"), "suffix_prior", F.col("all_share"))
+    other_hosts = shrunk(F.col("domain_bad") - F.col("bad"), F.col("domain_seen") - F.col("seen"), "domain_prior", other_domains)
+    mean = shrunk(F.col("bad"), F.col("seen"), "host_prior", other_hosts)
+    spread = z * F.sqrt(mean * (1 - mean) / (F.col("seen") + F.col("host_prior") + 1))
+    return known.select(
         "host",
         F.col("seen").cast("long").alias("seen"),
         mean.alias("bad_share"),
         F.greatest(F.lit(0.0), mean - spread).alias("low"),
         F.least(F.lit(1.0), mean + spread).alias("high"),
+        "all_share",
     )
 
 
-def looks_bad(html: Column, most_symbols: float = 0.02) -> Column:
-    """Labels a page by its own text: true where symbols of `#*$%|` make up more
-    than this share of the text outside tags, scripts and styles; null for a
-    page without text."""
-    text = F.regexp_replace(html, "(?s)<(script|style)\\b.*?</\\1>|<[^>]*>|&amp;", "")
-    symbols = F.length(F.regexp_replace(text, "[^#*$%|]+", ""))
-    return F.when(F.length(F.trim(text)) > 0, symbols > most_symbols * F.length(text))
+def visible_text(html: Column) -> Column:
+    """A page's text without tags, scripts, styles and comments."""
+    return F.regexp_replace(html, "(?s)<(script|style)\\b.*?</\\1>|<!--.*?-->|<[^>]*>", " ")
 
 
-def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], most_bad: float = 0.5) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], times: float = 2.0) -> DataFrame:
     """page_id, host, path, rule and verdict of every page.
 
     pages: columns page_id, url and bad (boolean label, null where unknown);
     others are ignored, and repeated rows are judged each. The longest rule that
-    fits decides. Otherwise a page is blocked when its host's bad share is above
-    `most_bad` even at the lower end of its posterior, so a host with little
-    evidence is not blocked. A null url, or one without `://`, has an empty host
+    fits decides. Otherwise a page is blocked when its host's bad share is more than
+    `times` that of all pages even at the lower end of its posterior, so a host with
+    little evidence is not blocked. A null url, or one without `://`, has an empty host
     and path and is judged by the record of such pages.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "bad")
-    blocked = host_reputation(parts).filter(F.col("low") > most_bad).select("host", F.lit("block").alias("by_host"))
+    blocked = host_reputation(parts).filter(F.col("low") > times * F.col("all_share")).select("host", F.lit("block").alias("by_host"))
     judged = parts.join(blocked, "host", "left").withColumn("hit", matching_rule(F.col("host"), F.col("path"), rules))
     return judged.select(
         "page_id",
