@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealbook.operators.components import components
+from dealbook.session import stored
 
 LEAST_DIGITS = 10
 
@@ -32,9 +33,10 @@ def patient_revenue(contacts: DataFrame, phones: DataFrame, leads: DataFrame, le
     """
     own = leads.filter("contact_id is not null").select("id", _contact(F.col("contact_id")).alias("contact"))
     everyone = contacts.select(_contact(F.col("id")).alias("contact")).union(own.select("contact")).distinct()
-    # Distinct digits first: the same phone then costs one row, and is read once.
-    phones = phones.select("branch", "entity_id", "digits").distinct()
-    shared = components(phones.select(_contact(F.col("entity_id")).alias("node"), phone_numbers(F.col("digits")).alias("grp")))
+    # Stored, as finding the components reads it many times.
+    digits = phones.select("branch", "entity_id", "digits").distinct()
+    digits = stored(phones.sparkSession, digits, "contact-phones")
+    shared = components(digits.select(_contact(F.col("entity_id")).alias("node"), phone_numbers(F.col("digits")).alias("grp")))
     patient = everyone.join(shared.withColumnRenamed("node", "contact"), "contact", "left").select(
         "contact", F.coalesce("component", "contact").alias("patient")
     )
