@@ -40,6 +40,7 @@ LONGEST_GRAM = 4
 ROWS_AT_ONCE = 256
 # Texts of each language that a model is fitted on.
 SAMPLE = 400
+SAMPLE_PARTS = 16
 UNKNOWN = "und"
 
 
@@ -160,8 +161,11 @@ def fit(texts: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
     known = texts.select("text", "lang", F.xxhash64("text").alias("digest")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("digest"))
-    chosen = known.select("lang", "digest").distinct().withColumn("place", place).filter(F.col("place") <= sample)
+    chosen = known.select("lang", "digest").distinct()
+    # First within parts of each language, so that the last task's rows don't grow with the input.
+    for keys in (["lang", F.pmod("digest", F.lit(SAMPLE_PARTS))], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("digest"))
+        chosen = chosen.withColumn("place", place).filter(F.col("place") <= sample)
     # Once stored, its size is known, and the join need not move the texts.
     chosen = stored(texts.sparkSession, chosen.drop("place"), "sampled-texts")
     rows = known.join(chosen, ["lang", "digest"]).groupBy("lang", "digest").agg(F.lower(F.any_value("text")).alias("text"))
