@@ -198,8 +198,10 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None)
     )
     hashed = docs.select("doc_id", shingles_of(F.col("text")).alias("shingles"))
     holding = hashed.join(F.broadcast(known), F.arrays_overlap("shingles", "known"))
+    # The few shingles in common are looked up for each place, not all that are known.
+    holding = holding.withColumn("common", F.array_intersect("shingles", "known"))
     hits = F.filter(
-        F.transform("shingles", lambda s, i: F.when(F.array_contains("known", s), i)), lambda i: i.isNotNull()
+        F.transform("shingles", lambda s, i: F.when(F.array_contains("common", s), i)), lambda i: i.isNotNull()
     )
     # A shingle at i lies in the windows that start at the last two multiples of the width.
     starts = F.array_distinct(
