@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealbook import jobs
+from dealbook.functions.dates import business_date, month_of
 from dealbook.operators import custom_fields as cf
 from dealbook.operators import extract, history, kpi, lead_kpi, patients, versions
 from dealbook.operators.current import DEFAULT_CUTOFF, latest_versions, lead_scope
-from dealbook.operators.report import all_daily_totals
+from dealbook.operators.report import all_daily_totals, corrected_scorecards
 from dealbook.plans import sketches, totals
 from dealbook.session import new_run_dir, stored
 from dealbook.sources import pages, sinks
@@ -18,6 +19,8 @@ from dealbook.sources.tables import read_export, read_table
 
 CLINIC_LABEL = "Клиника Речная"
 CLINIC_COLUMN = "lead_Klinika"
+# Branches spell the source's field in either way; the first that is filled counts.
+SOURCE_COLUMNS = ("lead_utm_source", "lead_UTM_SOURCE")
 
 
 def _all_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +66,37 @@ def patient_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per branch, advertising source and month of creation: the leads, how many of
+    them paid, and how much. Spelling of a source counts without letter case and
+    surrounding white space; leads without one form the source null."""
+    catalogue = read_table(spark, data_dir, "field_catalogue")
+    leads = latest_versions(read_table(spark, data_dir, "leads"))
+    records = leads.select("branch", "id", F.trunc(business_date(F.col("created_at")), "month").alias("created_month"), "custom_fields_values")
+    fields = cf.last_field_per_name(catalogue, "leads").filter(F.col("column").isin(*SOURCE_COLUMNS))
+    named = lambda c: F.nullif(F.regexp_replace(F.try_element_at("custom", F.lit(c)), r"(?U)^\s+|\s+$", ""), F.lit(""))
+    sources = cf.with_cell_map(records, fields, "column").select(
+        "branch", "id", "created_month", F.lower(F.coalesce(*[named(c) for c in SOURCE_COLUMNS])).alias("source")
+    )
+    amount = F.coalesce("amount", F.lit(0))
+    paid = jobs.lead_payment_ledger(spark, data_dir).filter("kind = 'paid'").groupBy("branch", "id").agg(
+        F.sum(amount).alias("paid"), F.bool_or(amount > 0).alias("pays")
+    )
+    return sources.join(paid, ["branch", "id"], "left").groupBy("branch", "source", "created_month").agg(
+        F.count("*").alias("leads"),
+        F.count_if("pays").alias("paying_leads"),
+        F.coalesce(F.sum("paid"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
+    )
+
+
+def scorecard_corrected(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
+    """Each clinic manager's scorecard for the day with every payment counted once,
+    also for managers who were paid but got no new lead."""
+    roster = read_table(spark, data_dir, "roster")
+    exports = kpi.stacked_rows({b: read_export(spark, data_dir, b) for b in jobs.BRANCHES})
+    return corrected_scorecards(kpi.range_totals_corrected(exports, roster, *month_of(day)), roster, day)
+
+
 def history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days, managers and segments whose snapshot history differs from the
     current exports."""

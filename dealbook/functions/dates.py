@@ -83,3 +83,9 @@ def to_day(value) -> datetime.date:
     if isinstance(value, datetime.date):
         return value
     return datetime.date.fromisoformat(str(value))
+
+
+def month_of(day) -> tuple[datetime.date, datetime.date]:
+    """The first and last day of the day's calendar month."""
+    first = to_day(day).replace(day=1)
+    return first, (first + datetime.timedelta(days=31)).replace(day=1) - datetime.timedelta(days=1)

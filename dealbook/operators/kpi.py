@@ -343,6 +343,17 @@ def daily_totals_corrected(rows: DataFrame, roster: DataFrame, day) -> DataFrame
     )
 
 
+def range_totals_corrected(rows: DataFrame, roster: DataFrame, first, last) -> DataFrame:
+    """`daily_totals_corrected` for every day (`date`) from first to last, in one scan."""
+    groups = range_rows(rows, roster, first, last).groupBy("date", "responsible_user", "segment").agg(
+        F.count_if("created").alias("leads"),
+        F.count_if(F.col("paid") & (F.col("payment_count") > 0)).alias("sales"),
+        F.sum("paid_amount").cast(MONEY).alias("revenue"),
+        F.sum("planned_amount").cast(MONEY).alias("planned"),
+    )
+    return groups.withColumn("conversion", conversion(F.col("sales"), F.col("leads")))
+
+
 def daily_snapshot_corrected(rows: DataFrame, roster: DataFrame, day) -> DataFrame:
     """One row per manager row created or paid on `day`, with its own measures
     and its group's corrected conversion."""

@@ -7,12 +7,10 @@ payments from each lead's custom values. Only the values of the segment and
 payment fields are kept, and read once.
 """
 
-import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealbook.functions.dates import business_date, to_day
+from dealbook.functions.dates import business_date, month_of, to_day
 from dealbook.functions.numbers import MONEY
 from dealbook.operators import custom_fields as cf
 from dealbook.operators import exports as X
@@ -135,8 +133,7 @@ def scorecards_from_leads(scoped: DataFrame, users: DataFrame, catalogue: DataFr
     """Each clinic manager's scorecard for the day, without any history: the month's
     revenue is the sum over its days plus the largest planned amount of one payer."""
     day = to_day(day)
-    last = (day.replace(day=28) + datetime.timedelta(4)).replace(day=1) - datetime.timedelta(1)
     # Read twice below: once for the day and once for the month.
-    month = stored(scoped.sparkSession, range_totals_from_leads(scoped, users, catalogue, roster, day.replace(day=1), last), "month-totals")
+    month = stored(scoped.sparkSession, range_totals_from_leads(scoped, users, catalogue, roster, *month_of(day)), "month-totals")
     revenue = month.groupBy("responsible_user").agg((F.sum("revenue") + F.max("max_planned")).cast("double").alias("month_revenue"))
     return scorecards(month.filter(F.col("date") == F.lit(day)), revenue, roster)

@@ -205,3 +205,42 @@ def test_records_that_differ_in_any_column_each_give_their_values(spark, sf001,
     spark.createDataFrame([(1, "east", "contacts", "Телефон", "multitext", "PHONE", 1)], SCHEMAS["field_catalogue"]).write.parquet(f"{folder}/field_catalogue.parquet")
     assert jobs.custom_values_long(spark, folder).count() == 2
     assert [r.cell for r in jobs.custom_value_coercion(spark, folder).collect()] == ["79001112233"] * 2
+
+
+def test_sources_cover_every_lead_and_payment_once(spark, sf001):
+    got = analyses.source_cohort_revenue(spark, sf001).collect()
+    leads = {(r.branch, r.id): r.created_at for r in jobs._current_leads(spark, sf001).select("branch", "id", "created_at").collect()}
+    cells = {}
+    for r in jobs.custom_field_pivot(spark, sf001).filter("column in ('lead_utm_source', 'lead_UTM_SOURCE')").collect():
+        cells[r.branch, r.id, r.column] = (r.cell or "").strip().lower() or None
+    paid = {}
+    for r in jobs.lead_payment_ledger(spark, sf001).filter("kind = 'paid'").collect():
+        paid.setdefault((r.branch, r.id), []).append(r.amount or 0)
+    want = {}
+    for (branch, lead), created in leads.items():
+        source = cells.get((branch, lead, "lead_utm_source")) or cells.get((branch, lead, "lead_UTM_SOURCE"))
+        month = (datetime.datetime(1970, 1, 1) + datetime.timedelta(seconds=created + 3 * 3600)).date().replace(day=1)
+        own, amounts = want.setdefault((branch, source, month), [0, 0, 0]), paid.get((branch, lead), [])
+        own[0] += 1
+        own[1] += any(a > 0 for a in amounts)
+        own[2] += sum(amounts)
+    assert {(r.branch, r.source, r.created_month): [r.leads, r.paying_leads, r.revenue] for r in got} == want
+    assert len({r.source for r in got}) > 2
+
+
+def test_corrected_scorecards_match_the_daily_totals(spark, sf001):
+    days = {day: {(r.responsible_user, r.segment): r for r in jobs.daily_totals_corrected(spark, sf001, day).collect()} for day in ("2024-03-28", "2024-03-29")}
+    cards = {day: analyses.scorecard_corrected(spark, sf001, day).collect() for day in days}
+    plans = {(r.clinic, r.user): (r.chat_id, r.monthly_plan) for r in jobs.roster_resolution(spark, sf001).collect()}
+    for day, totals_of in days.items():
+        users = {user for user, _ in totals_of}
+        assert {(r.clinic, r.owner) for r in cards[day]} == {key for key in plans if key[1] in users} and cards[day]
+        for r in cards[day]:
+            first, second = totals_of.get((r.owner, "Первичка")), totals_of.get((r.owner, "Вторичка"))
+            assert (r.primary_leads, r.primary_sales, r.primary_revenue) == ((first.leads, first.sales, first.revenue) if first else (0, 0, 0))
+            assert (r.secondary_leads, r.secondary_sales, r.secondary_revenue) == ((second.leads, second.sales, second.revenue) if second else (0, 0, 0))
+            assert r.planned_amount == sum(x.planned for x in (first, second) if x)
+            assert (r.chat_id, r.monthly_plan) == plans[r.clinic, r.owner]
+    # The month's revenue is the same on any of its days.
+    month = {r.owner: r.month_revenue for r in cards["2024-03-28"]}
+    assert all(month.get(r.owner, r.month_revenue) == r.month_revenue for r in cards["2024-03-29"])
