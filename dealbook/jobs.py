@@ -597,7 +597,8 @@ def _flat_branches(spark, data_dir, branches, cutoff, pipelines, branch_labels):
     for b in branches:
         own = fields.get(b, {entity: {} for entity in cf.ENTITY_PREFIX})
         wide = flatten.flatten(tree.filter(F.col("branch") == b), widths.get(b, flatten.NO_WIDTHS), own)
-        flat[b] = flatten.numbers_filled(wide, own)
+        # Stored, so that testing a few columns for numbers doesn't build all of them.
+        flat[b] = flatten.numbers_filled(stored(spark, wide, "wide-rows"), own)
     return flat
 
 
