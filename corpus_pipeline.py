@@ -2,6 +2,11 @@
 
 Each stage takes the documents its predecessor kept and is written before the
 next one starts, so a lost executor costs at most the stage that is running.
+
+Every stage but the last returns the columns it was given, other than the cleaned
+text and its n_chars, whatever their names. Rows are judged by themselves, also
+where doc_id is null or repeated. A null or empty text fails the first stage, and
+later ones never drop a text for a null in another column.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +28,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies: those that share four
-    fifths of their five-word shingles."""
+    fifths of their five-word shingles. That of the smallest doc_id stays, one with a
+    doc_id before one without."""
     return setjoin.keep_one_each(docs, similarity=0.8, width=5)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts passages that an earlier document has too."""
+    """Cuts passages that a document with a smaller doc_id has too; rows without
+    doc_id come last, and don't cut each other."""
     return repeats.remove_repeats(docs)
 
 
