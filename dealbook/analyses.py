@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from dealbook import jobs
 from dealbook.functions.dates import business_date, month_of
 from dealbook.operators import custom_fields as cf
-from dealbook.operators import extract, history, kpi, lead_kpi, patients, versions
+from dealbook.operators import debts, extract, history, kpi, lead_kpi, patients, versions
 from dealbook.operators.current import DEFAULT_CUTOFF, latest_versions, lead_scope
 from dealbook.operators.report import all_daily_totals, corrected_scorecards
-from dealbook.plans import sketches, totals
-from dealbook.session import new_run_dir, stored
+from dealbook.plans import extracts, sketches, totals
+from dealbook.session import new_run_dir, stored, table_exists
 from dealbook.sources import pages, sinks
 from dealbook.sources.tables import read_export, read_table
 
 CLINIC_LABEL = "Клиника Речная"
 CLINIC_COLUMN = "lead_Klinika"
+# 2024-04-05 00:00 UTC, once the update runs after the first landing are complete.
+UPDATES_CUTOFF = 1712275200
 # Branches spell the source's field in either way; the first that is filled counts.
 SOURCE_COLUMNS = ("lead_utm_source", "lead_UTM_SOURCE")
 
@@ -42,23 +44,44 @@ def lead_extract_filled(
     """The extract of each branch's chosen pipelines (see `extract_pipelines`), one
     row per lead and column, with its clinic label, blanks in all-number columns
     filled with 0, and the column's type."""
+    leads = _chosen_leads(spark, data_dir, read_table(spark, data_dir, "leads"), cutoff, pipelines)
+    return extract.filled(_extract_cells(spark, data_dir, leads, branch_labels))
+
+
+def _chosen_leads(spark, data_dir, records, cutoff, pipelines=None):
+    """The current version of each lead in the extract's pipelines."""
     stages = read_table(spark, data_dir, "pipelines")
-    leads = lead_scope(read_table(spark, data_dir, "leads"), stages, cutoff)
-    leads = leads.join(extract.extract_pipelines(stages, pipelines), ["branch", "pipeline_id"], "left_semi")
+    chosen = extract.extract_pipelines(stages, pipelines)
+    return lead_scope(records, stages, cutoff).join(chosen, ["branch", "pipeline_id"], "left_semi")
+
+
+def _extract_cells(spark, data_dir, leads, branch_labels=None):
     label = F.lit(CLINIC_LABEL)
     for branch, text in (branch_labels or {}).items():
         label = F.when(F.col("branch") == branch, F.lit(text)).otherwise(label)
-    users, catalogue = read_table(spark, data_dir, "crm_users"), read_table(spark, data_dir, "field_catalogue")
-    return extract.filled(extract.extract_cells(leads, users, stages, catalogue, label))
+    users, stages, catalogue = (read_table(spark, data_dir, t) for t in ("crm_users", "pipelines", "field_catalogue"))
+    return extract.extract_cells(leads, users, stages, catalogue, label)
 
 
-def patient_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Contacts and branches joined into patients by shared phones, with each
-    patient's leads and paid revenue."""
+def lead_extract_changes(spark: SparkSession, data_dir: str, cutoff: int = UPDATES_CUTOFF, store: str | None = None) -> DataFrame:
+    """Every cell of the branch extracts that later update runs changed, up to the
+    cutoff. The extracts are kept in the folder `store`, by default a new one, where
+    an extract of the first landing is stored before."""
+    store = store or new_run_dir(spark, "branch-extracts") + "/table"
+    cells = lambda leads: _extract_cells(spark, data_dir, leads)
+    if not table_exists(spark, store):
+        first = lambda records: _chosen_leads(spark, data_dir, records, DEFAULT_CUTOFF)
+        extracts.refresh_extract(read_table(spark, data_dir, "leads"), first, cells, store)
+    later = lambda records: _chosen_leads(spark, data_dir, records, cutoff)
+    return extracts.refresh_extract(_all_versions(spark, data_dir), later, cells, store)
+
+
+def _patient_tables(spark, data_dir):
+    """Contacts, their phones, each lead's first contact, and the payments."""
     catalogue, contacts = read_table(spark, data_dir, "field_catalogue"), read_table(spark, data_dir, "contacts")
     leads = latest_versions(read_table(spark, data_dir, "leads"))
     records = contacts.select("branch", "id", "custom_fields_values").distinct()
-    return patients.patient_revenue(
+    return (
         contacts.select("branch", "id"),
         cf.phone_digits({"contacts": records}, catalogue),
         leads.select("branch", "id", _first_contact().alias("contact_id")),
@@ -66,6 +89,24 @@ def patient_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def patient_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts and branches joined into patients by shared phones, with each
+    patient's leads and paid revenue."""
+    return patients.patient_revenue(*_patient_tables(spark, data_dir))
+
+
+def patient_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the patients who first paid in a month pay again in later months,
+    and how much."""
+    return patients.retention(*_patient_tables(spark, data_dir))
+
+
+def overdue_payment_plans(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
+    """The leads whose planned payments up to the day are not covered by payments,
+    with the amount and age of the debt."""
+    return debts.overdue_plans(jobs._ledger(spark, data_dir), day)
+
+
 def source_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per branch, advertising source and month of creation: the leads, how many of
     them paid, and how much. Spelling of a source counts without letter case and
