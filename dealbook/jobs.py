@@ -436,35 +436,38 @@ def slots_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- snapshot history writes ----------------------------------------------------
 
 
-def _fresh_history(spark, data_dir) -> str:
-    """A writable copy of the landed history in the partitioned layout, in a
-    new folder under the shared work folder."""
-    path = new_run_dir(spark, "history") + "/table"
-    history_table.import_history(read_table(spark, data_dir, "snapshot_history"), path)
-    return path
+def _history(spark, data_dir, path) -> str:
+    """The folder of a history that can be written: the given one, or a new one.
+    Either starts with the landed history if it holds nothing yet."""
+    return history_table.open_history(read_table(spark, data_dir, "snapshot_history"), path or new_run_dir(spark, "history") + "/table")
 
 
-def daily_snapshot_append(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY) -> DataFrame:
+def daily_snapshot_append(spark: SparkSession, data_dir: str, day=kpi.DEFAULT_DAY, history_path: str | None = None) -> DataFrame:
     """The history after appending the day's snapshot: the day's rows are
-    replaced by its snapshot, numbered after the rows kept."""
-    path = _fresh_history(spark, data_dir)
+    replaced by its snapshot, numbered after the rows kept. Pass the same
+    `history_path` every day to keep one history instead of starting a new one."""
+    path = _history(spark, data_dir, history_path)
     roster = read_table(spark, data_dir, "roster")
     rows = kpi.range_snapshot(_rows(spark, data_dir), roster, day, day)
     return history_table.append_days(spark, rows, path, day, day)
 
 
 def history_backfill_full(
-    spark: SparkSession, data_dir: str, first=datetime.date(2024, 3, 1), last=kpi.DEFAULT_DAY, run_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    first=datetime.date(2024, 3, 1),
+    last=kpi.DEFAULT_DAY,
+    run_dir: str | None = None,
+    history_path: str | None = None,
 ) -> DataFrame:
     """The whole history, with every column, rebuilt for every day from `first` to `last` as if the
     daily run had happened on each, earlier days numbered first.
 
     Pass the `run_dir` of a stopped backfill to resume it: its history table
-    and progress are kept, and days already written are skipped."""
+    and progress are kept, and days already written are skipped. `history_path`
+    names a history to rebuild in place, as `daily_snapshot_append` keeps it."""
     run = run_dir or new_run_dir(spark, "backfill")
-    path = run + "/table"
-    if run_dir is None or not history_table.finished_days(spark, run + "/progress"):
-        history_table.import_history(read_table(spark, data_dir, "snapshot_history"), path)
+    path = _history(spark, data_dir, history_path or run + "/table")
     roster = read_table(spark, data_dir, "roster")
     rows = kpi.range_snapshot(_rows(spark, data_dir), roster, first, last)
     return history_table.append_days(spark, rows, path, first, last, progress_path=run + "/progress")
@@ -664,19 +667,18 @@ def nightly_refresh(
     cutoff: int = current.DEFAULT_CUTOFF,
     pipelines: dict | None = None,
     branch_labels: dict | None = None,
+    history_path: str | None = None,
 ) -> DataFrame:
     """The whole daily run over the landed records: freshness gate, branch
-    extracts, typed and combined tables, the day's snapshot appended to a
-    copy of the history, and the report outbox (returned)."""
+    extracts, typed and combined tables, the day's snapshot appended to the
+    history (see `daily_snapshot_append`), and the report outbox (returned)."""
     run = new_run_dir(spark, "nightly")
-    history_path = run + "/history"
-    history_table.import_history(_t(spark, data_dir, "snapshot_history"), history_path)
     return nightly.run(
         spark,
         _t(spark, data_dir, "leads"),
         lambda b: _flat_branches(spark, data_dir, [b], cutoff, pipelines, branch_labels)[b],
         _t(spark, data_dir, "roster"),
-        history_path,
+        _history(spark, data_dir, history_path),
         run,
         day,
         run_date,

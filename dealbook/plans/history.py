@@ -1,9 +1,11 @@
 """The snapshot history table: import, daily append and backfill.
 
-Layout: Parquet partitioned by `date`, one folder per snapshot day. A day is
-written by overwriting exactly its own partition folder, so re-running a day
-replaces its rows and leaves every other day untouched; a day without rows
-leaves an empty partition (no rows for that day).
+A history is a folder with two tables. `rows` holds the snapshot rows by the run
+that wrote them and by date; `days` says which run's rows count for a day, the last
+one to name it. A run writes its rows first and then names its days, so readers see
+a day either as it was or as it is now, other days stay untouched, and nothing is
+ever deleted or copied. A day without rows is named too and thereby empty. Only one
+run at a time may write to a history.
 
 New rows are numbered after the largest index kept outside the written days,
 without gaps and with earlier days first. Numbering is distributed: the new
@@ -12,12 +14,14 @@ row's index is its partition's offset plus its position in the partition.
 """
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dealbook.functions.dates import to_day
-from dealbook.session import checkpointed, new_run_dir, table_exists
+from dealbook.session import checkpointed, table_exists
+from dealbook.sources.tables import SCHEMAS
 
 COLUMNS = [
     "index",
@@ -38,26 +42,47 @@ COLUMNS = [
     "leads_count",
     "conversion",
 ]
-_DATA_COLUMNS = [c for c in COLUMNS if c != "date"]
+ROWS = SCHEMAS["snapshot_history"] + ", run string"
+DAYS = "date date, run string, number bigint"
 _PARTITION_MARK = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
+def _write_rows(rows: DataFrame, path: str) -> str:
+    """Adds rows to the history without making them count; returns their run."""
+    # The letter keeps a name of digits from being read as a number.
+    run = "r" + uuid.uuid4().hex
+    rows.select(*COLUMNS).sortWithinPartitions("date", "index").write.partitionBy("date").parquet(f"{path}/rows/run={run}")
+    return run
+
+
+def _name_days(days: DataFrame, path: str, run: str) -> None:
+    """From now on, the run's rows are those of the given days."""
+    spark, log = days.sparkSession, f"{path}/days"
+    last = spark.read.parquet(log).agg(F.max("number")).first()[0] if table_exists(spark, log) else None
+    named = days.select("date", F.lit(run).alias("run"), F.lit((last or 0) + 1).cast("long").alias("number"))
+    named.coalesce(1).write.mode("append").parquet(log)
+
+
 def import_history(history: DataFrame, path: str) -> None:
-    """Write an existing history table in the partitioned layout. Range
+    """Starts a history in the folder `path` with the given rows. Range
     partitioning on (date, index) keeps a very large day spread over several
     tasks while each task writes few day folders."""
-    (
-        history.select(*COLUMNS)
-        .repartitionByRange("date", "index")
-        .sortWithinPartitions("date", "index")
-        .write.mode("overwrite")
-        .partitionBy("date")
-        .parquet(path)
-    )
+    run = _write_rows(history.repartitionByRange("date", "index"), path)
+    _name_days(history.select("date").distinct(), path, run)
+
+
+def open_history(history: DataFrame, path: str) -> str:
+    """path, where a history is started with the given rows unless there is one."""
+    if not table_exists(history.sparkSession, f"{path}/days"):
+        import_history(history, path)
+    return path
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*COLUMNS)
+    days = spark.read.schema(DAYS).parquet(f"{path}/days")
+    live = days.groupBy("date").agg(F.max_by("run", "number").alias("run")).withColumnsRenamed({"date": "_day", "run": "_run"})
+    rows = spark.read.schema(ROWS).parquet(f"{path}/rows")
+    return rows.join(live, F.col("date").eqNullSafe(F.col("_day")) & (F.col("run") == F.col("_run")), "left_semi").select(*COLUMNS)
 
 
 def kept_max_index(history: DataFrame, first: datetime.date, last: datetime.date) -> int:
@@ -100,24 +125,18 @@ def finished_days(spark: SparkSession, progress_path: str | None) -> set:
 
 
 def write_days(spark: SparkSession, numbered: DataFrame, path: str, days: list, progress_path: str | None) -> None:
-    """Overwrite each day's partition with its rows (possibly none), in
-    ascending order, recording each finished day under `progress_path` so a
-    stopped run resumes at the first unfinished day.
-
-    The numbered rows are staged once, partitioned by date, so each day's
-    write reads only its own staged partition.
-    """
-    staging = new_run_dir(spark, "history-staging")
-    numbered.write.mode("overwrite").partitionBy("date").parquet(staging)
-    staged = spark.read.schema(numbered.schema).parquet(staging)
+    """Replace each day's rows with those numbered (possibly none), all days in one
+    step, and record them as finished under `progress_path`. Days that a stopped run
+    has finished are left as they are."""
     done = finished_days(spark, progress_path)
-    for day in sorted(days):
-        if day in done:
-            continue
-        rows = staged.filter(F.col("date") == F.lit(day)).select(*_DATA_COLUMNS).sortWithinPartitions("index")
-        rows.write.mode("overwrite").parquet(f"{path.rstrip('/')}/date={day.isoformat()}")
-        if progress_path is not None:
-            spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(progress_path)
+    left = sorted(set(days) - done)
+    if not left:
+        return
+    run = _write_rows(numbered.filter(F.col("date").isin(left)), path)
+    due = spark.createDataFrame([(day,) for day in left], "date date")
+    _name_days(due, path, run)
+    if progress_path is not None:
+        due.withColumnRenamed("date", "day").write.mode("append").parquet(progress_path)
 
 
 def append_days(

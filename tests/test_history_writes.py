@@ -85,3 +85,34 @@ def test_backfill_resumes_after_a_stop(spark, sf001):
     cols = [c for c in full.columns if c != "index"]
     assert _rows_equal(resumed.select(*cols), full.select(*cols))
     assert resumed.select("index").distinct().count() == resumed.count()
+
+
+def test_one_history_is_kept_over_several_days(spark, sf001):
+    path = new_run_dir(spark, "history-test") + "/kept"
+    before = DAY - datetime.timedelta(days=1)
+    jobs.daily_snapshot_append(spark, sf001, day=before, history_path=path)
+    first_rows = spark.read.parquet(f"{path}/rows").count()
+    kept = jobs.daily_snapshot_append(spark, sf001, day=DAY, history_path=path)
+    # Only the day's own rows were written.
+    assert spark.read.parquet(f"{path}/rows").count() - first_rows == kept.filter(F.col("date") == DAY).count()
+    cols = [c for c in kept.columns if c != "index"]
+    rebuilt = jobs.history_backfill_full(spark, sf001, first=before, last=DAY)
+    assert _rows_equal(kept.select(*cols), rebuilt.select(*cols))
+    again = jobs.history_backfill_full(spark, sf001, first=before, last=DAY, history_path=path)
+    assert _rows_equal(again.select(*cols), rebuilt.select(*cols)) and again.select("index").distinct().count() == again.count()
+
+
+def test_rows_of_a_run_that_failed_midway_do_not_count(spark, sf001):
+    path = new_run_dir(spark, "history-test") + "/table"
+    history = read_table(spark, sf001, "snapshot_history")
+    history_table.import_history(history, path)
+    history_table._write_rows(history.limit(50), path)
+    assert _rows_equal(history_table.read_history(spark, path), history.select(*history_table.COLUMNS))
+
+
+def test_a_history_can_start_empty(spark, sf001):
+    path = new_run_dir(spark, "history-test") + "/table"
+    rows = kpi.range_snapshot(jobs._rows(spark, sf001), read_table(spark, sf001, "roster"), DAY, DAY)
+    history_table.open_history(read_table(spark, sf001, "snapshot_history").limit(0), path)
+    after = history_table.append_days(spark, rows, path, DAY, DAY)
+    assert after.agg(F.min("index"), F.max("index"), F.count("*")).first()[:] == (1, rows.count(), rows.count())
