@@ -1,6 +1,7 @@
 import pytest
 
 from dealbook import expected_sql, jobs
+from dealbook.sources.tables import SCHEMAS
 from tests.compare import assert_same_rows
 
 REPORT_QUERIES = [
@@ -49,6 +50,17 @@ def test_index_audit_across_buckets(spark):
     )
 
 
+def _audit_of_indexes(spark, folder, indexes):
+    """What the query finds in a stored history with these made-up indexes."""
+    history = spark.createDataFrame([{"index": i} for i in indexes], SCHEMAS["snapshot_history"])
+    history.write.parquet(f"{folder}/snapshot_history.parquet")
+    return sorted(map(tuple, jobs.history_index_audit(spark, str(folder)).collect()))
+
+
+def test_index_audit_reads_the_stored_history(spark, tmp_path):
+    assert _audit_of_indexes(spark, tmp_path, [1, 2, 2, 5]) == [("gap", 3, 4, 0), ("repeat", 2, 2, 2)]
+
+
 def test_messages_escape_names_and_format_money(spark):
     import datetime
 
