@@ -61,6 +61,10 @@ def test_index_audit_reads_the_stored_history(spark, tmp_path):
     assert _audit_of_indexes(spark, tmp_path, [1, 2, 2, 5]) == [("gap", 3, 4, 0), ("repeat", 2, 2, 2)]
 
 
+def test_index_audit_of_a_sound_history_is_empty(spark, tmp_path):
+    assert _audit_of_indexes(spark, tmp_path, range(1, 50)) == []
+
+
 def test_messages_escape_names_and_format_money(spark):
     import datetime
 
