@@ -25,9 +25,9 @@ def extract_pipelines(pipelines: DataFrame, chosen: dict | None = None) -> DataF
     return pipelines.select("branch", F.col("id").alias("pipeline_id")).distinct()
 
 
-def extract_cells(leads: DataFrame, users: DataFrame, pipelines: DataFrame, catalogue: DataFrame, label: F.Column) -> DataFrame:
-    """branch, id, column and cell: every column of the extract as text, null
-    where it is blank. leads: one row per lead, with all its fields."""
+def extract_entries(leads: DataFrame, users: DataFrame, pipelines: DataFrame, catalogue: DataFrame, label: F.Column) -> DataFrame:
+    """branch, id and entries, an array of column and cell: every column of the
+    extract as text, null where it is blank. leads: one row per lead, with all its fields."""
     named = user_names(
         resolve_stages(leads, pipelines),
         users,
@@ -50,11 +50,16 @@ def extract_cells(leads: DataFrame, users: DataFrame, pipelines: DataFrame, cata
         "etap_sdelki": F.col("stage"),
         "klinika": label,
     }
-    entries = F.array(*[F.struct(F.lit(c).alias("column"), cell.alias("cell")) for c, cell in own.items()])
-    core = named.select("branch", "id", F.inline(entries))
-    custom = cf.pivot_cells(leads.select("branch", "id", "custom_fields_values"), catalogue, "leads")
-    cells = core.unionByName(custom.select("branch", "id", "column", "cell"))
-    return cells.withColumn("cell", F.nullif(normalized_cell(F.col("cell")), F.lit("")))
+    written = lambda cell: F.nullif(normalized_cell(cell), F.lit(""))
+    entries = F.array(*[F.struct(F.lit(c).alias("column"), written(cell).alias("cell")) for c, cell in own.items()])
+    core = named.select("branch", "id", entries.alias("_own"))
+    fields = cf.last_field_per_name(catalogue, "leads")
+    custom = cf.with_cell_map(leads.select("branch", "id", "custom_fields_values"), fields, "field_id", written)
+    # The blank cells come last, so that no join or grouping carries them.
+    both = core.join(custom, ["branch", "id"], "left").join(cf.fields_by_branch(fields), F.col("branch") == F.col("_field_branch"), "left")
+    cell = lambda field: F.try_element_at("custom", field["field_id"])
+    listed = F.transform("_fields", lambda field: F.struct(field["column"].alias("column"), cell(field).alias("cell")))
+    return both.select("branch", "id", F.when(F.col("_fields").isNull(), F.col("_own")).otherwise(F.concat("_own", listed)).alias("entries"))
 
 
 def filled(cells: DataFrame) -> DataFrame:

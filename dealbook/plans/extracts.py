@@ -39,6 +39,27 @@ def read_extract(spark: SparkSession, store: str) -> DataFrame:
     return filled(_latest(spark, store).select(*LEAD_KEY, F.explode("cells").alias("column", "cell")))
 
 
+def _cell_maps(found: DataFrame) -> DataFrame:
+    """One row per lead with the map `fresh` of its columns and cells."""
+    if "entries" in found.columns:
+        return found.select(*LEAD_KEY, F.map_from_entries("entries").alias("fresh"))
+    entries = F.collect_list(F.struct("column", "cell"))
+    return found.groupBy(*LEAD_KEY).agg(F.map_from_entries(entries).alias("fresh"))
+
+
+def store_extract(
+    records: DataFrame,
+    scope: Callable[[DataFrame], DataFrame],
+    cells: Callable[[DataFrame], DataFrame],
+    store: str,
+) -> None:
+    """Writes the extract of records to the new folder `store`, which `refresh_extract`
+    brings up to date later. That function explains the parameters."""
+    seen = scope(records).select(*LEAD_KEY, _seen().alias("seen"))
+    first = seen.join(_cell_maps(cells(scope(records))), LEAD_KEY, "left").withColumnRenamed("fresh", "cells")
+    first.write.parquet(f"{store}/version=0")
+
+
 def refresh_extract(
     records: DataFrame,
     scope: Callable[[DataFrame], DataFrame],
@@ -51,9 +72,10 @@ def refresh_extract(
 
     records: all landed lead records, in any order and repeated at will. scope picks
     the current version of each lead that the extract covers, and cells gives its
-    branch, id, column and cell. Only leads whose version is not the stored one are
-    extracted again, so a renamed user or stage shows once a lead changes. On records
-    that the store has seen already, nothing is written and no row returned.
+    branch, id, column and cell, or one row per lead with the last two in an array
+    `entries`. Only leads whose version is not the stored one are extracted again, so
+    a renamed user or stage shows once a lead changes. On records that the store has seen already,
+    nothing is written and no row returned.
     """
     spark = records.sparkSession
     exists = table_exists(spark, store)
@@ -65,9 +87,7 @@ def refresh_extract(
     touched = stored(spark, compared.filter("not seen <=> now").select(*LEAD_KEY, "now"), "touched-leads")
     if exists and touched.isEmpty():
         return spark.createDataFrame([], CHANGES)
-    fresh = cells(scope(records.join(touched, LEAD_KEY, "left_semi"))).groupBy(*LEAD_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct("column", "cell"))).alias("fresh")
-    )
+    fresh = _cell_maps(cells(scope(records.join(touched, LEAD_KEY, "left_semi"))))
     # A touched lead without a current version has left the extract.
     changes = touched.join(fresh, LEAD_KEY, "left").withColumn("touched", F.lit(True))
     both = old.join(changes, LEAD_KEY, "full").select(
@@ -75,6 +95,7 @@ def refresh_extract(
         F.when(F.col("touched"), F.col("now")).otherwise(F.col("seen")).alias("seen"),
         F.col("cells").alias("before"),
         F.when(F.col("touched"), F.col("fresh")).otherwise(F.col("cells")).alias("after"),
+        F.coalesce("touched", F.lit(False)).alias("touched"),
     )
     both = stored(spark, both, "extract-refresh")
     # Compared before the new version is written: a run that fails can be repeated.
@@ -86,21 +107,45 @@ def refresh_extract(
     return changed
 
 
+def _filled_columns(both: DataFrame) -> DataFrame:
+    """The columns of each branch that hold only numbers, so that their blanks are
+    filled, in the old extract (old_fills) or the new one (new_fills)."""
+    side = lambda old, new, cells: F.struct(F.lit(old).alias("old"), F.lit(new).alias("new"), F.col(cells).alias("cells"))
+    # An untouched lead's cells are read once for both extracts.
+    sides = F.when(F.col("touched"), F.array(side(True, False, "before"), side(False, True, "after"))).otherwise(
+        F.array(side(True, True, "after"))
+    )
+    cells = both.select("branch", F.inline(sides)).select("branch", "old", "new", F.explode("cells").alias("column", "cell"))
+    numbers = cells.filter("cell is not null").withColumn("number", F.col("cell").rlike(DECIMAL_TEXT))
+    fills = lambda side: F.coalesce(F.bool_and(F.when(F.col(side), F.col("number"))), F.lit(False)).alias(f"{side}_fills")
+    return numbers.groupBy("branch", "column").agg(fills("old"), fills("new")).filter("old_fills or new_fills")
+
+
 def _changed_cells(both: DataFrame) -> DataFrame:
-    """The cells that differ once the blanks of all-number columns are filled."""
-    none = F.array().cast("array<string>")
-    keys = lambda cells: F.coalesce(F.map_keys(cells), none)
-    had, has = (F.coalesce(F.map_contains_key(c, F.col("column")), F.lit(False)) for c in ("before", "after"))
-    pairs = both.select(*LEAD_KEY, "before", "after", F.explode(F.array_union(keys("before"), keys("after"))).alias("column")).select(
-        *LEAD_KEY, "column", had.alias("had"), has.alias("has"),
-        F.try_element_at("before", F.col("column")).alias("old"), F.try_element_at("after", F.col("column")).alias("new"),
+    """The cells that differ once the blanks of all-number columns are filled.
+
+    Touched leads are compared cell by cell. Of the others only blanks can change,
+    in columns that are filled in one of the extracts alone.
+    """
+    # Once stored, its size is known, and the joins need not move the cells.
+    fills = stored(both.sparkSession, _filled_columns(both), "filled-columns")
+    present = lambda cells: F.transform_values(
+        F.coalesce(cells, F.create_map().cast("map<string, string>")), lambda _, cell: F.struct(cell.alias("cell"))
+    )
+    pair = F.map_zip_with(present("before"), present("after"), lambda _, old, new: F.struct(old.alias("old"), new.alias("new")))
+    touched = both.filter("touched").select(*LEAD_KEY, F.explode(pair).alias("column", "pair")).select(*LEAD_KEY, "column", "pair.*")
+    blank = F.struct(F.lit(None).cast("string").alias("cell"))
+    others = (
+        both.filter("not touched")
+        .join(fills.filter("old_fills <> new_fills").select("branch", "column"), "branch")
+        .filter(F.map_contains_key("after", F.col("column")) & F.try_element_at("after", F.col("column")).isNull())
+        .select(*LEAD_KEY, "column", blank.alias("old"), blank.alias("new"))
     )
-    numbers = lambda cell: F.coalesce(F.bool_and(F.col(cell).rlike(DECIMAL_TEXT)), F.lit(False))
-    figures = pairs.groupBy("branch", "column").agg(numbers("old").alias("old_fills"), numbers("new").alias("new_fills"))
-    cell = lambda present, value, fills: F.when(F.col(present), F.coalesce(value, F.when(F.col(fills), F.lit("0"))))
-    state = F.when(~F.col("had"), "added").when(~F.col("has"), "removed").otherwise("changed")
+    cell = lambda side: F.when(F.col(side).isNotNull(), F.coalesce(f"{side}.cell", F.when(F.col(f"{side}_fills"), F.lit("0"))))
+    state = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     return (
-        pairs.join(figures, ["branch", "column"])
-        .select(*LEAD_KEY, "column", state.alias("state"), cell("had", "old", "old_fills").alias("old_cell"), cell("has", "new", "new_fills").alias("new_cell"))
+        touched.unionByName(others)
+        .join(fills, ["branch", "column"], "left")
+        .select(*LEAD_KEY, "column", state.alias("state"), cell("old").alias("old_cell"), cell("new").alias("new_cell"))
         .filter("state <> 'changed' or not old_cell <=> new_cell")
     )

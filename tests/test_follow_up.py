@@ -107,6 +107,19 @@ def test_a_refresh_extracts_changed_leads_only_and_refills_columns(spark):
     assert {r[3] for r in refresh(gone)} == {"removed"} and refresh(gone) == []
 
 
+def test_an_extract_stored_first_is_compared_only_where_it_can_change(spark):
+    # Made-up leads; the text in lead 1 also blanks the filled mark of lead 2.
+    schema = "branch string, id bigint, updated_at bigint, landed_at timestamp, page bigint, price string, mark string"
+    column = lambda c: F.struct(F.lit(c).alias("column"), F.col(c).alias("cell"))
+    cells = lambda leads: leads.select("branch", "id", F.array(column("price"), column("mark")).alias("entries"))
+    store = new_run_dir(spark, "extract-test") + "/table"
+    first = [("east", 1, 1, None, 1, "5", "7"), ("east", 2, 1, None, 1, None, None)]
+    extracts.store_extract(spark.createDataFrame(first * 2, schema), jobs.current.latest_versions, cells, store)
+    later = spark.createDataFrame(first + [("east", 1, 2, None, 1, "5", "good")], schema)
+    changes = extracts.refresh_extract(later, jobs.current.latest_versions, cells, store)
+    assert sorted(map(tuple, changes.collect())) == [("east", 1, "mark", "changed", "7", "good"), ("east", 2, "mark", "changed", "0", None)]
+
+
 def test_changes_turn_the_old_extract_into_the_new_one(spark, sf001):
     store = new_run_dir(spark, "extract-test") + "/table"
     changes = analyses.lead_extract_changes(spark, sf001, store=store).cache()
