@@ -151,24 +151,28 @@ class LanguageModel:
         return language, score
 
 
-def fit(texts: DataFrame, sample: int = SAMPLE) -> LanguageModel | None:
+def fit(texts: DataFrame, sample: int = SAMPLE, labels: DataFrame | None = None) -> LanguageModel | None:
     """A model of the languages in texts (columns text and lang); None if there are none.
+    With labels (columns doc_id and lang), a text has the languages of its doc_id there.
 
     It is fitted on up to `sample` different texts of each language, whole and of
     any length, chosen by the hash of the text: copies count once, and the same
     rows give the same model. Each reaches the driver as a vector of fixed size.
     """
-    known = texts.select("text", "lang", F.xxhash64("text").alias("digest")).filter(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
-    chosen = known.select("lang", "digest").distinct()
+    known = texts.withColumn("digest", F.xxhash64("text")).filter(F.col("text").rlike(r"\p{L}"))
+    if labels is None:
+        known = chosen = known.filter("lang is not null")
+    else:
+        # Only digests meet the labels, as moving the texts would take their size on disk.
+        chosen = known.select("doc_id", "digest").join(labels.filter("lang is not null").select("doc_id", "lang"), "doc_id")
+    chosen = chosen.select("lang", "digest").distinct()
     # First within parts of each language, so that the last task's rows don't grow with the input.
     for keys in (["lang", F.pmod("digest", F.lit(SAMPLE_PARTS))], ["lang"]):
         place = F.row_number().over(Window.partitionBy(*keys).orderBy("digest"))
         chosen = chosen.withColumn("place", place).filter(F.col("place") <= sample)
     # Once stored, its size is known, and the join need not move the texts.
     chosen = stored(texts.sparkSession, chosen.drop("place"), "sampled-texts")
-    rows = known.join(chosen, ["lang", "digest"]).groupBy("lang", "digest").agg(F.lower(F.any_value("text")).alias("text"))
+    rows = known.select("text", "digest").join(chosen, "digest").groupBy("lang", "digest").agg(F.lower(F.any_value("text")).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

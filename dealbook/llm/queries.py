@@ -39,7 +39,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").filter("quality is not null").select("doc_id", F.col("quality").cast("string").alias("lang"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     # What tells languages apart by their n-grams also tells poor text from good.
-    model = languages.fit(docs.join(labels, "doc_id"))
+    model = languages.fit(docs, labels=labels)
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", urls.visible_text(F.col("html")).alias("text"))
     judged = languages.identify(pages, model)
     bad = F.when(F.col("lang_pred") != languages.UNKNOWN, F.col("lang_pred") == "0")

@@ -69,3 +69,12 @@ def test_held_out_documents_of_the_tables(spark, sf001):
     unseen = document_languages(spark, sf001).join(docs, "doc_id").filter("held_out and lang is not null")
     right = unseen.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.98
+
+
+def test_languages_from_another_table_give_the_same_model(spark):
+    texts = [(i, sentence(lang, 40, i), lang) for i, lang in enumerate(["de", "en", "fr"] * 5)] + [(90, None, "de"), (91, "12", "fr"), (92, "only here", None)]
+    both = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    joined, apart = languages.fit(both), languages.fit(both.drop("lang"), labels=both.select("doc_id", "lang"))
+    asked = spark.createDataFrame([(sentence(lang, 12, 500),) for lang in WORDS], "text string")
+    results = [languages.identify(asked, m).collect() for m in (joined, apart)]
+    assert apart.families == joined.families and results[0] == results[1]
